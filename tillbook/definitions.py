@@ -6,21 +6,28 @@ as UTC times without a zone. Files whose name begins with an underscore define s
 """
 
 import re
+from functools import cache
 from pathlib import Path
 
 
 def sql_definitions() -> dict[str, str]:
     """A self-contained statement for each query that has one, by the name of the query."""
-    files = sorted(Path(__file__).parent.glob("*/sql/*.sql"))
-    texts = {file.stem: file.read_text(encoding="utf-8") for file in files}
-    shared = {name[1:]: text for name, text in texts.items() if name.startswith("_")}
+    return {name: self_contained(text) for name, text in _files("[!_]*").items()}
 
-    def needed_by(text: str, own_name: str = "") -> list[str]:
-        used = [name for name in shared if name != own_name and re.search(rf"\b{name}\b", text)]
-        return [each for name in used for each in (*needed_by(shared[name], name), name)]
 
-    def complete(text: str) -> str:
-        parts = [f"{name} AS (\n{shared[name]})" for name in dict.fromkeys(needed_by(text))]
-        return f"WITH {', '.join(parts)}\nSELECT * FROM (\n{text})" if parts else text
+def self_contained(statement: str) -> str:
+    """The statement, preceded by the shared subqueries that it names."""
+    shared = {name[1:]: text for name, text in _files("_*").items()}
 
-    return {name: complete(text) for name, text in texts.items() if not name.startswith("_")}
+    def needed_by(text: str) -> list[str]:
+        named = [name for name in shared if re.search(rf"\b{name}\b", text)]
+        return [each for name in named for each in (*needed_by(shared[name]), name)]
+
+    parts = [f"{name} AS (\n{shared[name]})" for name in dict.fromkeys(needed_by(statement))]
+    return f"WITH {', '.join(parts)}\nSELECT * FROM (\n{statement})" if parts else statement
+
+
+@cache
+def _files(pattern: str) -> dict[str, str]:
+    paths = sorted(Path(__file__).parent.glob(f"*/sql/{pattern}.sql"))
+    return {path.stem: path.read_text(encoding="utf-8") for path in paths}

@@ -79,7 +79,7 @@ def export_feeds(
         .select("feed_date", as_json.alias("value"))
         .mapInArrow(pack, "feed_date date, value string")
         .write.mode("overwrite")
-        .options(partitionOverwriteMode="dynamic", maxRecordsPerFile=1)
+        .options(partitionOverwriteMode="DYNAMIC", maxRecordsPerFile=1)
         .partitionBy("feed_date")
         .text(landing)
     )

@@ -35,7 +35,7 @@ class PartitionedTable:
         columns = like.drop(self.column).schema.toNullable().toDDL()
         spark.sql(
             f"CREATE TABLE {self._qualified} ({columns}) USING parquet"
-            " OPTIONS (partitionOverwriteMode 'dynamic')"
+            " OPTIONS (partitionOverwriteMode 'DYNAMIC')"
             f" PARTITIONED BY ({sql_name(self.column)} {self.column_type})"
             f" LOCATION {sql_text(folder.path)}"
         )
