@@ -7,18 +7,24 @@ from pyspark.sql import SparkSession
 from tests.datasets import awkward_tables, write_dataset
 from tillbook.sources.namespace import scratch_namespace
 
+# Many short queries gain nothing from the optimizing compiler, but need room for their code.
+_JAVA_OPTIONS = (
+    "-Duser.language=tr -Duser.country=TR -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A session far from UTC and with Turkish casing rules, on which no result may depend."""
     session = (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master("local[4]")
         .appName("tillbook-tests")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
-        .config("spark.driver.extraJavaOptions", "-Duser.language=tr -Duser.country=TR")
-        .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.driver.extraJavaOptions", _JAVA_OPTIONS)
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.shuffle.partitions", "4")
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .getOrCreate()

@@ -1,6 +1,5 @@
-"""Comparing results, and finding the ready-made queries."""
+"""Comparing results."""
 
-import inspect
 import math
 from collections import Counter
 from datetime import datetime
@@ -10,25 +9,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tests.datasets import SCHEMAS
+from tillbook.catalog import ready_made_queries
 from tillbook.definitions import self_contained
-from tillbook.models import queries as models
-from tillbook.operators import queries as steps
-from tillbook.plans import run_queries, upsert_queries
-from tillbook.quality import queries as quality
-from tillbook.reports import queries as reports
-from tillbook.sketches import queries as sketches
-from tillbook.sources import queries as files
-from tillbook.streaming import queries as streams
-
-_MODULES = (steps, files, run_queries, upsert_queries, quality, reports, streams, sketches, models)
-QUERIES = {
-    name: function
-    for module in _MODULES
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__
-    and list(inspect.signature(function).parameters) == ["spark", "data_dir"]
-    and inspect.signature(function).return_annotation is DataFrame
-}
+
+QUERIES = ready_made_queries()
 
 
 def _plain(value):

@@ -1,5 +1,7 @@
 """Every query that SQL can state returns what its statement returns."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pyarrow as pa
 import pytest
 
@@ -9,6 +11,20 @@ from tillbook.definitions import sql_definitions
 DEFINITIONS = sql_definitions()
 
 
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """The future result of every selected case. Small queries mostly wait, so they overlap."""
+
+    def run(name, data_dir):
+        return QUERIES[name](spark, data_dir).toArrow()
+
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [(item.callspec.params["name"], item.callspec.params["dataset"]) for item in selected]
+    with ThreadPoolExecutor(5) as pool:
+        yield {case: pool.submit(run, case[0], request.getfixturevalue(case[1])) for case in cases}
+        pool.shutdown(cancel_futures=True)
+
+
 def shape_of(table):
     return [
         (column.name, "instant" if pa.types.is_timestamp(column.type) else column.type)
@@ -18,15 +34,16 @@ def shape_of(table):
 
 @pytest.mark.parametrize("dataset", ["small_data", "awkward_data"])
 @pytest.mark.parametrize("name", DEFINITIONS)
-def test_query_matches_its_definition(spark, request, name, dataset):
-    data_dir = request.getfixturevalue(dataset)
-    actual, expected = QUERIES[name](spark, data_dir).toArrow(), run_sql(DEFINITIONS[name], data_dir)
+def test_query_matches_its_definition(results, request, name, dataset):
+    expected = run_sql(DEFINITIONS[name], request.getfixturevalue(dataset))
+    actual = results[name, dataset].result()
     assert shape_of(actual) == shape_of(expected)
     assert expected.num_rows > 0
     assert_same_rows(actual, expected)
 
 
+@pytest.mark.parametrize("dataset", ["empty_data"])
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_copes_with_empty_tables(spark, empty_data, name):
+def test_query_copes_with_empty_tables(results, empty_data, name, dataset):
     expected = run_sql(DEFINITIONS[name], empty_data) if name in DEFINITIONS else []
-    assert_same_rows(QUERIES[name](spark, empty_data), expected)
+    assert_same_rows(results[name, dataset].result(), expected)

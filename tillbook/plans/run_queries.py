@@ -115,6 +115,13 @@ def incremental_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return namespace.read(SILVER)
 
 
+def run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the archive as one feed, and return the five table sizes that the run reports."""
+    namespace, archive = namespace_with_silver(spark, data_dir), raw_transactions(spark, data_dir)
+    metrics = run_rows(namespace, archive, archive_path(data_dir), RUN_TIME)
+    return small_frame(spark, [metrics], ", ".join(f"{name} bigint" for name in metrics._fields))
+
+
 def full_refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recompute all five tables from the landed JSON files, and return both gold tables."""
     namespace = scratch_namespace(spark)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.money import revenue
 from tillbook.functions.times import audit_time, delivery_time
 from tillbook.operators.cleanse import gate_first
+from tillbook.operators.summaries import category_revenue
 from tillbook.plans.drills import STOP_POINTS, crash_drill, reader_drill
 from tillbook.plans.gold_ledger import GoldLedger, gold_differences
 from tillbook.plans.history import (
@@ -18,6 +19,7 @@ from tillbook.plans.history import (
     feed_changes,
     initial_history,
     restated_months,
+    silver_as_of,
 )
 from tillbook.plans.incremental import silver_table, stored_gold, write_gold
 from tillbook.plans.monthly import month_totals, monthly_silver, upsert_by_month, with_month
@@ -115,6 +117,13 @@ def silver_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return scratch_namespace(spark).store("silver_history", history)
 
 
+def revenue_as_reported(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reproduce from the history the revenue per category as it stood before the newest feed."""
+    newest = raw_transactions(spark, data_dir).agg(F.max("feed_date")).first()[0]
+    day_before = F.date_sub(F.lit(newest).cast("date"), 1)
+    return category_revenue(silver_as_of(silver_version_history(spark, data_dir), day_before))
+
+
 def silver_rollback_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all feeds, withdraw the second-newest, and list the rows restored or deleted."""
     archive = raw_transactions(spark, data_dir)

@@ -1,5 +1,7 @@
 """Helpers for running jobs on a Spark session that belongs to the caller."""
 
+import threading
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -17,18 +19,34 @@ T = TypeVar("T")
 # What Spark reports as the size of an input that it knows nothing about.
 _UNKNOWN_BYTES = 2**63 - 1
 
+# How many open `session_defaults` blocks rely on each setting of each session.
+_default_users: Counter[tuple[SparkSession, str]] = Counter()
+_default_users_lock = threading.Lock()
+
 
 @contextmanager
 def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply `settings` inside the block, except those that the session has chosen itself."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
+    """Apply `settings` inside the block, except those that the session has chosen itself.
+
+    Blocks may overlap in several threads. A setting stays until the last of them has ended.
+    """
+    conf = spark.conf
+    with _default_users_lock:
+        for name, value in settings.items():
+            if (spark, name) not in _default_users and conf.get(name, None) is None:
+                conf.set(name, value)
+                _default_users[spark, name] = 0
+        used = [name for name in settings if (spark, name) in _default_users]
+        _default_users.update((spark, name) for name in used)
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        with _default_users_lock:
+            for name in used:
+                _default_users[spark, name] -= 1
+                if not _default_users[spark, name]:
+                    del _default_users[spark, name]
+                    conf.unset(name)
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

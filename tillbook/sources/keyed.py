@@ -52,7 +52,7 @@ class KeyedTable:
 
     def create_if_absent(self, like: DataFrame) -> None:
         """Create an empty table with the columns of `like`. An existing table stays as it is."""
-        if not self.namespace.exists(self.name):
+        if self._is_absent():
             self.overwrite(like.limit(0))
 
     def upsert(self, rows: DataFrame, precedence: Sequence[str] = ()) -> Version:
@@ -61,7 +61,7 @@ class KeyedTable:
         With a `precedence`, a stored row is replaced only by one that is greater in those columns.
         Repeating an upsert changes nothing.
         """
-        if not self.namespace.exists(self.name):
+        if self._is_absent():
             return self.overwrite(rows)
         return self._write(self.upserted(rows, precedence))
 
@@ -95,6 +95,13 @@ class KeyedTable:
         rows = _conformed(rows, stored.schema.fields).repartition(options.buckets, self.key)
         return self._write(Rewrite(replace_keys(stored, keys, rows), options))
 
+    def _is_absent(self) -> bool:
+        """A table that the catalog has lost is not absent: starting anew would lose its rows."""
+        if self.namespace.exists(self.name):
+            return False
+        self.namespace.recover(self.name)
+        return not self.namespace.exists(self.name)
+
     def _prepare(self, incoming: DataFrame) -> tuple[DataFrame, TableOptions, str]:
         """The stored rows, the bucketing of the next version, and how to join `incoming`."""
         stored, incoming_bytes = self.read(), input_bytes(incoming)

@@ -174,13 +174,13 @@ class Namespace:
                 own.pop(0).remove()
         return version
 
-    def recover(self) -> None:
-        """Point every table at its newest complete version, going by the stored files alone.
+    def recover(self, *tables: str) -> None:
+        """Point the tables, or all, at their newest complete version, going by the files alone.
 
         This finishes a replacement that stopped after its rows were written, ignores one that
         stopped earlier, and restores the tables in a catalog that does not outlive its session.
         """
-        for table in (folder.name for folder in self.folder.subfolders()):
+        for table in tables or [folder.name for folder in self.folder.subfolders()]:
             versions = (_read_version(table, f) for f in reversed(self._version_folders(table)))
             newest = next(filter(None, versions), None)
             shown = newest and self.current(table)

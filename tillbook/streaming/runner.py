@@ -37,6 +37,10 @@ class Runner:
     namespace: Namespace
     interval: str | None = None
 
+    def __post_init__(self) -> None:
+        # A query resumes from its stored progress, so the tables must be those it left behind.
+        self.namespace.create().recover()
+
     def append(self, stream: DataFrame, table: str) -> StreamingQuery:
         """Append a stream to a table. Spark's file sink commits each batch exactly once."""
         path = (self.namespace.folder / table).path
