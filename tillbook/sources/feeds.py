@@ -7,11 +7,13 @@ gate then quarantines. A CSV file has a header that is skipped unread; fields go
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from tillbook.functions.times import audit_time
-from tillbook.schema import RAW_SCHEMA
+from tillbook.schema import RAW_COLUMNS, RAW_SCHEMA
 
 # To keep the text of a bare number (7.50, not 7.5), Spark fetches it from the file a second time.
 # Hadoop's checksumming layer for `file:` paths reopens the file for each such read, which makes a
@@ -20,21 +22,38 @@ _WITHOUT_CHECKSUM_LAYER = {
     "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "fs.file.impl.disable.cache": "true",
 }
+_BROKEN = "_broken_text"
 _READER_OPTIONS = {
-    "json": {"multiLine": "true", **_WITHOUT_CHECKSUM_LAYER},
+    "json": {"multiLine": "true", "columnNameOfCorruptRecord": _BROKEN, **_WITHOUT_CHECKSUM_LAYER},
     "csv": {"header": "true"},
 }
 
 # To be in force while a feed is loaded. Otherwise Spark guesses its way past some syntax errors,
-# and rows of a broken file reach silver with fields missing.
+# and a broken file gives a row for each record that it found on the way.
 LOAD_SETTINGS = {"spark.sql.json.enablePartialResults": "false"}
 
 
-def reader_options(file_format: str) -> dict[str, str]:
-    """Spark's reader options for a feed format. Raises ValueError for an unknown format."""
+def load_files(
+    reader: DataFrameReader | DataStreamReader,
+    path: str,
+    file_format: str,
+    schema: StructType = RAW_SCHEMA,
+    **options: str | int | bool,
+) -> DataFrame:
+    """Load feed files as a batch or a stream. Raises ValueError for an unknown format.
+
+    `schema` has the eight raw fields, and any columns that the names of the folders supply.
+    """
     if file_format not in _READER_OPTIONS:
         raise ValueError(f"A feed is {' or '.join(_READER_OPTIONS)}, not {file_format!r}")
-    return dict(_READER_OPTIONS[file_format])
+    reader = reader.format(file_format).options(**(_READER_OPTIONS[file_format] | options))
+    if file_format == "csv":
+        return reader.schema(schema).load(path)
+
+    # Of a broken object, Spark keeps the fields before the error. Half a record must not pass.
+    rows = reader.schema(StructType([*schema]).add(_BROKEN, "string")).load(path)
+    if_whole = {name: F.expr(f"if({_BROKEN} IS NULL, `{name}`, NULL)") for name in RAW_COLUMNS}
+    return rows.withColumns(if_whole).drop(_BROKEN)
 
 
 def read_feed(
@@ -45,8 +64,7 @@ def read_feed(
     `options` go to Spark's reader: `multiLine=False` reads JSON Lines, and `enforceSchema=False`
     refuses a CSV file whose header deviates.
     """
-    chosen = {**reader_options(file_format), "recursiveFileLookup": "true", **options}
-    return spark.read.format(file_format).schema(RAW_SCHEMA).options(**chosen).load(path)
+    return load_files(spark.read.option("recursiveFileLookup", True), path, file_format, **options)
 
 
 def landed_file_id() -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillbook.schema import RAW_COLUMNS
 from tillbook.sources.dataset import ARCHIVE_SCHEMA
-from tillbook.sources.feeds import reader_options
+from tillbook.sources.feeds import load_files
 from tillbook.sources.folders import Folder
 
 OBJECTS_PER_FILE = 10_000
@@ -87,4 +87,4 @@ def export_feeds(
 
 def read_exported_feeds(spark: SparkSession, landing: str) -> DataFrame:
     """The raw rows of a landing area of JSON files, with the `feed_date` of their folder."""
-    return spark.read.schema(ARCHIVE_SCHEMA).options(**reader_options("json")).json(landing)
+    return load_files(spark.read, landing, "json", ARCHIVE_SCHEMA)

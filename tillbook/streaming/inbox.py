@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.schema import RAW_COLUMNS
 from tillbook.sources.dataset import ARCHIVE_SCHEMA
-from tillbook.sources.feeds import landed_file_id, reader_options
+from tillbook.sources.feeds import landed_file_id, load_files
 from tillbook.sources.namespace import Namespace
 from tillbook.sources.scratch import scratch_folder
 from tillbook.streaming.runner import Runner, await_all
@@ -28,8 +28,7 @@ def landed_stream(
     spark: SparkSession, landing: str, file_format: str = "json", **options: str | int
 ) -> DataFrame:
     """The raw rows of the files that arrive in a landing area, with `file_id` and `feed_date`."""
-    reader = spark.readStream.format(file_format).schema(ARCHIVE_SCHEMA)
-    rows = reader.options(**reader_options(file_format), **options).load(landing)
+    rows = load_files(spark.readStream, landing, file_format, ARCHIVE_SCHEMA, **options)
     return rows.select(landed_file_id().alias("file_id"), "feed_date", *RAW_COLUMNS)
 
 
