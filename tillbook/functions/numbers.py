@@ -5,8 +5,11 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_WHOLE_PART_FIRST = r"^\s*+[+-]?+\d++\.?+\d*+\s*+\z"
-_FRACTION_ONLY = r"^\s*+[+-]?+\.\d++\s*+\z"
+# Nearly all values are as plain as these, and need neither cutting nor rounding.
+_PLAIN_INT = r"^\d{1,9}\z"
+_PLAIN_AMOUNT = r"^\d+\.\d\d\z"
+
+_DECIMAL = r"^\s*+([+-]?+)(?=\.?+\d)(\d*+)\.?+\d*+\s*+\z"
 # Narrower than Spark's cast, which also takes hexadecimal numbers and control characters.
 _FLOATING_POINT = (
     r"(?i)^\s*+(?:[+-]?+(?:(?:\d++\.?+\d*+|\.\d++)(?:e[+-]?\d++)?+[df]?+|inf(?:inity)?)|nan)\s*+\z"
@@ -15,8 +18,8 @@ _FLOATING_POINT = (
 
 def parse_int(text: Column) -> Column:
     """A 32-bit integer with any fraction cut off; null for exponents, overflow and junk."""
-    whole_part = F.substring_index(text, ".", 1).try_cast("int")
-    return F.when(text.rlike(_WHOLE_PART_FIRST), whole_part).when(text.rlike(_FRACTION_ONLY), 0)
+    whole_part = F.regexp_replace(text, _DECIMAL, r"$1\0$2").try_cast("int")
+    return F.when(text.rlike(_PLAIN_INT), text.try_cast("int")).when(text.rlike(_DECIMAL), whole_part)
 
 
 def parse_double(text: Column) -> Column:
@@ -26,7 +29,8 @@ def parse_double(text: Column) -> Column:
 
 def parse_amount(text: Column) -> Column:
     """A number rounded to two places, decimal halves away from zero: 1.005 gives 1.01."""
-    return F.round(parse_double(text), 2)
+    rounded = F.round(parse_double(text), 2)
+    return F.when(text.rlike(_PLAIN_AMOUNT), text.try_cast("double")).otherwise(rounded)
 
 
 def is_negative_number(text: Column) -> Column:

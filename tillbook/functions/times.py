@@ -11,23 +11,13 @@ SECONDS_PER_DAY = 86_400
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_HOUR = 3_600 * MICROS_PER_SECOND
 
-_YEAR = r"\d{4,6}+"
-_MONTH = _YEAR + r"-\d\d?+"
-_DAY = _MONTH + r"-\d\d?+"
-_HOUR = _DAY + r"[T ]\d\d?+"
-_MINUTE = _HOUR + r":\d\d?+"
-_SECOND = _MINUTE + r":\d\d?+(?:\.\d++)?+"
-_ZONED = _SECOND + r" ?+(?:[A-Z][\w/+-]*+|[+-]\d\d(?::?\d\d)?+)"
-
-# Shapes that stop short of a zone, commonest first, each with the text that completes it.
-_COMPLETIONS = {
-    _SECOND: "Z",
-    _DAY: "T00:00:00Z",
-    _MINUTE: ":00Z",
-    _HOUR: ":00:00Z",
-    _MONTH: "-01T00:00:00Z",
-    _YEAR: "-01-01T00:00:00Z",
-}
+# These tell the shapes apart. Checking the length and range of each field is left to the cast.
+_ZONE = r"(?:[A-Z][\w/+-]*+|[+-]\d\d(?::?\d\d)?+)"
+_WITH_ZONE = rf"^\s*+\d++-[^:]++:\d++:\d++(?:\.\d++)?+ ?+{_ZONE}\s*+\z"
+_WITHOUT_ZONE = r"^\d++(?:-\d++(?:-\d++(?:[T ]\d++(?::\d++(?::\d++(?:\.\d++)?)?)?)?)?)?\z"
+
+# What completes a year. Each further field that a text has makes three characters unnecessary.
+_LOWEST_FIELDS = "-01-01T00:00:00Z"
 
 
 def parse_timestamp(text: Column) -> Column:
@@ -36,15 +26,11 @@ def parse_timestamp(text: Column) -> Column:
     Text without a zone is UTC, so it is completed before the cast, which would otherwise use the
     session's zone. A time without a date is null: the cast would put it on today's date.
     """
-
-    def has_shape(shape: str) -> Column:
-        return text.rlike(rf"^\s*+{shape}\s*+\z")
-
     stripped = F.btrim(text, F.lit(ASCII_WHITE_SPACE))
-    complete = F.when(has_shape(_ZONED), text)
-    for shape, rest in _COMPLETIONS.items():
-        complete = complete.when(has_shape(shape), F.concat(stripped, F.lit(rest)))
-    return complete.try_cast("timestamp_ltz")
+    further_fields = F.regexp_count(stripped, F.lit("[-T :]"))
+    completed = F.concat(stripped, F.substr(F.lit(_LOWEST_FIELDS), further_fields * 3 + 1))
+    readable = F.when(text.rlike(_WITH_ZONE), text).when(stripped.rlike(_WITHOUT_ZONE), completed)
+    return readable.try_cast("timestamp_ltz")
 
 
 def utc_date(instant: Column | str) -> Column:

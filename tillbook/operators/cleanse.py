@@ -9,7 +9,7 @@ from tillbook.functions.times import parse_timestamp, utc_date, utc_midnight
 from tillbook.operators.dedup import latest_per_key
 from tillbook.operators.gate import silver_expectations, valid_rows
 from tillbook.operators.rules import Rules, expect_or_drop
-from tillbook.runtime import built_once
+from tillbook.runtime import built_once, spread
 from tillbook.schema import KEY, TYPED_COLUMNS, VERSION_ORDER
 
 
@@ -29,7 +29,8 @@ def _typed_fields() -> list[Column]:
 def standardize(raw: DataFrame, *carried: str) -> DataFrame:
     """Give every raw row the silver types. Of the other columns, only those `carried` are kept."""
     return (
-        raw.select(KEY, *_typed_fields(), *carried)
+        spread(raw, KEY, "timestamp")
+        .select(KEY, *_typed_fields(), *carried)
         .withColumn("event_date", utc_date("event_timestamp"))
         .select(*TYPED_COLUMNS, *carried)
     )
@@ -49,9 +50,9 @@ def parsed_once(typed: DataFrame, *columns: str) -> DataFrame:
     return typed.select(F.inline(F.array(F.struct(*columns))))
 
 
-def latest_versions(typed: DataFrame, count_as: str | None = None) -> DataFrame:
+def latest_versions(typed: DataFrame) -> DataFrame:
     """The latest version of each transaction."""
-    return latest_per_key(typed, [KEY], VERSION_ORDER, count_as)
+    return latest_per_key(typed, [KEY], VERSION_ORDER)
 
 
 def gate_first(raw: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -15,24 +15,32 @@ def hash_first(*keys: str) -> list[Column | str]:
     return [F.xxhash64(*keys), *keys]
 
 
-def latest_per_key(
-    rows: DataFrame,
-    keys: Sequence[str],
-    precedence: Sequence[str],
-    count_as: str | None = None,
-) -> DataFrame:
+def latest_per_key(rows: DataFrame, keys: Sequence[str], precedence: Sequence[str]) -> DataFrame:
     """Keep each key's greatest row, comparing the `precedence` columns left to right.
 
     Null loses to every value and NaN beats every number. The remaining columns break any further
     tie, so the result never depends on the order of the input. Null keys form one group.
-    `count_as` names an extra column with the number of rows that the kept one stands for.
 
-    This is an aggregate, so each task sends one row per key to the shuffle however hot the key.
+    Spark applies the limit of one row within each task as well, so a task sends one row per key to
+    the shuffle however hot the key.
+    """
+    greatest_first = map(F.desc, _compared(rows, keys, precedence))
+    place = F.row_number().over(Window.partitionBy(*hash_first(*keys)).orderBy(*greatest_first))
+    return rows.withColumn("_place", place).where("_place = 1").drop("_place")
+
+
+def latest_with_count(
+    rows: DataFrame, keys: Sequence[str], precedence: Sequence[str], count_as: str
+) -> DataFrame:
+    """Like `latest_per_key`, with the number of rows that the kept one stands for.
+
+    A count over a window would bring all rows of a hot key to one task, so this aggregates.
     """
-    compared = [*precedence, *(c for c in rows.columns if c not in {*keys, *precedence})]
-    measures = [F.max(F.struct(*compared)).alias("_latest")]
+    latest = F.max(F.struct(*_compared(rows, keys, precedence))).alias("_latest")
     columns = [name if name in keys else f"_latest.`{name}`" for name in rows.columns]
-    if count_as:
-        measures.append(F.count("*").alias(count_as))
-        columns.append(count_as)
-    return rows.groupBy(*hash_first(*keys)).agg(*measures).select(*columns)
+    groups = rows.groupBy(*hash_first(*keys)).agg(latest, F.count("*").alias(count_as))
+    return groups.select(*columns, count_as)
+
+
+def _compared(rows: DataFrame, keys: Sequence[str], precedence: Sequence[str]) -> list[str]:
+    return [*precedence, *(name for name in rows.columns if name not in {*keys, *precedence})]

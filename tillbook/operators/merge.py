@@ -20,34 +20,47 @@ def upsert_by_key(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
     return replace_keys(target, source.select(key), source)
 
 
-def upsert_if_greater(
-    target: DataFrame, source: DataFrame, key: str, precedence: Sequence[str]
+def merge_by_key(
+    target: DataFrame, source: DataFrame, key: str, precedence: Sequence[str] = ()
 ) -> DataFrame:
-    """Like `upsert_by_key`, but a target row stays unless the source row strictly beats it."""
-    paired = _packed(target, key, "old").join(_packed(source, key, "new"), key, "full")
-    takes_over = _takes_over(precedence)
-    return paired.select(
-        *(
-            F.when(takes_over, F.col("new")[name]).otherwise(F.col("old")[name]).alias(name)
-            if name != key
-            else key
-            for name in target.columns
-        )
-    )
+    """`upsert_by_key` as a single join, for two sides that are partitioned alike.
+
+    With a `precedence`, a target row stays unless the source row is greater in those columns.
+    """
+    paired = _paired(target, source, key, precedence, "full")
+    chosen = "if(_takes_over, new.`{0}`, old.`{0}`) AS `{0}`"
+    return paired.selectExpr(*map(chosen.format, target.columns))
 
 
-def changes_if_greater(
-    target: DataFrame, source: DataFrame, key: str, precedence: Sequence[str]
+def merge_changes(
+    target: DataFrame, source: DataFrame, key: str, precedence: Sequence[str] = ()
 ) -> DataFrame:
-    """What `upsert_if_greater` would change: the key with structs `old` (or null) and `new`."""
-    paired = _packed(target, key, "old").join(_packed(source, key, "new"), key, "right")
-    return paired.where(_takes_over(precedence))
+    """What `merge_by_key` would change: the key with structs `old` (or null) and `new`."""
+    values = [name for name in target.columns if name != key]
+    return (
+        _paired(target, source, key, precedence, "right")
+        .where("_takes_over")
+        .select(
+            f"new.`{key}`",
+            F.when(F.col("old._present"), _struct_of("old", values)).alias("old"),
+            _struct_of("new", values).alias("new"),
+        )
+    )
 
 
-def _packed(rows: DataFrame, key: str, name: str) -> DataFrame:
-    return rows.select(key, F.struct(*(c for c in rows.columns if c != key)).alias(name))
+def _paired(
+    target: DataFrame, source: DataFrame, key: str, precedence: Sequence[str], how: str
+) -> DataFrame:
+    """The join of the target as `old` and the source as `new`, with the verdict `_takes_over`."""
+    old = target.withColumn("_present", F.lit(True)).alias("old")
+    new = source.withColumn("_present", F.lit(True)).alias("new")
+    takes_over = F.isnotnull("new._present")
+    if precedence:
+        is_greater = _struct_of("new", precedence) > _struct_of("old", precedence)
+        takes_over &= F.isnull("old._present") | is_greater
+    same_key = F.col(f"old.`{key}`") == F.col(f"new.`{key}`")
+    return old.join(new, same_key, how).withColumn("_takes_over", takes_over)
 
 
-def _takes_over(precedence: Sequence[str]) -> Column:
-    old, new = (F.struct(*(f"{side}.`{name}`" for name in precedence)) for side in ("old", "new"))
-    return F.col("old").isNull() | (new > old)
+def _struct_of(side: str, columns: Sequence[str]) -> Column:
+    return F.struct(*(f"{side}.`{name}`" for name in columns))

@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from tillbook.functions import times
 from tillbook.functions.numbers import parse_amount, parse_int
-from tillbook.operators.cleanse import dedup_first, gate_first, latest_versions, standardize
-from tillbook.operators.dedup import latest_per_key
+from tillbook.operators.cleanse import dedup_first, gate_first, standardize
+from tillbook.operators.dedup import latest_per_key, latest_with_count
 from tillbook.operators.gate import silver_expectations, valid_rows
 from tillbook.operators.merge import upsert_by_key
 from tillbook.operators.rules import expectation_counts
 from tillbook.operators.summaries import category_revenue, ranked, region_units
-from tillbook.schema import KEY
+from tillbook.schema import KEY, VERSION_ORDER
 from tillbook.sources.dataset import RUN_TIME, raw_transactions, stored_silver
 
 
@@ -46,7 +46,8 @@ def standardize_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedup_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest version of each id, valid or not, with the number of rows it stands for."""
-    return latest_versions(standardize_types(spark, data_dir), count_as="version_count")
+    typed = standardize_types(spark, data_dir)
+    return latest_with_count(typed, [KEY], VERSION_ORDER, "version_count")
 
 
 def silver_gate_first(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,8 +42,7 @@ def stored_gold(namespace: Namespace) -> DataFrame:
 
 def setup(namespace: Namespace) -> Namespace:
     """Create the namespace if it is absent, and pick up whatever an earlier run stored in it."""
-    namespace.create().recover()
-    return namespace
+    return namespace.open()
 
 
 def landed_rows(namespace: Namespace, source_path: str, file_format: str) -> DataFrame:

@@ -19,6 +19,9 @@ T = TypeVar("T")
 # What Spark reports as the size of an input that it knows nothing about.
 _UNKNOWN_BYTES = 2**63 - 1
 
+_LEAST_SCAN_BYTES = 4 * 2**20
+_BYTES_WORTH_A_TASK = 400_000
+
 # How many open `session_defaults` blocks rely on each setting of each session.
 _default_users: Counter[tuple[SparkSession, str]] = Counter()
 _default_users_lock = threading.Lock()
@@ -76,6 +79,18 @@ def input_bytes(rows: DataFrame) -> int | None:
     return None if _UNKNOWN_BYTES in sizes else sum(sizes)
 
 
+def spread(rows: DataFrame, *columns: str) -> DataFrame:
+    """Share out by `columns` the rows of a scan that would leave most cores idle in costly work.
+
+    Spark gives a task at least 4 MB of files, which can be hundreds of thousands of compressed
+    rows. Input that keeps half the cores busy as it is, or is too small to matter, is not moved.
+    """
+    cores, size = rows.sparkSession.sparkContext.defaultParallelism, input_bytes(rows) or 0
+    tasks = min(cores, size // _BYTES_WORTH_A_TASK)
+    is_narrow = tasks > 1 and size < _LEAST_SCAN_BYTES * cores / 2
+    return rows.repartition(tasks, *columns) if is_narrow else rows
+
+
 def small_frame(spark: SparkSession, rows: Sequence[Sequence[Any]], columns: str) -> DataFrame:
     """A handful of figures that a job has gathered, as a DataFrame with the given DDL columns."""
     schema = StructType.fromDDL(columns)

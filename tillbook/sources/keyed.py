@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from tillbook.operators.merge import changes_if_greater, replace_keys, upsert_if_greater
+from tillbook.operators.merge import merge_by_key, merge_changes, replace_keys
 from tillbook.runtime import input_bytes
 from tillbook.sources.namespace import Namespace, TableOptions, Version
 
@@ -74,19 +74,14 @@ class KeyedTable:
         stored, options, strategy = self._prepare(rows)
         added = [rows.schema[name] for name in precedence if name not in stored.columns]
         fields = [*stored.schema, *added]
-        rows = _conformed(rows, fields).repartition(options.buckets, self.key)
-        if precedence:
-            stored = _conformed(stored, fields)
-            merged = upsert_if_greater(stored, rows.hint(strategy), self.key, precedence)
-        else:
-            merged = replace_keys(stored, rows.select(self.key).hint(strategy), rows)
-        return Rewrite(merged, options)
+        rows = _conformed(rows, fields).repartition(options.buckets, self.key).hint(strategy)
+        return Rewrite(merge_by_key(_conformed(stored, fields), rows, self.key, precedence), options)
 
     def changes(self, rows: DataFrame, precedence: Sequence[str]) -> DataFrame:
         """What `upsert` with this `precedence` would change, as structs `old` and `new` per key."""
         stored, options, strategy = self._prepare(rows)
         rows = rows.repartition(options.buckets, self.key).hint(strategy)
-        return changes_if_greater(stored, rows, self.key, precedence)
+        return merge_changes(stored, rows, self.key, precedence)
 
     def replace(self, keys: DataFrame, rows: DataFrame) -> Version:
         """Delete the rows with the given `keys` and add `rows`, whose keys must be among them."""

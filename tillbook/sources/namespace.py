@@ -79,6 +79,7 @@ class Namespace:
         self.name = name
         self._requested_location = location
         self._keep_versions = keep_versions
+        self._is_open = False
         self._published: dict[str, list[OwnFolder]] = defaultdict(list)
 
     @cached_property
@@ -98,6 +99,13 @@ class Namespace:
         self.spark.sql(statement)
         return self
 
+    def open(self) -> "Namespace":
+        """Create the schema if it is absent, and `recover` what earlier runs stored in it."""
+        if not self._is_open:
+            self.create().recover()
+            self._is_open = True
+        return self
+
     def exists(self, table: str) -> bool:
         return self.spark.catalog.tableExists(self.qualified(table))
 
