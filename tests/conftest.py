@@ -14,13 +14,19 @@ _JAVA_OPTIONS = (
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
+def checkpoint_dir(tmp_path_factory):
+    return tmp_path_factory.mktemp("checkpoints")
+
+
+@pytest.fixture(scope="session")
+def spark(tmp_path_factory, checkpoint_dir):
     """A session far from UTC and with Turkish casing rules, on which no result may depend."""
     session = (
         SparkSession.builder.master("local[4]")
         .appName("tillbook-tests")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.checkpoint.dir", str(checkpoint_dir))
         .config("spark.driver.memory", "4g")
         .config("spark.driver.extraJavaOptions", _JAVA_OPTIONS)
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
