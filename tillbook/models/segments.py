@@ -2,7 +2,7 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import revenue
@@ -34,23 +34,29 @@ def segment_customers(silver: DataFrame, segments: int = 5, seed: int = 0) -> Da
     costs the same for any number of them. Every customer then goes to the nearest centre.
     """
     customers = materialize(customer_totals(silver))
-    if customers.isEmpty():
-        return customers.withColumn("segment", F.lit(0))
-
     point = [F.log1p(name) for name in _FIGURES]
-    cell = F.array(*(F.rint(axis * _CELLS_PER_E_FOLD) / _CELLS_PER_E_FOLD for axis in point))
-    cells = (
-        customers.groupBy(cell.alias("cell"))
-        .count()
-        .repartition(_TRAINING_PARTITIONS, "cell")
-        .sortWithinPartitions("cell")
-        .select(array_to_vector(F.col("cell")).alias("features"), "count")
-    )
-    model = KMeans(k=segments, seed=seed, weightCol="count", maxIter=60, tol=2e-3).fit(cells)
+    centres = sorted(_centres(customers, point, segments, seed), key=sum)
+    if not centres:
+        return customers.withColumn("segment", F.lit(0))
 
-    centres = sorted((centre.tolist() for centre in model.clusterCenters()), key=sum)
     distances = F.array(
         *(sum((axis - at) ** 2 for axis, at in zip(point, centre)) for centre in centres)
     )
     nearest = F.array_position(distances, F.array_min(distances)) - 1
     return customers.withColumn("segment", nearest.cast("int"))
+
+
+def _centres(customers: DataFrame, point: list[Column], k: int, seed: int) -> list[list[float]]:
+    """At most `k` centres. With no more cells than that, each is a centre of its own."""
+    cell = F.array(*(F.rint(axis * _CELLS_PER_E_FOLD) / _CELLS_PER_E_FOLD for axis in point))
+    cells = customers.groupBy(cell.alias("cell")).count()
+    if len(few := cells.take(k + 1)) <= k:
+        return [row.cell for row in few]
+
+    examples = (
+        cells.repartition(_TRAINING_PARTITIONS, "cell")
+        .sortWithinPartitions("cell")
+        .select(array_to_vector(F.col("cell")).alias("features"), "count")
+    )
+    model = KMeans(k=k, seed=seed, weightCol="count", maxIter=60, tol=2e-3).fit(examples)
+    return [centre.tolist() for centre in model.clusterCenters()]
