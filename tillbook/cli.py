@@ -8,6 +8,7 @@ from datetime import datetime
 from pyspark.sql import SparkSession
 
 from tillbook.catalog import ready_made_queries
+from tillbook.operators.gate import silver_expectations
 from tillbook.operators.summaries import ranked
 from tillbook.plans import incremental
 from tillbook.plans.full_refresh import refresh_from_files
@@ -15,7 +16,7 @@ from tillbook.schema import ERRORS, GOLD_REVENUE, GOLD_UNITS, KEY
 from tillbook.sources.namespace import Namespace
 from tillbook.streaming import ingest, layers, monitors
 from tillbook.streaming.inbox import landed_stream
-from tillbook.streaming.runner import Runner, await_all
+from tillbook.streaming.runner import Runner
 
 Arguments = argparse.Namespace
 
@@ -38,13 +39,15 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _run(arguments: Arguments) -> None:
     """Take one feed through all stages; silver accumulates by upsert."""
     feed = arguments.source, arguments.format, arguments.run_time
-    _print(**incremental.run_files(_namespace(arguments), *feed)._asdict())
+    faults, options = dict(arguments.reject), dict(arguments.option)
+    _print(**incremental.run_files(_namespace(arguments), *feed, faults, **options)._asdict())
 
 
 def _refresh(arguments: Arguments) -> None:
     """Recompute all five tables from the landed files alone."""
     feed = arguments.source, arguments.format, arguments.run_time
-    _print(**refresh_from_files(_namespace(arguments), *feed)._asdict())
+    rules, options = {**silver_expectations(), **dict(arguments.expect)}, dict(arguments.option)
+    _print(**refresh_from_files(_namespace(arguments), *feed, rules, **options)._asdict())
 
 
 def _setup(arguments: Arguments) -> None:
@@ -55,13 +58,14 @@ def _setup(arguments: Arguments) -> None:
 def _bronze(arguments: Arguments) -> None:
     """Replace bronze by the rows of the landed files."""
     namespace, source = _namespace(arguments), arguments.source
-    raw = incremental.landed_rows(namespace, source, arguments.format)
+    raw = incremental.landed_rows(namespace, source, arguments.format, **dict(arguments.option))
     _print(bronze_rows=incremental.load_bronze(namespace, raw, source, arguments.run_time))
 
 
 def _silver(arguments: Arguments) -> None:
     """Gate stored bronze, replace the errors table and upsert silver."""
-    error_rows, silver_rows = incremental.update_silver(_namespace(arguments), arguments.run_time)
+    namespace, faults = _namespace(arguments), dict(arguments.reject)
+    error_rows, silver_rows = incremental.update_silver(namespace, arguments.run_time, faults)
     _print(error_rows=error_rows, silver_rows=silver_rows)
 
 
@@ -82,11 +86,17 @@ def _report(arguments: Arguments) -> None:
         rows.show(arguments.rows, truncate=60)
 
 
+def _superseded(arguments: Arguments) -> None:
+    """List the folders of replaced table versions, which a retention job may remove."""
+    for path in _namespace(arguments).superseded():
+        print(path)
+
+
 def _stream(arguments: Arguments) -> None:
     """Run a streaming job over a landing area with one `feed_date=<day>` folder per feed."""
-    runner = Runner(_namespace(arguments), arguments.interval)
-    landed = landed_stream(runner.namespace.spark, arguments.source, arguments.format)
-    await_all(_STREAM_JOBS[arguments.job](runner, landed))
+    runner, options = Runner(_namespace(arguments), arguments.interval), dict(arguments.option)
+    landed = landed_stream(runner.namespace.spark, arguments.source, arguments.format, **options)
+    runner.run(_STREAM_JOBS[arguments.job], landed)
 
 
 def _queries(arguments: Arguments) -> None:
@@ -116,12 +126,22 @@ def _print(**figures: int | str) -> None:
     print(json.dumps(figures))
 
 
+def _named_value(text: str) -> tuple[str, str]:
+    name, _, value = text.partition("=")
+    if not name or not value:
+        raise argparse.ArgumentTypeError(f"expected NAME=VALUE, not {text!r}")
+    return name, value
+
+
 def _parser() -> argparse.ArgumentParser:
-    tables, files, clock, display = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    tables, files, clock, gate, display = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    repeatable = {"type": _named_value, "action": "append", "default": [], "metavar": "NAME=VALUE"}
     tables.add_argument("--namespace", required=True, help="schema or catalog.schema")
     tables.add_argument("--location", help="folder of a new namespace (default: in the warehouse)")
     files.add_argument("--source", required=True, help="a landed file, or a folder of them")
     files.add_argument("--format", choices=["json", "csv"], default="json")
+    files.add_argument("--option", **repeatable, help="for Spark's reader, as in multiLine=false")
+    gate.add_argument("--reject", **repeatable, help="a further fault, as SQL on the raw fields")
     clock.add_argument(
         "--run-time", type=datetime.fromisoformat, help="time to stamp on rows (default: now)"
     )
@@ -136,13 +156,15 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(command=command)
         return subparser
 
-    add("run", _run, tables, files, clock)
-    add("refresh", _refresh, tables, files, clock)
+    add("run", _run, tables, files, clock, gate)
+    refresh = add("refresh", _refresh, tables, files, clock)
+    refresh.add_argument("--expect", **repeatable, help="a further expectation, as SQL on silver")
     add("setup", _setup, tables)
     add("bronze", _bronze, tables, files, clock)
-    add("silver", _silver, tables, clock)
+    add("silver", _silver, tables, clock, gate)
     add("gold", _gold, tables)
     add("report", _report, tables, display)
+    add("superseded", _superseded, tables)
     stream = add("stream", _stream, tables, files)
     stream.add_argument("job", choices=_STREAM_JOBS)
     stream.add_argument("--interval", help='such as "1 minute" (default: catch up, then stop)')

@@ -26,10 +26,15 @@ def _typed_fields() -> list[Column]:
     ]
 
 
+def spread_raw(raw: DataFrame) -> DataFrame:
+    """`spread` for raw rows. The time takes part, so that the versions of a stuck id part too."""
+    return spread(raw, KEY, "timestamp")
+
+
 def standardize(raw: DataFrame, *carried: str) -> DataFrame:
     """Give every raw row the silver types. Of the other columns, only those `carried` are kept."""
     return (
-        spread(raw, KEY, "timestamp")
+        spread_raw(raw)
         .select(KEY, *_typed_fields(), *carried)
         .withColumn("event_date", utc_date("event_timestamp"))
         .select(*TYPED_COLUMNS, *carried)

@@ -82,9 +82,10 @@ def refresh_from_files(
     file_format: str = "json",
     run_time: datetime | None = None,
     expectations: Rules | None = None,
+    **options: str | bool,
 ) -> RunMetrics:
-    """Replace the five tables from all files under `landing_path`."""
-    raw = landed_rows(namespace, landing_path, file_format)
+    """Replace the five tables from all files under `landing_path`. `options` go to `read_feed`."""
+    raw = landed_rows(namespace, landing_path, file_format, **options)
     return refresh_from_rows(namespace, raw, run_time, expectations)
 
 

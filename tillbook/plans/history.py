@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.times import month_of
 from tillbook.operators.cleanse import feed_versions
-from tillbook.operators.dedup import hash_first
 from tillbook.operators.totals import revenue_of, signed_rows, signed_totals
 from tillbook.schema import KEY, TYPED_COLUMNS
 
@@ -21,7 +20,7 @@ def feed_changes(stored: DataFrame, archive: DataFrame) -> DataFrame:
     """
     states = _states(stored, F.lit(None)).union(_states(feed_versions(archive), F.col("feed_date")))
     changes = states.withColumn("old", F.lag("new").over(_in_turn("feed_date")))
-    return changes.where(F.col("feed_date").isNotNull())
+    return changes.where(F.col("feed_date").isNotNull()).drop("_hash")
 
 
 def change_log(stored: DataFrame, archive: DataFrame) -> DataFrame:
@@ -119,9 +118,11 @@ def restated_months(stored: DataFrame, archive: DataFrame) -> DataFrame:
 
 def _states(rows: DataFrame, feed_date: Column) -> DataFrame:
     state = F.struct(*(name for name in TYPED_COLUMNS if name != KEY))
-    return rows.select(KEY, feed_date.cast("date").alias("feed_date"), state.alias("new"))
+    # The hash sorts faster than the id. As a column, it lets successive windows share one shuffle.
+    key_hash = F.xxhash64(KEY).alias("_hash")
+    return rows.select(key_hash, KEY, feed_date.cast("date").alias("feed_date"), state.alias("new"))
 
 
 def _in_turn(*order: str) -> WindowSpec:
     """A transaction's states from first to last. The stored one has no feed and comes first."""
-    return Window.partitionBy(*hash_first(KEY)).orderBy(*order)
+    return Window.partitionBy("_hash", KEY).orderBy(*order)

@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from tillbook.functions.times import audit_time
-from tillbook.operators.cleanse import latest_versions, standardize
+from tillbook.operators.cleanse import latest_versions, spread_raw, standardize
 from tillbook.operators.gate import quarantined, standard_faults
 from tillbook.operators.rules import Rules, split_by_faults
 from tillbook.operators.summaries import category_revenue, region_units, stack_summaries
@@ -45,16 +45,18 @@ def setup(namespace: Namespace) -> Namespace:
     return namespace.open()
 
 
-def landed_rows(namespace: Namespace, source_path: str, file_format: str) -> DataFrame:
+def landed_rows(
+    namespace: Namespace, source_path: str, file_format: str, **options: str | bool
+) -> DataFrame:
     """The rows of landed files, evenly spread however tiny or lopsided the files are."""
-    return read_feed(namespace.spark, source_path, file_format).hint("rebalance")
+    return read_feed(namespace.spark, source_path, file_format, **options).hint("rebalance")
 
 
 def load_bronze(
     namespace: Namespace, raw: DataFrame, source: str, run_time: datetime | None = None
 ) -> int:
     """Replace bronze by the raw rows, stamped with their lineage. Returns its size."""
-    bronze = stamp_lineage(raw.select(*RAW_COLUMNS), source, run_time)
+    bronze = stamp_lineage(spread_raw(raw).select(*RAW_COLUMNS), source, run_time)
     with session_defaults(namespace.spark, LOAD_SETTINGS):
         return namespace.overwrite(BRONZE, bronze).row_count
 
@@ -100,13 +102,17 @@ def write_gold(
 
 
 def run_rows(
-    namespace: Namespace, raw: DataFrame, source: str, run_time: datetime | None = None
+    namespace: Namespace,
+    raw: DataFrame,
+    source: str,
+    run_time: datetime | None = None,
+    extra_faults: Rules | None = None,
 ) -> RunMetrics:
     """Take one feed of raw rows through all four stages. `source` names it in bronze."""
     setup(namespace)
     return RunMetrics(
         load_bronze(namespace, raw, source, run_time),
-        *update_silver(namespace, run_time),
+        *update_silver(namespace, run_time, extra_faults),
         *refresh_gold(namespace),
     )
 
@@ -116,11 +122,14 @@ def run_files(
     source_path: str,
     file_format: str = "json",
     run_time: datetime | None = None,
+    extra_faults: Rules | None = None,
+    **options: str | bool,
 ) -> RunMetrics:
     """Take one feed of JSON or CSV files through all four stages.
 
     Bad rows and broken files go to the errors table and never stop the run. Any other format
-    raises ValueError before anything is written.
+    raises ValueError before anything is written. `extra_faults` reject rows beyond the standard
+    rules, and `options` go to `read_feed`.
     """
-    raw = landed_rows(namespace, source_path, file_format)
-    return run_rows(namespace, raw, source_path, run_time)
+    raw = landed_rows(namespace, source_path, file_format, **options)
+    return run_rows(namespace, raw, source_path, run_time, extra_faults)

@@ -46,7 +46,10 @@ def _silver_rows_by_feed(archive: DataFrame) -> Iterator[DataFrame]:
 
 
 def _post_feeds(ledger: GoldLedger, stored: DataFrame, archive: DataFrame) -> Iterator[date | None]:
-    """Open the ledger and yield None; then post each feed's changes and yield its date."""
+    """Open the ledger and yield None; then post each feed's changes and yield its date.
+
+    The newest feed is offered a second time, as a retry would. The ledger must turn it down.
+    """
     differences, days, _ = concurrently(
         archive.sparkSession,
         lambda: materialize(gold_differences(feed_changes(stored, archive), "feed_date")),
@@ -54,9 +57,9 @@ def _post_feeds(ledger: GoldLedger, stored: DataFrame, archive: DataFrame) -> It
         lambda: ledger.open(stored),
     )
     yield None
-    for day in days:
-        ledger.post(differences.where(F.col("feed_date") == day), step=day.toordinal())
-        yield day
+    for day in days + days[-1:]:
+        if ledger.post(differences.where(F.col("feed_date") == day), step=day.toordinal()):
+            yield day
 
 
 def silver_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,10 +37,11 @@ def repeated_baskets(silver: DataFrame, max_gap_seconds: int = 300) -> DataFrame
         F.count("*").alias("rows"),
     )
 
-    basket = Window.partitionBy(*hash_first(*_BASKET))
+    slots = slots.withColumn("basket_hash", F.xxhash64(*_BASKET))
+    basket = Window.partitionBy("basket_hash", *_BASKET)
     pause = F.col("first.at") - F.lag("last_at").over(basket.orderBy("slot"))
     opener = F.when(pause <= max_gap_seconds * MICROS_PER_SECOND, None)
-    burst = Window.partitionBy(*hash_first(*_BASKET), "first_id")
+    burst = Window.partitionBy("basket_hash", *_BASKET, "first_id")
     bursts = (
         slots.withColumn("opener", opener.otherwise(F.col("first")[KEY]))
         .withColumn("first_id", F.last("opener", ignorenulls=True).over(basket.orderBy("slot")))

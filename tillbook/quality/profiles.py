@@ -11,7 +11,9 @@ from tillbook.functions.times import parse_timestamp, utc_date
 from tillbook.operators.cleanse import feed_versions, parsed_once, valid_typed
 from tillbook.operators.dedup import hash_first
 from tillbook.operators.joins import join_null_safe
+from tillbook.runtime import concurrently
 from tillbook.schema import KEY, RAW_COLUMNS
+from tillbook.sources.scratch import materialize
 
 _PARSERS = {
     "timestamp": parse_timestamp,
@@ -105,10 +107,14 @@ def mix_drift(
     def label_counts(rows: DataFrame, name: str, *groups: str) -> tuple[DataFrame, DataFrame]:
         labels = rows.unpivot(list(groups), list(dimensions), "dimension", "label")
         counts = labels.groupBy(*groups, "dimension", "label").agg(F.count("*").alias(name))
+        counts = materialize(counts)
         return counts, counts.groupBy(*groups, "dimension").agg(F.sum(name).alias(f"all_{name}"))
 
-    fed, fed_totals = label_counts(feed_versions(archive), "fed", "feed_date")
-    usual, usual_totals = label_counts(baseline, "usual")
+    (fed, fed_totals), (usual, usual_totals) = concurrently(
+        archive.sparkSession,
+        lambda: label_counts(feed_versions(archive), "fed", "feed_date"),
+        lambda: label_counts(baseline, "usual"),
+    )
     labels = (
         join_null_safe(fed, usual, ["dimension", "label"], "left")
         .join(fed_totals, ["feed_date", "dimension"])

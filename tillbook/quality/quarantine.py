@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.numbers import is_finite
 from tillbook.functions.times import MICROS_PER_HOUR
-from tillbook.operators.cleanse import parsed_once, standardize, valid_typed
+from tillbook.operators.cleanse import parsed_once, spread_raw, standardize, valid_typed
 from tillbook.operators.dedup import hash_first
 from tillbook.operators.gate import rejected_rows, standard_faults
-from tillbook.operators.rules import Rules, fault_count, split_by_faults
+from tillbook.operators.rules import Rules, error_reason, fault_count
 from tillbook.operators.running import ROWS_PER_SLICE, following, previous, with_running
 from tillbook.runtime import concurrently
 from tillbook.schema import KEY
@@ -30,8 +30,10 @@ def gate_to_tables(namespace: Namespace, raw: DataFrame, faults: Rules) -> None:
     Raises RuntimeError if the two do not add up to the input, as can happen with a rule that does
     not give the same answer each time.
     """
-    accepted, rejected = split_by_faults(raw, faults)
-    rejected = rejected.withColumn("fault_count", fault_count(faults))
+    verdict = {"error_reason": error_reason(faults), "fault_count": fault_count(faults)}
+    judged = parsed_once(spread_raw(raw).withColumns(verdict), "*")
+    accepted = judged.where("fault_count = 0").drop(*verdict)
+    rejected = judged.where("fault_count > 0")
     good, bad, received = concurrently(
         namespace.spark,
         lambda: namespace.overwrite(ACCEPTED, accepted).row_count,
@@ -52,6 +54,11 @@ def keep_rejections(namespace: Namespace, feed: DataFrame, feed_date: date) -> N
     rejection_history(namespace).replace_partition(feed_date, rejected_rows(feed))
 
 
+def keep_archived_rejections(namespace: Namespace, archive: DataFrame) -> None:
+    """Add the rejected rows of all feeds of the archive to the history, in a single scan."""
+    rejection_history(namespace).replace_partitions(rejected_rows(archive))
+
+
 def rejection_rates(history: DataFrame, archive: DataFrame) -> DataFrame:
     """Rejected rows per feed and reason: their number, share of the feed, and total so far."""
     rejected = history.groupBy("feed_date", "error_reason").agg(F.count("*").alias("error_rows"))

@@ -7,10 +7,12 @@ from tillbook.operators.gate import extended_faults, quarantined, rejected_rows
 from tillbook.operators.sampling import stratified_sample
 from tillbook.quality.anomalies import price_outliers, repeated_baskets
 from tillbook.quality.clipping import amount_limits
+from tillbook.quality.integrity import audit_silver
 from tillbook.quality.profiles import column_profile, delivery_delays, mix_drift, variant_spellings
 from tillbook.quality.quarantine import (
     REJECTED,
     gate_to_tables,
+    keep_archived_rejections,
     keep_rejections,
     rejection_history,
     rejection_outcomes,
@@ -71,11 +73,10 @@ def quarantine_review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep every feed's rejected rows, load the newest feed twice, and report rejection rates."""
     namespace, archive = scratch_namespace(spark), raw_transactions(spark, data_dir)
-    history, days = rejection_history(namespace), feed_dates(archive)
-    history.create_if_absent(like=rejected_rows(archive))
-    for day in days + days[-1:]:
-        keep_rejections(namespace, feed_rows(archive, day), day)
-    return rejection_rates(history.read(), archive)
+    keep_archived_rejections(namespace, archive)
+    for newest in feed_dates(archive)[-1:]:
+        keep_rejections(namespace, feed_rows(archive, newest), newest)
+    return rejection_rates(rejection_history(namespace).read(), archive)
 
 
 def quarantine_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,6 +124,11 @@ def feed_mix_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return mix_drift(raw_transactions(spark, data_dir), stored_silver(spark, data_dir))
 
 
+def silver_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the stored silver rows that break each promise of the layer, before building on them."""
+    return audit_silver(stored_silver(spark, data_dir))
+
+
 def double_charge_suspects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find baskets that were submitted more than once under different ids."""
     return repeated_baskets(stored_silver(spark, data_dir))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.money import amount_cents, to_money
 from tillbook.operators.cleanse import standardize, valid_typed
 from tillbook.operators.dedup import hash_first
-from tillbook.operators.gate import is_valid, standard_faults
+from tillbook.operators.gate import is_valid, standard_faults, valid_rows
 from tillbook.schema import KEY, VERSION_ORDER
 from tillbook.sources.scratch import materialize
 
@@ -81,14 +81,12 @@ def describe_duplicates(archive: DataFrame) -> DataFrame:
 
     `tied_latest` marks ids whose latest version the event time alone does not decide.
     """
-    # Each version's feeds are spread into rows again; the first row alone carries its counts.
-    versions = (
-        valid_typed(archive, "feed_date")
-        .groupBy(*hash_first(KEY, *_COMPARED))
-        .agg(F.count("*").alias("copies"), F.collect_set("feed_date").alias("feeds"))
-        .select(KEY, *_COMPARED, "copies", F.posexplode("feeds").alias("nth", "feed_date"))
+    deliveries = (
+        valid_rows(archive)
+        .groupBy(KEY)
+        .agg(F.count("*").alias("row_count"), F.count_distinct("feed_date").alias("feed_count"))
+        .where(F.col("row_count") > 1)
     )
-    is_first = F.col("nth") == 0
 
     def varies(name: str) -> Column:
         some_are_null = (F.count(name) > 0) & (F.count(name) < F.count("*"))
@@ -96,20 +94,19 @@ def describe_duplicates(archive: DataFrame) -> DataFrame:
 
     # Of the rows with the greatest time, the greatest and the least are equal only if all are.
     lateness = F.coalesce(F.unix_micros("event_timestamp"), F.lit(-(2**63)))
-    others = F.struct(*_COMPARED[1:]).alias("others")
-    greatest = F.max(F.struct(lateness, others))["others"]
-    least = F.min(F.struct(F.bitwise_not(lateness), others))["others"]
+    greatest = F.max(F.struct(lateness.alias("rank"), *_COMPARED[1:])).dropFields("rank")
+    least = F.min(F.struct(F.bitwise_not(lateness).alias("rank"), *_COMPARED[1:])).dropFields("rank")
 
     figures = {
-        "row_count": F.sum(F.when(is_first, F.col("copies"))),
-        "feed_count": F.size(F.collect_set("feed_date")).cast("long"),
-        "version_count": F.count_if(is_first),
+        "version_count": F.count("*"),
         "differing_columns": F.concat_ws(",", *(F.when(varies(c), c) for c in _COMPARED)),
         "tied_latest": greatest != least,
     }
-    return (
-        versions.groupBy(*hash_first(KEY))
+    versions = (
+        valid_typed(archive)
+        .select(KEY, *_COMPARED)
+        .distinct()
+        .groupBy(*hash_first(KEY))
         .agg(*(figure.alias(name) for name, figure in figures.items()))
-        .where(F.col("row_count") > 1)
-        .select(KEY, *figures)
     )
+    return deliveries.join(versions.select(KEY, *figures), KEY)

@@ -14,7 +14,7 @@ from tillbook.reports.customers import (
     top_customers,
 )
 from tillbook.reports.lifecycle import transitions
-from tillbook.reports.revenue import daily_trend, subtotals
+from tillbook.reports.revenue import daily_trend, revenue_across_spellings, subtotals
 from tillbook.sources.dataset import raw_transactions, stored_silver
 from tillbook.sources.namespace import scratch_namespace
 
@@ -27,6 +27,11 @@ def revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     return scratch_namespace(spark).store("gold_revenue_cube", cube)
 
 
+def revenue_by_usual_spelling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per category with its misspellings merged, and how much they had split off."""
+    return revenue_across_spellings(stored_silver(spark, data_dir))
+
+
 def daily_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily revenue per category beside its week, its month so far and the week before."""
     return daily_trend(stored_silver(spark, data_dir))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import amount_cents, to_money
+from tillbook.functions.text import fold_spelling
 from tillbook.functions.times import month_of
 
 _CUBE_DIMENSIONS = ("event_month", "region", "category", "status")
@@ -37,6 +38,28 @@ def subtotals(silver: DataFrame) -> DataFrame:
     return cube.select("rolled_up", *_CUBE_DIMENSIONS, *figures)
 
 
+def revenue_across_spellings(silver: DataFrame) -> DataFrame:
+    """Revenue per category, where spellings that differ in case, spacing or Unicode form are one.
+
+    A category is named by its most frequent spelling. `misspelt_revenue` is the part that the gold
+    table shows under the other spellings. Labels are folded after summing, once each.
+    """
+    spellings = silver.groupBy("category").agg(
+        F.count("*").alias("rows"), F.sum(amount_cents()).alias("cents")
+    )
+    usual = F.min(F.struct(-F.col("rows"), "category", "cents"))
+    misspelt = F.zeroifnull(F.sum("cents")) - F.zeroifnull(usual["cents"])
+    spellings = spellings.withColumn("folded", fold_spelling(F.col("category")))
+    merged = spellings.groupBy("folded").agg(
+        usual["category"].alias("category"),
+        F.count("*").alias("spelling_count"),
+        to_money(F.sum("cents")).alias("total_revenue"),
+        to_money(misspelt).alias("misspelt_revenue"),
+        F.sum("rows").alias("transaction_count"),
+    )
+    return merged.drop("folded")
+
+
 def daily_trend(silver: DataFrame) -> DataFrame:
     """Each category's revenue per day, over seven days, for the month so far and a week before.
 

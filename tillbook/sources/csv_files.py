@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.text import BYTE_ORDER_MARK, without_byte_order_mark
 from tillbook.schema import RAW_COLUMNS
+from tillbook.sources.feeds import spread_files
+
+LARGE_FILE_BYTES = 4 * 2**20
 
 _LINE = r"(?<![^\r\n])[ \t\x0b\f]*+\S[^\r\n]*+"
 _FIELD = r'(?s)("(?:[^"\\]++|\\.)*+"|[^,]*+),'
@@ -20,29 +23,36 @@ def header_check(files: DataFrame) -> DataFrame:
     return checked.select("file_id", "header", "header_standard")
 
 
-def rows_by_header(files: DataFrame) -> DataFrame:
+def rows_by_header(files: DataFrame, large_file_bytes: int = LARGE_FILE_BYTES) -> DataFrame:
     """The raw fields of every line, each taken from the column that the header names for it.
 
     A column that the header or the line lacks is null, unknown columns are ignored, and lines that
     repeat the header are dropped. `header_standard` tells whether position would have done too.
+
+    The lines of a large file are shared out among tasks. Those of the others are not shuffled.
     """
     line, fields = F.col("line"), F.col("fields")
-    lines = _with_header(files).select(
-        "file_id",
-        "header",
-        "places",
-        "header_standard",
-        F.explode(F.regexp_extract_all("text", F.lit(_LINE), 0)).alias("line"),
+    is_large = F.octet_length("content") > large_file_bytes
+    lines = _lines(spread_files(files.where(~is_large))).union(
+        _lines(files.where(is_large)).hint("rebalance")
     )
     # The generator keeps the filter below from splitting each line a second time.
     split = lines.withColumn("fields", F.explode(F.array(_fields(line))))
     # Files that were joined end to end bring their byte order mark along with their header.
     unmarked = F.when(line.startswith(BYTE_ORDER_MARK), _fields(without_byte_order_mark(line)))
     is_header = F.coalesce(unmarked, fields) == F.col("header")
-    values = [F.get(fields, F.get("places", i)).alias(name) for i, name in enumerate(RAW_COLUMNS)]
+    values = (
+        F.nullif(F.get(fields, F.get("places", i)), F.lit("")).alias(name)
+        for i, name in enumerate(RAW_COLUMNS)
+    )
     return split.where(~is_header).select("file_id", *values, "header_standard")
 
 
+def _lines(files: DataFrame) -> DataFrame:
+    line = F.explode(F.regexp_extract_all("text", F.lit(_LINE), 0)).alias("line")
+    return _with_header(files).select("file_id", "header", "places", "header_standard", line)
+
+
 def _with_header(files: DataFrame) -> DataFrame:
     """Add the `header`, and the `places` of the raw fields in it: from 0, or -1 if absent."""
     upper, lower = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -59,16 +69,13 @@ def _with_header(files: DataFrame) -> DataFrame:
 
 
 def _fields(line: Column) -> Column:
-    """A line's fields, however many it has, without their quotes; null where empty."""
+    """A line's fields, however many it has, without their quotes."""
 
     def unquoted(field: Column) -> Column:
         inside = F.substr(field, F.lit(2), F.length(field) - 2)
         is_quoted = field.startswith('"') & field.endswith('"') & (field != '"')
-        return (
-            F.when(field.isin("", '""'), None)
-            .when(~is_quoted, field)
-            .when(~field.contains("\\"), inside)
-            .otherwise(F.regexp_replace(inside, r'\\(["\\])', "$1"))
-        )
-
-    return F.transform(F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD), 1), unquoted)
+        return F.when(is_quoted, F.regexp_replace(inside, r'\\(["\\])', "$1")).otherwise(field)
+
+    as_written = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD), 1)
+    with_quotes = F.when(line.contains('"'), F.transform(as_written, unquoted))
+    return with_quotes.otherwise(F.split(line, ","))

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from tillbook.functions.times import audit_time
+from tillbook.runtime import spread
 from tillbook.schema import RAW_COLUMNS, RAW_SCHEMA
 
 # To keep the text of a bare number (7.50, not 7.5), Spark fetches it from the file a second time.
@@ -28,9 +29,14 @@ _READER_OPTIONS = {
     "csv": {"header": "true"},
 }
 
-# To be in force while a feed is loaded. Otherwise Spark guesses its way past some syntax errors,
-# and a broken file gives a row for each record that it found on the way.
-LOAD_SETTINGS = {"spark.sql.json.enablePartialResults": "false"}
+# To be in force while a feed is loaded.
+LOAD_SETTINGS = {
+    # Otherwise Spark guesses its way past some syntax errors, and a broken file gives several rows.
+    "spark.sql.json.enablePartialResults": "false",
+    # Opening a file takes about as long as parsing this much text. Spark's figure is meant for
+    # Parquet, and gives a task no more than 32 files however small they are.
+    "spark.sql.files.openCostInBytes": "512k",
+}
 
 
 def load_files(
@@ -78,6 +84,11 @@ def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
     return files.select(landed_file_id().alias("file_id"), F.col("value").alias("content"))
 
 
+def spread_files(files: DataFrame) -> DataFrame:
+    """`spread` for rows that each hold a whole file, whose text compresses very well."""
+    return spread(files, "file_id", task_bytes=100_000)
+
+
 def stamp_lineage(rows: DataFrame, source: str, run_time: datetime | None = None) -> DataFrame:
     """Record on each row where it was loaded from, as the caller named it, and when."""
     return rows.withColumns({"_source_file": F.lit(source), "_ingested_at": audit_time(run_time)})

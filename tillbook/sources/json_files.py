@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.text import without_byte_order_mark
 from tillbook.operators.gate import is_valid
 from tillbook.schema import KEY, RAW_COLUMNS
+from tillbook.sources.feeds import spread_files
 
 STRING_LITERAL = r"""(?s)(")((?:[^"\\]++|\\.)*+")|(')((?:[^'\\]++|\\.)*+')"""
 DAMAGED = ("broken", "trailing_text")
@@ -55,6 +56,8 @@ def audit_files(files: DataFrame) -> DataFrame:
         .withColumn("size_bytes", F.octet_length("content").cast("long"))
         .select(*per_file, F.explode_outer("_objects").alias("record"))
         .withColumns({name: _text_of(F.col("record"), name) for name in (KEY, "amount")})
+        # `from_json` hands over a bare infinity in quotes, unlike the reader of the bronze load.
+        .replace('"-Infinity"', "-Infinity", "amount")
     )
     gives_row = F.col("record").isNotNull() | (F.col("verdict") == "broken")
     return records.groupBy(*per_file).agg(
@@ -106,43 +109,57 @@ def field_drift(files: DataFrame) -> DataFrame:
     )
 
 
-def _parsed(files: DataFrame) -> DataFrame:
-    """Add the `_tagged` text and its `_objects`, which are null for a blank or broken file."""
-    text, values = F.col("_tagged"), F.col("_values")
-    tagged = F.regexp_replace(
-        without_byte_order_mark(F.col("content")), STRING_LITERAL, f"$1$3{_STRING_TAG}$2$4"
-    )
-    first_value = F.when(text.rlike(rf"^{_SPACE}\{{"), F.array(F.from_json(text, _OBJECT)))
-    first_value = first_value.otherwise(F.from_json(text, f"array<{_OBJECT}>"))
-    # Generators keep later filters from being moved down here, where each would parse the file again.
-    return (
-        files.withColumn("_tagged", F.explode(F.array(tagged)))
-        .withColumn("_values", F.explode(F.array(first_value)))
-        .withColumn("_objects", F.when(F.forall(values, F.isnotnull), values))
-        .drop("_values")
-    )
+def _once(value: Column) -> Column:
+    """The value as a generator, below which Spark moves no filter that would compute it again."""
+    return F.explode(F.array(value))
 
 
-def _judged(files: DataFrame) -> DataFrame:
-    text, objects = F.col("_tagged"), F.col("_objects")
+def _first_value(text: Column) -> Column:
+    """The items of a leading array, or a leading object as the only item; null if unreadable."""
+    lone_object = F.when(text.rlike(rf"^{_SPACE}\{{"), F.array(F.from_json(text, _OBJECT)))
+    return lone_object.otherwise(F.from_json(text, f"array<{_OBJECT}>"))
+
+
+def _only_value(text: Column, value_type: str) -> Column:
+    """The text read as `value_type`; null if it is not one, or if anything follows it."""
     # The field after the text is reached only if the text is exactly one value. The text cannot
-    # supply that field itself, because all its own field names are tagged.
-    enclosed = F.from_json(F.concat(F.lit('{"text":'), text, F.lit(',"end":0}')), _OBJECT)
+    # supply that field itself, because it cannot hold its own digest.
+    end = F.md5(text)
+    enclosed = F.concat(F.lit('{"text":'), text, F.lit(',"'), end, F.lit('":null}'))
+    fields = F.array(F.from_json(enclosed, f"map<string, {value_type}>"))
+    whole = F.filter(fields, lambda found: F.map_keys(found) == F.array(F.lit("text"), end))
+    return F.get(whole, 0)["text"]
+
+
+def _if_objects(items: Column) -> Column:
+    return F.when(F.forall(items, F.isnotnull), items)
+
+
+def _judged(files: DataFrame) -> DataFrame:
+    """Add the `verdict` and the `_objects`. A sound array, the usual case, is parsed only once."""
+    text, array, objects = F.col("_text"), F.col("_array"), F.col("_objects")
     verdict = (
         F.when(text.rlike(rf"^{_SPACE}\z"), "blank")
         .when(objects.isNull(), "broken")
-        .when(~F.map_keys(enclosed).eqNullSafe(F.lit(["text", "end"])), "trailing_text")
+        .when(array.isNull() & _only_value(text, _OBJECT).isNull(), "trailing_text")
         .when(F.size(objects) == 0, "no_records")
         .otherwise("sound")
     )
-    return _parsed(files).withColumn("verdict", verdict).drop("_tagged")
+    return (
+        spread_files(files)
+        .withColumn("_text", without_byte_order_mark(F.col("content")))
+        .withColumn("_array", _once(_only_value(text, f"array<{_OBJECT}>")))
+        .withColumn("_items", _once(F.coalesce(array, _first_value(text))))
+        .withColumn("_objects", _if_objects(F.col("_items")))
+        .withColumn("verdict", verdict)
+        .drop("_text", "_array", "_items")
+    )
 
 
 def _text_of(record: Column, name: str) -> Column:
     """The text of a record's last field with this name."""
-    matches = F.filter(F.map_entries(record), lambda entry: entry["key"] == _STRING_TAG + name)
-    value = F.try_element_at(matches, F.lit(-1))["value"]
-    return F.regexp_replace(value, f"^{_STRING_TAG}|^\"(.*)\"$", "$1")
+    from_end = F.array_position(F.reverse(F.map_keys(record)), name).cast("int")
+    return F.get(F.map_values(record), F.size(record) - from_end)
 
 
 def _kind(value: Column) -> Column:
@@ -166,9 +183,13 @@ def _field_kinds(files: DataFrame, *groups: str) -> DataFrame:
     every object, are taken apart into fields.
     """
     names, kinds = F.col("names"), F.col("kinds")
+    text = without_byte_order_mark(F.col("content"))
+    tagged = F.regexp_replace(text, STRING_LITERAL, f"$1$3{_STRING_TAG}$2$4")
     shapes = (
-        _parsed(files)
-        .select(*groups, F.explode("_objects").alias("record"))
+        spread_files(files)
+        .select(*groups, _once(tagged).alias("text"))
+        .select(*groups, _once(_first_value(F.col("text"))).alias("items"))
+        .select(*groups, F.explode(_if_objects(F.col("items"))).alias("record"))
         .groupBy(
             *groups,
             F.map_keys("record").alias("names"),

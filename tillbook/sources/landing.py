@@ -11,6 +11,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.operators.cleanse import spread_raw
 from tillbook.schema import RAW_COLUMNS
 from tillbook.sources.dataset import ARCHIVE_SCHEMA
 from tillbook.sources.feeds import load_files
@@ -59,8 +60,8 @@ def export_feeds(
 ) -> None:
     """Write raw rows as JSON array files, replacing any earlier export of the same feeds.
 
-    Each task packs its own rows into arrays, so nothing is shuffled and no file depends on how
-    many rows are alike. Spark's writer only commits the files of a task that succeeds.
+    Each task packs its own rows into arrays, so a large feed is never gathered in one place.
+    Spark's writer only commits the files of a task that succeeds.
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -75,7 +76,8 @@ def export_feeds(
 
     as_json = F.to_json(F.struct(*RAW_COLUMNS), {"ignoreNullFields": "false"})
     (
-        archive.sortWithinPartitions("feed_date")
+        spread_raw(archive)
+        .sortWithinPartitions("feed_date")
         .select("feed_date", as_json.alias("value"))
         .mapInArrow(pack, "feed_date date, value string")
         .write.mode("overwrite")

@@ -35,6 +35,13 @@ def sql_name(*parts: str) -> str:
     return ".".join("`" + part.replace("`", "``") + "`" for part in parts if part)
 
 
+class ForeignTableError(ValueError):
+    """A table has the name that a job wants, but is not one of this library's."""
+
+    def __init__(self, name: str) -> None:
+        super().__init__(f"{name} was made by other means; it is left alone")
+
+
 @dataclass(frozen=True)
 class TableOptions:
     """What the catalog records about a table besides its columns."""
@@ -124,7 +131,7 @@ class Namespace:
         location = self._describe(f"TABLE EXTENDED {self.qualified(table)}").get("Location")
         version = location and _read_version(table, Folder(self.spark, location))
         if not version:
-            raise ValueError(f"{self.qualified(table)} was made by other means; it is left alone")
+            raise ForeignTableError(self.qualified(table))
         return version
 
     def overwrite(
@@ -141,6 +148,8 @@ class Namespace:
     def stage(self, table: str, rows: DataFrame, options: TableOptions = TableOptions()) -> Version:
         """Write the table's next version without showing it to anyone."""
         earlier = self._version_folders(table)
+        if not earlier and self.exists(table):
+            raise ForeignTableError(self.qualified(table))
         number = int(_VERSION_NAME.match(earlier[-1].name)[1]) + 1 if earlier else 1
         folder = OwnFolder.inside(self.folder / table, f"v{number:09d}")
 
@@ -188,18 +197,24 @@ class Namespace:
         This finishes a replacement that stopped after its rows were written, ignores one that
         stopped earlier, and restores the tables in a catalog that does not outlive its session.
         """
-        for table in tables or [folder.name for folder in self.folder.subfolders()]:
+        for table in tables or self._stored_tables():
             versions = (_read_version(table, f) for f in reversed(self._version_folders(table)))
             newest = next(filter(None, versions), None)
             shown = newest and self.current(table)
             if newest and not (shown and shown.folder.name == newest.folder.name):
                 self.publish(newest)
 
-    def superseded(self, table: str) -> list[str]:
-        """Paths of the table's replaced and abandoned versions, oldest first."""
-        shown = self.current(table)
-        folders = self._version_folders(table) if shown else []
-        return [folder.path for folder in folders if folder.name < shown.folder.name]
+    def superseded(self, *tables: str) -> list[str]:
+        """Paths of the replaced and abandoned versions of the tables, or of all, oldest first."""
+        paths = []
+        for table in tables or self._stored_tables():
+            folders = self._version_folders(table)
+            if shown := folders and self.current(table):
+                paths += [folder.path for folder in folders if folder.name < shown.folder.name]
+        return paths
+
+    def _stored_tables(self) -> list[str]:
+        return [folder.name for folder in self.folder.subfolders()]
 
     def _version_folders(self, table: str) -> list[Folder]:
         return [f for f in (self.folder / table).subfolders() if _VERSION_NAME.fullmatch(f.name)]

@@ -1,19 +1,17 @@
 """Folders that are read as streams, and replaying the archive through them."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
+from tillbook.operators.cleanse import spread_raw
 from tillbook.schema import RAW_COLUMNS
 from tillbook.sources.dataset import ARCHIVE_SCHEMA
 from tillbook.sources.feeds import landed_file_id, load_files
 from tillbook.sources.namespace import Namespace
 from tillbook.sources.scratch import scratch_folder
-from tillbook.streaming.runner import Runner, await_all
-
-StreamJob = Callable[[Runner, DataFrame], list[StreamingQuery]]
+from tillbook.streaming.runner import Runner, StreamJob
 
 
 def raw_stream(spark: SparkSession, inbox: str, **options: str | int) -> DataFrame:
@@ -48,5 +46,5 @@ def replay_archive(namespace: Namespace, archive: DataFrame, job: StreamJob) ->
     spark = namespace.spark
     with scratch_folder(spark, "inbox") as inbox:
         for delivery in deliveries(archive):
-            delivery.write.mode("append").parquet(inbox.path)
-            await_all(job(Runner(namespace), raw_stream(spark, inbox.path)))
+            spread_raw(delivery).write.mode("append").parquet(inbox.path)
+            Runner(namespace).run(job, raw_stream(spark, inbox.path))

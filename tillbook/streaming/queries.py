@@ -9,7 +9,7 @@ from tillbook.sources.dataset import feed_files, raw_transactions
 from tillbook.sources.landing import land_files
 from tillbook.sources.namespace import Namespace, scratch_namespace
 from tillbook.sources.scratch import scratch_folder
-from tillbook.streaming.inbox import StreamJob, deliveries, landed_stream, replay_archive
+from tillbook.streaming.inbox import deliveries, landed_stream, replay_archive
 from tillbook.streaming.ingest import (
     FIRST_DELIVERIES,
     gate_outcomes,
@@ -24,7 +24,7 @@ from tillbook.streaming.monitors import (
     start_daily_traffic,
     start_open_alerts,
 )
-from tillbook.streaming.runner import BATCH_ID, Runner, await_all
+from tillbook.streaming.runner import BATCH_ID, Runner, StreamJob
 
 
 def _replayed(spark: SparkSession, data_dir: str, job: StreamJob) -> Namespace:
@@ -39,7 +39,7 @@ def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     with scratch_folder(spark, "landing") as landing:
         for files in deliveries(feed_files(spark, data_dir, "json")):
             land_files(files, landing.path, "json")
-            await_all(start_bronze(Runner(namespace), landed_stream(spark, landing.path)))
+            Runner(namespace).run(start_bronze, landed_stream(spark, landing.path))
     return namespace.read(BRONZE).drop("_ingested_at")
 
 

@@ -41,6 +41,12 @@ class Runner:
         # A query resumes from its stored progress, so the tables must be those it left behind.
         self.namespace.create().recover()
 
+    def run(self, job: "StreamJob", stream: DataFrame) -> None:
+        """Start a job on a stream and wait until its queries have ended."""
+        # A file source goes by the settings of the session that made it, for as long as it runs.
+        with session_defaults(self.namespace.spark, self._settings()):
+            await_all(job(self, stream))
+
     def append(self, stream: DataFrame, table: str) -> StreamingQuery:
         """Append a stream to a table. Spark's file sink commits each batch exactly once."""
         path = (self.namespace.folder / table).path
@@ -67,6 +73,9 @@ class Runner:
         return {**_STREAM_SETTINGS, **LOAD_SETTINGS, **WRITE_SETTINGS, **listing}
 
 
+StreamJob = Callable[[Runner, DataFrame], list[StreamingQuery]]
+
+
 def batch_log(namespace: Namespace, table: str) -> PartitionedTable:
     """A table to which each batch adds a partition, so that a repeated batch replaces its own."""
     return PartitionedTable(namespace, table, BATCH_ID, "bigint")
