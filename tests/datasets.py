@@ -113,13 +113,19 @@ _ODD_VALUES = {
         "1500-03-01T00:00:00Z",
     ],
     "customer_id": [None, "", "walk-in", " 2 ", "3.9", "007", "-.5", "1e2", "2147483648"],
-    "region": [None, "", "  ", " North ", "NORTH", "North\t", "C\u00f4te", "Co\u0302te", "\U0001f600"],
+    "region": [
+        *(None, "", "  ", " North ", "NORTH", "North\t"),
+        *("C\u00f4te", "Co\u0302te", "\U0001f600"),
+    ],
     "amount": [
         *(None, "", "tbd", "$5", "1,5", "-5", "-5", "-0.004", "-0.005", "-0.0", "1.005", "2.5e1"),
         *("NaN", "Infinity", "-inf", "7d", "0x10p0"),
     ],
     "quantity": [None, "", "a few", "0", "-2.7", "2147483647"],
-    "category": [None, "", " Tea", "tea", "Tea\u00a0", 'Gauze 4" \\ wide, soft', "\uff5e", "x" * 3000],
+    "category": [
+        *(None, "", " Tea", "tea", "Tea\u00a0"),
+        *('Gauze 4" \\ wide, soft', "\uff5e", "x" * 3000),
+    ],
     "status": [None, "", " OPEN ", "Settled", "LIVR\u00c9", "open\t"],
 }
 

@@ -24,7 +24,7 @@ def _plain(value):
 
 
 def rows_of(result, *columns):
-    """The rows of a DataFrame or Arrow table as tuples that compare well: UTC times, NaN as text."""
+    """A DataFrame or Arrow table as tuples that compare well: UTC times, NaN as text."""
     if isinstance(result, DataFrame):
         result = result.toArrow()
     if isinstance(result, pa.Table):
@@ -38,8 +38,9 @@ def assert_same_rows(actual, expected):
     surplus, lacking = list((got - wanted).elements()), list((wanted - got).elements())
 
     def close(one, other):
-        both_floats = isinstance(one, float) and isinstance(other, float)
-        return one == other or both_floats and math.isclose(one, other, rel_tol=1e-12, abs_tol=1e-12)
+        if isinstance(one, float) and isinstance(other, float):
+            return math.isclose(one, other, rel_tol=1e-12, abs_tol=1e-12)
+        return one == other
 
     if len(surplus) == len(lacking):
         for row in list(surplus):
@@ -58,8 +59,8 @@ def run_sql(statement, data_dir, **replaced):
     """Run a statement in DuckDB over a dataset, in which Arrow tables may replace some tables."""
     with duckdb.connect() as database:
         for name in SCHEMAS:
-            path = f"{data_dir}/{name}.parquet"
-            database.register(name, replaced[name] if name in replaced else database.read_parquet(path))
+            stored = database.read_parquet(f"{data_dir}/{name}.parquet")
+            database.register(name, replaced.get(name, stored))
         return database.sql(statement).to_arrow_table()
 
 

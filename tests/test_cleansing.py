@@ -107,7 +107,7 @@ def target_and_source(spark):
     target = [("kept", 1, "old"), ("newer", 1, "old"), ("older", 5, "old"), ("tied", 1, "old")]
     source = [("added", None, "new"), ("newer", 2, None), ("older", 4, "new"), ("tied", 1, "new")]
     keyless = [(None, 1, "same")]
-    return small_frame(spark, target + keyless, columns), small_frame(spark, source + keyless, columns)
+    return [small_frame(spark, rows + keyless, columns) for rows in (target, source)]
 
 
 @pytest.mark.parametrize("upsert", [upsert_by_key, merge_by_key])

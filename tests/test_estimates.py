@@ -34,7 +34,7 @@ def assert_counts_are_close(estimates, exact):
 
 def test_distinct_customers(spark, data_dir):
     exact = """
-        SELECT ['region_category', 'region', 'category', 'all'][grouping(region, category) + 1] AS l,
+        SELECT ['region_category', 'region', 'category', 'all'][grouping(region, category) + 1],
             region, category, count(*), count(DISTINCT customer_id)
         FROM stored_silver WHERE customer_id IS NOT NULL GROUP BY CUBE (region, category)
     """
@@ -46,7 +46,7 @@ def test_rolling_customers(spark, data_dir):
     exact = """
         WITH sales AS (FROM stored_silver WHERE customer_id IS NOT NULL)
         SELECT day, count(*) FILTER (event_date = day) AS n,
-            count(DISTINCT customer_id) FILTER (event_date = day) AS own, count(DISTINCT customer_id)
+            count(DISTINCT customer_id) FILTER (event_date = day), count(DISTINCT customer_id)
         FROM (SELECT DISTINCT event_date AS day FROM sales)
         JOIN sales ON event_date BETWEEN day - 27 AND day GROUP BY day
     """
@@ -56,7 +56,8 @@ def test_rolling_customers(spark, data_dir):
 
 def test_amount_quantiles(spark, data_dir):
     in_order = """
-        SELECT category, list_sort(list(amount)) FROM stored_silver WHERE isfinite(amount) GROUP BY 1
+        SELECT category, list_sort(list(amount))
+        FROM stored_silver WHERE isfinite(amount) GROUP BY 1
     """
     exact = by_key(run_sql(in_order, data_dir), 1)
     estimates = by_key(QUERIES["approx_amount_quantiles"](spark, data_dir), 1)
@@ -112,9 +113,9 @@ def test_the_review_sample_is_drawn_from_each_stratum(spark, data_dir):
 
 def test_every_copy_of_a_row_has_the_same_chance_however_rows_are_stored(spark):
     # In each of 500 strata, 30 of 100 rows are copies of one another.
-    rows = spark.range(50_000).selectExpr("id div 100 AS stratum", "greatest(id % 100, 29) AS value")
+    rows = spark.range(50_000).selectExpr("id div 100 AS stratum", "greatest(id % 100, 29) AS n")
     sample = stratified_sample(rows, ["stratum"], size=10).toArrow()
-    drawn = Counter(sample["value"].to_pylist())
+    drawn = Counter(sample["n"].to_pylist())
     assert drawn.pop(29) / sample.num_rows == pytest.approx(0.3, abs=0.025)
     assert len(drawn) == 70 and 25 < min(drawn.values()) and max(drawn.values()) < 80
     assert_same_rows(stratified_sample(rows.orderBy(F.rand(1)), ["stratum"], size=10), sample)

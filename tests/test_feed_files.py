@@ -100,7 +100,9 @@ def test_json_runs_log_their_metrics(spark, data_dir):
 
 
 def test_csv_runs_leave_gold_of_all_silver(spark, data_dir):
-    statement = "SELECT * EXCLUDE (feed_date) FROM gold_by_feed QUALIFY feed_date = max(feed_date) OVER ()"
+    statement = """
+        SELECT * EXCLUDE (feed_date) FROM gold_by_feed QUALIFY feed_date = max(feed_date) OVER ()
+    """
     expected = ask_sql(statement, data_dir, raw_transactions=archive_of(data_dir, "csv"))
     assert_same_rows(QUERIES["batch_run_csv"](spark, data_dir), expected)
 
@@ -153,7 +155,8 @@ def test_csv_is_read_by_its_header(spark, data_dir):
 
 def test_audit_judges_every_file(spark, json_dir):
     statement = "SELECT raw.file_id, count(*) FROM parsed_rows WHERE error_reason <> '' GROUP BY 1"
-    errors = dict(rows_of(ask_sql(statement, json_dir, raw_transactions=archive_of(json_dir, "json"))))
+    archive = archive_of(json_dir, "json")
+    errors = dict(rows_of(ask_sql(statement, json_dir, raw_transactions=archive)))
     expected = [
         (
             file_id,
@@ -186,7 +189,7 @@ def test_drift_counts_each_kind_of_each_field(spark, json_dir):
         for name in {*record, *RAW_COLUMNS}
     )
     expected = [
-        (*key, count, key[1] in RAW_COLUMNS, min(other[0] for other in counts if other[1:] == key[1:]))
+        (*key, count, key[1] in RAW_COLUMNS, min(k[0] for k in counts if k[1:] == key[1:]))
         for key, count in counts.items()
     ]
     assert_same_rows(QUERIES["json_schema_drift"](spark, json_dir), expected)

@@ -124,7 +124,8 @@ def test_components_of_a_chain_a_star_and_a_tangle(spark):
 def test_accounts_that_share_an_id_are_one_group(spark, request, dataset):
     data_dir, first_user = request.getfixturevalue(dataset), {}
     uses = "SELECT transaction_id, customer_id FROM valid_rows WHERE customer_id IS NOT NULL"
-    links = [(first_user.setdefault(key, user), user) for key, user in rows_of(ask_sql(uses, data_dir))]
+    uses = rows_of(ask_sql(uses, data_dir))
+    links = [(first_user.setdefault(key, user), user) for key, user in uses]
     assert_same_rows(QUERIES["linked_customer_accounts"](spark, data_dir), components_of(links))
 
 
@@ -137,8 +138,9 @@ def test_clipping_agrees_with_numpy(spark, medium_data, max_passes, max_amounts_
 
     def clipped(amounts):
         kept, passes = np.array(amounts), 0
-        while passes < max_passes and (far := abs(kept - kept.mean()) > 4 * kept.std() + 0.001).any():
-            kept, passes = kept[~far], passes + 1
+        for _ in range(max_passes):
+            far = abs(kept - kept.mean()) > 4 * kept.std() + 0.001
+            kept, passes = kept[~far], passes + int(far.any())
         return passes, len(kept), len(amounts) - len(kept), kept.min(), kept.max(), kept.mean()
 
     silver, clipping = stored_silver(spark, medium_data), Clipping(max_passes=max_passes)

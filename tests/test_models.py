@@ -49,7 +49,9 @@ def test_segments_are_tight(spark, request, dataset):
 
 
 def test_the_forecast_beats_the_mean_of_each_region(spark, large_data):
-    sums = "SELECT region, event_date, coalesce(sum(quantity), 0)::INT FROM stored_silver GROUP BY ALL"
+    sums = """
+        SELECT region, event_date, coalesce(sum(quantity), 0)::INT FROM stored_silver GROUP BY ALL
+    """
     units = {(region, day): n for region, day, n in rows_of(run_sql(sums, large_data))}
     learning, means = set(FORECAST_LEARNING.days()), Counter()
     for (region, day), n in units.items():
@@ -76,7 +78,9 @@ def test_predictions_ignore_the_answers_and_the_order_of_rows(
     spark, awkward_data, tmp_path, name, first_day, change, predictions
 ):
     silver = pq.read_table(f"{awkward_data}/stored_silver.parquet").to_pylist()
-    altered = [row | change if (row["event_date"] or date.min) >= first_day else row for row in silver]
+    altered = [
+        row | change if (row["event_date"] or date.min) >= first_day else row for row in silver
+    ]
     datasets = awkward_data, write_dataset(tmp_path, stored_silver=reversed(altered))
     before, after = (rows_of(QUERIES[name](spark, data), *predictions) for data in datasets)
     assert before and all(prediction not in (None, "NaN") for _, prediction in before)

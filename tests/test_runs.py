@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.datasets import FEEDS, raw_frame, raw_row, silver_frame, silver_row, utc
 from tests.helpers import assert_same_rows, rows_of
+from tillbook.operators.cleanse import gate_first
 from tillbook.operators.summaries import stack_summaries
 from tillbook.plans.drills import reopened, stop_upsert
 from tillbook.plans.full_refresh import EXPECTATION_RESULTS, refresh_from_rows
@@ -67,7 +68,7 @@ def test_a_full_refresh_forgets_earlier_feeds_and_describes_its_tables(spark, na
     assert all(spark.catalog.getTable(namespace.qualified(table)).description for table in LAYERS)
 
     assert refresh_from_rows(namespace, feed(spark)) == (0, 0, 0, 0, 0)
-    assert rows_of(namespace.read(EXPECTATION_RESULTS), "passed_rows", "failed_rows") == [(0, 0)] * 2
+    assert rows_of(namespace.read(EXPECTATION_RESULTS).drop("expectation")) == [(0, 0)] * 2
 
 
 def test_bronze_is_a_snapshot_with_lineage_and_an_empty_feed_keeps_silver(namespace, tmp_path):
@@ -132,10 +133,11 @@ def test_the_ledger_takes_back_replaced_rows_and_posts_a_step_once(spark, namesp
 
 
 def test_a_release_replaces_both_views_at_once(spark, namespace):
-    count = "transaction_count bigint"
+    by_category = "category string, total_revenue double, transaction_count bigint"
+    by_region = "region string, total_units_sold bigint, transaction_count bigint"
     for n in (1, 2):
-        revenue = small_frame(spark, [("Tea", n, n)], f"category string, total_revenue double, {count}")
-        units = small_frame(spark, [(None, n, n)], f"region string, total_units_sold bigint, {count}")
+        revenue = small_frame(spark, [("Tea", n, n)], by_category)
+        units = small_frame(spark, [(None, n, n)], by_region)
         release_gold(namespace, revenue, units, release=n)
         assert rows_of(namespace.read("released_revenue_by_category")) == [("Tea", n, n, n)]
         assert rows_of(namespace.read("released_units_by_region")) == [(None, n, n, n)]
@@ -168,11 +170,19 @@ def test_a_withdrawn_feed_leaves_silver_as_if_it_had_never_come(spark, awkward_d
 
 def test_a_monthly_upsert_moves_rows_and_spares_other_months(spark, namespace):
     table, (may, june, july) = monthly_silver(namespace), (date(2025, m, 1) for m in (5, 6, 7))
-    stored = silver_row("A", utc(2025, 5, 9)), silver_row("B", utc(2025, 6, 9)), silver_row("C", None)
+    stored = map(silver_row, "ABC", [utc(2025, 5, 9), utc(2025, 6, 9), None])
     upsert_by_month(table, silver_frame(spark, *stored))
     files_of_may = {path for path in table.read().inputFiles() if str(may) in path}
 
     moved = silver_frame(spark, *(silver_row(key, utc(2025, 7, 9)) for key in "BC"))
-    assert upsert_by_month(table, moved) == {june, july, None}
-    assert_same_rows(table.read().select(KEY, "event_month"), [("A", may), ("B", july), ("C", july)])
+    assert upsert_by_month(table, moved) == {str(june), str(july), None}
+    assert_same_rows(table.read().select(KEY, "event_month"), zip("ABC", [may, july, july]))
     assert files_of_may and files_of_may <= set(table.read().inputFiles())
+
+
+def test_a_monthly_upsert_bears_mistyped_years(spark, namespace):
+    table = monthly_silver(namespace)
+    for years in ((20266, 0), (2026, 20266)):
+        rows = (raw_row(key, timestamp=f"{year:04}-03-09") for key, year in zip("AB", years))
+        upsert_by_month(table, gate_first(raw_frame(spark, *rows)))
+        assert_same_rows(table.read().select(KEY, F.year("event_month")), zip("AB", years))

@@ -14,7 +14,7 @@ from tests.helpers import ask_sql, assert_same_rows, rows_of, run_sql
 from tillbook.definitions import sql_definitions
 from tillbook.plans.incremental import stored_gold
 from tillbook.plans.run_queries import namespace_with_silver
-from tillbook.schema import ERRORS, SILVER
+from tillbook.schema import BRONZE, ERRORS, SILVER
 from tillbook.streaming import ingest, layers, monitors
 from tillbook.streaming.inbox import raw_stream
 from tillbook.streaming.runner import BATCH_ID, Runner
@@ -106,6 +106,13 @@ def test_rows_that_are_not_on_time_are_set_aside(namespaces, awkward_data):
     assert_same_rows(aside, ask_sql(statement, awkward_data))
 
 
+def test_a_reader_sees_the_rows_appended_since_its_last_read(spark, namespace, tmp_path):
+    for delivered in (1, 2):
+        deliver(tmp_path, [raw_row()])
+        Runner(namespace).run(ingest.start_bronze, raw_stream(spark, str(tmp_path)))
+        assert namespace.read(BRONZE).count() == delivered
+
+
 def test_late_rows_withdraw_an_alert_and_raise_it_again(spark, namespace, tmp_path):
     def alerts_after(status, day, feed_date):
         deliver(tmp_path, [raw_row(status=status, timestamp=f"2026-01-{day}", feed_date=feed_date)])

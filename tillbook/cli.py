@@ -115,7 +115,8 @@ def _query(arguments: Arguments) -> None:
 
 
 def _session() -> SparkSession:
-    return SparkSession.getActiveSession() or SparkSession.builder.appName("tillbook").getOrCreate()
+    builder = SparkSession.builder.appName("tillbook").config("spark.ui.enabled", "false")
+    return SparkSession.getActiveSession() or builder.getOrCreate()
 
 
 def _namespace(arguments: Arguments) -> Namespace:
@@ -134,7 +135,8 @@ def _named_value(text: str) -> tuple[str, str]:
 
 
 def _parser() -> argparse.ArgumentParser:
-    tables, files, clock, gate, display = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    groups = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    tables, files, clock, gate, display = groups
     repeatable = {"type": _named_value, "action": "append", "default": [], "metavar": "NAME=VALUE"}
     tables.add_argument("--namespace", required=True, help="schema or catalog.schema")
     tables.add_argument("--location", help="folder of a new namespace (default: in the warehouse)")

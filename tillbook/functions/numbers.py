@@ -18,8 +18,10 @@ _FLOATING_POINT = (
 
 def parse_int(text: Column) -> Column:
     """A 32-bit integer with any fraction cut off; null for exponents, overflow and junk."""
+    # The sign, a zero in case the text begins with its point, and the digits before the point.
     whole_part = F.regexp_replace(text, _DECIMAL, r"$1\0$2").try_cast("int")
-    return F.when(text.rlike(_PLAIN_INT), text.try_cast("int")).when(text.rlike(_DECIMAL), whole_part)
+    if_plain = F.when(text.rlike(_PLAIN_INT), text.try_cast("int"))
+    return if_plain.when(text.rlike(_DECIMAL), whole_part)
 
 
 def parse_double(text: Column) -> Column:

@@ -52,7 +52,8 @@ def with_predicted_category(model: DataFrame, silver: DataFrame) -> DataFrame:
     rows, guesses = silver, []
     for clue, band in _clues().items():
         guesses.append(f"_guess_by_{clue}")
-        table = model.where(F.col("clue") == clue).select("band", "guess").toDF("_band", guesses[-1])
+        table = model.where(F.col("clue") == clue).select("band", "guess")
         # The range of a double bounds the number of bands, whatever the data.
-        rows = rows.join(F.broadcast(table), band == F.col("_band"), "left").drop("_band")
+        table = F.broadcast(table.toDF("_band", guesses[-1]))
+        rows = rows.join(table, band == F.col("_band"), "left").drop("_band")
     return rows.select(*silver.columns, F.coalesce(*guesses).alias("predicted_category"))

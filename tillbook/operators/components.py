@@ -24,7 +24,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     merges: list[DataFrame] = []
     while not edges.isEmpty():
         merges.append(materialize(_choose_leaders(edges, seed=len(merges))))
-        edges = materialize(_distinct_edges(_moved(_moved(edges, "a", merges[-1]), "b", merges[-1])))
+        between_leaders = _moved(_moved(edges, "a", merges[-1]), "b", merges[-1])
+        edges = materialize(_distinct_edges(between_leaders))
 
     nobody = edges.toDF("node", "leader")
     members = reduce(_follow, reversed(merges)) if merges else nobody
@@ -64,5 +65,5 @@ def _moved(rows: DataFrame, column: str, merge: DataFrame) -> DataFrame:
 
 
 def _follow(later: DataFrame, earlier: DataFrame) -> DataFrame:
-    """Where the nodes of an earlier pass end up. Going backwards keeps most of these joins small."""
+    """Where the nodes of an earlier pass end up. Going backwards keeps most joins small."""
     return materialize(_moved(earlier, "leader", later))

@@ -15,17 +15,20 @@ from pyspark.sql import functions as F
 
 from tillbook.operators.dedup import hash_first
 from tillbook.operators.joins import join_null_safe
+from tillbook.runtime import input_bytes
 
 ROWS_PER_SLICE = 32_768
 
 _SAMPLES_PER_SLICE = 8
 # Bounds everything that is collected or broadcast here. Larger inputs get larger slices.
-_MAX_CUTS = 16_384
+_MAX_SAMPLES = 16_384 * _SAMPLES_PER_SLICE
+# More than a stored row takes, so that a large input is sampled too densely rather than too thinly.
+_BYTES_PER_ROW = 64
 
 
 @dataclass(frozen=True)
 class Running:
-    """A value accumulated along a group. Made by the four functions below."""
+    """A value accumulated along a group. Made by the three functions below."""
 
     value: Column
     # Accumulates values over a window frame.
@@ -114,12 +117,13 @@ def _cut_points(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], rows_per_slice: int
 ) -> DataFrame:
     """For each large group, the ascending positions `_cuts` at which a new slice begins."""
-    lottery = F.xxhash64(*keys, *order)
+    lottery, likely_rows = F.xxhash64(*keys, *order), (input_bytes(rows) or 0) // _BYTES_PER_ROW
+    one_in = max(1, rows_per_slice // _SAMPLES_PER_SLICE, likely_rows // _MAX_SAMPLES)
     sample = (
         rows.select(*keys, *order)
-        .where(F.pmod(lottery, F.lit(max(1, rows_per_slice // _SAMPLES_PER_SLICE))) == 0)
+        .where(F.pmod(lottery, F.lit(one_in)) == 0)
         .orderBy(lottery)
-        .limit(_MAX_CUTS * _SAMPLES_PER_SLICE)
+        .limit(_MAX_SAMPLES)
     )
     positions = F.sort_array(F.collect_list(F.struct(*order)))
     evenly_spaced = F.filter(positions, lambda _, index: (index + 1) % _SAMPLES_PER_SLICE == 0)

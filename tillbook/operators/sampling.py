@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from tillbook.operators.joins import join_null_safe
 
 
-def stratified_sample(rows: DataFrame, strata: Sequence[str], size: int, seed: int = 0) -> DataFrame:
+def stratified_sample(
+    rows: DataFrame, strata: Sequence[str], size: int, seed: int = 0
+) -> DataFrame:
     """Draw `size` rows per stratum without replacement, or all of a smaller stratum.
 
     Adds `draw`, from 1, and `stratum_rows`. Every row has the same chance, and so has each copy of

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillbook.operators.compare import difference_counts, fingerprint
 from tillbook.operators.summaries import REVENUE_SUMMARY
-from tillbook.plans.gold_release import RELEASE, newest_release, release_gold
+from tillbook.plans.gold_release import RELEASE, release_gold
 from tillbook.plans.incremental import run_rows, setup, silver_table
 from tillbook.runtime import concurrently, small_frame
 from tillbook.schema import AUDIT_TIMES, KEY, LAYERS, SILVER
@@ -108,10 +108,10 @@ def reader_drill(
             finished.set()
 
     def watch() -> list[list[Row]]:
-        session, reads = spark.newSession(), []
+        dashboard, reads = Namespace(spark.newSession(), namespace.name), []
         while not finished.wait(_SECONDS_BETWEEN_READS):
             if started.is_set():
-                reads.append(_release_totals(newest_release(session, namespace)).collect())
+                reads.append(_release_totals(dashboard.read(RELEASE)).collect())
         return reads
 
     releases, *watched = concurrently(spark, publish, *[watch] * readers)

@@ -4,13 +4,14 @@ The four stages share nothing but stored tables, and each can be repeated withou
 therefore run in one process through `run_files`, or as separate, retried tasks of a scheduler.
 """
 
+import logging
 from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from tillbook.functions.times import audit_time
-from tillbook.operators.cleanse import latest_versions, spread_raw, standardize
+from tillbook.operators.cleanse import latest_versions, standardize
 from tillbook.operators.gate import quarantined, standard_faults
 from tillbook.operators.rules import Rules, split_by_faults
 from tillbook.operators.summaries import category_revenue, region_units, stack_summaries
@@ -20,6 +21,8 @@ from tillbook.sources.feeds import LOAD_SETTINGS, read_feed, stamp_lineage
 from tillbook.sources.keyed import KeyedTable
 from tillbook.sources.namespace import Namespace
 
+log = logging.getLogger(__name__)
+
 
 class RunMetrics(NamedTuple):
     """The rows in each of the five tables at the end of a run."""
@@ -56,7 +59,7 @@ def load_bronze(
     namespace: Namespace, raw: DataFrame, source: str, run_time: datetime | None = None
 ) -> int:
     """Replace bronze by the raw rows, stamped with their lineage. Returns its size."""
-    bronze = stamp_lineage(spread_raw(raw).select(*RAW_COLUMNS), source, run_time)
+    bronze = stamp_lineage(raw.select(*RAW_COLUMNS), source, run_time)
     with session_defaults(namespace.spark, LOAD_SETTINGS):
         return namespace.overwrite(BRONZE, bronze).row_count
 
@@ -72,12 +75,13 @@ def update_silver(
     faults = {**standard_faults(), **(extra_faults or {})}
     accepted, rejected = split_by_faults(namespace.read(BRONZE), faults)
     latest = latest_versions(standardize(accepted)).withColumn("processed_at", audit_time(run_time))
-    errors, silver = concurrently(
+    error_rows, silver_rows = concurrently(
         namespace.spark,
-        lambda: namespace.overwrite(ERRORS, quarantined(rejected, run_time)),
-        lambda: silver_table(namespace).upsert(latest),
+        lambda: namespace.overwrite(ERRORS, quarantined(rejected, run_time)).row_count,
+        lambda: silver_table(namespace).upsert(latest).row_count,
     )
-    return errors.row_count, silver.row_count
+    log.info("%s: %d rows rejected, %d now in silver", namespace.name, error_rows, silver_rows)
+    return error_rows, silver_rows
 
 
 def refresh_gold(namespace: Namespace) -> tuple[int, int]:
@@ -110,11 +114,13 @@ def run_rows(
 ) -> RunMetrics:
     """Take one feed of raw rows through all four stages. `source` names it in bronze."""
     setup(namespace)
-    return RunMetrics(
+    metrics = RunMetrics(
         load_bronze(namespace, raw, source, run_time),
         *update_silver(namespace, run_time, extra_faults),
         *refresh_gold(namespace),
     )
+    log.info("%s: the run of %s ended with %s", namespace.name, source, metrics)
+    return metrics
 
 
 def run_files(

@@ -3,8 +3,6 @@
 Reports on a period read only its folders, and an upsert rewrites only the months that it touches.
 """
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +12,6 @@ from tillbook.operators.merge import upsert_by_key
 from tillbook.schema import KEY
 from tillbook.sources.namespace import Namespace
 from tillbook.sources.partitioned import PartitionedTable
-from tillbook.sources.scratch import materialize
 
 MONTH = "event_month"
 
@@ -28,13 +25,14 @@ def with_month(rows: DataFrame) -> DataFrame:
     return rows.withColumn(MONTH, month_of("event_date"))
 
 
-def upsert_by_month(table: PartitionedTable, rows: DataFrame) -> set[date | None]:
+def upsert_by_month(table: PartitionedTable, rows: DataFrame) -> set[str | None]:
     """Upsert silver rows, at most one per id, and return the months that were rewritten.
 
     A new version may lie in another month than the one it replaces, so the old month cannot be
-    told from the feed. It is looked up in a scan of the stored ids alone.
+    told from the feed. It is looked up in a scan of the stored ids alone. `rows` is read
+    several times: store it first if it is costly.
     """
-    incoming = materialize(with_month(rows))
+    incoming = with_month(rows)
     table.create_if_absent(like=incoming)
     stored = table.read()
 
@@ -47,13 +45,16 @@ def upsert_by_month(table: PartitionedTable, rows: DataFrame) -> set[date | None
         .groupBy(MONTH)
         .agg(F.bool_or("changes").alias("changes"), F.bool_or("remains").alias("remains"))
         .where("changes")
+        # As text, since a mistyped year can lie beyond Python's calendar.
+        .select(F.col(MONTH).cast("string"), "remains")
         .collect()
     )
     if not touched:
         return set()
 
     months = {month[MONTH] for month in touched}
-    is_touched = F.col(MONTH).isin(months - {None}) | (F.col(MONTH).isNull() & (None in months))
+    dated = [F.lit(month).cast("date") for month in months - {None}]
+    is_touched = F.col(MONTH).isin(dated) | (F.col(MONTH).isNull() & (None in months))
     table.replace_partitions(upsert_by_key(stored.where(is_touched), incoming, KEY))
     for month in touched:
         if not month["remains"]:

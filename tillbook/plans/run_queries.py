@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.money import revenue
 from tillbook.functions.times import delivery_time
+from tillbook.operators.cleanse import spread_raw
 from tillbook.plans.drills import reopened, rerun_drill
 from tillbook.plans.full_refresh import refresh_from_files, refresh_from_rows, table_inventory
 from tillbook.plans.incremental import (
@@ -118,7 +119,7 @@ def incremental_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the archive as one feed, and return the five table sizes that the run reports."""
     namespace, archive = namespace_with_silver(spark, data_dir), raw_transactions(spark, data_dir)
-    metrics = run_rows(namespace, archive, archive_path(data_dir), RUN_TIME)
+    metrics = run_rows(namespace, spread_raw(archive), archive_path(data_dir), RUN_TIME)
     return small_frame(spark, [metrics], ", ".join(f"{name} bigint" for name in metrics._fields))
 
 
@@ -168,8 +169,8 @@ def staged_job_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rerun_idempotence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the archive as one feed, twice, and count the rows of each table that changed."""
-    namespace = namespace_with_silver(spark, data_dir)
-    return rerun_drill(namespace, raw_transactions(spark, data_dir), archive_path(data_dir))
+    namespace, archive = namespace_with_silver(spark, data_dir), raw_transactions(spark, data_dir)
+    return rerun_drill(namespace, spread_raw(archive), archive_path(data_dir))
 
 
 def bronze_snapshot_json(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -187,7 +188,7 @@ def silver_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     namespace, archive = scratch_namespace(spark), raw_transactions(spark, data_dir)
     concurrently(
         spark,
-        lambda: load_bronze(namespace, archive, archive_path(data_dir), RUN_TIME),
+        lambda: load_bronze(namespace, spread_raw(archive), archive_path(data_dir), RUN_TIME),
         lambda: silver_table(namespace).overwrite(stored_silver(spark, data_dir)),
     )
     update_silver(namespace, RUN_TIME)

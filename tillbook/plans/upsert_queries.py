@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import revenue
-from tillbook.functions.times import audit_time, delivery_time
-from tillbook.operators.cleanse import gate_first
+from tillbook.functions.times import audit_time, utc_midnight
+from tillbook.operators.cleanse import feed_versions, gate_first
 from tillbook.operators.summaries import category_revenue
 from tillbook.plans.drills import STOP_POINTS, crash_drill, reader_drill
 from tillbook.plans.gold_ledger import GoldLedger, gold_differences
@@ -27,22 +27,17 @@ from tillbook.plans.repair import backfill, withdraw_feed
 from tillbook.plans.run_queries import namespace_with_silver
 from tillbook.runtime import concurrently
 from tillbook.schema import KEY, SILVER, TYPED_COLUMNS, VERSION_ORDER
-from tillbook.sources.dataset import (
-    RUN_TIME,
-    feed_dates,
-    feed_rows,
-    raw_transactions,
-    stored_silver,
-)
+from tillbook.sources.dataset import RUN_TIME, feed_dates, raw_transactions, stored_silver
 from tillbook.sources.namespace import Namespace, scratch_namespace
 from tillbook.sources.scratch import materialize
 
 
 def _silver_rows_by_feed(archive: DataFrame) -> Iterator[DataFrame]:
-    """What each feed offers to silver, oldest feed first."""
-    for day in feed_dates(archive):
-        latest = gate_first(feed_rows(archive, day))
-        yield latest.withColumn("processed_at", audit_time(delivery_time(day)))
+    """What each feed offers to silver, oldest feed first. The archive is cleansed only once."""
+    versions = feed_versions(archive).withColumn("processed_at", utc_midnight("feed_date"))
+    versions = materialize(versions, "feed_date")
+    for day in feed_dates(versions):
+        yield versions.where(F.col("feed_date") == day).drop("feed_date")
 
 
 def _post_feeds(ledger: GoldLedger, stored: DataFrame, archive: DataFrame) -> Iterator[date | None]:

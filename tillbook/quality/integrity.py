@@ -15,7 +15,7 @@ from tillbook.schema import KEY
 
 
 def stored_row_expectations() -> Rules:
-    """What cleansing guarantees of a row, and two things that it lets through but should be rare."""
+    """What cleansing guarantees of a row, and last two things that it does not check."""
     amount, time = F.col("amount"), F.col("event_timestamp")
     region, category, status = map(F.col, ("region", "category", "status"))
     return {

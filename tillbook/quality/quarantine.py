@@ -1,6 +1,6 @@
 """Keeping rejected rows, and following up on them."""
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,11 +9,11 @@ from tillbook.functions.numbers import is_finite
 from tillbook.functions.times import MICROS_PER_HOUR
 from tillbook.operators.cleanse import parsed_once, spread_raw, standardize, valid_typed
 from tillbook.operators.dedup import hash_first
-from tillbook.operators.gate import rejected_rows, standard_faults
-from tillbook.operators.rules import Rules, error_reason, fault_count
+from tillbook.operators.gate import quarantined, rejected_rows, standard_faults
+from tillbook.operators.rules import Rules, Verdicts, error_reason, fault_count, split_by_faults
 from tillbook.operators.running import ROWS_PER_SLICE, following, previous, with_running
 from tillbook.runtime import concurrently
-from tillbook.schema import KEY
+from tillbook.schema import ERRORS, KEY
 from tillbook.sources.namespace import Namespace
 from tillbook.sources.partitioned import PartitionedTable
 from tillbook.sources.scratch import materialize
@@ -24,6 +24,15 @@ REJECTED = "rejected_transactions"
 _BASKET = ["customer_id", "amount", "quantity", "category"]
 
 
+def quarantine(namespace: Namespace, raw: DataFrame, run_time: datetime | None = None) -> Verdicts:
+    """Replace the errors table by the invalid rows, and hand on the valid ones unchanged.
+
+    The rejected side of the result is the stored table. Each input row is on exactly one side.
+    """
+    accepted, rejected = split_by_faults(raw, standard_faults())
+    return Verdicts(accepted, namespace.store(ERRORS, quarantined(rejected, run_time)))
+
+
 def gate_to_tables(namespace: Namespace, raw: DataFrame, faults: Rules) -> None:
     """Store the rows without a fault in one table, and the others with their faults in another.
 

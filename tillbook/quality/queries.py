@@ -14,6 +14,7 @@ from tillbook.quality.quarantine import (
     gate_to_tables,
     keep_archived_rejections,
     keep_rejections,
+    quarantine,
     rejection_history,
     rejection_outcomes,
     rejection_rates,
@@ -43,8 +44,8 @@ REVIEW_SAMPLE_SIZE = 20
 
 def gate_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the archive's invalid rows, unchanged and with their reasons, as the errors table."""
-    errors = quarantined(rejected_rows(raw_transactions(spark, data_dir)), RUN_TIME)
-    return scratch_namespace(spark).store(ERRORS, errors)
+    archive = raw_transactions(spark, data_dir)
+    return quarantine(scratch_namespace(spark), archive, RUN_TIME).rejected
 
 
 def gate_extended_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,7 +126,7 @@ def feed_mix_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the stored silver rows that break each promise of the layer, before building on them."""
+    """Count the stored silver rows that keep and break each promise of the layer."""
     return audit_silver(stored_silver(spark, data_dir))
 
 

@@ -52,7 +52,8 @@ def diverging_transactions(raw: DataFrame) -> DataFrame:
 
     version = F.struct(*VERSION_ORDER)
     latest = F.max(version)
-    winners = (
+    # Stored, because `materialize` has Spark split a hot id even in a join that feeds an aggregate.
+    winners = materialize(
         standardize(rows, "is_valid")
         .groupBy(*hash_first(KEY))
         .agg(
@@ -94,8 +95,9 @@ def describe_duplicates(archive: DataFrame) -> DataFrame:
 
     # Of the rows with the greatest time, the greatest and the least are equal only if all are.
     lateness = F.coalesce(F.unix_micros("event_timestamp"), F.lit(-(2**63)))
+    earliness = F.bitwise_not(lateness)
     greatest = F.max(F.struct(lateness.alias("rank"), *_COMPARED[1:])).dropFields("rank")
-    least = F.min(F.struct(F.bitwise_not(lateness).alias("rank"), *_COMPARED[1:])).dropFields("rank")
+    least = F.min(F.struct(earliness.alias("rank"), *_COMPARED[1:])).dropFields("rank")
 
     figures = {
         "version_count": F.count("*"),

@@ -21,7 +21,7 @@ _SCORES = 5
 def top_customers(silver: DataFrame, places: int = 10) -> DataFrame:
     """The customers with the most revenue in each region; ties go to the lowest number.
 
-    Spark applies the rank limit within each task before the shuffle, so no task sees a whole region.
+    Spark applies the rank limit within each task before the shuffle, so none sees a whole region.
     """
     totals = (
         silver.where(F.col("customer_id").isNotNull() & is_finite("amount"))
@@ -103,8 +103,8 @@ def purchase_history(silver: DataFrame, rows_per_slice: int = ROWS_PER_SLICE) ->
         "previous_day": previous(day),
         "cents": running_sum(amount_cents()),
     }
-    history = with_running(orders, ["customer_id"], ["event_timestamp", KEY], so_far, rows_per_slice)
-    return history.select(
+    in_turn = ["event_timestamp", KEY]
+    return with_running(orders, ["customer_id"], in_turn, so_far, rows_per_slice).select(
         KEY,
         "customer_id",
         "order_number",

@@ -87,7 +87,7 @@ def spread(rows: DataFrame, *columns: str, task_bytes: int = 400_000) -> DataFra
     """
     cores, size = rows.sparkSession.sparkContext.defaultParallelism, input_bytes(rows) or 0
     tasks = min(cores, size // task_bytes)
-    if tasks < 2 or size >= _LEAST_SCAN_BYTES * cores / 2:
+    if tasks < 4 or size >= _LEAST_SCAN_BYTES * cores / 2:
         return rows
     return rows.repartition(tasks, *columns) if 0 < len(rows.inputFiles()) <= tasks / 2 else rows
 

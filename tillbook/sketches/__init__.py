@@ -1 +1 @@
-"""Estimates from summaries of bounded size, for questions that would otherwise shuffle every row."""
+"""Estimates from summaries of bounded size, where an exact answer would shuffle every row."""

@@ -25,7 +25,7 @@ _STRING_TAG = "s"
 # The JSON kind of each finer kind that `_kind` tells apart.
 _JSON_KINDS = {"empty": "string", "integer": "number", "huge": "number", "fraction": "number"}
 
-# A field has the first of these types that covers the kinds of all its values, and else is a string.
+# A field has the first of these types that covers the kinds of all its values, or else is text.
 _TYPES = {
     "bigint": ["integer"],
     "decimal": ["integer", "huge"],

@@ -16,6 +16,8 @@ BUCKET_BYTES = 64 * 2**20
 
 # The greatest power of two within Spark's default limit on buckets.
 _MAX_BUCKETS = 65_536
+# How many times larger rows are in memory than in a Parquet file.
+_COMPRESSION = 8
 
 
 class Rewrite(NamedTuple):
@@ -75,7 +77,8 @@ class KeyedTable:
         added = [rows.schema[name] for name in precedence if name not in stored.columns]
         fields = [*stored.schema, *added]
         rows = _conformed(rows, fields).repartition(options.buckets, self.key).hint(strategy)
-        return Rewrite(merge_by_key(_conformed(stored, fields), rows, self.key, precedence), options)
+        merged = merge_by_key(_conformed(stored, fields), rows, self.key, precedence)
+        return Rewrite(merged, options)
 
     def changes(self, rows: DataFrame, precedence: Sequence[str]) -> DataFrame:
         """What `upsert` with this `precedence` would change, as structs `old` and `new` per key."""
@@ -105,7 +108,8 @@ class KeyedTable:
         if options.buckets != buckets:
             stored = stored.repartition(options.buckets, self.key)
         # A hash join saves sorting the stored rows, but holds a bucket's incoming rows in memory.
-        fits = incoming_bytes is not None and incoming_bytes <= options.buckets * self.bucket_bytes / 2
+        memory = options.buckets * self.bucket_bytes
+        fits = incoming_bytes is not None and incoming_bytes * _COMPRESSION <= memory
         return stored, options, "shuffle_hash" if fits else "merge"
 
     def _options(self, size: int, at_least: int = 0) -> TableOptions:

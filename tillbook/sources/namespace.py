@@ -118,6 +118,9 @@ class Namespace:
 
     def read(self, table: str) -> DataFrame:
         """The table as it is now. The result stays on this version if the table is replaced."""
+        if table not in self._published:
+            # A stream or another session may have written since this session listed the files.
+            self.spark.catalog.refreshTable(self.qualified(table))
         return self.spark.table(self.qualified(table))
 
     def properties(self, table: str) -> dict[str, str]:
@@ -184,8 +187,8 @@ class Namespace:
                 self.spark.sql(f"DROP TABLE {name}")
             self.spark.sql(_create_statement(name, version))
 
+        own = self._published[version.table]
         if isinstance(version.folder, OwnFolder) and self._keep_versions:
-            own = self._published[version.table]
             own[:] = [folder for folder in own if folder != version.folder] + [version.folder]
             while len(own) > self._keep_versions:
                 own.pop(0).remove()

@@ -9,6 +9,8 @@ from tillbook.runtime import session_defaults
 from tillbook.sources.namespace import Namespace, sql_name, sql_text
 from tillbook.sources.scratch import WRITE_SETTINGS
 
+PartitionValue = int | str | date | None
+
 
 @dataclass(frozen=True)
 class PartitionedTable:
@@ -42,7 +44,7 @@ class PartitionedTable:
         if was_stored:
             spark.catalog.recoverPartitions(self._qualified)
 
-    def replace_partition(self, value: int | date | None, rows: DataFrame) -> None:
+    def replace_partition(self, value: PartitionValue, rows: DataFrame) -> None:
         """Make `rows`, which may be empty, the contents of the partition `value`."""
         self.create_if_absent(rows)
         columns = [name for name in self.read().columns if name != self.column]
@@ -51,7 +53,6 @@ class PartitionedTable:
                 f"INSERT OVERWRITE {self._qualified} {self._partition(value)} TABLE {{rows}}",
                 rows=rows.select(*columns),
             )
-        self.namespace.spark.catalog.refreshTable(self._qualified)
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that occur in `rows`, which may read this table."""
@@ -61,7 +62,7 @@ class PartitionedTable:
         with session_defaults(rows.sparkSession, WRITE_SETTINGS):
             balanced.write.insertInto(self._qualified, overwrite=True)
 
-    def drop_partition(self, value: int | date | None) -> None:
+    def drop_partition(self, value: PartitionValue) -> None:
         """Empty a partition and take it off the catalog's list."""
         spark = self.namespace.spark
         self.replace_partition(value, spark.createDataFrame([], self.read().schema).limit(0))
@@ -71,6 +72,6 @@ class PartitionedTable:
     def _qualified(self) -> str:
         return self.namespace.qualified(self.name)
 
-    def _partition(self, value: int | date | None) -> str:
+    def _partition(self, value: PartitionValue) -> str:
         literal = "NULL" if value is None else sql_text(value)
         return f"PARTITION ({sql_name(self.column)} = {literal})"

@@ -50,16 +50,17 @@ def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
     return folder
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Compute `rows` once into scratch space and return a scan of the result.
 
     This cuts the lineage in a way that survives lost executors. It also tells Spark the true size
     of the rows, so that a later join broadcasts them if they are small and shuffles them if not.
+    A filter on the `partition_by` columns reads only the rows that it keeps.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "rows")
     with session_defaults(spark, WRITE_SETTINGS):
-        rows.write.mode("append").parquet(folder.path)
+        rows.write.mode("append").partitionBy(*partition_by).parquet(folder.path)
     return spark.read.schema(rows.schema).parquet(folder.path)
 
 
