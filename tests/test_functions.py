@@ -82,7 +82,8 @@ def test_integers_lose_their_fraction(spark):
 
 def test_amounts_round_decimal_halves_away_from_zero(spark):
     readable = {"7.50": 7.5, "1.005": 1.01, "-0.005": -0.01, "-0.004": 0, " 2.5E1 ": 25}
-    readable |= {"1.5d": 1.5, "nan": "NaN", "+Inf": math.inf, "-INFINITY": -math.inf, "1e999": math.inf}
+    readable |= {"1.5d": 1.5, "1e999": math.inf}
+    readable |= {"nan": "NaN", "+Inf": math.inf, "-INFINITY": -math.inf}
     junk = [None, "", "tbd", "$5", "1,5", "(5.00)", "0x10p0", "-nan", "e5"]
     expected = readable | dict.fromkeys(junk)
     assert applied(spark, parse_amount, expected) == expected

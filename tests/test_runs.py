@@ -12,10 +12,10 @@ from tillbook.operators.cleanse import gate_first
 from tillbook.operators.summaries import stack_summaries
 from tillbook.plans.drills import reopened, stop_upsert
 from tillbook.plans.full_refresh import EXPECTATION_RESULTS, refresh_from_rows
-from tillbook.plans.gold_ledger import GoldLedger, gold_differences
+from tillbook.plans.gold_ledger import GoldLedger, gold_differences, upsert_with_gold
 from tillbook.plans.gold_release import release_gold
 from tillbook.plans.history import extend_history, feed_changes, initial_history
-from tillbook.plans.incremental import run_files, run_rows, silver_table
+from tillbook.plans.incremental import refresh_gold, run_files, run_rows, silver_table, stored_gold
 from tillbook.plans.monthly import monthly_silver, upsert_by_month
 from tillbook.plans.repair import backfill, withdraw_feed
 from tillbook.runtime import small_frame
@@ -132,6 +132,17 @@ def test_the_ledger_takes_back_replaced_rows_and_posts_a_step_once(spark, namesp
     )
 
 
+def test_gold_follows_an_upsert_of_stored_silver(spark, namespace, awkward_data):
+    silver = silver_table(namespace)
+    silver.overwrite(stored_silver(spark, awkward_data))
+    GoldLedger(namespace).open(silver.read())
+    for _ in range(2):
+        upsert_with_gold(silver, gate_first(raw_transactions(spark, awkward_data)), step=1)
+    followed = stored_gold(namespace).toArrow()
+    refresh_gold(namespace)
+    assert_same_rows(followed, stored_gold(namespace))
+
+
 def test_a_release_replaces_both_views_at_once(spark, namespace):
     by_category = "category string, total_revenue double, transaction_count bigint"
     by_region = "region string, total_units_sold bigint, transaction_count bigint"
@@ -169,9 +180,9 @@ def test_a_withdrawn_feed_leaves_silver_as_if_it_had_never_come(spark, awkward_d
 
 
 def test_a_monthly_upsert_moves_rows_and_spares_other_months(spark, namespace):
-    table, (may, june, july) = monthly_silver(namespace), (date(2025, m, 1) for m in (5, 6, 7))
+    may, june, july = (date(2025, month, 1) for month in (5, 6, 7))
     stored = map(silver_row, "ABC", [utc(2025, 5, 9), utc(2025, 6, 9), None])
-    upsert_by_month(table, silver_frame(spark, *stored))
+    table = monthly_silver(namespace, silver_frame(spark, *stored))
     files_of_may = {path for path in table.read().inputFiles() if str(may) in path}
 
     moved = silver_frame(spark, *(silver_row(key, utc(2025, 7, 9)) for key in "BC"))
@@ -180,8 +191,18 @@ def test_a_monthly_upsert_moves_rows_and_spares_other_months(spark, namespace):
     assert files_of_may and files_of_may <= set(table.read().inputFiles())
 
 
+def test_a_monthly_table_that_the_catalog_forgot_keeps_its_rows_and_buckets(spark, namespace):
+    rows = [silver_row(str(n)) for n in range(40)]
+    table = monthly_silver(namespace, silver_frame(spark, *rows[:30]), buckets=3)
+    spark.sql(f"DROP TABLE {namespace.qualified(table.name)}")
+    table = monthly_silver(namespace, silver_frame(spark, silver_row("ignored")), buckets=5)
+    upsert_by_month(table, silver_frame(spark, *rows[20:]))
+    assert_same_rows(table.read().drop("event_month"), silver_frame(spark, *rows))
+    assert len(table.read().inputFiles()) == 3
+
+
 def test_a_monthly_upsert_bears_mistyped_years(spark, namespace):
-    table = monthly_silver(namespace)
+    table = monthly_silver(namespace, silver_frame(spark).drop("processed_at"))
     for years in ((20266, 0), (2026, 20266)):
         rows = (raw_row(key, timestamp=f"{year:04}-03-09") for key, year in zip("AB", years))
         upsert_by_month(table, gate_first(raw_frame(spark, *rows)))

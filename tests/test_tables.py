@@ -9,11 +9,14 @@ from pyspark.errors import PySparkException
 
 from tests.helpers import assert_same_rows, plan_of, rows_of
 from tillbook.runtime import session_defaults, small_frame
+from tillbook.sources.buckets import BucketSize
 from tillbook.sources.keyed import KeyedTable
 from tillbook.sources.namespace import Namespace, TableOptions
 from tillbook.sources.partitioned import PartitionedTable
 from tillbook.sources.scratch import materialize, scratch_folder
 
+SMALL_BUCKETS = BucketSize(least=1, most=4000)
+
 
 def local(path):
     return Path(urlparse(path).path)
@@ -85,18 +88,18 @@ def test_creating_a_keyed_table_again_harms_nothing(spark, namespace):
 
 
 def test_an_upsert_shuffles_only_incoming_rows_and_writes_one_file_per_bucket(spark, namespace):
-    table = KeyedTable(namespace, "t", "id")
+    table = KeyedTable(namespace, "t", "id", SMALL_BUCKETS)
     table.overwrite(spark.range(1000).selectExpr("id", "'old' AS note"))
     incoming = spark.range(900, 1100).selectExpr("id", "'new' AS note")
 
     assert plan_of(table.upserted(incoming).rows).count("Exchange") == 1
     version = table.upsert(incoming)
-    assert len(table.read().inputFiles()) == version.options.buckets
+    assert len(table.read().inputFiles()) == version.options.buckets > 1
     assert dict(rows_of(table.read().groupBy("note").count())) == {"old": 900, "new": 200}
 
 
 def test_buckets_multiply_as_the_table_grows(spark, namespace):
-    table = KeyedTable(namespace, "t", "id", bucket_bytes=4000)
+    table = KeyedTable(namespace, "t", "id", SMALL_BUCKETS)
     few = table.overwrite(spark.range(10)).options.buckets
     assert table.upsert(spark.range(5, 5000)).options.buckets > few
     assert rows_of(table.read().where("id IN (3, 4321)").orderBy("id")) == [(3,), (4321,)]

@@ -1,5 +1,6 @@
 """Gold that follows the changes to silver, at a cost that does not depend on silver's size."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -13,6 +14,9 @@ from tillbook.operators.totals import (
     signed_totals,
     units_of,
 )
+from tillbook.plans.incremental import write_gold
+from tillbook.runtime import concurrently
+from tillbook.sources.keyed import KeyedTable
 from tillbook.sources.namespace import Namespace
 
 LEDGER = "gold_ledger"
@@ -64,3 +68,22 @@ class GoldLedger:
 
     def _store(self, totals: DataFrame, step: int | None) -> None:
         self.namespace.overwrite(LEDGER, totals.withColumn("step", F.lit(step).cast("bigint")))
+
+
+def upsert_with_gold(
+    table: KeyedTable, rows: DataFrame, step: int, precedence: Sequence[str] = ()
+) -> None:
+    """Upsert transactions, and update both gold tables from the rows that this adds and replaces.
+
+    The ledger must have been opened on the table, and `rows` is read twice. A step that stopped
+    halfway must be repeated before the next one.
+    """
+    namespace, ledger = table.namespace, GoldLedger(table.namespace)
+    # The ledger goes first. If the step is repeated, it knows whether it has had its turn, whereas
+    # the changes could no longer be found once the rows had been stored.
+    ledger.post(gold_differences(table.changes(rows, precedence)), step)
+    concurrently(
+        namespace.spark,
+        lambda: table.upsert(rows, precedence),
+        lambda: write_gold(namespace, *ledger.summaries()),
+    )

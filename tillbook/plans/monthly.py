@@ -1,6 +1,7 @@
 """Silver stored by event month, for tables whose feeds mostly touch a few recent months.
 
 Reports on a period read only its folders, and an upsert rewrites only the months that it touches.
+Each month is bucketed by id, so the rows that stay are never shuffled.
 """
 
 from pyspark.sql import DataFrame
@@ -8,21 +9,32 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.money import revenue
 from tillbook.functions.times import month_of
-from tillbook.operators.merge import upsert_by_key
+from tillbook.operators.merge import merge_by_key
 from tillbook.schema import KEY
-from tillbook.sources.namespace import Namespace
+from tillbook.sources.buckets import BucketSize, lined_up
+from tillbook.sources.namespace import Namespace, TableOptions
 from tillbook.sources.partitioned import PartitionedTable
 
 MONTH = "event_month"
 
+# A bucket has a file in every month.
+_BUCKET_SIZE = BucketSize(least=2**20, most=2**30)
 
-def monthly_silver(namespace: Namespace) -> PartitionedTable:
-    """The table. Undated rows share the partition of the null month."""
-    return PartitionedTable(namespace, "silver_by_month", MONTH, "date")
 
+def monthly_silver(
+    namespace: Namespace, opening: DataFrame, buckets: int | None = None
+) -> PartitionedTable:
+    """The table, which is filled with the silver rows `opening` if it is new or empty.
 
-def with_month(rows: DataFrame) -> DataFrame:
-    return rows.withColumn(MONTH, month_of("event_date"))
+    Undated rows share the partition of the null month. The number of `buckets` is fixed when the
+    table is made; by default it suits the size of `opening`.
+    """
+    table = PartitionedTable(namespace, "silver_by_month", MONTH, "date")
+    buckets = buckets or _BUCKET_SIZE.buckets_for(opening)
+    table.create_if_absent(opening, TableOptions(bucket_by=KEY, buckets=buckets))
+    if table.read().isEmpty():
+        table.replace_partitions(_incoming(table, opening))
+    return table
 
 
 def upsert_by_month(table: PartitionedTable, rows: DataFrame) -> set[str | None]:
@@ -32,34 +44,15 @@ def upsert_by_month(table: PartitionedTable, rows: DataFrame) -> set[str | None]
     told from the feed. It is looked up in a scan of the stored ids alone. `rows` is read
     several times: store it first if it is costly.
     """
-    incoming = with_month(rows)
-    table.create_if_absent(like=incoming)
-    stored = table.read()
-
-    leaves = F.col("is_replaced").isNotNull()
-    replaced = incoming.select(KEY, F.lit(True).alias("is_replaced"))
-    touched = (
-        stored.join(replaced, KEY, "left")
-        .select(MONTH, leaves.alias("changes"), (~leaves).alias("remains"))
-        .union(incoming.select(MONTH, F.lit(True), F.lit(True)))
-        .groupBy(MONTH)
-        .agg(F.bool_or("changes").alias("changes"), F.bool_or("remains").alias("remains"))
-        .where("changes")
-        # As text, since a mistyped year can lie beyond Python's calendar.
-        .select(F.col(MONTH).cast("string"), "remains")
-        .collect()
-    )
-    if not touched:
-        return set()
-
-    months = {month[MONTH] for month in touched}
-    dated = [F.lit(month).cast("date") for month in months - {None}]
-    is_touched = F.col(MONTH).isin(dated) | (F.col(MONTH).isNull() & (None in months))
-    table.replace_partitions(upsert_by_key(stored.where(is_touched), incoming, KEY))
-    for month in touched:
-        if not month["remains"]:
-            table.drop_partition(month[MONTH])
-    return months
+    stored, incoming = table.read(), _incoming(table, rows)
+    touched = _touched_months(stored, incoming)
+    dated = [F.lit(month).cast("date") for month in touched if month]
+    is_touched = F.col(MONTH).isin(dated) | (F.col(MONTH).isNull() & (None in touched))
+    table.replace_partitions(merge_by_key(stored.where(is_touched), incoming, KEY))
+    for month, keeps_rows in touched.items():
+        if not keeps_rows:
+            table.drop_partition(month)
+    return set(touched)
 
 
 def month_totals(monthly: DataFrame) -> DataFrame:
@@ -69,3 +62,25 @@ def month_totals(monthly: DataFrame) -> DataFrame:
         revenue().alias("total_revenue"),
         F.sum("quantity").alias("total_units_sold"),
     )
+
+
+def _incoming(table: PartitionedTable, rows: DataFrame) -> DataFrame:
+    buckets = int(table.namespace.details(table.name)["Num Buckets"])
+    return lined_up(rows.withColumn(MONTH, month_of("event_date")), KEY, buckets)
+
+
+def _touched_months(stored: DataFrame, incoming: DataFrame) -> dict[str | None, bool]:
+    """For each month that gains or loses a row, whether it has any afterwards.
+
+    The calendar bounds their number. They are text, as Python has no date for a mistyped year.
+    """
+    replaced = incoming.select(KEY, F.lit(True).alias("is_replaced"))
+    leaves = F.col("is_replaced").isNotNull()
+    months = (
+        stored.join(replaced, KEY, "left")
+        .select(MONTH, leaves.alias("changes"), (~leaves).alias("remains"))
+        .union(incoming.select(MONTH, F.lit(True), F.lit(True)))
+        .groupBy(MONTH)
+        .agg(F.bool_or("changes").alias("changes"), F.bool_or("remains").alias("remains"))
+    )
+    return dict(months.where("changes").select(F.col(MONTH).cast("string"), "remains").collect())

@@ -22,7 +22,7 @@ from tillbook.plans.history import (
     silver_as_of,
 )
 from tillbook.plans.incremental import silver_table, stored_gold, write_gold
-from tillbook.plans.monthly import month_totals, monthly_silver, upsert_by_month, with_month
+from tillbook.plans.monthly import month_totals, monthly_silver, upsert_by_month
 from tillbook.plans.repair import backfill, withdraw_feed
 from tillbook.plans.run_queries import namespace_with_silver
 from tillbook.runtime import concurrently
@@ -101,8 +101,7 @@ def upsert_crash_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_partitioned_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the feeds in turn into silver stored by month, and sum each month's folder."""
-    table = monthly_silver(scratch_namespace(spark))
-    table.replace_partitions(with_month(stored_silver(spark, data_dir)))
+    table = monthly_silver(scratch_namespace(spark), stored_silver(spark, data_dir))
     for rows in _silver_rows_by_feed(raw_transactions(spark, data_dir)):
         upsert_by_month(table, rows)
     return month_totals(table.read())

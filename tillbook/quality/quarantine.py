@@ -65,7 +65,9 @@ def keep_rejections(namespace: Namespace, feed: DataFrame, feed_date: date) -> N
 
 def keep_archived_rejections(namespace: Namespace, archive: DataFrame) -> None:
     """Add the rejected rows of all feeds of the archive to the history, in a single scan."""
-    rejection_history(namespace).replace_partitions(rejected_rows(archive))
+    # Gathers a small feed into one file, and spreads a large one over many tasks.
+    rejected = rejected_rows(archive).hint("rebalance", "feed_date")
+    rejection_history(namespace).replace_partitions(rejected)
 
 
 def rejection_rates(history: DataFrame, archive: DataFrame) -> DataFrame:

@@ -80,8 +80,8 @@ def landed_file_id() -> Column:
 
 def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
     """One row per non-empty file under a folder, with its `file_id` and uninterpreted `content`."""
-    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
-    return files.select(landed_file_id().alias("file_id"), F.col("value").alias("content"))
+    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    return files.select(landed_file_id().alias("file_id"), F.col("content").cast("string"))
 
 
 def spread_files(files: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """A stored table with one row per key, maintained by upsert."""
 
+import dataclasses
 from collections.abc import Sequence
-from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -9,16 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from tillbook.operators.merge import merge_by_key, merge_changes, replace_keys
-from tillbook.runtime import input_bytes
+from tillbook.sources.buckets import BucketSize, lined_up
 from tillbook.sources.namespace import Namespace, TableOptions, Version
 
-BUCKET_BYTES = 64 * 2**20
-
-# The greatest power of two within Spark's default limit on buckets.
-_MAX_BUCKETS = 65_536
-# How many times larger rows are in memory than in a Parquet file.
-_COMPRESSION = 8
-
 
 class Rewrite(NamedTuple):
     """The next contents of a keyed table, with one partition per bucket."""
@@ -27,14 +20,14 @@ class Rewrite(NamedTuple):
     options: TableOptions
 
 
-@dataclass(frozen=True)
+@dataclasses.dataclass(frozen=True)
 class KeyedTable:
     """A table bucketed by its key.
 
     Parquet files cannot be changed, so an upsert writes a new version of the whole table. Only the
     incoming rows are shuffled for that: each task reads one stored bucket, merges its share of the
     incoming rows and writes one file. The number of buckets doubles whenever they outgrow
-    `bucket_bytes`, which is the one time that stored rows are shuffled.
+    `bucket_size`, which is the one time that stored rows are shuffled.
 
     Incoming rows must hold each key at most once.
     """
@@ -42,14 +35,14 @@ class KeyedTable:
     namespace: Namespace
     name: str
     key: str
-    bucket_bytes: int = BUCKET_BYTES
+    bucket_size: BucketSize = BucketSize()
 
     def read(self) -> DataFrame:
         return self.namespace.read(self.name)
 
     def overwrite(self, rows: DataFrame) -> Version:
         """Create the table, or replace it, with `rows`."""
-        options = self._options(input_bytes(rows) or 0)
+        options = TableOptions(bucket_by=self.key, buckets=self.bucket_size.buckets_for(rows))
         return self._write(Rewrite(rows.repartition(options.buckets, self.key), options))
 
     def create_if_absent(self, like: DataFrame) -> None:
@@ -73,23 +66,23 @@ class KeyedTable:
         The table keeps its columns, and gains any of the `precedence` that it lacks. Those are null
         in the stored rows.
         """
-        stored, options, strategy = self._prepare(rows)
+        stored, options = self._prepare(rows)
         added = [rows.schema[name] for name in precedence if name not in stored.columns]
         fields = [*stored.schema, *added]
-        rows = _conformed(rows, fields).repartition(options.buckets, self.key).hint(strategy)
+        rows = lined_up(_conformed(rows, fields), self.key, options.buckets)
         merged = merge_by_key(_conformed(stored, fields), rows, self.key, precedence)
         return Rewrite(merged, options)
 
-    def changes(self, rows: DataFrame, precedence: Sequence[str]) -> DataFrame:
+    def changes(self, rows: DataFrame, precedence: Sequence[str] = ()) -> DataFrame:
         """What `upsert` with this `precedence` would change, as structs `old` and `new` per key."""
-        stored, options, strategy = self._prepare(rows)
-        rows = rows.repartition(options.buckets, self.key).hint(strategy)
+        stored, options = self._prepare(rows)
+        rows = lined_up(_conformed(rows, stored.schema.fields), self.key, options.buckets)
         return merge_changes(stored, rows, self.key, precedence)
 
     def replace(self, keys: DataFrame, rows: DataFrame) -> Version:
         """Delete the rows with the given `keys` and add `rows`, whose keys must be among them."""
-        stored, options, strategy = self._prepare(keys)
-        keys = keys.select(self.key).repartition(options.buckets, self.key).hint(strategy)
+        stored, options = self._prepare(keys)
+        keys = lined_up(keys.select(self.key), self.key, options.buckets)
         rows = _conformed(rows, stored.schema.fields).repartition(options.buckets, self.key)
         return self._write(Rewrite(replace_keys(stored, keys, rows), options))
 
@@ -100,23 +93,14 @@ class KeyedTable:
         self.namespace.recover(self.name)
         return not self.namespace.exists(self.name)
 
-    def _prepare(self, incoming: DataFrame) -> tuple[DataFrame, TableOptions, str]:
-        """The stored rows, the bucketing of the next version, and how to join `incoming`."""
-        stored, incoming_bytes = self.read(), input_bytes(incoming)
-        buckets = self.namespace.current(self.name).options.buckets
-        options = self._options(input_bytes(stored) + (incoming_bytes or 0), at_least=buckets)
-        if options.buckets != buckets:
-            stored = stored.repartition(options.buckets, self.key)
-        # A hash join saves sorting the stored rows, but holds a bucket's incoming rows in memory.
-        memory = options.buckets * self.bucket_bytes
-        fits = incoming_bytes is not None and incoming_bytes * _COMPRESSION <= memory
-        return stored, options, "shuffle_hash" if fits else "merge"
-
-    def _options(self, size: int, at_least: int = 0) -> TableOptions:
-        cores = self.namespace.spark.sparkContext.defaultParallelism
-        needed = max(at_least or cores, -(-size // self.bucket_bytes))
-        buckets = min(1 << (needed - 1).bit_length(), _MAX_BUCKETS)
-        return TableOptions(bucket_by=self.key, buckets=buckets)
+    def _prepare(self, incoming: DataFrame) -> tuple[DataFrame, TableOptions]:
+        """The stored rows, partitioned as the next version will be, and that version's options."""
+        stored, options = self.read(), self.namespace.current(self.name).options
+        buckets = self.bucket_size.buckets_for(stored, incoming)
+        if buckets <= options.buckets:
+            return stored, options
+        grown = dataclasses.replace(options, bucket_by=self.key, buckets=buckets)
+        return stored.repartition(buckets, self.key), grown
 
     def _write(self, rewrite: Rewrite) -> Version:
         return self.namespace.overwrite(self.name, rewrite.rows, rewrite.options)

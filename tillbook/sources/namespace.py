@@ -51,6 +51,18 @@ class TableOptions:
     bucket_by: str | None = None
     buckets: int = 0
 
+    def as_sql(self) -> str:
+        """The options as clauses of CREATE TABLE."""
+        clauses = []
+        if self.bucket_by:
+            clauses.append(f"CLUSTERED BY ({sql_name(self.bucket_by)}) INTO {self.buckets} BUCKETS")
+        if self.comment:
+            clauses.append(f"COMMENT {sql_text(self.comment)}")
+        if self.properties:
+            pairs = (f"{sql_text(key)} = {sql_text(text)}" for key, text in self.properties.items())
+            clauses.append(f"TBLPROPERTIES ({', '.join(pairs)})")
+        return " ".join(clauses)
+
 
 @dataclass(frozen=True)
 class Version:
@@ -127,11 +139,15 @@ class Namespace:
         """The table's properties as the catalog has them."""
         return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(table)}").collect())
 
+    def details(self, table: str) -> dict[str, str]:
+        """What the catalog tells about the table, such as its `Location` and `Num Buckets`."""
+        return self._describe(f"TABLE EXTENDED {self.qualified(table)}")
+
     def current(self, table: str) -> Version | None:
         """The version that the table shows, or None if there is no such table."""
         if not self.exists(table):
             return None
-        location = self._describe(f"TABLE EXTENDED {self.qualified(table)}").get("Location")
+        location = self.details(table).get("Location")
         version = location and _read_version(table, Folder(self.spark, location))
         if not version:
             raise ForeignTableError(self.qualified(table))
@@ -180,12 +196,14 @@ class Namespace:
         made anew, and `recover` completes that if the run stops halfway.
         """
         name, shown = self.qualified(version.table), self.current(version.table)
+        location = f"LOCATION {sql_text(version.folder.path)}"
         if shown and (shown.columns, shown.options) == (version.columns, version.options):
-            self.spark.sql(f"ALTER TABLE {name} SET LOCATION {sql_text(version.folder.path)}")
+            self.spark.sql(f"ALTER TABLE {name} SET {location}")
         else:
             if shown:
                 self.spark.sql(f"DROP TABLE {name}")
-            self.spark.sql(_create_statement(name, version))
+            clauses = f"USING parquet {location} {version.options.as_sql()}"
+            self.spark.sql(f"CREATE TABLE {name} ({version.columns}) {clauses}")
 
         own = self._published[version.table]
         if isinstance(version.folder, OwnFolder) and self._keep_versions:
@@ -239,18 +257,3 @@ def _read_version(table: str, folder: Folder) -> Version | None:
     stored = json.loads(note)
     options = TableOptions(**stored["options"])
     return Version(table, folder, stored["columns"], options, stored["row_count"])
-
-
-def _create_statement(name: str, version: Version) -> str:
-    options = version.options
-    clauses = [f"CREATE TABLE {name} ({version.columns}) USING parquet"]
-    if options.bucket_by:
-        clauses.append(f"CLUSTERED BY ({sql_name(options.bucket_by)})")
-        clauses.append(f"INTO {options.buckets} BUCKETS")
-    clauses.append(f"LOCATION {sql_text(version.folder.path)}")
-    if options.comment:
-        clauses.append(f"COMMENT {sql_text(options.comment)}")
-    if options.properties:
-        pairs = (f"{sql_text(key)} = {sql_text(text)}" for key, text in options.properties.items())
-        clauses.append(f"TBLPROPERTIES ({', '.join(pairs)})")
-    return " ".join(clauses)

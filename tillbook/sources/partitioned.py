@@ -1,16 +1,19 @@
 """A stored table with one folder per value of a column, replaced folder by folder."""
 
-from dataclasses import dataclass
+import json
+from dataclasses import asdict, dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
 
 from tillbook.runtime import session_defaults
-from tillbook.sources.namespace import Namespace, sql_name, sql_text
+from tillbook.sources.namespace import Namespace, TableOptions, sql_name, sql_text
 from tillbook.sources.scratch import WRITE_SETTINGS
 
 PartitionValue = int | str | date | None
 
+_OPTIONS_FILE = "_options.json"
+
 
 @dataclass(frozen=True)
 class PartitionedTable:
@@ -28,18 +31,24 @@ class PartitionedTable:
     def read(self) -> DataFrame:
         return self.namespace.read(self.name)
 
-    def create_if_absent(self, like: DataFrame) -> None:
-        """Create the table with the columns of `like`, over any partitions already stored."""
+    def create_if_absent(self, like: DataFrame, options: TableOptions = TableOptions()) -> None:
+        """Create the table with the columns of `like`, over any partitions already stored.
+
+        Stored partitions keep the options that they were written with, whatever `options` says.
+        """
         if self.namespace.exists(self.name):
             return
         spark, folder = self.namespace.spark, self.namespace.folder / self.name
-        was_stored = folder.exists()
+        if was_stored := folder.read_note(_OPTIONS_FILE):
+            options = TableOptions(**json.loads(was_stored))
+        else:
+            folder.write_note(_OPTIONS_FILE, json.dumps(asdict(options)))
         columns = like.drop(self.column).schema.toNullable().toDDL()
         spark.sql(
             f"CREATE TABLE {self._qualified} ({columns}) USING parquet"
             " OPTIONS (partitionOverwriteMode 'DYNAMIC')"
             f" PARTITIONED BY ({sql_name(self.column)} {self.column_type})"
-            f" LOCATION {sql_text(folder.path)}"
+            f" LOCATION {sql_text(folder.path)} {options.as_sql()}"
         )
         if was_stored:
             spark.catalog.recoverPartitions(self._qualified)
@@ -55,12 +64,13 @@ class PartitionedTable:
             )
 
     def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that occur in `rows`, which may read this table."""
+        """Replace the partitions that occur in `rows`, which may read this table.
+
+        Each task writes a file for every partition and bucket of which it has rows.
+        """
         self.create_if_absent(rows)
-        # Gathers a small partition into one file, and spreads a large one over many tasks.
-        balanced = rows.select(*self.read().columns).hint("rebalance", self.column)
         with session_defaults(rows.sparkSession, WRITE_SETTINGS):
-            balanced.write.insertInto(self._qualified, overwrite=True)
+            rows.select(*self.read().columns).write.insertInto(self._qualified, overwrite=True)
 
     def drop_partition(self, value: PartitionValue) -> None:
         """Empty a partition and take it off the catalog's list."""

@@ -4,15 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.times import month_of
+from tillbook.runtime import session_defaults
 from tillbook.schema import KEY, SILVER
 from tillbook.sources.csv_files import header_check, rows_by_header
 from tillbook.sources.dataset import feed_files, raw_transactions, stored_silver
-from tillbook.sources.feeds import read_whole_files
+from tillbook.sources.feeds import LOAD_SETTINGS, read_whole_files
 from tillbook.sources.json_files import DAMAGED, audit_files, field_drift, infer_fields
 from tillbook.sources.json_salvage import salvage_records
 from tillbook.sources.landing import export_feeds, land_files, read_exported_feeds
 from tillbook.sources.namespace import scratch_namespace
-from tillbook.sources.scratch import scratch_folder
+from tillbook.sources.scratch import materialize, scratch_folder
 
 
 def land_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,9 +25,9 @@ def land_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_json_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview landed JSON files without a schema: every field and the type that fits it."""
-    landing = scratch_folder(spark, "landing").path
-    land_files(feed_files(spark, data_dir, "json"), landing, "json")
-    return infer_fields(read_whole_files(spark, landing))
+    with scratch_folder(spark, "landing") as landing, session_defaults(spark, LOAD_SETTINGS):
+        land_files(feed_files(spark, data_dir, "json"), landing.path, "json")
+        return materialize(infer_fields(read_whole_files(spark, landing.path)))
 
 
 def overwrite_with_new_schema(spark: SparkSession, data_dir: str) -> DataFrame:

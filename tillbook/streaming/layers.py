@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.operators.cleanse import gate_first, last_delivered
-from tillbook.plans.gold_ledger import GoldLedger, gold_differences
+from tillbook.plans.gold_ledger import GoldLedger, upsert_with_gold
 from tillbook.plans.incremental import silver_table, write_gold
-from tillbook.runtime import concurrently, small_frame
+from tillbook.runtime import small_frame
 from tillbook.schema import KEY, SILVER, VERSION_ORDER
 from tillbook.sources.keyed import KeyedTable
 from tillbook.streaming.ingest import start_quarantine
@@ -51,13 +51,6 @@ def start_gold(runner: Runner, raw: DataFrame) -> list[StreamingQuery]:
 
     def update(batch: DataFrame, batch_id: int) -> None:
         versions = namespace.store(_BATCH_VERSIONS, gate_first(batch))
-        # The ledger goes first. If the batch is repeated, it knows whether it has had its turn,
-        # whereas the changes could no longer be found once the versions had been stored.
-        ledger.post(gold_differences(counted.changes(versions, VERSION_ORDER)), step=batch_id)
-        concurrently(
-            namespace.spark,
-            lambda: counted.upsert(versions, VERSION_ORDER),
-            lambda: write_gold(namespace, *ledger.summaries()),
-        )
+        upsert_with_gold(counted, versions, batch_id, VERSION_ORDER)
 
     return [runner.for_each_batch(raw, "gold", update)]
