@@ -41,6 +41,25 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, namespace):
     assert_same_rows(namespace.read("t"), [(0,), (1,)])
 
 
+def test_rows_that_a_killed_run_left_behind_never_become_the_table(spark, namespace):
+    first = namespace.overwrite("t", spark.range(2)).folder
+    abandoned = namespace.folder / "t" / f"v000000002_{'0' * 32}"
+    spark.range(9).write.parquet(abandoned.path)
+
+    restarted = Namespace(spark, namespace.name).open()
+    assert restarted.read("t").count() == 2
+    assert restarted.store("t", spark.range(3)).count() == 3
+    assert restarted.superseded("t") == [first.path, abandoned.path]
+
+
+def test_sessions_that_take_turns_at_a_table_lose_no_upsert(spark, namespace):
+    writers = [namespace, Namespace(spark.newSession(), namespace.name)] * 2
+    for n, writer in enumerate(writers):
+        table = KeyedTable(writer, "t", "id")
+        table.upsert(writer.spark.range(n, n + 1))
+        assert table.read().count() == n + 1
+
+
 def test_a_reader_finishes_on_the_version_that_it_began_with(spark, namespace):
     before = namespace.store("t", spark.range(1))
     staged = namespace.stage("t", spark.range(2))

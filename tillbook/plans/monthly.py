@@ -41,8 +41,8 @@ def upsert_by_month(table: PartitionedTable, rows: DataFrame) -> set[str | None]
     """Upsert silver rows, at most one per id, and return the months that were rewritten.
 
     A new version may lie in another month than the one it replaces, so the old month cannot be
-    told from the feed. It is looked up in a scan of the stored ids alone. `rows` is read
-    several times: store it first if it is costly.
+    told from the feed. It is looked up in a scan of the stored ids alone. `rows` is read several
+    times: store it first if it is costly.
     """
     stored, incoming = table.read(), _incoming(table, rows)
     touched = _touched_months(stored, incoming)

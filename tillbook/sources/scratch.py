@@ -12,11 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from tillbook.runtime import session_defaults
 from tillbook.sources.folders import Folder
 
+# In force during every job that writes rows, unless the session has chosen otherwise.
 WRITE_SETTINGS = {
     # A third faster to write than the legacy 96-bit type, and usable in column statistics.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Split a hot join key over several tasks even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Spark's 4 MB gives a task only 32 files however small, and never splits a file of that size.
+    "spark.sql.files.openCostInBytes": "512k",
 }
 
 
