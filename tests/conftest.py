@@ -20,9 +20,12 @@ def checkpoint_dir(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory, checkpoint_dir):
-    """A session far from UTC and with Turkish casing rules, on which no result may depend."""
+    """A session far from UTC and with Turkish casing rules, on which no result may depend.
+
+    A failed task is tried once more, as it would be on a cluster.
+    """
     session = (
-        SparkSession.builder.master("local[4]")
+        SparkSession.builder.master("local[4, 2]")
         .appName("tillbook-tests")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")

@@ -62,13 +62,18 @@ def test_a_refresh_takes_further_expectations(command, namespace, landing):
     assert ("modest", 2, 1) in rows_of(namespace.read("expectation_results"))
 
 
-def test_a_stream_catches_up_on_landed_csv_files(command, namespace, tmp_path):
-    for day, amount in (("2026-02-01", 5), ("2026-03-01", 7)):
-        folder = tmp_path / f"feed_date={day}"
+def test_a_stream_takes_over_from_batch_runs(command, namespace, landing, tmp_path_factory):
+    command("run", "--source", landing)
+    inbox = tmp_path_factory.mktemp("inbox")
+    for feeds, amount in ((1, 6), (2, 7)):
+        folder = inbox / f"feed_date=2026-03-0{feeds}"
         folder.mkdir()
-        (folder / "sales.csv").write_text(f"{','.join(RAW_COLUMNS)}\nA,,,,{amount}\n")
-        command("stream", "silver", "--source", tmp_path, "--format", "csv")
-        assert rows_of(namespace.read("silver_transactions"), "amount") == [(amount,)]
+        (folder / "sales.csv").write_text(f"{','.join(RAW_COLUMNS)}\nA,,,,{amount}\nD,,,,-1\n")
+        command("stream", "silver", "--source", inbox, "--format", "csv")
+        silver = rows_of(namespace.read("silver_transactions"), "transaction_id", "amount")
+        assert sorted(silver) == [("A", amount), ("B", 900)]
+        assert rows_of(namespace.read("errors_stream"), "transaction_id") == [("D",)] * feeds
+    assert rows_of(namespace.read("errors_transactions"), "transaction_id") == [("C",)]
 
 
 def test_queries_are_listed_and_stored(spark, small_data, tmp_path, capsys):

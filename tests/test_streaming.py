@@ -14,7 +14,7 @@ from tests.helpers import ask_sql, assert_same_rows, rows_of, run_sql
 from tillbook.definitions import sql_definitions
 from tillbook.plans.incremental import stored_gold
 from tillbook.plans.run_queries import namespace_with_silver
-from tillbook.schema import BRONZE, ERRORS, SILVER
+from tillbook.schema import SILVER
 from tillbook.streaming import ingest, layers, monitors
 from tillbook.streaming.inbox import raw_stream
 from tillbook.streaming.runner import BATCH_ID, Runner
@@ -94,7 +94,7 @@ def test_batches_and_crashes_leave_no_trace(namespaces, awkward_data, name):
 
 @pytest.mark.parametrize("name", ["stream_quality_gate", "stream_silver_upsert"])
 def test_invalid_rows_are_quarantined_once(namespaces, awkward_data, name):
-    errors = namespaces[name].result().read(ERRORS).drop("quarantined_at")
+    errors = namespaces[name].result().read(ingest.STREAMED_ERRORS).drop("quarantined_at")
     expected = run_sql(sql_definitions()["gate_quarantine"], awkward_data)
     assert_same_rows(errors, expected.drop_columns("quarantined_at"))
 
@@ -110,7 +110,7 @@ def test_a_reader_sees_the_rows_appended_since_its_last_read(spark, namespace, t
     for delivered in (1, 2):
         deliver(tmp_path, [raw_row()])
         Runner(namespace).run(ingest.start_bronze, raw_stream(spark, str(tmp_path)))
-        assert namespace.read(BRONZE).count() == delivered
+        assert namespace.read(ingest.STREAMED_BRONZE).count() == delivered
 
 
 def test_late_rows_withdraw_an_alert_and_raise_it_again(spark, namespace, tmp_path):

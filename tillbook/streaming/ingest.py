@@ -7,22 +7,26 @@ from pyspark.sql.streaming import StreamingQuery
 from tillbook.functions.money import revenue
 from tillbook.operators.cleanse import standardize, valid_typed
 from tillbook.operators.gate import quarantined, rejected_rows
-from tillbook.schema import BRONZE, ERRORS, RAW_COLUMNS
+from tillbook.schema import RAW_COLUMNS
 from tillbook.sources.namespace import Namespace
 from tillbook.streaming.runner import Runner, batch_log
 
+# These tables only grow, so they are kept apart from those that each batch run replaces.
+STREAMED_BRONZE = "bronze_stream"
+STREAMED_ERRORS = "errors_stream"
 VALID = "valid_transactions"
 FIRST_DELIVERIES = "first_deliveries"
 
 
 def start_bronze(runner: Runner, landed: DataFrame) -> list[StreamingQuery]:
     """Append each arriving row to bronze exactly once, with its load time."""
-    return [runner.append(landed.withColumn("_ingested_at", F.current_timestamp()), BRONZE)]
+    bronze = landed.withColumn("_ingested_at", F.current_timestamp())
+    return [runner.append(bronze, STREAMED_BRONZE)]
 
 
 def start_quarantine(runner: Runner, raw: DataFrame) -> StreamingQuery:
     """Append each invalid row to the errors table exactly once, unchanged and with its reasons."""
-    return runner.append(quarantined(rejected_rows(raw)), ERRORS)
+    return runner.append(quarantined(rejected_rows(raw)), STREAMED_ERRORS)
 
 
 def start_gate(runner: Runner, raw: DataFrame) -> list[StreamingQuery]:
@@ -33,7 +37,7 @@ def start_gate(runner: Runner, raw: DataFrame) -> list[StreamingQuery]:
 def gate_outcomes(namespace: Namespace) -> DataFrame:
     """Rows and amounts per feed that the gate has found valid, or rejected for each reason."""
     valid = namespace.read(VALID).withColumn("outcome", F.lit("valid"))
-    errors = namespace.read(ERRORS).withColumnRenamed("error_reason", "outcome")
+    errors = namespace.read(STREAMED_ERRORS).withColumnRenamed("error_reason", "outcome")
     return (
         valid.unionByName(standardize(errors, "feed_date", "outcome"))
         .groupBy("feed_date", "outcome")

@@ -39,7 +39,8 @@ def start_silver(runner: Runner, raw: DataFrame) -> list[StreamingQuery]:
 def start_gold(runner: Runner, raw: DataFrame) -> list[StreamingQuery]:
     """Keep both gold tables equal to the summaries of each id's latest valid version so far.
 
-    A version that beats the one counted for its id takes that one's contribution back.
+    A version that beats the one counted for its id takes that one's contribution back. Only the
+    stream's rows count, so the job needs a namespace in which no batch run writes gold.
     """
     namespace = runner.namespace
     counted, ledger = KeyedTable(namespace, COUNTED, KEY), GoldLedger(namespace)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.plans.incremental import stored_gold
 from tillbook.plans.run_queries import namespace_with_silver
-from tillbook.schema import BRONZE, SILVER
+from tillbook.schema import SILVER
 from tillbook.sources.dataset import feed_files, raw_transactions
 from tillbook.sources.landing import land_files
 from tillbook.sources.namespace import Namespace, scratch_namespace
@@ -12,6 +12,7 @@ from tillbook.sources.scratch import scratch_folder
 from tillbook.streaming.inbox import deliveries, landed_stream, replay_archive
 from tillbook.streaming.ingest import (
     FIRST_DELIVERIES,
+    STREAMED_BRONZE,
     gate_outcomes,
     start_bronze,
     start_first_deliveries,
@@ -40,7 +41,7 @@ def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
         for files in deliveries(feed_files(spark, data_dir, "json")):
             land_files(files, landing.path, "json")
             Runner(namespace).run(start_bronze, landed_stream(spark, landing.path))
-    return namespace.read(BRONZE).drop("_ingested_at")
+    return namespace.read(STREAMED_BRONZE).drop("_ingested_at")
 
 
 def stream_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
