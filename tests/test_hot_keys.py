@@ -66,6 +66,12 @@ def test_the_window_of_a_hot_key_runs_in_many_tasks(spark, lopsided):
     assert max(per_task.values()) < len(lopsided) / 5
 
 
+def test_a_group_can_have_as_many_slices_as_the_largest_inputs_give_it(spark):
+    rows = spark.range(1, 150_000).withColumn("key", F.col("id") > 0)
+    numbered = with_running(rows, ["key"], ["id"], {"n": running_sum(F.lit(1))}, rows_per_slice=8)
+    assert numbered.where("n = id").count() == rows.count()
+
+
 def test_quantiles_are_exact(spark, lopsided):
     groups = defaultdict(list)
     for key, at, _ in lopsided:

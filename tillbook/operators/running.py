@@ -141,7 +141,9 @@ def _sliced(
         rows = rows.withColumn(
             "_slice", F.when(F.get("_cuts", further - 1) <= position, further).otherwise(reached)
         )
-    return rows.drop("_cuts")
+    # Spark traces a join key back by inlining each step into the next, which takes exponential
+    # time. It stops at a generator.
+    return rows.drop("_cuts").withColumn("_slice", F.explode(F.array(reached)))
 
 
 def _carried_in(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.numbers import parse_double, parse_int
 from tillbook.functions.text import fold_spelling, is_blank
 from tillbook.functions.times import parse_timestamp, utc_date
-from tillbook.operators.cleanse import feed_versions, parsed_once, valid_typed
+from tillbook.operators.cleanse import feed_versions, parsed_once, spread_raw, valid_typed
 from tillbook.operators.dedup import hash_first
 from tillbook.operators.joins import join_null_safe
 from tillbook.runtime import concurrently
@@ -31,7 +31,8 @@ def column_profile(archive: DataFrame) -> DataFrame:
     """
     name, value, count = F.col("column_name"), F.col("value"), F.col("count")
     values = (
-        archive.unpivot("feed_date", list(RAW_COLUMNS), "column_name", "value")
+        spread_raw(archive)
+        .unpivot("feed_date", list(RAW_COLUMNS), "column_name", "value")
         .groupBy("feed_date", name, value)
         .count()
     )
