@@ -45,5 +45,8 @@ def test_query_matches_its_definition(results, request, name, dataset):
 @pytest.mark.parametrize("dataset", ["empty_data"])
 @pytest.mark.parametrize("name", QUERIES)
 def test_query_copes_with_empty_tables(results, empty_data, name, dataset):
-    expected = run_sql(DEFINITIONS[name], empty_data) if name in DEFINITIONS else []
+    if name in DEFINITIONS:
+        expected = run_sql(DEFINITIONS[name], empty_data)
+    else:
+        expected = [("all", None, None, 0, 0)] if name == "approx_distinct_customers" else []
     assert_same_rows(results[name, dataset].result(), expected)

@@ -3,9 +3,10 @@
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillbook.functions.numbers import is_finite
 from tillbook.operators.joins import join_null_safe
@@ -14,9 +15,13 @@ from tillbook.sources.scratch import materialize
 # The most different amounts of one category that a single task is trusted with: some 16 MB.
 MAX_AMOUNTS_PER_TASK = 1_000_000
 
-_LIMITS = (
-    "category string, rounds int, kept_count bigint, removed_count bigint,"
-    " lowest_kept double, highest_kept double, mean_kept double"
+_LIMITS = pa.schema(
+    {
+        "category": pa.string(),
+        "rounds": pa.int32(),
+        **dict.fromkeys(["kept_count", "removed_count"], pa.int64()),
+        **dict.fromkeys(["lowest_kept", "highest_kept", "mean_kept"], pa.float64()),
+    }
 )
 
 
@@ -58,9 +63,10 @@ def amount_limits(
 def _clip_histograms(histogram: DataFrame, clipping: Clipping) -> DataFrame:
     deviations, margin, max_passes = clipping.deviations, clipping.margin, clipping.max_passes
 
-    def clip(key: tuple, bars: pd.DataFrame) -> pd.DataFrame:
-        bars = bars.sort_values("amount")
+    def clip(key: tuple[pa.Scalar, ...], bars: pa.Table) -> pa.Table:
+        bars = bars.sort_by("amount")
         amounts, counts = bars["amount"].to_numpy(), bars["count"].to_numpy()
+        total = counts.sum()
         for passes in range(max_passes + 1):
             mean = np.average(amounts, weights=counts)
             distances = np.abs(amounts - mean)
@@ -69,10 +75,10 @@ def _clip_histograms(histogram: DataFrame, clipping: Clipping) -> DataFrame:
                 break
             amounts, counts = amounts[~far], counts[~far]
         kept = counts.sum()
-        removed = bars["count"].sum() - kept
-        return pd.DataFrame([(*key, passes, kept, removed, amounts[0], amounts[-1], mean)])
+        limits = key[0].as_py(), passes, kept, total - kept, amounts[0], amounts[-1], mean
+        return pa.table([[figure] for figure in limits], schema=_LIMITS)
 
-    return histogram.groupBy("category").applyInPandas(clip, _LIMITS)
+    return histogram.groupBy("category").applyInArrow(clip, from_arrow_schema(_LIMITS))
 
 
 def _clip_rows(amounts: DataFrame, clipping: Clipping) -> DataFrame:

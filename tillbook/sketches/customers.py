@@ -3,11 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.sources.scratch import materialize
+
 # 2**14 registers: at most 16 KB per sketch, for a standard error of 0.8%.
 _LOG_REGISTERS = 14
 
 # The groupings of region and category, in the order of Spark's grouping id.
-_LEVELS = ["region_category", "region", "category", "all"]
+_LEVELS = ["region_category", "region", "category"]
 
 
 def _sketched(silver: DataFrame, *groups: str) -> DataFrame:
@@ -30,15 +32,19 @@ def customers_by_label(silver: DataFrame) -> DataFrame:
 
     Silver is sketched once, and the margins merge those sketches.
     """
-    return (
-        _sketched(silver, "region", "category")
-        .cube("region", "category")
-        .agg(
-            F.get(F.lit(_LEVELS), F.grouping_id().cast("int")).alias("level"),
-            F.sum("transaction_count").alias("transaction_count"),
-            _estimate("customers").alias("customer_estimate"),
-        )
-        .select("level", "region", "category", "transaction_count", "customer_estimate")
+    sketches = materialize(_sketched(silver, "region", "category"))
+    figures = (
+        F.zeroifnull(F.sum("transaction_count")).alias("transaction_count"),
+        _estimate("customers").alias("customer_estimate"),
+    )
+    labels = ["region", "category"]
+    level = F.get(F.lit(_LEVELS), F.grouping_id().cast("int")).alias("level")
+    groupings = [labels, ["region"], ["category"]]
+    by_label = sketches.groupingSets(groupings, *labels).agg(level, *figures)
+    # Unlike a grouping set, a global aggregate has its row even if there are no customers.
+    in_all = sketches.agg(F.lit("all").alias("level"), *figures)
+    return by_label.unionByName(in_all, allowMissingColumns=True).select(
+        "level", *labels, "transaction_count", "customer_estimate"
     )
 
 

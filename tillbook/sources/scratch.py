@@ -20,6 +20,8 @@ WRITE_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Spark's 4 MB gives a task only 32 files however small, and never splits a file of that size.
     "spark.sql.files.openCostInBytes": "512k",
+    # Beyond this many groups of sketches, by default 128, a task sorts all of its remaining rows.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
 }
 
 
