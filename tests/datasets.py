@@ -159,6 +159,8 @@ JSON_ODDITIES = [
     '[{"transaction_id": "J8", "transaction_id": null, "quantity": [1,  2.50], "empty": ""}]',
     '[{"transaction_id": 9, "big": 123456789012345678901234567890, "deep": {"a": 1, "a": {}}}]',
     '[{"_corrupt_record": "x", "a.b": 1, "": false, "big": 4, "ratio": 1.0}, {"ratio": 2}]',
+    '[{"transaction_id": "J9", "amount": "\\"-Infinity\\u0022", "status": "\\\\"}]',
+    '[{"transaction_id": "J9", "amount": -1e999}]',
 ]
 
 _HEADER = ",".join(RAW_COLUMNS)

@@ -51,12 +51,14 @@ def with_verdict(files: DataFrame) -> DataFrame:
 def audit_files(files: DataFrame) -> DataFrame:
     """Per `file_id`: its verdict, its size, the bronze rows it gives and how many are invalid."""
     per_file = ["file_id", "feed_date", "verdict", "size_bytes"]
+    # `from_json` hands over a bare infinity in quotes, unlike the reader of the bronze load. With a
+    # space after every escaped quote, which changes no verdict, no string can look like that.
+    spaced = F.regexp_replace("content", r'\\(?:"|u0022)', "$0 ")
+    sized = files.withColumn("size_bytes", F.octet_length("content").cast("long"))
     records = (
-        _judged(files)
-        .withColumn("size_bytes", F.octet_length("content").cast("long"))
+        _judged(sized.withColumn("content", spaced))
         .select(*per_file, F.explode_outer("_objects").alias("record"))
         .withColumns({name: _text_of(F.col("record"), name) for name in (KEY, "amount")})
-        # `from_json` hands over a bare infinity in quotes, unlike the reader of the bronze load.
         .replace('"-Infinity"', "-Infinity", "amount")
     )
     gives_row = F.col("record").isNotNull() | (F.col("verdict") == "broken")
