@@ -47,19 +47,34 @@ def namespace(spark):
     return scratch_namespace(spark)
 
 
+def _dataset(name):
+    folder = os.environ.get("TEST_DATA_DIR")
+    if not folder:
+        pytest.fail("Set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return str(Path(folder) / name)
+
+
 @pytest.fixture(scope="session")
 def small_data():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return _dataset("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_data():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _dataset("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_data():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return _dataset("sf0.1")
+
+
+@pytest.fixture(scope="session")
+def odd_data():
+    """A dataset with nulls, repeated rows and repeated keys, if there is one beside the others."""
+    if not Path(_dataset("odd")).is_dir():
+        pytest.skip("TEST_DATA_DIR has no dataset named odd")
+    return _dataset("odd")
 
 
 @pytest.fixture(scope="session")

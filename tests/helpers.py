@@ -3,9 +3,12 @@
 import math
 from collections import Counter
 from datetime import datetime
+from pathlib import Path
+from urllib.parse import urlparse
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from tests.datasets import SCHEMAS
@@ -72,3 +75,13 @@ def ask_sql(statement, data_dir, **replaced):
 def plan_of(rows):
     """The physical plan as text."""
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def local(path):
+    return Path(urlparse(path).path)
+
+
+def stored_files(folder):
+    """The number of rows in each Parquet file under a folder."""
+    files = local(folder.path).rglob("*.parquet")
+    return {path: pq.read_metadata(path).num_rows for path in files}

@@ -4,7 +4,8 @@ import json
 
 import pytest
 
-from tests.helpers import QUERIES, rows_of
+from tests.datasets import silver_frame, silver_row
+from tests.helpers import QUERIES, local, rows_of
 from tillbook.cli import main
 from tillbook.schema import RAW_COLUMNS
 
@@ -42,9 +43,23 @@ def test_stages_run_one_by_one(command, landing):
     report = command("report")
     assert report.index("Soap") < report.index("Tea") < report.index("negative_amount")
 
-    assert not command("superseded")
+    assert not command("superseded", "--retention-hours", 0)
     command("gold")
-    assert len(command("superseded").splitlines()) == 2
+    assert not command("superseded")
+    assert len(command("superseded", "--retention-hours", 0).splitlines()) == 1
+
+
+def test_a_users_table_is_adopted_run_replayed_and_compacted(spark, command, namespace, landing):
+    silver_frame(spark, silver_row("Z")).write.saveAsTable(namespace.qualified("facts"))
+    named = "--silver-table", "facts"
+    assert json.loads(command("adopt", *named)) == {"adopted": ["facts"]}
+    assert json.loads(command("run", "--source", landing, *named))["silver_rows"] == 3
+    assert json.loads(command("replay", "--repair", "amount='1'", *named)) == {"insert": 1}
+
+    (expired,) = json.loads(command("compact", "--retention-hours", 0, *named))["expired"]
+    assert local(expired).exists()
+    silver = rows_of(namespace.read("facts"), "transaction_id", "amount")
+    assert sorted(silver) == [("A", 5), ("B", 900), ("C", 1), ("Z", 10)]
 
 
 def test_a_run_takes_reader_options_and_further_faults(command, namespace, tmp_path):

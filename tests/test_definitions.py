@@ -1,6 +1,7 @@
 """Every query that SQL can state returns what its statement returns."""
 
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 
 import pyarrow as pa
 import pytest
@@ -21,7 +22,11 @@ def results(spark, request):
     selected = [item for item in request.session.items if item.module is request.module]
     cases = [(item.callspec.params["name"], item.callspec.params["dataset"]) for item in selected]
     with ThreadPoolExecutor(5) as pool:
-        yield {case: pool.submit(run, case[0], request.getfixturevalue(case[1])) for case in cases}
+        futures = {}
+        for name, dataset in cases:
+            with suppress(pytest.skip.Exception):
+                futures[name, dataset] = pool.submit(run, name, request.getfixturevalue(dataset))
+        yield futures
         pool.shutdown(cancel_futures=True)
 
 
@@ -32,7 +37,7 @@ def shape_of(table):
     ]
 
 
-@pytest.mark.parametrize("dataset", ["small_data", "awkward_data"])
+@pytest.mark.parametrize("dataset", ["small_data", "awkward_data", "odd_data"])
 @pytest.mark.parametrize("name", DEFINITIONS)
 def test_query_matches_its_definition(results, request, name, dataset):
     expected = run_sql(DEFINITIONS[name], request.getfixturevalue(dataset))

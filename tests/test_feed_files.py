@@ -11,9 +11,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests import plain_readers as plain
-from tests.datasets import SCHEMAS, file_rows, write_dataset
+from tests.datasets import SCHEMAS, file_rows, files_frame, write_dataset
 from tests.helpers import QUERIES, ask_sql, assert_same_rows, rows_of
-from tillbook.schema import RAW_COLUMNS, TYPED_COLUMNS
+from tillbook.plans.mixed_formats import ingest_formats
+from tillbook.schema import ERRORS, KEY, RAW_COLUMNS, TYPED_COLUMNS
+from tillbook.sources import inspection
+from tillbook.sources.feeds import read_feed
+from tillbook.sources.json_files import preview_rows
 
 RUN_TIME = datetime(2026, 7, 2)
 READERS = {"json": plain.json_rows, "csv": plain.csv_rows}
@@ -212,3 +216,84 @@ def test_inference_finds_the_type_that_fits_all_values(spark, json_dir):
 
     expected = [(name, fitting_type(values), len(values)) for name, values in fields.items()]
     assert_same_rows(QUERIES["scan_json_inferred"](spark, json_dir), expected)
+
+
+def test_no_csv_line_fails_the_load_or_vanishes(spark, tmp_path):
+    # Deliberately malformed lines, made up for the test.
+    lines = [" \t", "header", "A,t,c,r,1,2,k,s" + "," * 21_000, "\x1a", "\x0b\x0c", '"B,\\"b",,"x"']
+    (tmp_path / "1.csv").write_bytes("\r\n".join(lines).encode())
+    (tmp_path / "2.csv").write_bytes(b"\x1a\rheader\nC")
+    rows = [("A", "t", "c", "r", "1", "2", "k", "s"), ("\x1a",), ('B,"b', None, "x"), ("header",), ("C",)]
+    expected = [row + (None,) * (8 - len(row)) for row in rows]
+    assert_same_rows(read_feed(spark, str(tmp_path), "csv"), expected)
+
+
+def test_a_csv_file_that_tasks_share_loses_only_its_header(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "70")
+    (tmp_path / "1.csv").write_text("\n".join(map(str, ["header", *range(2000)])))
+    rows = read_feed(session, str(tmp_path), "csv").selectExpr(KEY, "spark_partition_id()")
+    ids, tasks = zip(*rows_of(rows))
+    assert sorted(map(int, ids)) == list(range(2000)) and len(set(tasks)) > 3
+
+
+def test_damaged_json_files_are_set_aside_whole(spark, namespace):
+    # The second and third are damaged on purpose.
+    contents = ['[{"amount": 1}]', '[{"amount": 1}', '{"amount": 1}\n{"amount": 2}', "[]", " "]
+    inspection.audit_and_set_aside(namespace, files_frame(spark, contents))
+    aside = namespace.read(inspection.QUARANTINED_FILES).select("file_id", "content", "verdict")
+    assert_same_rows(aside, [(1, contents[1], "broken"), (2, contents[2], "trailing_text")])
+
+
+def test_deviating_csv_headers_are_recorded(spark, namespace):
+    contents = [",".join(RAW_COLUMNS).upper() + "\nA", "amount,transaction_id\n1,A", ""]
+    inspection.record_deviating_headers(namespace, files_frame(spark, contents))
+    assert rows_of(namespace.read(inspection.DEVIATING_HEADERS)) == [(1, ("amount", KEY))]
+
+
+def test_errors_of_mixed_formats_name_their_file(namespace, tmp_path):
+    contents = {"json": '[{"transaction_id": "A"}, {"amount": 1}]', "csv": "header\nB,,,,-2\nC"}
+    for number, (file_format, content) in enumerate(contents.items()):
+        (tmp_path / file_format).mkdir()
+        (tmp_path / file_format / f"{number}.{file_format}").write_text(content)
+    ingest_formats(namespace, {name: str(tmp_path / name) for name in contents})
+    assert_same_rows(
+        namespace.read(ERRORS).select(KEY, "source_format", "file_id", "error_reason"),
+        [(None, "json", 0, "missing_transaction_id"), ("B", "csv", 1, "negative_amount")],
+    )
+
+
+def test_a_preview_gives_each_field_a_column_of_its_type(spark):
+    records = [
+        {"n": 1, "N": "x", "price": 2, "gift": True, "tags": [1, None], "a.b": {"c": 1, "d": None}},
+        {"n": "", "price": 2.5, "mixed": [1], "empty": {}, "huge": 10**20},
+    ]
+    contents = [json.dumps(records), '{"mixed": "y", "nothing": null}', '[{"broken": 1}']
+    preview = preview_rows(files_frame(spark, contents))
+    assert dict(preview.dtypes) == {
+        "N": "string",
+        "a.b": "struct<c:bigint,d:string>",
+        "empty": "string",
+        "gift": "boolean",
+        "huge": "decimal(38,0)",
+        "mixed": "string",
+        "n_": "bigint",
+        "nothing": "string",
+        "price": "double",
+        "tags": "array<bigint>",
+    }
+    assert rows_of(preview) == [
+        ("x", {"c": 1, "d": None}, None, True, None, None, 1, None, 2.0, (1, None)),
+        (None, None, "{}", None, 10**20, "[1]", None, None, 2.5, None),
+        (None, None, None, None, None, "y", None, None, None, None),
+    ]
+    with pytest.raises(ValueError, match="over 3 fields"):
+        preview_rows(files_frame(spark, contents), max_fields=3)
+
+
+def test_the_preview_has_every_record(spark, json_dir):
+    contents = [content for _, _, content in files_of(json_dir, "json")]
+    records = [record for content in contents for record in plain.judge_json(content)[1]]
+    preview = QUERIES["json_preview_rows"](spark, json_dir).toArrow()
+    assert preview.shape == (len(records), len({name for record in records for name in record}))

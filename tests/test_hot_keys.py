@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from tests.datasets import files_frame
 from tests.helpers import QUERIES, ask_sql, assert_same_rows, rows_of, run_sql
 from tillbook.definitions import sql_definitions
 from tillbook.operators.cleanse import valid_typed
@@ -20,7 +21,7 @@ from tillbook.reports.customers import purchase_history
 from tillbook.reports.lifecycle import transitions
 from tillbook.runtime import small_frame
 from tillbook.sources.csv_files import rows_by_header
-from tillbook.sources.dataset import feed_files, raw_transactions, stored_silver
+from tillbook.sources.dataset import raw_transactions, stored_silver
 
 
 @pytest.fixture(scope="module")
@@ -100,9 +101,13 @@ def test_reports_match_their_definition_when_groups_are_sliced(spark, awkward_da
     assert_same_rows(SLICED_FINELY[name](spark, awkward_data), expected)
 
 
-def test_a_large_csv_file_is_read_like_a_small_one(spark, awkward_data):
-    files = feed_files(spark, awkward_data, "csv")
-    assert_same_rows(rows_by_header(files, large_file_bytes=150), rows_by_header(files))
+def test_the_lines_of_one_large_csv_file_are_shared_among_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    content = "\n".join(["amount,transaction_id", *(f"1,{n}" for n in range(999))])
+    rows = rows_by_header(files_frame(session, [content]))
+    ids, tasks = zip(*rows_of(rows.selectExpr("transaction_id", "spark_partition_id()")))
+    assert sorted(map(int, ids)) == list(range(999)) and len(set(tasks)) > 1
 
 
 def components_of(links):
@@ -135,8 +140,8 @@ def test_accounts_that_share_an_id_are_one_group(spark, request, dataset):
     assert_same_rows(QUERIES["linked_customer_accounts"](spark, data_dir), components_of(links))
 
 
-@pytest.mark.parametrize("max_passes, max_amounts_per_task", [(20, 10**6), (20, 100), (1, 100)])
-def test_clipping_agrees_with_numpy(spark, medium_data, max_passes, max_amounts_per_task):
+@pytest.mark.parametrize("max_passes", [20, 1])
+def test_clipping_agrees_with_numpy(spark, medium_data, max_passes):
     groups = defaultdict(list)
     for row in pq.read_table(f"{medium_data}/stored_silver.parquet").to_pylist():
         if row["amount"] is not None and np.isfinite(row["amount"]):
@@ -151,6 +156,6 @@ def test_clipping_agrees_with_numpy(spark, medium_data, max_passes, max_amounts_
 
     silver, clipping = stored_silver(spark, medium_data), Clipping(max_passes=max_passes)
     assert_same_rows(
-        amount_limits(silver, clipping, max_amounts_per_task),
+        amount_limits(silver, clipping),
         [(category, *clipped(amounts)) for category, amounts in groups.items()],
     )

@@ -6,8 +6,8 @@ import pytest
 
 from tests.helpers import QUERIES, assert_same_rows, plan_of, run_sql
 from tillbook.definitions import sql_definitions
-from tillbook.operators.cleanse import spread_raw
 from tillbook.operators.summaries import category_revenue
+from tillbook.plans.history import extend_history, feed_changes, initial_history
 from tillbook.sources.dataset import feed_dates, feed_rows, raw_transactions, stored_silver
 
 
@@ -20,10 +20,13 @@ from tillbook.sources.dataset import feed_dates, feed_rows, raw_transactions, st
         ("silver_gate_first", 1),
         ("silver_dedup_first", 1),
         ("feed_reconciliation", 2),
+        ("duplicate_conflicts", 2),
+        ("csv_load_by_header", 1),
     ],
 )
-def test_cleansing_stays_in_the_jvm_and_shuffles_sparingly(spark, small_data, name, shuffles):
-    plan = plan_of(QUERIES[name](spark, small_data))
+@pytest.mark.parametrize("dataset", ["small_data", "large_data"])
+def test_cleansing_stays_in_the_jvm_and_shuffles_sparingly(spark, request, dataset, name, shuffles):
+    plan = plan_of(QUERIES[name](spark, request.getfixturevalue(dataset)))
     assert plan.count("Exchange") == shuffles
     assert plan.count("FileScan") == 1
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", plan)
@@ -52,10 +55,21 @@ def test_scans_read_only_the_columns_and_feeds_that_they_need(spark, small_data)
     assert "EqualTo(feed_date," in plan_of(feed_rows(archive, feed_dates(archive)[0]))
 
 
-def test_only_a_narrow_scan_is_spread(spark, small_data, large_data):
-    tiny, narrow = raw_transactions(spark, small_data), raw_transactions(spark, large_data)
-    wide = narrow.union(narrow).union(narrow)
-    shuffled = ["Exchange" in plan_of(spread_raw(rows)) for rows in (tiny, narrow, wide)]
-    assert shuffled == [False, True, False]
+@pytest.mark.parametrize("step", [feed_changes, extend_history])
+def test_only_stored_rows_with_a_fed_id_reach_a_window(spark, small_data, step):
+    def unreduced_scans(node, in_window=False):
+        in_window = in_window or node.nodeName() == "Window"
+        if "LeftSemi" in node.simpleString(9):
+            return 0
+        below = [node.children().apply(n) for n in range(node.children().size())]
+        is_silver = not below and "event_date" in node.schema().fieldNames()
+        return (in_window and is_silver) + sum(unreduced_scans(each, in_window) for each in below)
+
+    stored = initial_history(stored_silver(spark, small_data))
+    plan = step(stored, raw_transactions(spark, small_data))._jdf.queryExecution().optimizedPlan()
+    assert "LeftSemi" in plan.toString() and unreduced_scans(plan) == 0
+
+
+def test_revenue_of_the_largest_dataset(spark, large_data):
     expected = run_sql(sql_definitions()["revenue_by_category"], large_data)
     assert_same_rows(QUERIES["revenue_by_category"](spark, large_data), expected)

@@ -10,19 +10,22 @@ from tests.datasets import FEEDS, raw_frame, raw_row, silver_frame, silver_row,
 from tests.helpers import assert_same_rows, rows_of
 from tillbook.operators.cleanse import gate_first
 from tillbook.operators.summaries import stack_summaries
-from tillbook.plans.drills import reopened, stop_upsert
+from tillbook.plans.drills import reader_drill, reopened, stop_upsert
 from tillbook.plans.full_refresh import EXPECTATION_RESULTS, refresh_from_rows
 from tillbook.plans.gold_ledger import GoldLedger, gold_differences, upsert_with_gold
-from tillbook.plans.gold_release import release_gold
+from tillbook.plans.gold_release import stored_gold
 from tillbook.plans.history import extend_history, feed_changes, initial_history
-from tillbook.plans.incremental import refresh_gold, run_files, run_rows, silver_table, stored_gold
+from tillbook.plans.incremental import refresh_gold, run_files, run_rows, silver_table, update_silver
 from tillbook.plans.monthly import monthly_silver, upsert_by_month
 from tillbook.plans.repair import backfill, withdraw_feed
-from tillbook.runtime import small_frame
-from tillbook.schema import BRONZE, ERRORS, KEY, LAYERS, RAW_COLUMNS, SILVER
+from tillbook.plans.replay import replay_quarantine, standard_repairs
+from tillbook.schema import BRONZE, ERRORS, GOLD_REVENUE, GOLD_UNITS, KEY, RAW_COLUMNS, SILVER, TableNames
 from tillbook.sources.dataset import raw_transactions, stored_silver
 from tillbook.sources.landing import export_feeds, read_exported_feeds
 from tillbook.sources.namespace import Namespace, scratch_namespace
+from tillbook.sources.partitioned import PartitionedTable
+
+LAYERS = TableNames()
 
 
 def feed(spark, *versions):
@@ -136,22 +139,87 @@ def test_gold_follows_an_upsert_of_stored_silver(spark, namespace, awkward_data)
     silver = silver_table(namespace)
     silver.overwrite(stored_silver(spark, awkward_data))
     GoldLedger(namespace).open(silver.read())
+    rows = gate_first(raw_transactions(spark, awkward_data))
     for _ in range(2):
-        upsert_with_gold(silver, gate_first(raw_transactions(spark, awkward_data)), step=1)
+        upsert_with_gold(silver, rows.withColumn("processed_at", F.lit(utc(2026, 7, 2))), step=1)
     followed = stored_gold(namespace).toArrow()
     refresh_gold(namespace)
     assert_same_rows(followed, stored_gold(namespace))
 
 
-def test_a_release_replaces_both_views_at_once(spark, namespace):
-    by_category = "category string, total_revenue double, transaction_count bigint"
-    by_region = "region string, total_units_sold bigint, transaction_count bigint"
-    for n in (1, 2):
-        revenue = small_frame(spark, [("Tea", n, n)], by_category)
-        units = small_frame(spark, [(None, n, n)], by_region)
-        release_gold(namespace, revenue, units, release=n)
-        assert rows_of(namespace.read("released_revenue_by_category")) == [("Tea", n, n, n)]
-        assert rows_of(namespace.read("released_units_by_region")) == [(None, n, n, n)]
+def test_a_plain_sql_reader_of_gold_outlasts_three_runs_and_is_never_stale(spark, namespace):
+    runs, dashboard = Namespace(spark, namespace.name), spark.newSession()
+    both = (
+        f"SELECT (SELECT sum(transaction_count) FROM {runs.name}.{GOLD_REVENUE}) AS categorized,"
+        f" (SELECT sum(transaction_count) FROM {runs.name}.{GOLD_UNITS})"
+    )
+    begun = []
+    for n, key in enumerate("ABCD", start=1):
+        run_rows(runs, feed(spark, (key, 1, 10)), key)
+        begun.append(dashboard.sql(both))
+        assert rows_of(dashboard.sql(both)) == [(n, n)]
+    assert rows_of(begun[0]) == [(1, 1)]
+
+
+def test_the_reader_drill_sees_every_release_of_real_runs(spark, namespace):
+    releases = (run_rows(namespace, feed(spark, (key, 1, 10)), key) for key in "AB")
+    verdicts = rows_of(reader_drill(namespace, releases), "total_revenue", "torn_reads", "was_read")
+    assert verdicts == [(10, 0, True), (20, 0, True)]
+
+
+def test_a_run_after_a_refresh_adds_its_column_and_keeps_the_descriptions(spark, namespace):
+    refresh_from_rows(namespace, feed(spark, *FIRST))
+    run_rows(namespace, feed(spark, *SECOND), "second", utc(2026, 3, 1))
+    march = datetime(2026, 3, 1)
+    expected = [("A", 11, march), ("B", 20, None), ("C", 30, None), ("D", 40, march)]
+    assert_same_rows(namespace.read(SILVER).select(KEY, "amount", "processed_at"), expected)
+    qualities = [namespace.properties(table)["quality"] for table in LAYERS]
+    assert qualities == ["bronze", "quarantine", "silver", "gold", "gold"]
+
+
+def test_a_retried_silver_stage_keeps_the_time_of_its_run(spark, namespace):
+    run_rows(namespace, feed(spark, *SECOND), "second", utc(2026, 3, 1))
+    assert update_silver(reopened(namespace)) == (1, 2)
+    assert set(rows_of(namespace.read(SILVER), "processed_at")) == {(datetime(2026, 3, 1),)}
+    assert rows_of(namespace.read(ERRORS), "quarantined_at") == [(datetime(2026, 3, 1),)]
+
+
+def test_a_run_on_adopted_tables_uses_no_default_name(spark):
+    names = TableNames("raw", "rejects", "facts", "money", "pieces")
+    namespace, stored = scratch_namespace(spark, names), silver_frame(spark, silver_row("Z"))
+    stored.select(*reversed(stored.columns)).write.saveAsTable(namespace.qualified("facts"))
+    spark.range(9).write.saveAsTable(namespace.qualified("rejects"))
+    assert namespace.adopt(*names) == ["rejects", "facts"]
+
+    assert run_rows(namespace, feed(spark, *SECOND), "second") == (3, 1, 3, 1, 1)
+    assert [namespace.read(table).count() for table in names] == [3, 1, 3, 1, 1]
+    assert dict(rows_of(namespace.read("facts"), KEY, "amount")) == {"Z": 10, "A": 11, "D": 40}
+    assert all(table.name.startswith(names) for table in spark.catalog.listTables(namespace.name))
+
+
+def test_a_replay_releases_repaired_rows_once_and_updates_gold(spark, namespace):
+    refund = {"amount": " -4.00", "status": "Returned"}
+    rows = [
+        raw_row("A"),
+        raw_row(None, timestamp="2026-01-11", status="voided"),
+        *[raw_row("B", **refund)] * 2,
+        raw_row("C", timestamp="2026-01-09", **refund),
+        raw_row("C", amount="7"),
+        raw_row("D", amount="-1"),
+        raw_row(" ", **refund),
+    ]
+    run_rows(namespace, raw_frame(spark, *rows), "feed", utc(2026, 2, 1))
+    log = replay_quarantine(namespace, standard_repairs())
+    assert_same_rows(
+        log.select(KEY, "status", "released_rows", "action"),
+        [("A", "voided", 1, "update"), ("B", "returned", 2, "insert"), ("C", "settled", 1, "unchanged")],
+    )
+    for _ in range(2):
+        assert amounts(namespace) == {"A": 10, "B": 4, "C": 7}
+        assert set(rows_of(namespace.read(SILVER), "processed_at")) == {(datetime(2026, 2, 1),)}
+        assert_same_rows(namespace.read(ERRORS).select(KEY, "amount"), [("D", "-1"), (" ", " -4.00")])
+        assert rows_of(namespace.read(GOLD_REVENUE)) == [("Tea", 21, 3)]
+        assert replay_quarantine(namespace, standard_repairs()).isEmpty()
 
 
 def test_history_is_the_same_however_often_and_in_how_many_parts_it_is_loaded(spark, awkward_data):
@@ -191,6 +259,20 @@ def test_a_monthly_upsert_moves_rows_and_spares_other_months(spark, namespace):
     assert files_of_may and files_of_may <= set(table.read().inputFiles())
 
 
+def test_a_monthly_upsert_that_stopped_halfway_is_put_right_by_a_retry(spark, namespace, monkeypatch):
+    def stop(*arguments):
+        raise OSError("a crash made up for the test")
+
+    table = monthly_silver(namespace, silver_frame(spark, silver_row("B", utc(2025, 6, 9))))
+    moved = silver_frame(spark, silver_row("B", utc(2025, 7, 9)))
+    with monkeypatch.context() as patched, pytest.raises(OSError):
+        patched.setattr(PartitionedTable, "drop_partition", stop)
+        upsert_by_month(table, moved)
+    assert table.read().count() == 2
+    upsert_by_month(table, moved)
+    assert rows_of(table.read(), KEY, "event_month") == [("B", date(2025, 7, 1))]
+
+
 def test_a_monthly_table_that_the_catalog_forgot_keeps_its_rows_and_buckets(spark, namespace):
     rows = [silver_row(str(n)) for n in range(40)]
     table = monthly_silver(namespace, silver_frame(spark, *rows[:30]), buckets=3)

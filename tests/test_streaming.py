@@ -10,9 +10,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.datasets import FEEDS, arrow_table, raw_row, utc
-from tests.helpers import ask_sql, assert_same_rows, rows_of, run_sql
+from tests.helpers import ask_sql, assert_same_rows, rows_of, run_sql, stored_files
 from tillbook.definitions import sql_definitions
-from tillbook.plans.incremental import stored_gold
+from tillbook.plans.gold_release import stored_gold
 from tillbook.plans.run_queries import namespace_with_silver
 from tillbook.schema import SILVER
 from tillbook.streaming import ingest, layers, monitors
@@ -122,3 +122,26 @@ def test_late_rows_withdraw_an_alert_and_raise_it_again(spark, namespace, tmp_pa
     assert alerts_after("open", 10, FEEDS[0]) == rows_of([(utc(2026, 1, 10), None)])
     assert alerts_after("settled", 17, FEEDS[1]) == []
     assert alerts_after("open", 9, FEEDS[2]) == rows_of([(utc(2026, 1, 9), utc(2026, 1, 17))])
+
+
+def test_an_alert_comes_due_without_a_row_of_its_own(spark, namespace, tmp_path):
+    def alerts_after(row):
+        deliver(tmp_path, [row])
+        Runner(namespace).run(monitors.start_open_alerts, raw_stream(spark, str(tmp_path)))
+        return rows_of(namespace.read(monitors.OPEN_ALERTS), "transaction_id")
+
+    assert alerts_after(raw_row("A", status="open", timestamp="2026-01-25")) == []
+    assert alerts_after(raw_row("B", feed_date=FEEDS[1])) == [("A",)]
+
+
+@pytest.mark.parametrize("job", [layers.start_silver, layers.start_gold, monitors.start_open_alerts])
+def test_a_batch_of_one_row_rewrites_no_state(spark, namespace, tmp_path, job):
+    def files_after(rows):
+        deliver(tmp_path, rows)
+        Runner(namespace).run(job, raw_stream(spark, str(tmp_path)))
+        return stored_files(namespace.folder)
+
+    before = files_after([raw_row(str(n), status="open") for n in range(500)])
+    after = files_after([raw_row("7", timestamp="2026-01-11", feed_date=FEEDS[1])])
+    assert before.items() < after.items()
+    assert sum(before.values()) >= 500 and sum(after.values()) - sum(before.values()) <= 4

@@ -1,25 +1,25 @@
 """Stored tables: replacing them safely, upserting them, and what gets removed."""
 
-from datetime import date
-from pathlib import Path
-from urllib.parse import urlparse
+import threading
+from datetime import date, timedelta
 
 import pytest
 from pyspark.errors import PySparkException
 
-from tests.helpers import assert_same_rows, plan_of, rows_of
-from tillbook.runtime import session_defaults, small_frame
+from tests.helpers import assert_same_rows, local, plan_of, rows_of, stored_files
+from tillbook.runtime import concurrently, session_defaults, small_frame
 from tillbook.sources.buckets import BucketSize
-from tillbook.sources.keyed import KeyedTable
-from tillbook.sources.namespace import Namespace, TableOptions
+from tillbook.sources.keyed import KeyedTable, MissingColumnError, RepeatedKeyError
+from tillbook.sources.namespace import ForeignTableError, Namespace
 from tillbook.sources.partitioned import PartitionedTable
-from tillbook.sources.scratch import materialize, scratch_folder
+from tillbook.sources.scratch import Relay, materialize, scratch_folder
+from tillbook.sources.versions import TableOptions
 
 SMALL_BUCKETS = BucketSize(least=1, most=4000)
 
 
-def local(path):
-    return Path(urlparse(path).path)
+def priced(spark, *rows, columns="id string, amount double"):
+    return small_frame(spark, rows, columns)
 
 
 def test_an_overwrite_replaces_columns_and_options_and_may_read_the_table(spark, namespace):
@@ -49,7 +49,7 @@ def test_rows_that_a_killed_run_left_behind_never_become_the_table(spark, namesp
     restarted = Namespace(spark, namespace.name).open()
     assert restarted.read("t").count() == 2
     assert restarted.store("t", spark.range(3)).count() == 3
-    assert restarted.superseded("t") == [first.path, abandoned.path]
+    assert [folder.path for folder in restarted.superseded("t")] == [first.path, abandoned.path]
 
 
 def test_sessions_that_take_turns_at_a_table_lose_no_upsert(spark, namespace):
@@ -70,11 +70,20 @@ def test_a_reader_finishes_on_the_version_that_it_began_with(spark, namespace):
 
 def test_only_versions_of_the_same_run_are_removed(spark, namespace):
     inherited = namespace.overwrite("t", spark.range(1)).folder
-    later_run = Namespace(spark, namespace.name, keep_versions=1).open()
+    later_run = Namespace(spark, namespace.name, retention=timedelta()).open()
     replaced, shown = (later_run.overwrite("t", spark.range(n)).folder for n in (2, 3))
 
     assert [folder.exists() for folder in (inherited, replaced, shown)] == [True, False, True]
-    assert later_run.superseded() == [inherited.path]
+    assert later_run.expire("t") == [inherited.path] and inherited.exists()
+    assert len(spark.catalog.listTables(namespace.name)) == 2
+
+
+def test_replaced_versions_stay_for_the_retention_period(spark, namespace):
+    run = Namespace(spark, namespace.name)
+    folders = [run.overwrite("t", spark.range(n)).folder for n in range(4)]
+    assert run.expire("t") == [] and all(folder.exists() for folder in folders)
+    assert run.expire("t", timedelta()) == []
+    assert [folder.exists() for folder in folders] == [False, False, False, True]
 
 
 def test_tables_outlive_a_catalog_that_forgets_them(spark, tmp_path):
@@ -83,9 +92,16 @@ def test_tables_outlive_a_catalog_that_forgets_them(spark, tmp_path):
 
     KeyedTable(opened(), "t", "id").upsert(spark.range(3))
     first = opened()
-    spark.sql(f"DROP TABLE {first.qualified('t')}")
-    assert KeyedTable(first, "t", "id").upsert(spark.range(2, 5)).row_count == 5
-    spark.sql(f"DROP TABLE {first.qualified('t')}")
+
+    def forget():
+        for entry in spark.catalog.listTables("forgetful"):
+            kind = "VIEW" if entry.tableType == "VIEW" else "TABLE"
+            spark.sql(f"DROP {kind} {first.qualified(entry.name)}")
+
+    forget()
+    KeyedTable(first, "t", "id").upsert(spark.range(2, 5))
+    assert first.read("t").count() == 5
+    forget()
     assert opened().read("t").count() == 5
 
 
@@ -93,6 +109,8 @@ def test_a_table_made_by_other_means_is_not_replaced(spark, namespace):
     spark.range(4).write.saveAsTable(namespace.qualified("theirs"))
     with pytest.raises(ValueError, match="left alone"):
         namespace.overwrite("theirs", spark.range(1))
+    with pytest.raises(ForeignTableError):
+        KeyedTable(namespace, "theirs", "id").upsert(spark.range(9))
     assert not (namespace.folder / "theirs").subfolders()
     assert Namespace(spark, namespace.name).open().read("theirs").count() == 4
 
@@ -106,23 +124,116 @@ def test_creating_a_keyed_table_again_harms_nothing(spark, namespace):
     assert table.read().count() == 5
 
 
-def test_an_upsert_shuffles_only_incoming_rows_and_writes_one_file_per_bucket(spark, namespace):
-    table = KeyedTable(namespace, "t", "id", SMALL_BUCKETS)
-    table.overwrite(spark.range(1000).selectExpr("id", "'old' AS note"))
-    incoming = spark.range(900, 1100).selectExpr("id", "'new' AS note")
+@pytest.mark.parametrize("precedence", [(), ["note"]])
+def test_an_upsert_shuffles_only_incoming_rows_and_writes_one_file_per_bucket(
+    spark, namespace, precedence
+):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    table = KeyedTable(Namespace(session, namespace.name), "t", "id", buckets=3)
+    base = table.overwrite(session.range(1000).selectExpr("id", "'first' AS note"))
+    table.upsert(session.range(100).selectExpr("id", "'second' AS note"))
+    incoming = session.range(900, 1100).selectExpr("id", "'third' AS note")
 
-    assert plan_of(table.upserted(incoming).rows).count("Exchange") == 1
-    version = table.upsert(incoming)
-    assert len(table.read().inputFiles()) == version.options.buckets > 1
-    assert dict(rows_of(table.read().groupBy("note").count())) == {"old": 900, "new": 200}
+    assert plan_of(table.upserted(incoming, precedence)).count("Exchange") == 1
+    assert table.upsert(incoming, precedence) == 200
+    assert len(stored_files(base.folder)) == 3 * 3
+    assert "Exchange" not in plan_of(table.read())
+    counts = dict(rows_of(table.read().groupBy("note").count()))
+    assert counts == {"first": 800, "second": 100, "third": 200}
 
 
-def test_buckets_multiply_as_the_table_grows(spark, namespace):
+def test_an_upsert_of_one_row_writes_one_row_and_keeps_every_file(spark, namespace):
     table = KeyedTable(namespace, "t", "id", SMALL_BUCKETS)
+    table.overwrite(spark.range(5000).selectExpr("id", "'old' AS note"))
+    before = stored_files(namespace.folder)
+    table.upsert(spark.range(7, 8).selectExpr("id", "'new' AS note"))
+
+    after = stored_files(namespace.folder)
+    assert before.items() <= after.items() and sum(after.values()) == 5001
+    assert set(before) <= set(map(local, table.read().inputFiles()))
+    assert rows_of(table.read().where("id IN (7, 4321)").orderBy("id")) == [(7, "new"), (4321, "old")]
+
+
+def test_only_a_compaction_changes_buckets_and_no_reader_ever_misses_the_table(spark, namespace):
+    table, done = KeyedTable(namespace, "t", "id", SMALL_BUCKETS), threading.Event()
     few = table.overwrite(spark.range(10)).options.buckets
-    assert table.upsert(spark.range(5, 5000)).options.buckets > few
-    assert rows_of(table.read().where("id IN (3, 4321)").orderBy("id")) == [(3,), (4321,)]
-    assert table.upsert(spark.range(10)).row_count == 5000
+
+    def grow():
+        try:
+            table.upsert(spark.range(5, 5000))
+            assert namespace.versions("t").newest().options.buckets == few
+            table.compact()
+            assert namespace.versions("t").newest().options.buckets > few
+            table.upsert(spark.range(10).selectExpr("id", "'a new column' AS note"))
+        finally:
+            done.set()
+
+    def poll():
+        session, counts, is_last = spark.newSession(), [], False
+        while not is_last:
+            is_last = done.is_set()
+            counts.append(session.sql(f"SELECT count(*) FROM {namespace.name}.t").first()[0])
+        return counts
+
+    _, counts = concurrently(spark, grow, poll)
+    assert set(counts) <= {10, 5000} and counts == sorted(counts) and counts[-1] == 5000
+
+
+def test_a_compaction_stores_each_row_once_and_keeps_the_description(spark, namespace):
+    described = TableOptions("Prices.", {"quality": "silver"})
+    namespace.overwrite("t", priced(spark, ("A", 1.0), ("B", 2.0), ("C", 3.0)), described)
+    table = KeyedTable(namespace, "t", "id")
+    table.upsert(priced(spark, ("A", None), ("D", 4.0)))
+    table.replace(priced(spark, ("B", 0.0), ("D", 0.0)), priced(spark, ("D", float("nan"))))
+    expected = [("A", None), ("C", 3.0), ("D", "NaN")]
+    assert_same_rows(table.read(), expected)
+
+    assert table.compact(retention=timedelta()) == []
+    assert_same_rows(table.read(), expected)
+    assert sum(stored_files(namespace.folder).values()) == 3
+    assert namespace.properties("t")["quality"] == "silver"
+    assert spark.catalog.getTable(namespace.qualified("t")).description == "Prices."
+
+
+def test_columns_are_matched_by_name_and_new_ones_are_added(spark, namespace):
+    table = KeyedTable(namespace, "t", "id")
+    table.upsert(priced(spark, ("A", 5.0), ("B", 6.0)))
+    table.upsert(priced(spark, (7, "A"), columns="Amount int, ID string"))
+    assert table.read().dtypes == [("id", "string"), ("amount", "double")]
+    table.upsert(priced(spark, ("x", "C", 8.0), columns="note string, id string, amount double"))
+    assert_same_rows(table.read(), [("A", 7.0, None), ("B", 6.0, None), ("C", 8.0, "x")])
+
+
+def test_a_bad_source_is_refused_and_leaves_nothing_behind(spark, namespace):
+    table = KeyedTable(namespace, "t", "id")
+    table.upsert(priced(spark, ("A", 5.0)))
+    files = stored_files(namespace.folder)
+    with pytest.raises(MissingColumnError, match="amount"):
+        table.upsert(priced(spark, ("A", 1.0), columns="id string, amuont double"))
+    with pytest.raises(RepeatedKeyError, match="'B'"):
+        table.upsert(priced(spark, ("A", 1.0), ("B", 2.0), ("B", 2.0)))
+    namespace.recover()
+    assert rows_of(table.read()) == [("A", 5.0)] and stored_files(namespace.folder) == files
+
+
+def test_a_null_key_matches_nothing(spark, namespace):
+    table = KeyedTable(namespace, "t", "id")
+    for _ in range(2):
+        table.upsert(priced(spark, (None, 1.0), (None, 2.0)))
+    assert table.read().count() == 4
+
+
+def test_an_adopted_table_is_upserted_and_its_original_kept(spark, namespace):
+    priced(spark, ("A", 1.0), ("B", 2.0)).write.saveAsTable(namespace.qualified("theirs"))
+    spark.sql(f"ALTER TABLE {namespace.qualified('theirs')} SET TBLPROPERTIES (team = 'sales')")
+    assert [namespace.adopt("theirs", "absent") for _ in range(2)] == [["theirs"], []]
+    assert namespace.read("theirs").count() == 2
+
+    KeyedTable(namespace, "theirs", "id").upsert(priced(spark, ("B", 5.0), ("C", 6.0)))
+    assert_same_rows(namespace.read("theirs"), [("A", 1.0), ("B", 5.0), ("C", 6.0)])
+    assert_same_rows(namespace.read("theirs_original"), [("A", 1.0), ("B", 2.0)])
+    assert namespace.properties("theirs")["team"] == "sales"
 
 
 def test_a_load_replaces_only_its_own_partitions(spark, namespace):
@@ -149,6 +260,14 @@ def test_scratch_space_lies_in_the_folder_that_the_cluster_names(spark, checkpoi
     assert (checkpoint_dir / "not_ours").exists()
 
 
+def test_a_relay_keeps_only_its_last_result(spark):
+    relay = Relay()
+    first = relay.store(spark.range(3))
+    spent = first.inputFiles()
+    assert relay.store(first.where("id > 0")).count() == 2
+    assert not any(local(path).exists() for path in spent)
+
+
 def test_defaults_give_way_to_the_session_and_end_with_their_block(spark):
     session = spark.newSession()
     session.conf.set("example.chosen", "theirs")

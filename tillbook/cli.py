@@ -3,7 +3,7 @@
 import argparse
 import json
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import SparkSession
 
@@ -12,8 +12,11 @@ from tillbook.operators.gate import silver_expectations
 from tillbook.operators.summaries import ranked
 from tillbook.plans import incremental
 from tillbook.plans.full_refresh import refresh_from_files
-from tillbook.schema import ERRORS, GOLD_REVENUE, GOLD_UNITS, KEY
-from tillbook.sources.namespace import Namespace
+from tillbook.plans.replay import replay_quarantine, standard_repairs
+from tillbook.schema import KEY, TableNames
+from tillbook.sources.buckets import BucketSize
+from tillbook.sources.keyed import KeyedTable
+from tillbook.sources.namespace import RETENTION, Namespace
 from tillbook.streaming import ingest, layers, monitors
 from tillbook.streaming.inbox import landed_stream
 from tillbook.streaming.runner import Runner
@@ -78,18 +81,41 @@ def _gold(arguments: Arguments) -> None:
 def _report(arguments: Arguments) -> None:
     """Show both summaries, highest first, and the quarantined rows."""
     namespace = _namespace(arguments)
+    tables = namespace.tables
     for rows in (
-        ranked(namespace.read(GOLD_REVENUE), "total_revenue", "rank"),
-        ranked(namespace.read(GOLD_UNITS), "total_units_sold", "rank"),
-        namespace.read(ERRORS).select(KEY, "amount", "error_reason", "quarantined_at"),
+        ranked(namespace.read(tables.revenue), "total_revenue", "rank"),
+        ranked(namespace.read(tables.units), "total_units_sold", "rank"),
+        namespace.read(tables.errors).select(KEY, "amount", "error_reason", "quarantined_at"),
     ):
         rows.show(arguments.rows, truncate=60)
 
 
+def _replay(arguments: Arguments) -> None:
+    """Repair the quarantined rows, and let those that now pass the gate into silver and gold."""
+    repairs, faults = dict(arguments.repair), dict(arguments.reject)
+    namespace = _namespace(arguments)
+    log = replay_quarantine(namespace, repairs or standard_repairs(), arguments.run_time, faults)
+    _print(**dict(sorted(log.groupBy("action").count().collect())))
+
+
+def _adopt(arguments: Arguments) -> None:
+    """Take over those of the five tables that another program made; the originals are kept."""
+    namespace = _unopened_namespace(arguments)
+    _print(adopted=namespace.adopt(*namespace.tables))
+
+
+def _compact(arguments: Arguments) -> None:
+    """Fold the upserts of silver, or of a stream's table, into one set of files."""
+    namespace = _namespace(arguments)
+    name, buckets = arguments.name or namespace.tables.silver, arguments.buckets or BucketSize()
+    _print(expired=KeyedTable(namespace, name, KEY, buckets).compact())
+
+
 def _superseded(arguments: Arguments) -> None:
-    """List the folders of replaced table versions, which a retention job may remove."""
-    for path in _namespace(arguments).superseded():
-        print(path)
+    """List the folders that were replaced before the retention period, for a job to remove."""
+    namespace = _namespace(arguments)
+    for folder in namespace.superseded(older_than=namespace.retention):
+        print(folder.path)
 
 
 def _stream(arguments: Arguments) -> None:
@@ -120,10 +146,16 @@ def _session() -> SparkSession:
 
 
 def _namespace(arguments: Arguments) -> Namespace:
-    return incremental.setup(Namespace(_session(), arguments.namespace, arguments.location))
+    return incremental.setup(_unopened_namespace(arguments))
 
 
-def _print(**figures: int | str) -> None:
+def _unopened_namespace(arguments: Arguments) -> Namespace:
+    tables = TableNames(*(getattr(arguments, f"{role}_table") for role in TableNames._fields))
+    retention = timedelta(hours=arguments.retention_hours)
+    return Namespace(_session(), arguments.namespace, arguments.location, retention, tables)
+
+
+def _print(**figures: object) -> None:
     print(json.dumps(figures))
 
 
@@ -140,6 +172,14 @@ def _parser() -> argparse.ArgumentParser:
     repeatable = {"type": _named_value, "action": "append", "default": [], "metavar": "NAME=VALUE"}
     tables.add_argument("--namespace", required=True, help="schema or catalog.schema")
     tables.add_argument("--location", help="folder of a new namespace (default: in the warehouse)")
+    for role, name in TableNames()._asdict().items():
+        tables.add_argument(f"--{role}-table", default=name, metavar="NAME", help=f"default: {name}")
+    tables.add_argument(
+        "--retention-hours",
+        type=float,
+        default=RETENTION / timedelta(hours=1),
+        help="how long replaced rows stay for their readers (default: %(default)s)",
+    )
     files.add_argument("--source", required=True, help="a landed file, or a folder of them")
     files.add_argument("--format", choices=["json", "csv"], default="json")
     files.add_argument("--option", **repeatable, help="for Spark's reader, as in multiLine=false")
@@ -166,6 +206,12 @@ def _parser() -> argparse.ArgumentParser:
     add("silver", _silver, tables, clock, gate)
     add("gold", _gold, tables)
     add("report", _report, tables, display)
+    replay = add("replay", _replay, tables, clock, gate)
+    replay.add_argument("--repair", **repeatable, help="a raw field and its repaired text, as SQL")
+    add("adopt", _adopt, tables)
+    compact = add("compact", _compact, tables)
+    compact.add_argument("name", nargs="?", help="the table (default: silver)")
+    compact.add_argument("--buckets", type=int, help="default: as many as suit the table's size")
     add("superseded", _superseded, tables)
     stream = add("stream", _stream, tables, files)
     stream.add_argument("job", choices=_STREAM_JOBS)

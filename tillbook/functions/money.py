@@ -1,8 +1,9 @@
 """Sums of money that do not depend on the order of addition.
 
 Amounts are added as whole cents held in doubles. That is exact up to 2**53 cents, beyond which a
-double result could not show cents anyway. Unlike a decimal or integer sum it cannot overflow on a
-junk amount, and it stays on Spark's fast path for primitive types.
+double result could not show cents anyway, and it stays on Spark's fast path for primitive types.
+A cent is held as 1/128 instead of 1. That changes no digit, but makes the figure smaller than the
+amount, so not even the greatest finite amount overflows.
 """
 
 from pyspark.sql import Column
@@ -11,17 +12,19 @@ from pyspark.sql import functions as F
 from tillbook.functions.numbers import is_finite
 from tillbook.runtime import built_once
 
+CENT = 2.0**-7
+
 
 def to_cents(amount: Column) -> Column:
     """The amount in cents, keeping any fraction of a cent; null unless it is finite."""
-    scaled = amount * 100
-    whole = F.rint(scaled)
-    return F.when(is_finite(amount), F.when(whole / 100 == amount, whole).otherwise(scaled))
+    whole = F.rint(amount * 100)
+    cents = F.when(whole / 100 == amount, whole * CENT).otherwise(amount * (100 * CENT))
+    return F.when(is_finite(amount), cents)
 
 
 def to_money(cents: Column) -> Column:
     """Cents as an amount with two places."""
-    return F.round(cents / 100, 2)
+    return F.round(cents / (100 * CENT), 2)
 
 
 @built_once

@@ -1,11 +1,9 @@
 """Connected components of a graph, by repeated contraction."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.sources.scratch import materialize
+from tillbook.sources.scratch import OwnFolder, Relay, materialize, scratch_folder
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -20,15 +18,19 @@ def connected_components(links: DataFrame) -> DataFrame:
     neighbours, and every join has a stored table on each side, which lets Spark either broadcast
     one or split the rows of a hub.
     """
-    edges = materialize(_distinct_edges(links))
-    merges: list[DataFrame] = []
-    while not edges.isEmpty():
-        merges.append(materialize(_choose_leaders(edges, seed=len(merges))))
-        between_leaders = _moved(_moved(edges, "a", merges[-1]), "b", merges[-1])
-        edges = materialize(_distinct_edges(between_leaders))
-
-    nobody = edges.toDF("node", "leader")
-    members = reduce(_follow, reversed(merges)) if merges else nobody
+    contracted, followed = Relay(), Relay()
+    with scratch_folder(links.sparkSession, "merges") as work:
+        edges = contracted.store(_distinct_edges(links))
+        merges: list[DataFrame] = []
+        while not edges.isEmpty():
+            merges.append(materialize(_choose_leaders(edges, len(merges), work), inside=work))
+            between_leaders = _moved(_moved(edges, "a", merges[-1]), "b", merges[-1])
+            edges = contracted.store(_distinct_edges(between_leaders))
+
+        # Following the nodes from the last pass back to the first keeps most joins small.
+        members = edges.toDF("node", "leader")
+        for earlier in reversed(merges):
+            members = followed.store(_moved(earlier, "leader", members))
     groups = members.groupBy("leader").agg(
         F.min("node").alias("component"), F.count("*").alias("size")
     )
@@ -41,12 +43,11 @@ def _distinct_edges(links: DataFrame) -> DataFrame:
     return links.where(one != other).select(*ends).distinct()
 
 
-def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
+def _choose_leaders(edges: DataFrame, seed: int, work: OwnFolder) -> DataFrame:
     """The `leader` that each `node` merges into in this pass."""
     both_ways = edges.union(edges.select("b", "a")).toDF("node", "leader")
-    standing = materialize(
-        both_ways.groupBy("leader").agg(F.floor(F.log2(F.count("*"))).alias("standing"))
-    )
+    degrees = both_ways.groupBy("leader").agg(F.floor(F.log2(F.count("*"))).alias("standing"))
+    standing = materialize(degrees, inside=work)
     itself = standing.withColumn("node", F.col("leader"))
     appeal = F.struct("standing", F.xxhash64("leader", F.lit(seed)).alias("luck"), "leader")
     return (
@@ -62,8 +63,3 @@ def _moved(rows: DataFrame, column: str, merge: DataFrame) -> DataFrame:
     moves = merge.toDF(column, "_moved_to")
     moved = rows.join(moves, column, "left").withColumn(column, F.coalesce("_moved_to", column))
     return moved.select(*rows.columns)
-
-
-def _follow(later: DataFrame, earlier: DataFrame) -> DataFrame:
-    """Where the nodes of an earlier pass end up. Going backwards keeps most joins small."""
-    return materialize(_moved(earlier, "leader", later))

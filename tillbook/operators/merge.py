@@ -32,6 +32,14 @@ def merge_by_key(
     return paired.selectExpr(*map(chosen.format, target.columns))
 
 
+def winning_rows(
+    target: DataFrame, source: DataFrame, key: str, precedence: Sequence[str]
+) -> DataFrame:
+    """The source rows that are new, or greater in the `precedence` columns than the target's."""
+    paired = _paired(target, source, key, precedence, "right")
+    return paired.where("_takes_over").select(*(f"new.`{name}`" for name in source.columns))
+
+
 def merge_changes(
     target: DataFrame, source: DataFrame, key: str, precedence: Sequence[str] = ()
 ) -> DataFrame:

@@ -8,7 +8,7 @@ from tillbook.functions.numbers import parse_amount, parse_int
 from tillbook.operators.cleanse import dedup_first, gate_first, standardize
 from tillbook.operators.dedup import latest_per_key, latest_with_count
 from tillbook.operators.gate import silver_expectations, valid_rows
-from tillbook.operators.merge import upsert_by_key
+from tillbook.operators.merge import merge_by_key
 from tillbook.operators.rules import expectation_counts
 from tillbook.operators.summaries import category_revenue, ranked, region_units
 from tillbook.schema import KEY, VERSION_ORDER
@@ -64,7 +64,7 @@ def upsert_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """What silver would hold after an upsert of the archive as one feed. Nothing is written."""
     incoming = silver_gate_first(spark, data_dir)
     incoming = incoming.withColumn("processed_at", times.audit_time(RUN_TIME))
-    return upsert_by_key(stored_silver(spark, data_dir), incoming, KEY)
+    return merge_by_key(stored_silver(spark, data_dir), incoming, KEY)
 
 
 def expectation_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

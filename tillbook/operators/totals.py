@@ -10,17 +10,17 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.money import amount_cents, to_money
+from tillbook.functions.money import CENT, amount_cents, to_money
 from tillbook.runtime import built_once
 
 TOTALS = ("transactions", "amounts", "cents", "huge_amounts", "huge_cents", "quantities", "units")
 
-_HUGE_CENTS = 1e11
+HUGE_CENTS = 1e11 * CENT
 
 
 def signed_rows(changes: DataFrame, *carried: str) -> DataFrame:
     """Unpack the structs `new` and `old` of each change into rows with a `sign` of 1 and -1."""
-    both = F.stack(F.lit(2), F.lit(1), "new", F.lit(-1), "old").alias("sign", "state")
+    both = F.explode(F.create_map(F.lit(1), "new", F.lit(-1), "old")).alias("sign", "state")
     return (
         changes.select(*carried, both)
         .where(F.col("state").isNotNull())
@@ -31,7 +31,7 @@ def signed_rows(changes: DataFrame, *carried: str) -> DataFrame:
 @built_once
 def _signed_sums() -> list[Column]:
     cents, quantity, sign = amount_cents(), F.col("quantity"), F.col("sign").cast("long")
-    huge = F.abs(cents) >= _HUGE_CENTS
+    huge = F.abs(cents) >= HUGE_CENTS
     terms = {
         "transactions": F.lit(1),
         "amounts": F.when(cents.isNotNull(), 1),

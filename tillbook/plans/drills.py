@@ -4,19 +4,20 @@ They are worth running on any new storage system or catalog before real tables d
 """
 
 import threading
-from collections import Counter
-from collections.abc import Iterable
-from functools import reduce
+from collections.abc import Callable, Iterable
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.functions.money import revenue
 from tillbook.operators.compare import difference_counts, fingerprint
 from tillbook.operators.summaries import REVENUE_SUMMARY
-from tillbook.plans.gold_release import RELEASE, release_gold
+from tillbook.plans.gold_release import stored_gold
 from tillbook.plans.incremental import run_rows, setup, silver_table
 from tillbook.runtime import concurrently, small_frame
-from tillbook.schema import AUDIT_TIMES, KEY, LAYERS, SILVER
+from tillbook.schema import AUDIT_TIMES, KEY
+from tillbook.sources.keyed import MissingColumnError, RepeatedKeyError
 from tillbook.sources.namespace import Namespace
 
 STOP_POINTS = ("during_write", "during_commit")
@@ -24,10 +25,19 @@ STOP_POINTS = ("during_write", "during_commit")
 _STOPPED = "stopped on purpose by the crash drill"
 _SECONDS_BETWEEN_READS = 0.2
 
+_ATTEMPT_COLUMNS = (
+    "attempt int, outcome string, source_rows bigint, repeated_ids bigint, silver_rows bigint,"
+    " total_revenue double, total_units_sold bigint"
+)
+_RELEASE_COLUMNS = (
+    "release int, revenue_categories bigint, regions bigint, total_revenue double,"
+    " total_units_sold bigint, transaction_count bigint, torn_reads bigint, was_read boolean"
+)
+
 
 def reopened(namespace: Namespace) -> Namespace:
     """The namespace as a restarted job finds it, knowing only what is stored."""
-    return setup(Namespace(namespace.spark, namespace.name))
+    return setup(_seen_from(namespace.spark, namespace))
 
 
 def rerun_drill(namespace: Namespace, raw: DataFrame, source: str) -> DataFrame:
@@ -35,10 +45,10 @@ def rerun_drill(namespace: Namespace, raw: DataFrame, source: str) -> DataFrame:
     states = []
     for _ in range(2):
         run_rows(namespace, raw, source)
-        states.append([namespace.read(table).drop(*AUDIT_TIMES) for table in LAYERS])
+        states.append([namespace.read(table).drop(*AUDIT_TIMES) for table in namespace.tables])
     comparisons = (
         difference_counts(first, second).select(F.lit(table).alias("table_name"), "*")
-        for table, first, second in zip(LAYERS, *states)
+        for table, first, second in zip(namespace.tables, *states)
     )
     return reduce(DataFrame.union, comparisons)
 
@@ -48,7 +58,7 @@ def crash_drill(namespace: Namespace, incoming: DataFrame, stop_point: str) -> D
 
     Raises RuntimeError unless the recovered table was wholly the old one or wholly the new one.
     """
-    old = namespace.read(SILVER)
+    old = silver_table(namespace).read()
     stop_upsert(namespace, incoming, stop_point)
 
     silver = silver_table(reopened(namespace))
@@ -68,78 +78,104 @@ def stop_upsert(namespace: Namespace, incoming: DataFrame, stop_point: str) -> N
     """Begin an upsert of silver and leave it as a crash at `stop_point` would."""
     if stop_point not in STOP_POINTS:
         raise ValueError(f"An upsert stops {' or '.join(STOP_POINTS)}, not {stop_point!r}")
-    merged, options = silver_table(namespace).upserted(incoming)
+    silver = silver_table(namespace)
+    changes = silver.upserted(incoming)
     if stop_point == "during_commit":
-        # The worst moment of a commit: the old catalog entry is gone and the new one not yet made.
-        namespace.stage(SILVER, merged, options)
-        namespace.spark.sql(f"DROP TABLE {namespace.qualified(SILVER)}")
+        # The changes are complete, but the catalog has not heard of them.
+        silver.stage(changes)
         return
 
     # The task that comes to one of the incoming ids fails, and takes the whole write down with it.
     is_fatal = F.col(KEY) == F.lit(incoming.agg(F.max(KEY)).first()[0])
-    failing_key = F.when(is_fatal, F.raise_error(_STOPPED)).otherwise(F.col(KEY))
+    failing_amount = F.when(is_fatal, F.raise_error(_STOPPED)).otherwise(F.col("amount"))
     try:
-        namespace.stage(SILVER, merged.withColumn(KEY, failing_key), options)
+        silver.stage(changes.withColumn("amount", failing_amount))
     except Exception as error:
         if _STOPPED not in str(error):
             raise
 
 
-def reader_drill(
-    namespace: Namespace, golds: Iterable[tuple[DataFrame, DataFrame]], readers: int = 2
-) -> DataFrame:
-    """Release one pair of summaries after the other while dashboards keep reading them.
-
-    Returns the totals of each release and its `torn_reads`: reads that saw anything but exactly its
-    rows. A read that fails, fails the drill.
+def source_drill(namespace: Namespace, sources: Iterable[DataFrame]) -> DataFrame:
+    """Offer each source to the upsert of silver. Tell its `outcome` and how silver stood after it."""
+    silver, attempts = silver_table(namespace), []
+    for number, source in enumerate(sources, start=1):
+        try:
+            silver.upsert(source)
+            outcome = "applied"
+        except MissingColumnError:
+            outcome = "missing_column"
+        except RepeatedKeyError:
+            outcome = "repeated_key"
+        offered = F.zeroifnull(F.sum("count")), F.count_if(F.col("count") > 1)
+        figures = concurrently(
+            namespace.spark,
+            source.groupBy(KEY).count().agg(*offered).first,
+            silver.read().agg(F.count("*"), revenue(), F.sum("quantity")).first,
+        )
+        attempts.append((number, outcome, *figures[0], *figures[1]))
+    return small_frame(namespace.spark, attempts, _ATTEMPT_COLUMNS)
+
+
+def reader_drill(namespace: Namespace, releases: Iterable[object], readers: int = 2) -> DataFrame:
+    """Step through `releases`, each of which replaces gold, while dashboards keep reading it.
+
+    The dashboards send plain SQL from sessions of their own. Returns the totals of each release
+    that has any rows. `was_read` tells that a dashboard saw it, and `torn_reads` counts the reads
+    begun in its time that saw anything but it or a later one. A read that fails, fails the drill.
     """
-    spark = namespace.spark
-    started, finished = threading.Event(), threading.Event()
-
-    def publish() -> list[DataFrame]:
+    published: list[Row] = []
+    reads: list[tuple[int, Row]] = []
+    progress, over = threading.Condition(), threading.Event()
+
+    def publish() -> None:
+        for number, _ in enumerate(releases):
+            published.append(_gold_totals(namespace))
+            with progress:
+                progress.wait_for(lambda: over.is_set() or number in dict(reads))
+
+    def watch() -> None:
+        dashboard = _seen_from(namespace.spark.newSession(), namespace)
+        while not over.wait(_SECONDS_BETWEEN_READS):
+            if published:
+                read = len(published) - 1, _gold_totals(dashboard)
+                with progress:
+                    reads.append(read)
+                    progress.notify_all()
+
+    def then_end_the_drill(action: Callable[[], None]) -> None:
         try:
-            releases = []
-            for number, (by_category, by_region) in enumerate(golds):
-                release_gold(namespace, by_category, by_region, number)
-                releases.append(namespace.read(RELEASE))
-                started.set()
-            return releases
+            action()
         finally:
-            finished.set()
-
-    def watch() -> list[list[Row]]:
-        dashboard, reads = Namespace(spark.newSession(), namespace.name), []
-        while not finished.wait(_SECONDS_BETWEEN_READS):
-            if started.is_set():
-                reads.append(_release_totals(dashboard.read(RELEASE)).collect())
-        return reads
-
-    releases, *watched = concurrently(spark, publish, *[watch] * readers)
-    totals = _release_totals(reduce(DataFrame.union, releases))
-    published = totals.collect()
-    complete = [[release] for release in published] + [[]] * (len(releases) - len(published))
-    torn = [read for reads in watched for read in reads if read not in complete]
-    if [] in torn:
-        raise RuntimeError("A dashboard found gold empty")
-    blamed = Counter(release["release"] for read in torn for release in read)
-    return small_frame(
-        spark,
-        [(*release[:-1], blamed[release["release"]]) for release in sorted(published)],
-        totals.drop("state").schema.toDDL() + ", torn_reads bigint",
-    )
+            over.set()
+            with progress:
+                progress.notify_all()
+
+    actions = (partial(then_end_the_drill, action) for action in (publish, *[watch] * readers))
+    concurrently(namespace.spark, *actions)
+
+    def verdict(number: int, release: Row) -> tuple:
+        torn = sum(seen not in published[began:] for began, seen in reads if began == number)
+        return number, *release[:-1], torn, any(seen == release for _, seen in reads)
+
+    verdicts = [verdict(*each) for each in enumerate(published) if each[1].regions]
+    return small_frame(namespace.spark, verdicts, _RELEASE_COLUMNS)
+
+
+def _seen_from(spark: SparkSession, namespace: Namespace) -> Namespace:
+    return Namespace(spark, namespace.name, retention=namespace.retention, tables=namespace.tables)
 
 
 def _state_of(rows: DataFrame) -> Row:
     return rows.agg(fingerprint(*rows.columns)).first()
 
 
-def _release_totals(released: DataFrame) -> DataFrame:
-    is_revenue = F.col("summary") == REVENUE_SUMMARY
-    return released.groupBy("release").agg(
-        F.count_if(is_revenue).alias("revenue_categories"),
+def _gold_totals(namespace: Namespace) -> Row:
+    gold, is_revenue = stored_gold(namespace), F.col("summary") == REVENUE_SUMMARY
+    return gold.agg(
+        F.count_if(is_revenue),
         F.count_if(~is_revenue).alias("regions"),
-        F.round(F.sum("total_revenue"), 2).alias("total_revenue"),
-        F.sum("total_units_sold").alias("total_units_sold"),
-        F.sum(F.when(is_revenue, F.col("transaction_count"))).alias("transaction_count"),
-        fingerprint(*released.columns).alias("state"),
-    )
+        F.round(F.sum("total_revenue"), 2),
+        F.sum("total_units_sold"),
+        F.sum(F.when(is_revenue, F.col("transaction_count"))),
+        fingerprint(*gold.columns),
+    ).first()

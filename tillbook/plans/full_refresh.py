@@ -16,21 +16,22 @@ from tillbook.operators.cleanse import latest_versions, standardize
 from tillbook.operators.gate import quarantined, rejected_rows, silver_expectations
 from tillbook.operators.rules import Rules, expect_or_drop, expectation_tally
 from tillbook.operators.summaries import category_revenue, region_units
+from tillbook.plans.gold_release import write_gold
 from tillbook.plans.incremental import RunMetrics, landed_rows
 from tillbook.runtime import concurrently, session_defaults, small_frame
-from tillbook.schema import BRONZE, ERRORS, GOLD_REVENUE, GOLD_UNITS, LAYERS, RAW_COLUMNS, SILVER
+from tillbook.schema import RAW_COLUMNS
 from tillbook.sources.feeds import LOAD_SETTINGS
-from tillbook.sources.namespace import Namespace, TableOptions
+from tillbook.sources.namespace import Namespace
+from tillbook.sources.versions import TableOptions
 
 EXPECTATION_RESULTS = "expectation_results"
 
-# Each table's `quality` property and comment.
-_DESCRIPTIONS = {
-    BRONZE: ("bronze", "The current feed as text, one row per delivered record."),
-    ERRORS: ("quarantine", "Records of the current feed that have a fault, and which."),
-    SILVER: ("silver", "The latest version of each transaction, if it meets all expectations."),
-    GOLD_REVENUE: ("gold", "Revenue of silver by category."),
-    GOLD_UNITS: ("gold", "Units of silver by region."),
+# The comment that goes with each value of the table property `quality`.
+_COMMENTS = {
+    "bronze": "The current feed as text, one row per delivered record.",
+    "quarantine": "Records of the current feed that have a fault, and which.",
+    "silver": "The latest version of each transaction, if it meets all expectations.",
+    "gold": "A summary of silver: revenue by category, or units by region.",
 }
 
 
@@ -41,36 +42,35 @@ def refresh_from_rows(
     expectations: Rules | None = None,
 ) -> RunMetrics:
     """Replace the five tables from raw rows, and record how each expectation fared."""
-    spark = namespace.create().spark
+    spark, tables = namespace.create().spark, namespace.tables
     expectations = silver_expectations() if expectations is None else expectations
 
-    def replace(table: str, rows: DataFrame) -> int:
-        quality, comment = _DESCRIPTIONS[table]
-        options = TableOptions(comment, {"quality": quality})
+    def replace(table: str, quality: str, rows: DataFrame) -> int:
+        options = TableOptions(_COMMENTS[quality], {"quality": quality})
         return namespace.overwrite(table, rows, options).row_count
 
     with session_defaults(spark, LOAD_SETTINGS):
         loaded_at = audit_time(run_time).alias("_ingested_at")
-        bronze_rows = replace(BRONZE, raw.select(*RAW_COLUMNS, loaded_at))
+        bronze_rows = replace(tables.bronze, "bronze", raw.select(*RAW_COLUMNS, loaded_at))
 
     # Expectations are counted while silver is written, which saves deduplicating a second time.
-    bronze, checked = namespace.read(BRONZE), Observation()
+    bronze, checked = namespace.read(tables.bronze), Observation()
     tally = expectation_tally(expectations).alias("tally")
     latest = latest_versions(standardize(bronze)).observe(checked, tally)
     error_rows, silver_rows = concurrently(
         spark,
-        lambda: replace(ERRORS, quarantined(rejected_rows(bronze), run_time)),
-        lambda: replace(SILVER, expect_or_drop(latest, expectations)),
+        lambda: replace(tables.errors, "quarantine", quarantined(rejected_rows(bronze), run_time)),
+        lambda: replace(tables.silver, "silver", expect_or_drop(latest, expectations)),
     )
 
-    silver = namespace.read(SILVER)
+    silver = namespace.read(tables.silver)
     results = small_frame(
         spark, checked.get["tally"], "expectation string, passed_rows bigint, failed_rows bigint"
     )
-    categories, regions, _ = concurrently(
+    summaries = category_revenue(silver), region_units(silver)
+    (categories, regions), _ = concurrently(
         spark,
-        lambda: replace(GOLD_REVENUE, category_revenue(silver)),
-        lambda: replace(GOLD_UNITS, region_units(silver)),
+        lambda: write_gold(namespace, *summaries, _COMMENTS["gold"], {"quality": "gold"}),
         lambda: namespace.overwrite(EXPECTATION_RESULTS, results),
     )
     return RunMetrics(bronze_rows, error_rows, silver_rows, categories, regions)
@@ -100,4 +100,4 @@ def table_inventory(namespace: Namespace) -> DataFrame:
             F.count("*").alias("row_count"),
         )
 
-    return reduce(DataFrame.union, map(entry, LAYERS))
+    return reduce(DataFrame.union, map(entry, namespace.tables))

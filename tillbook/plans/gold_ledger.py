@@ -1,4 +1,4 @@
-"""Gold that follows the changes to silver, at a cost that does not depend on silver's size."""
+"""Gold that follows the changes to silver, without shuffling or summing all of silver again."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -14,7 +14,7 @@ from tillbook.operators.totals import (
     signed_totals,
     units_of,
 )
-from tillbook.plans.incremental import write_gold
+from tillbook.plans.gold_release import write_gold
 from tillbook.runtime import concurrently
 from tillbook.sources.keyed import KeyedTable
 from tillbook.sources.namespace import Namespace

@@ -1,38 +1,49 @@
 """Publishing gold to dashboards, so that its two summaries always belong together.
 
-Each gold table of a run is replaced atomically, but one after the other. A release holds both in
-one table, behind two views, so a single step of the catalog replaces both.
+Both summaries are stored in one table, the release, and the two gold tables are views of its parts.
+A single step of the catalog therefore replaces both, and a query that reads both sees one release.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillbook.operators.summaries import REVENUE_SUMMARY, UNITS_SUMMARY, stack_summaries
 from tillbook.sources.namespace import Namespace
-
-RELEASE = "gold_release"
-
-# For each view: the summary that it shows, its dimension and its measure.
-_VIEWS = {
-    "released_revenue_by_category": (REVENUE_SUMMARY, "category", "total_revenue"),
-    "released_units_by_region": (UNITS_SUMMARY, "region", "total_units_sold"),
-}
-
-
-def release_gold(
-    namespace: Namespace, by_category: DataFrame, by_region: DataFrame, release: int
-) -> None:
-    """Publish both summaries under the number `release`.
-
-    A query that has begun goes on reading the files of its own release, so `namespace` should keep
-    as many versions as can be published during the slowest query.
-    """
-    both = stack_summaries(by_category, by_region).withColumn("release", F.lit(release))
-    namespace.overwrite(RELEASE, both)
-    for view, (summary, dimension, measure) in _VIEWS.items():
-        if not namespace.exists(view):
-            namespace.spark.sql(
-                f"CREATE VIEW {namespace.qualified(view)} AS"
-                f" SELECT label AS {dimension}, {measure}, transaction_count, release"
-                f" FROM {namespace.qualified(RELEASE)} WHERE summary = '{summary}'"
-            )
+from tillbook.sources.versions import TableOptions
+
+
+def write_gold(
+    namespace: Namespace,
+    by_category: DataFrame,
+    by_region: DataFrame,
+    comment: str | None = None,
+    properties: Mapping[str, str] | None = None,
+) -> tuple[int, int]:
+    """Replace both gold tables at once and return their sizes."""
+    tables, sizes = namespace.tables, Observation()
+    views = {
+        tables.revenue: _part(REVENUE_SUMMARY, "category", "total_revenue"),
+        tables.units: _part(UNITS_SUMMARY, "region", "total_units_sold"),
+    }
+    counts = (F.count_if(F.col("summary") == s).alias(s) for s in (REVENUE_SUMMARY, UNITS_SUMMARY))
+    both = stack_summaries(by_category, by_region).observe(sizes, *counts)
+    options = TableOptions(comment, properties or {}, views=views)
+    namespace.overwrite(f"{tables.revenue}_release", both, options)
+    return sizes.get[REVENUE_SUMMARY], sizes.get[UNITS_SUMMARY]
+
+
+def stored_gold(namespace: Namespace) -> DataFrame:
+    """Both gold tables in one result. They are read by one query, as a dashboard should."""
+    revenue, units = map(namespace.qualified, (namespace.tables.revenue, namespace.tables.units))
+    return namespace.spark.sql(
+        f"SELECT '{REVENUE_SUMMARY}' AS summary, category AS label, total_revenue,"
+        f" NULL AS total_units_sold, transaction_count FROM {revenue} UNION ALL"
+        f" SELECT '{UNITS_SUMMARY}', region, NULL, total_units_sold, transaction_count FROM {units}"
+    )
+
+
+def _part(summary: str, dimension: str, measure: str) -> str:
+    columns = f"label AS {dimension}, {measure}, transaction_count"
+    return f"SELECT {columns} FROM {{table}} WHERE summary = '{summary}'"

@@ -1,7 +1,8 @@
 """How silver changes from feed to feed, worked out for the whole archive at once.
 
 The feeds are first reduced to one version per transaction and feed. A window over a transaction
-then holds at most one row per feed, however often its id was sent.
+then holds at most one row per feed, however often its id was sent. Stored rows whose id is in no
+feed never reach a window.
 """
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -18,7 +19,8 @@ def feed_changes(stored: DataFrame, archive: DataFrame) -> DataFrame:
 
     The struct `new` is the feed's version, and `old` the row that it replaces, or null.
     """
-    states = _states(stored, F.lit(None)).union(_states(feed_versions(archive), F.col("feed_date")))
+    fed = stored.join(_fed_ids(archive), KEY, "left_semi")
+    states = _states(fed, F.lit(None)).union(_states(feed_versions(archive), F.col("feed_date")))
     changes = states.withColumn("old", F.lag("new").over(_in_turn("feed_date")))
     return changes.where(F.col("feed_date").isNotNull()).drop("_hash")
 
@@ -57,7 +59,8 @@ def extend_history(history: DataFrame, archive: DataFrame) -> DataFrame:
     A version holds from the feed that brought it until just before the next one. A state that
     equals the one before it is no new version, so loading the same feeds again adds nothing.
     """
-    known = _states(history, F.col("valid_from")).withColumn("is_loaded", F.lit(False))
+    fed, untouched = (history.join(_fed_ids(archive), KEY, how) for how in ("left_semi", "left_anti"))
+    known = _states(fed, F.col("valid_from")).withColumn("is_loaded", F.lit(False))
     loaded = _states(feed_versions(archive), F.col("feed_date"))
     in_turn = _in_turn("feed_date", "is_loaded")
     return (
@@ -73,6 +76,7 @@ def extend_history(history: DataFrame, archive: DataFrame) -> DataFrame:
             F.col("feed_date").alias("valid_from"),
             F.lead("feed_date").over(in_turn).alias("valid_to"),
         )
+        .unionByName(untouched)
     )
 
 
@@ -116,6 +120,10 @@ def restated_months(stored: DataFrame, archive: DataFrame) -> DataFrame:
     return figures.where((F.col("count_before") > 0) & ~(same_count & same_revenue))
 
 
+def _fed_ids(archive: DataFrame) -> DataFrame:
+    return archive.select(KEY).distinct()
+
+
 def _states(rows: DataFrame, feed_date: Column) -> DataFrame:
     state = F.struct(*(name for name in TYPED_COLUMNS if name != KEY))
     # The hash sorts faster than the id. As a column, it lets successive windows share one shuffle.

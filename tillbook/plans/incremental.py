@@ -9,14 +9,16 @@ from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillbook.functions.times import audit_time
 from tillbook.operators.cleanse import latest_versions, standardize
-from tillbook.operators.gate import quarantined, standard_faults
+from tillbook.operators.gate import standard_faults
 from tillbook.operators.rules import Rules, split_by_faults
-from tillbook.operators.summaries import category_revenue, region_units, stack_summaries
+from tillbook.operators.summaries import category_revenue, region_units
+from tillbook.plans.gold_release import write_gold
 from tillbook.runtime import concurrently, session_defaults
-from tillbook.schema import BRONZE, ERRORS, GOLD_REVENUE, GOLD_UNITS, KEY, RAW_COLUMNS, SILVER
+from tillbook.schema import KEY, RAW_COLUMNS
 from tillbook.sources.feeds import LOAD_SETTINGS, read_feed, stamp_lineage
 from tillbook.sources.keyed import KeyedTable
 from tillbook.sources.namespace import Namespace
@@ -35,12 +37,8 @@ class RunMetrics(NamedTuple):
 
 
 def silver_table(namespace: Namespace) -> KeyedTable:
-    return KeyedTable(namespace, SILVER, KEY)
-
-
-def stored_gold(namespace: Namespace) -> DataFrame:
-    """Both gold tables as they are stored, in one result."""
-    return stack_summaries(namespace.read(GOLD_REVENUE), namespace.read(GOLD_UNITS))
+    """Silver. Only a stream gives it a `feed_date`, so batch runs need not bring one."""
+    return KeyedTable(namespace, namespace.tables.silver, KEY, optional=("feed_date",))
 
 
 def setup(namespace: Namespace) -> Namespace:
@@ -61,7 +59,7 @@ def load_bronze(
     """Replace bronze by the raw rows, stamped with their lineage. Returns its size."""
     bronze = stamp_lineage(raw.select(*RAW_COLUMNS), source, run_time)
     with session_defaults(namespace.spark, LOAD_SETTINGS):
-        return namespace.overwrite(BRONZE, bronze).row_count
+        return namespace.overwrite(namespace.tables.bronze, bronze).row_count
 
 
 def update_silver(
@@ -70,41 +68,18 @@ def update_silver(
     """Gate stored bronze: replace errors by its bad rows, and upsert the rest into silver.
 
     Within a feed the event time decides between versions. Between feeds arrival does, so a late
-    feed overwrites newer events. Returns the sizes of errors and silver.
+    feed overwrites newer events. Without a `run_time`, rows are stamped with the time at which bronze
+    was loaded, so a retry changes nothing at all. Returns the sizes of errors and silver.
     """
-    faults = {**standard_faults(), **(extra_faults or {})}
-    accepted, rejected = split_by_faults(namespace.read(BRONZE), faults)
-    latest = latest_versions(standardize(accepted)).withColumn("processed_at", audit_time(run_time))
-    error_rows, silver_rows = concurrently(
-        namespace.spark,
-        lambda: namespace.overwrite(ERRORS, quarantined(rejected, run_time)).row_count,
-        lambda: silver_table(namespace).upsert(latest).row_count,
-    )
-    log.info("%s: %d rows rejected, %d now in silver", namespace.name, error_rows, silver_rows)
-    return error_rows, silver_rows
+    return _gate_bronze(namespace, run_time, extra_faults), silver_table(namespace).read().count()
 
 
 def refresh_gold(namespace: Namespace) -> tuple[int, int]:
-    """Rebuild both gold tables from stored silver and return their sizes.
-
-    The two scans read different columns, so nothing is read twice.
-    """
-    silver = namespace.read(SILVER)
+    """Rebuild both gold tables from stored silver and return their sizes."""
+    silver = silver_table(namespace).read()
     return write_gold(namespace, category_revenue(silver), region_units(silver))
 
 
-def write_gold(
-    namespace: Namespace, by_category: DataFrame, by_region: DataFrame
-) -> tuple[int, int]:
-    """Replace both gold tables and return their sizes."""
-    categories, regions = concurrently(
-        namespace.spark,
-        lambda: namespace.overwrite(GOLD_REVENUE, by_category),
-        lambda: namespace.overwrite(GOLD_UNITS, by_region),
-    )
-    return categories.row_count, regions.row_count
-
-
 def run_rows(
     namespace: Namespace,
     raw: DataFrame,
@@ -113,12 +88,12 @@ def run_rows(
     extra_faults: Rules | None = None,
 ) -> RunMetrics:
     """Take one feed of raw rows through all four stages. `source` names it in bronze."""
-    setup(namespace)
-    metrics = RunMetrics(
-        load_bronze(namespace, raw, source, run_time),
-        *update_silver(namespace, run_time, extra_faults),
-        *refresh_gold(namespace),
+    bronze_rows = load_bronze(setup(namespace), raw, source, run_time)
+    error_rows = _gate_bronze(namespace, run_time, extra_faults)
+    silver_rows, gold_rows = concurrently(
+        namespace.spark, silver_table(namespace).read().count, lambda: refresh_gold(namespace)
     )
+    metrics = RunMetrics(bronze_rows, error_rows, silver_rows, *gold_rows)
     log.info("%s: the run of %s ended with %s", namespace.name, source, metrics)
     return metrics
 
@@ -139,3 +114,19 @@ def run_files(
     """
     raw = landed_rows(namespace, source_path, file_format, **options)
     return run_rows(namespace, raw, source_path, run_time, extra_faults)
+
+
+def _gate_bronze(namespace: Namespace, run_time: datetime | None, extra_faults: Rules | None) -> int:
+    """Replace errors and upsert silver. Returns the size of errors."""
+    faults = {**standard_faults(), **(extra_faults or {})}
+    accepted, rejected = split_by_faults(namespace.read(namespace.tables.bronze), faults)
+    stamp = audit_time(run_time) if run_time else F.col("_ingested_at")
+    errors = rejected.withColumn("quarantined_at", stamp)
+    latest = latest_versions(standardize(accepted.withColumn("processed_at", stamp), "processed_at"))
+    error_rows, upserted_rows = concurrently(
+        namespace.spark,
+        lambda: namespace.overwrite(namespace.tables.errors, errors).row_count,
+        lambda: silver_table(namespace).upsert(latest),
+    )
+    log.info("%s: %d rows rejected, %d upserted", namespace.name, error_rows, upserted_rows)
+    return error_rows

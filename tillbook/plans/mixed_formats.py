@@ -11,8 +11,8 @@ from tillbook.operators.cleanse import valid_typed
 from tillbook.operators.dedup import latest_per_key
 from tillbook.operators.gate import quarantined, rejected_rows
 from tillbook.runtime import concurrently, session_defaults
-from tillbook.schema import BRONZE, ERRORS, KEY, SILVER, VERSION_ORDER
-from tillbook.sources.feeds import LOAD_SETTINGS, landed_file_id, read_feed, stamp_lineage
+from tillbook.schema import KEY, VERSION_ORDER
+from tillbook.sources.feeds import LOAD_SETTINGS, read_feed_with_file_ids, stamp_lineage
 from tillbook.sources.namespace import Namespace
 
 
@@ -31,17 +31,18 @@ def ingest_formats(
     namespace: Namespace, folders: Mapping[str, str], run_time: datetime | None = None
 ) -> None:
     """Replace bronze, errors and silver from `folders`, which maps each format to its files."""
-    spark = namespace.create().spark
+    spark, tables = namespace.create().spark, namespace.tables
     deliveries = (
-        stamp_lineage(read_feed(spark, path, file_format), path, run_time).withColumns(
-            {"source_format": F.lit(file_format), "file_id": landed_file_id()}
-        )
+        read_feed_with_file_ids(spark, path, file_format)
+        .withColumn("source_format", F.lit(file_format))
+        .transform(stamp_lineage, path, run_time)
         for file_format, path in folders.items()
     )
+    rows = reduce(DataFrame.union, deliveries).hint("rebalance")
     with session_defaults(spark, LOAD_SETTINGS):
-        bronze = namespace.store(BRONZE, reduce(DataFrame.union, deliveries).hint("rebalance"))
+        bronze = namespace.store(tables.bronze, rows)
     concurrently(
         spark,
-        lambda: namespace.overwrite(ERRORS, quarantined(rejected_rows(bronze), run_time)),
-        lambda: namespace.overwrite(SILVER, latest_with_origin(bronze)),
+        lambda: namespace.overwrite(tables.errors, quarantined(rejected_rows(bronze), run_time)),
+        lambda: namespace.overwrite(tables.silver, latest_with_origin(bronze)),
     )

@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.money import revenue
 from tillbook.functions.times import month_of
-from tillbook.operators.merge import merge_by_key
+from tillbook.operators.merge import upsert_by_key
+from tillbook.runtime import input_bytes
 from tillbook.schema import KEY
 from tillbook.sources.buckets import BucketSize, lined_up
-from tillbook.sources.namespace import Namespace, TableOptions
+from tillbook.sources.namespace import Namespace
 from tillbook.sources.partitioned import PartitionedTable
+from tillbook.sources.versions import TableOptions
 
 MONTH = "event_month"
 
@@ -30,7 +32,7 @@ def monthly_silver(
     table is made; by default it suits the size of `opening`.
     """
     table = PartitionedTable(namespace, "silver_by_month", MONTH, "date")
-    buckets = buckets or _BUCKET_SIZE.buckets_for(opening)
+    buckets = buckets or _BUCKET_SIZE.count(opening, input_bytes(opening))
     table.create_if_absent(opening, TableOptions(bucket_by=KEY, buckets=buckets))
     if table.read().isEmpty():
         table.replace_partitions(_incoming(table, opening))
@@ -43,12 +45,15 @@ def upsert_by_month(table: PartitionedTable, rows: DataFrame) -> set[str | None]
     A new version may lie in another month than the one it replaces, so the old month cannot be
     told from the feed. It is looked up in a scan of the stored ids alone. `rows` is read several
     times: store it first if it is costly.
+
+    An upsert that stops may leave a moved row in both its months. Repeating it removes every stored
+    copy of the incoming ids, and so puts that right.
     """
     stored, incoming = table.read(), _incoming(table, rows)
     touched = _touched_months(stored, incoming)
     dated = [F.lit(month).cast("date") for month in touched if month]
     is_touched = F.col(MONTH).isin(dated) | (F.col(MONTH).isNull() & (None in touched))
-    table.replace_partitions(merge_by_key(stored.where(is_touched), incoming, KEY))
+    table.replace_partitions(upsert_by_key(stored.where(is_touched), incoming, KEY))
     for month, keeps_rows in touched.items():
         if not keeps_rows:
             table.drop_partition(month)
@@ -65,8 +70,7 @@ def month_totals(monthly: DataFrame) -> DataFrame:
 
 
 def _incoming(table: PartitionedTable, rows: DataFrame) -> DataFrame:
-    buckets = int(table.namespace.details(table.name)["Num Buckets"])
-    return lined_up(rows.withColumn(MONTH, month_of("event_date")), KEY, buckets)
+    return lined_up(rows.withColumn(MONTH, month_of("event_date")), KEY, table.buckets())
 
 
 def _touched_months(stored: DataFrame, incoming: DataFrame) -> dict[str | None, bool]:

@@ -48,5 +48,6 @@ def withdraw_feed(
 ) -> DataFrame:
     """Apply `rollback_actions` to stored silver. They are kept as a table, which is returned."""
     actions = namespace.store(ROLLBACK_LOG, rollback_actions(opening, archive, withdrawn))
-    silver_table(namespace).replace(actions, actions.where(F.col("action") == "restored"))
+    restored = actions.where(F.col("action") == "restored").drop("action")
+    silver_table(namespace).replace(actions, restored)
     return actions

@@ -2,16 +2,16 @@
 
 from collections.abc import Iterator
 from datetime import date
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.functions.money import revenue
+from tillbook.functions.money import revenue, to_cents, to_money
 from tillbook.functions.times import delivery_time
-from tillbook.operators.cleanse import spread_raw
 from tillbook.plans.drills import reopened, rerun_drill
 from tillbook.plans.full_refresh import refresh_from_files, refresh_from_rows, table_inventory
+from tillbook.plans.gold_release import stored_gold
 from tillbook.plans.incremental import (
     RunMetrics,
     landed_rows,
@@ -21,12 +21,12 @@ from tillbook.plans.incremental import (
     run_rows,
     setup,
     silver_table,
-    stored_gold,
     update_silver,
 )
 from tillbook.plans.mixed_formats import ingest_formats
+from tillbook.plans.replay import replay_quarantine, standard_repairs
 from tillbook.runtime import concurrently, small_frame
-from tillbook.schema import BRONZE, GOLD_REVENUE, SILVER
+from tillbook.schema import BRONZE, GOLD_REVENUE, SILVER, TableNames
 from tillbook.sources.dataset import (
     RUN_TIME,
     SILVER_SCHEMA,
@@ -40,9 +40,10 @@ from tillbook.sources.dataset import (
 )
 from tillbook.sources.folders import Folder
 from tillbook.sources.landing import feed_folder, land_files
-from tillbook.sources.namespace import Namespace, scratch_namespace, sql_text
+from tillbook.sources.namespace import Namespace, scratch_namespace
 from tillbook.sources.partitioned import PartitionedTable
 from tillbook.sources.scratch import scratch_folder
+from tillbook.sources.statements import sql_text
 
 _RUN_LOG_COLUMNS = (
     "feed_date date, bronze_rows bigint, error_rows bigint, silver_rows bigint,"
@@ -68,6 +69,17 @@ def namespace_with_bronze(spark: SparkSession, data_dir: str, file_format: str)
     return namespace
 
 
+def _after_silver_stage(spark: SparkSession, data_dir: str) -> Namespace:
+    namespace, archive = scratch_namespace(spark), raw_transactions(spark, data_dir)
+    concurrently(
+        spark,
+        lambda: load_bronze(namespace, archive, archive_path(data_dir), RUN_TIME),
+        lambda: silver_table(namespace).overwrite(stored_silver(spark, data_dir)),
+    )
+    update_silver(namespace, RUN_TIME)
+    return namespace
+
+
 def _run_file_feeds(
     namespace: Namespace, data_dir: str, file_format: str
 ) -> Iterator[tuple[date, RunMetrics]]:
@@ -116,10 +128,45 @@ def incremental_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return namespace.read(SILVER)
 
 
+def run_on_existing_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run each feed on tables that another program made, under that program's names for them.
+
+    Returns the size of each table before and after, and the totals of silver and gold.
+    """
+    names = TableNames("sales_raw", "sales_rejects", "sales_facts", "sales_revenue", "sales_units")
+    namespace, archive = scratch_namespace(spark, names), raw_transactions(spark, data_dir)
+    facts = stored_silver(spark, data_dir)
+
+    def save(table: str, rows: DataFrame) -> tuple[str, int]:
+        rows.write.saveAsTable(namespace.qualified(table), "parquet")
+        return table, namespace.read(table).count()
+
+    theirs = {names.silver: facts.select(*reversed(facts.columns)), names.errors: archive}
+    before = dict(concurrently(spark, *(partial(save, *each) for each in theirs.items())))
+    namespace.adopt(*names)
+    for day in feed_dates(archive) or [RUN_TIME.date()]:
+        run_rows(namespace, feed_rows(archive, day), archive_path(data_dir), delivery_time(day))
+
+    gold_revenue = to_money(F.sum(to_cents(F.col("total_revenue"))))
+    revenues = {names.silver: revenue(), names.revenue: gold_revenue}
+    units = {names.silver: F.sum("quantity"), names.units: F.sum("total_units_sold")}
+    figures = (
+        namespace.read(table).select(
+            F.lit(table).alias("table_name"),
+            F.lit(before.get(table)).cast("bigint").alias("rows_before"),
+            F.count("*").alias("rows_after"),
+            F.lit(revenues.get(table)).cast("double").alias("total_revenue"),
+            F.lit(units.get(table)).cast("bigint").alias("total_units_sold"),
+        )
+        for table in names
+    )
+    return reduce(DataFrame.union, figures)
+
+
 def run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the archive as one feed, and return the five table sizes that the run reports."""
     namespace, archive = namespace_with_silver(spark, data_dir), raw_transactions(spark, data_dir)
-    metrics = run_rows(namespace, spread_raw(archive), archive_path(data_dir), RUN_TIME)
+    metrics = run_rows(namespace, archive, archive_path(data_dir), RUN_TIME)
     return small_frame(spark, [metrics], ", ".join(f"{name} bigint" for name in metrics._fields))
 
 
@@ -170,7 +217,7 @@ def staged_job_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 def rerun_idempotence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the archive as one feed, twice, and count the rows of each table that changed."""
     namespace, archive = namespace_with_silver(spark, data_dir), raw_transactions(spark, data_dir)
-    return rerun_drill(namespace, spread_raw(archive), archive_path(data_dir))
+    return rerun_drill(namespace, archive, archive_path(data_dir))
 
 
 def bronze_snapshot_json(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -185,14 +232,12 @@ def bronze_snapshot_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the silver stage on a bronze table that holds the whole archive, and return silver."""
-    namespace, archive = scratch_namespace(spark), raw_transactions(spark, data_dir)
-    concurrently(
-        spark,
-        lambda: load_bronze(namespace, spread_raw(archive), archive_path(data_dir), RUN_TIME),
-        lambda: silver_table(namespace).overwrite(stored_silver(spark, data_dir)),
-    )
-    update_silver(namespace, RUN_TIME)
-    return namespace.read(SILVER)
+    return _after_silver_stage(spark, data_dir).read(SILVER)
+
+
+def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair missing ids and signed refunds in the errors table, and list what that does to silver."""
+    return replay_quarantine(_after_silver_stage(spark, data_dir), standard_repairs())
 
 
 def gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

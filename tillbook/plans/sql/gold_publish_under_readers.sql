@@ -17,6 +17,7 @@ SELECT
     sum(revenue)::DOUBLE AS total_revenue,
     sum(units)::BIGINT AS total_units_sold,
     sum(transactions)::BIGINT AS transaction_count,
-    0::BIGINT AS torn_reads
+    0::BIGINT AS torn_reads,
+    true AS was_read
 FROM by_category
 GROUP BY as_of

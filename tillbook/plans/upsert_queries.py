@@ -1,7 +1,7 @@
 """Ready-made queries on keeping silver and gold current, each in a scratch namespace of its own."""
 
 from collections.abc import Iterator
-from datetime import date
+from datetime import date, timedelta
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,19 +9,19 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.money import revenue
 from tillbook.functions.times import audit_time, utc_midnight
-from tillbook.operators.cleanse import feed_versions, gate_first
+from tillbook.operators.cleanse import feed_versions, gate_first, valid_typed
 from tillbook.operators.summaries import category_revenue
-from tillbook.plans.drills import STOP_POINTS, crash_drill, reader_drill
-from tillbook.plans.gold_ledger import GoldLedger, gold_differences
+from tillbook.plans.drills import STOP_POINTS, crash_drill, reader_drill, source_drill
+from tillbook.plans.gold_ledger import GoldLedger, upsert_with_gold
+from tillbook.plans.gold_release import stored_gold, write_gold
 from tillbook.plans.history import (
     change_log,
     extend_history,
-    feed_changes,
     initial_history,
     restated_months,
     silver_as_of,
 )
-from tillbook.plans.incremental import silver_table, stored_gold, write_gold
+from tillbook.plans.incremental import silver_table
 from tillbook.plans.monthly import month_totals, monthly_silver, upsert_by_month
 from tillbook.plans.repair import backfill, withdraw_feed
 from tillbook.plans.run_queries import namespace_with_silver
@@ -32,29 +32,30 @@ from tillbook.sources.namespace import Namespace, scratch_namespace
 from tillbook.sources.scratch import materialize
 
 
-def _silver_rows_by_feed(archive: DataFrame) -> Iterator[DataFrame]:
+def _silver_rows_by_feed(archive: DataFrame) -> dict[date, DataFrame]:
     """What each feed offers to silver, oldest feed first. The archive is cleansed only once."""
     versions = feed_versions(archive).withColumn("processed_at", utc_midnight("feed_date"))
-    versions = materialize(versions, "feed_date")
-    for day in feed_dates(versions):
-        yield versions.where(F.col("feed_date") == day).drop("feed_date")
+    stored, days = concurrently(
+        archive.sparkSession, lambda: materialize(versions, "feed_date"), lambda: feed_dates(archive)
+    )
+    return {day: stored.where(F.col("feed_date") == day).drop("feed_date") for day in days}
 
 
-def _post_feeds(ledger: GoldLedger, stored: DataFrame, archive: DataFrame) -> Iterator[date | None]:
-    """Open the ledger and yield None; then post each feed's changes and yield its date.
+def _gold_after_each_feed(namespace: Namespace, archive: DataFrame) -> Iterator[date | None]:
+    """Build gold from silver and yield None. Then upsert each feed, update gold and yield the date.
 
-    The newest feed is offered a second time, as a retry would. The ledger must turn it down.
+    The newest feed comes a second time, as a retry would, and must change nothing.
     """
-    differences, days, _ = concurrently(
-        archive.sparkSession,
-        lambda: materialize(gold_differences(feed_changes(stored, archive), "feed_date")),
-        lambda: feed_dates(archive),
-        lambda: ledger.open(stored),
+    silver, ledger = silver_table(namespace), GoldLedger(namespace)
+    feeds, _ = concurrently(
+        namespace.spark, lambda: _silver_rows_by_feed(archive), lambda: ledger.open(silver.read())
     )
+    write_gold(namespace, *ledger.summaries())
     yield None
-    for day in days + days[-1:]:
-        if ledger.post(differences.where(F.col("feed_date") == day), step=day.toordinal()):
-            yield day
+    for day, rows in feeds.items():
+        for _ in range(2 if day == max(feeds) else 1):
+            upsert_with_gold(silver, rows, step=day.toordinal())
+        yield day
 
 
 def silver_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +74,7 @@ def upsert_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_newest_wins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the feeds in turn, never letting a late, older version overwrite a newer one."""
     silver = silver_table(namespace_with_silver(spark, data_dir))
-    for rows in _silver_rows_by_feed(raw_transactions(spark, data_dir)):
+    for rows in _silver_rows_by_feed(raw_transactions(spark, data_dir)).values():
         silver.upsert(rows, precedence=VERSION_ORDER)
     return silver.read()
 
@@ -99,10 +100,47 @@ def upsert_crash_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.union, concurrently(spark, *trials))
 
 
+def upsert_source_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offer silver a source without amounts, one with repeated ids, and one spelled differently."""
+    archive, stamp = raw_transactions(spark, data_dir), audit_time(RUN_TIME)
+    namespace, latest = concurrently(
+        spark,
+        lambda: namespace_with_silver(spark, data_dir),
+        lambda: materialize(gate_first(archive).withColumn("processed_at", stamp)),
+    )
+    repeated = valid_typed(archive).withColumn("processed_at", stamp)
+    respelled = latest.select(*(F.col(name).alias(name.upper()) for name in reversed(latest.columns)))
+    return source_drill(namespace, [latest.drop("amount"), repeated, respelled])
+
+
+def silver_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert all feeds but the newest, compact silver, upsert that too, and sum up each phase."""
+    silver = silver_table(namespace_with_silver(spark, data_dir))
+    feeds = list(_silver_rows_by_feed(raw_transactions(spark, data_dir)).values())
+
+    def summed_up(phase: str) -> DataFrame:
+        figures = silver.read().groupBy(F.lit(phase).alias("phase"), "processed_at").agg(
+            F.count("*").alias("transaction_count"),
+            F.count_distinct(KEY).alias("distinct_ids"),
+            revenue().alias("total_revenue"),
+            F.sum("quantity").alias("total_units_sold"),
+        )
+        return materialize(figures)
+
+    for rows in feeds[:-1]:
+        silver.upsert(rows)
+    before = summed_up("before")
+    silver.compact(retention=timedelta())
+    compacted = summed_up("compacted")
+    for rows in feeds[-1:]:
+        silver.upsert(rows)
+    return before.union(compacted).union(summed_up("upserted"))
+
+
 def silver_partitioned_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the feeds in turn into silver stored by month, and sum each month's folder."""
     table = monthly_silver(scratch_namespace(spark), stored_silver(spark, data_dir))
-    for rows in _silver_rows_by_feed(raw_transactions(spark, data_dir)):
+    for rows in _silver_rows_by_feed(raw_transactions(spark, data_dir)).values():
         upsert_by_month(table, rows)
     return month_totals(table.read())
 
@@ -135,11 +173,8 @@ def silver_rollback_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_incremental_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """Update stored gold from each feed's changes alone, and return it as of every feed."""
-    namespace = scratch_namespace(spark, keep_versions=None)
-    ledger, states = GoldLedger(namespace), []
-    stored, archive = stored_silver(spark, data_dir), raw_transactions(spark, data_dir)
-    for day in _post_feeds(ledger, stored, archive):
-        write_gold(namespace, *ledger.summaries())
+    namespace, states = namespace_with_silver(spark, data_dir), []
+    for day in _gold_after_each_feed(namespace, raw_transactions(spark, data_dir)):
         feed_date = F.lit(day).cast("date").alias("feed_date")
         states.append(stored_gold(namespace).select(feed_date, "*"))
     return reduce(DataFrame.union, states).where(F.col("feed_date").isNotNull())
@@ -155,7 +190,5 @@ def gold_publish_under_readers(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Release 0 is gold of the stored silver table, and release n follows the n-th feed.
     """
-    namespace = scratch_namespace(spark, keep_versions=None)
-    ledger = GoldLedger(namespace)
-    steps = _post_feeds(ledger, stored_silver(spark, data_dir), raw_transactions(spark, data_dir))
-    return reader_drill(namespace, (ledger.summaries() for _ in steps))
+    namespace, archive = namespace_with_silver(spark, data_dir), raw_transactions(spark, data_dir)
+    return reader_drill(namespace, _gold_after_each_feed(namespace, archive))

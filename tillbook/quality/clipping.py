@@ -2,27 +2,15 @@
 
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillbook.functions.numbers import is_finite
 from tillbook.operators.joins import join_null_safe
-from tillbook.sources.scratch import materialize
+from tillbook.sources.scratch import Relay, materialize, scratch_folder
 
-# The most different amounts of one category that a single task is trusted with: some 16 MB.
-MAX_AMOUNTS_PER_TASK = 1_000_000
-
-_LIMITS = pa.schema(
-    {
-        "category": pa.string(),
-        "rounds": pa.int32(),
-        **dict.fromkeys(["kept_count", "removed_count"], pa.int64()),
-        **dict.fromkeys(["lowest_kept", "highest_kept", "mean_kept"], pa.float64()),
-    }
-)
+# Scaling by a power of two changes no digit, and leaves room to add up any number of amounts.
+_SHRINK = 2.0**-64
 
 
 @dataclass(frozen=True)
@@ -34,77 +22,56 @@ class Clipping:
     max_passes: int = 20
 
 
-def amount_limits(
-    silver: DataFrame,
-    clipping: Clipping = Clipping(),
-    max_amounts_per_task: int = MAX_AMOUNTS_PER_TASK,
-) -> DataFrame:
+def amount_limits(silver: DataFrame, clipping: Clipping = Clipping()) -> DataFrame:
     """Per category: the range and mean of the finite amounts that survive clipping.
 
     `rounds` counts the passes that removed something.
 
-    Amounts are whole cents, so even trillions of rows make a histogram of modest size, on which
-    all passes of a category run in one task. A category whose histogram proves too large for that
-    is clipped by one distributed aggregation per pass instead, with the same result.
+    Silver is read once, into a histogram of its amounts. The kept amounts are always a range, so
+    one row of figures per category is all that a pass hands to the next.
     """
-    amounts = silver.where(is_finite("amount")).select("category", "amount")
-    histogram = materialize(amounts.groupBy("category", "amount").count())
-    sizes = histogram.groupBy("category").agg(F.count("*").alias("size"))
-    too_large = sizes.where(F.col("size") > max_amounts_per_task).select("category")
-    if too_large.isEmpty():
-        return _clip_histograms(histogram, clipping)
-
-    too_large = materialize(too_large)
-    small = join_null_safe(histogram, too_large, ["category"], "left_anti")
-    large = join_null_safe(amounts, too_large, ["category"], "left_semi")
-    return _clip_histograms(small, clipping).unionByName(_clip_rows(large, clipping))
-
-
-def _clip_histograms(histogram: DataFrame, clipping: Clipping) -> DataFrame:
-    deviations, margin, max_passes = clipping.deviations, clipping.margin, clipping.max_passes
-
-    def clip(key: tuple[pa.Scalar, ...], bars: pa.Table) -> pa.Table:
-        bars = bars.sort_by("amount")
-        amounts, counts = bars["amount"].to_numpy(), bars["count"].to_numpy()
-        total = counts.sum()
-        for passes in range(max_passes + 1):
-            mean = np.average(amounts, weights=counts)
-            distances = np.abs(amounts - mean)
-            far = distances > deviations * np.average(distances**2, weights=counts) ** 0.5 + margin
-            if passes == max_passes or not far.any():
-                break
-            amounts, counts = amounts[~far], counts[~far]
-        kept = counts.sum()
-        limits = key[0].as_py(), passes, kept, total - kept, amounts[0], amounts[-1], mean
-        return pa.table([[figure] for figure in limits], schema=_LIMITS)
-
-    return histogram.groupBy("category").applyInArrow(clip, from_arrow_schema(_LIMITS))
-
-
-def _clip_rows(amounts: DataFrame, clipping: Clipping) -> DataFrame:
-    """The kept amounts are always a range, so a row of figures per category is all the state."""
     amount, kept, rounds = F.col("amount"), F.col("kept_count"), F.col("rounds")
-    figures = [
-        F.count("*").alias("kept_count"),
-        F.min(amount).alias("lowest_kept"),
-        F.max(amount).alias("highest_kept"),
-        F.avg(amount).alias("mean_kept"),
-        (F.stddev_pop(amount) * clipping.deviations + clipping.margin).alias("reach"),
-    ]
     was_kept = amount.between(F.col("lowest_kept"), F.col("highest_kept"))
-    stays = was_kept & (F.abs(amount - F.col("mean_kept")) <= F.col("reach"))
-
-    limits = amounts.groupBy("category").agg(*figures)
-    limits = materialize(limits.withColumns({"rounds": F.lit(0), "total": kept}))
-    for passes in range(1, clipping.max_passes + 1):
-        limits = materialize(
-            join_null_safe(amounts, limits, ["category"])
-            .where(stays)
-            .groupBy("category", "total", rounds, kept.alias("kept_before"))
-            .agg(*figures)
-            .withColumn("rounds", rounds + (kept < F.col("kept_before")).cast("int"))
-            .drop("kept_before")
-        )
-        if limits.where(rounds == passes).isEmpty():
-            break
-    return limits.withColumn("removed_count", F.col("total") - kept).drop("total", "reach")
+    is_near = F.abs(amount / F.col("scale") - F.col("mean_kept") / F.col("scale")) <= F.col("reach")
+
+    relay = Relay()
+    with scratch_folder(silver.sparkSession, "histogram") as work:
+        counted = silver.where(is_finite(amount)).groupBy("category", amount).count()
+        histogram = materialize(counted, inside=work)
+        first = _with_reach(_ranges(histogram), histogram, clipping)
+        limits = relay.store(first.withColumns({"rounds": F.lit(0), "total": kept}))
+        for passes in range(1, clipping.max_passes + 1):
+            left = join_null_safe(histogram, limits, ["category"]).where(was_kept & is_near)
+            ranges = _ranges(left.withColumn("kept_before", kept), "total", "rounds", "kept_before")
+            removed_some = (kept < F.col("kept_before")).cast("int")
+            ranges = ranges.withColumn("rounds", rounds + removed_some).drop("kept_before")
+            limits = relay.store(_with_reach(ranges, histogram, clipping))
+            if limits.where(rounds == passes).isEmpty():
+                break
+    removed = (F.col("total") - kept).alias("removed_count")
+    return limits.select("category", rounds, kept, removed, "lowest_kept", "highest_kept", "mean_kept")
+
+
+def _ranges(histogram: DataFrame, *carried: str) -> DataFrame:
+    mean = F.sum(F.col("amount") * _SHRINK * F.col("count")) / F.sum("count") / _SHRINK
+    return histogram.groupBy("category", *carried).agg(
+        F.sum("count").alias("kept_count"),
+        F.min("amount").alias("lowest_kept"),
+        F.max("amount").alias("highest_kept"),
+        F.least(F.greatest(mean, F.min("amount")), F.max("amount")).alias("mean_kept"),
+    )
+
+
+def _with_reach(ranges: DataFrame, histogram: DataFrame, clipping: Clipping) -> DataFrame:
+    """Add how far from the mean an amount may lie, in units of `scale`, so no square overflows."""
+    amount, scale = F.col("amount"), F.col("scale")
+    largest = F.greatest(F.abs("lowest_kept"), F.abs("highest_kept"), F.lit(1.0))
+    ranges = ranges.withColumn("scale", F.pow(2, F.floor(F.log2(largest)) - 1))
+    distance = amount / scale - F.col("mean_kept") / scale
+    deviation = F.sqrt(F.sum(distance * distance * F.col("count")) / F.col("kept_count"))
+    return (
+        join_null_safe(histogram, ranges, ["category"])
+        .where(amount.between(F.col("lowest_kept"), F.col("highest_kept")))
+        .groupBy(*ranges.columns)
+        .agg((deviation * clipping.deviations + clipping.margin / scale).alias("reach"))
+    )

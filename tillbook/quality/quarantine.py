@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.numbers import is_finite
 from tillbook.functions.times import MICROS_PER_HOUR
-from tillbook.operators.cleanse import parsed_once, spread_raw, standardize, valid_typed
+from tillbook.operators.cleanse import parsed_once, standardize, valid_typed
 from tillbook.operators.dedup import hash_first
 from tillbook.operators.gate import quarantined, rejected_rows, standard_faults
 from tillbook.operators.rules import Rules, Verdicts, error_reason, fault_count, split_by_faults
 from tillbook.operators.running import ROWS_PER_SLICE, following, previous, with_running
 from tillbook.runtime import concurrently
-from tillbook.schema import ERRORS, KEY
+from tillbook.schema import KEY
 from tillbook.sources.namespace import Namespace
 from tillbook.sources.partitioned import PartitionedTable
 from tillbook.sources.scratch import materialize
@@ -30,7 +30,8 @@ def quarantine(namespace: Namespace, raw: DataFrame, run_time: datetime | None =
     The rejected side of the result is the stored table. Each input row is on exactly one side.
     """
     accepted, rejected = split_by_faults(raw, standard_faults())
-    return Verdicts(accepted, namespace.store(ERRORS, quarantined(rejected, run_time)))
+    errors = namespace.store(namespace.tables.errors, quarantined(rejected, run_time))
+    return Verdicts(accepted, errors)
 
 
 def gate_to_tables(namespace: Namespace, raw: DataFrame, faults: Rules) -> None:
@@ -40,7 +41,7 @@ def gate_to_tables(namespace: Namespace, raw: DataFrame, faults: Rules) -> None:
     not give the same answer each time.
     """
     verdict = {"error_reason": error_reason(faults), "fault_count": fault_count(faults)}
-    judged = parsed_once(spread_raw(raw).withColumns(verdict), "*")
+    judged = parsed_once(raw.withColumns(verdict), "*")
     accepted = judged.where("fault_count = 0").drop(*verdict)
     rejected = judged.where("fault_count > 0")
     good, bad, received = concurrently(
@@ -122,15 +123,31 @@ def rejection_outcomes(archive: DataFrame, stored: DataFrame) -> DataFrame:
 def suggest_missing_ids(
     archive: DataFrame, max_gap_hours: int = 720, rows_per_slice: int = ROWS_PER_SLICE
 ) -> DataFrame:
-    """For each row without an id, the valid row with the same basket that is nearest in time.
+    """The time and basket of each row without an id, and what `with_suggested_ids` finds for it."""
+    unidentified = archive.where(standard_faults()["missing_transaction_id"])
+    limits = {"max_gap_hours": max_gap_hours, "rows_per_slice": rows_per_slice}
+    return with_suggested_ids(unidentified, archive, "feed_date", **limits)
+
+
+def with_suggested_ids(
+    raw: DataFrame,
+    archive: DataFrame,
+    *carried: str,
+    max_gap_hours: int = 720,
+    rows_per_slice: int = ROWS_PER_SLICE,
+) -> DataFrame:
+    """For each raw row without an id, the archive's valid row with its basket that is nearest in time.
+
+    Every row is returned, with the `carried` columns, its time and basket, and the `suggested_id`
+    and `gap_micros`, which are null if it has an id or there is no such row.
 
     A basket is the customer, amount, quantity and category. Ties go to the smallest id. Rows are
     not paired up: each basket's moments are put in order, and each looks at its two neighbours.
     """
     moment, at = [*_BASKET, "event_timestamp"], F.unix_micros("event_timestamp")
-    unidentified = archive.where(standard_faults()["missing_transaction_id"])
-    orphans = materialize(standardize(unidentified, "feed_date").select("feed_date", *moment))
-    sought = orphans.select(*moment).dropna().where(is_finite("amount"))
+    flagged = raw.withColumn("lacks_id", standard_faults()["missing_transaction_id"])
+    rows = materialize(standardize(flagged, *carried, "lacks_id").select(*carried, *moment, "lacks_id"))
+    sought = rows.where("lacks_id").select(*moment).dropna().where(is_finite("amount"))
 
     # The join needs both sides as plain shuffles to split a hot basket, hence the stored baskets.
     baskets = materialize(sought.select(*_BASKET).distinct())
@@ -155,8 +172,8 @@ def suggest_missing_ids(
     suggestions = (
         with_running(moments, _BASKET, ["event_timestamp"], neighbours, rows_per_slice)
         .where("is_sought")
-        .select(*moment, best.alias("best"))
+        .select(*moment, F.lit(True).alias("lacks_id"), best.alias("best"))
     )
-    return orphans.join(suggestions, moment, "left").select(
-        "feed_date", "event_timestamp", *_BASKET, "best.suggested_id", "best.gap_micros"
+    return rows.join(suggestions, [*moment, "lacks_id"], "left").select(
+        *carried, "event_timestamp", *_BASKET, "best.suggested_id", "best.gap_micros"
     )

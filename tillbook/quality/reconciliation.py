@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from tillbook.functions.money import amount_cents, to_money
 from tillbook.operators.cleanse import standardize, valid_typed
 from tillbook.operators.dedup import hash_first
-from tillbook.operators.gate import is_valid, standard_faults, valid_rows
+from tillbook.operators.gate import is_valid, standard_faults
+from tillbook.operators.totals import HUGE_CENTS
 from tillbook.schema import KEY, VERSION_ORDER
 from tillbook.sources.scratch import materialize
 
@@ -17,10 +18,13 @@ def reconcile_feeds(archive: DataFrame) -> DataFrame:
     """Split each feed's rows and amounts by their fate: quarantined, superseded or upserted."""
     valid = F.col("is_valid")
     typed = standardize(archive.withColumn("is_valid", is_valid()), "feed_date", "is_valid")
+    # An absurd amount has a sum of its own: taking it back out would leave its rounding error.
+    is_huge = F.abs(amount_cents()) >= HUGE_CENTS
+    by_size = {"usual": F.when(~is_huge, amount_cents()), "huge": F.when(is_huge, amount_cents())}
     # Only the time outranks the amount, so these two columns settle the amount of the latest row.
     per_id = typed.groupBy(*hash_first(KEY, "feed_date"), valid).agg(
         F.count("*").alias("rows"),
-        F.sum(amount_cents()).alias("cents"),
+        *(F.sum(cents).alias(size) for size, cents in by_size.items()),
         F.max(F.struct("event_timestamp", "amount"))["amount"].alias("amount"),
     )
 
@@ -33,10 +37,11 @@ def reconcile_feeds(archive: DataFrame) -> DataFrame:
         }
         return {fate: F.coalesce(F.sum(share), F.lit(0)) for fate, share in shares.items()}
 
-    rows, cents = fates(F.col("rows"), F.lit(1)), fates(F.col("cents"), amount_cents())
+    rows = fates(F.col("rows"), F.lit(1))
+    usual, huge = (fates(F.col(size), latest) for size, latest in by_size.items())
     return per_id.groupBy("feed_date").agg(
         *(total.alias(f"{fate}_rows") for fate, total in rows.items()),
-        *(to_money(total).alias(f"{fate}_amount") for fate, total in cents.items()),
+        *(to_money(usual[fate] + huge[fate]).alias(f"{fate}_amount") for fate in rows),
     )
 
 
@@ -82,12 +87,6 @@ def describe_duplicates(archive: DataFrame) -> DataFrame:
 
     `tied_latest` marks ids whose latest version the event time alone does not decide.
     """
-    deliveries = (
-        valid_rows(archive)
-        .groupBy(KEY)
-        .agg(F.count("*").alias("row_count"), F.count_distinct("feed_date").alias("feed_count"))
-        .where(F.col("row_count") > 1)
-    )
 
     def varies(name: str) -> Column:
         some_are_null = (F.count(name) > 0) & (F.count(name) < F.count("*"))
@@ -100,15 +99,20 @@ def describe_duplicates(archive: DataFrame) -> DataFrame:
     least = F.min(F.struct(earliness.alias("rank"), *_COMPARED[1:])).dropFields("rank")
 
     figures = {
+        "row_count": F.sum("rows"),
+        "feed_count": F.size(F.array_distinct(F.flatten(F.collect_set("feeds")))).cast("long"),
         "version_count": F.count("*"),
         "differing_columns": F.concat_ws(",", *(F.when(varies(c), c) for c in _COMPARED)),
         "tied_latest": greatest != least,
     }
-    versions = (
-        valid_typed(archive)
-        .select(KEY, *_COMPARED)
-        .distinct()
+    # The calendar bounds the feeds of a version.
+    deliveries = F.count("*").alias("rows"), F.sort_array(F.collect_set("feed_date")).alias("feeds")
+    return (
+        valid_typed(archive, "feed_date")
+        .groupBy(*hash_first(KEY, *_COMPARED))
+        .agg(*deliveries)
         .groupBy(*hash_first(KEY))
         .agg(*(figure.alias(name) for name, figure in figures.items()))
+        .where(F.col("row_count") > 1)
+        .select(KEY, *figures)
     )
-    return deliveries.join(versions.select(KEY, *figures), KEY)

@@ -154,7 +154,7 @@ def account_groups(typed: DataFrame) -> DataFrame:
     `group_id` is a group's lowest customer. An id's customers are each linked to the lowest of
     them, which connects them as well as linking every pair would.
     """
-    uses = parsed_once(typed, KEY, "customer_id").dropna()
+    uses = materialize(parsed_once(typed, KEY, "customer_id").dropna().distinct())
     shared_ids = materialize(
         uses.groupBy(KEY)
         .agg(F.min("customer_id").alias("lowest"), F.max("customer_id").alias("highest"))

@@ -19,8 +19,6 @@ T = TypeVar("T")
 # What Spark reports as the size of an input that it knows nothing about.
 _UNKNOWN_BYTES = 2**63 - 1
 
-_LEAST_SCAN_BYTES = 4 * 2**20
-
 # How many open `session_defaults` blocks rely on each setting of each session.
 _default_users: Counter[tuple[SparkSession, str]] = Counter()
 _default_users_lock = threading.Lock()
@@ -78,20 +76,6 @@ def input_bytes(rows: DataFrame) -> int | None:
     return None if _UNKNOWN_BYTES in sizes else sum(sizes)
 
 
-def spread(rows: DataFrame, *columns: str, task_bytes: int = 400_000) -> DataFrame:
-    """Share out by `columns` the rows of a scan that would leave most cores idle in costly work.
-
-    Spark cuts a file into pieces of at least 4 MB, which can be hundreds of thousands of compressed
-    rows. `task_bytes` is how much stored input is worth a task of its own. Input that is smaller,
-    or keeps half the cores busy as it is, is not moved.
-    """
-    cores, size = rows.sparkSession.sparkContext.defaultParallelism, input_bytes(rows) or 0
-    tasks = min(cores, size // task_bytes)
-    if tasks < 4 or size >= _LEAST_SCAN_BYTES * cores / 2:
-        return rows
-    return rows.repartition(tasks, *columns) if 0 < len(rows.inputFiles()) <= tasks / 2 else rows
-
-
 def small_frame(spark: SparkSession, rows: Sequence[Sequence[Any]], columns: str) -> DataFrame:
     """A handful of figures that a job has gathered, as a DataFrame with the given DDL columns."""
     schema = StructType.fromDDL(columns)

@@ -1,5 +1,7 @@
 """Names and shapes of the transaction tables."""
 
+from typing import NamedTuple
+
 from pyspark.sql.types import StringType, StructField, StructType
 
 KEY = "transaction_id"
@@ -43,13 +45,22 @@ VERSION_ORDER = (
     "status",
 )
 
-# The five tables that a run maintains.
+# The usual names of the five tables that a run maintains.
 BRONZE = "bronze_transactions"
 ERRORS = "errors_transactions"
 SILVER = "silver_transactions"
 GOLD_REVENUE = "gold_revenue_by_category"
 GOLD_UNITS = "gold_units_by_region"
-LAYERS = (BRONZE, ERRORS, SILVER, GOLD_REVENUE, GOLD_UNITS)
 
 # Columns that tell when a row was handled, not what it says.
 AUDIT_TIMES = ("_ingested_at", "quarantined_at", "processed_at")
+
+
+class TableNames(NamedTuple):
+    """What the five tables are called in a namespace."""
+
+    bronze: str = BRONZE
+    errors: str = ERRORS
+    silver: str = SILVER
+    revenue: str = GOLD_REVENUE
+    units: str = GOLD_UNITS

@@ -20,16 +20,14 @@ class BucketSize:
     least: int = 2**19
     most: int = 64 * 2**20
 
-    def buckets_for(self, *parts: DataFrame) -> int:
-        """Buckets for a table of these parts: one per core, as far as the limits allow.
+    def count(self, rows: DataFrame, size: int | None) -> int:
+        """Buckets for `rows` of this size, if it is known: one per core, as far as the limits allow.
 
         The number is rounded up to a power of two, so that it seldom changes as the table grows.
         """
-        cores = parts[0].sparkSession.sparkContext.defaultParallelism
-        sizes = [input_bytes(part) for part in parts]
-        size = sum(filter(None, sizes))
-        parallel = cores if None in sizes else min(cores, math.ceil(size / self.least))
-        needed = max(1, parallel, math.ceil(size / self.most))
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        parallel = cores if size is None else min(cores, math.ceil(size / self.least))
+        needed = max(1, parallel, math.ceil((size or 0) / self.most))
         return min(1 << (needed - 1).bit_length(), _MAX_BUCKETS)
 
 

@@ -4,17 +4,14 @@ Every function takes one row per file, with a `file_id` and the file's text in `
 quoting are as in the bronze load.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.functions.csv import csv_fields, field_at
 from tillbook.functions.text import BYTE_ORDER_MARK, without_byte_order_mark
 from tillbook.schema import RAW_COLUMNS
-from tillbook.sources.feeds import spread_files
-
-LARGE_FILE_BYTES = 4 * 2**20
 
 _LINE = r"(?<![^\r\n])[ \t\x0b\f]*+\S[^\r\n]*+"
-_FIELD = r'(?s)("(?:[^"\\]++|\\.)*+"|[^,]*+),'
 
 
 def header_check(files: DataFrame) -> DataFrame:
@@ -23,28 +20,22 @@ def header_check(files: DataFrame) -> DataFrame:
     return checked.select("file_id", "header", "header_standard")
 
 
-def rows_by_header(files: DataFrame, large_file_bytes: int = LARGE_FILE_BYTES) -> DataFrame:
+def rows_by_header(files: DataFrame) -> DataFrame:
     """The raw fields of every line, each taken from the column that the header names for it.
 
     A column that the header or the line lacks is null, unknown columns are ignored, and lines that
     repeat the header are dropped. `header_standard` tells whether position would have done too.
 
-    The lines of a large file are shared out among tasks. Those of the others are not shuffled.
+    The lines are shared out among tasks, so that one large file holds up no other.
     """
     line, fields = F.col("line"), F.col("fields")
-    is_large = F.octet_length("content") > large_file_bytes
-    lines = _lines(spread_files(files.where(~is_large))).union(
-        _lines(files.where(is_large)).hint("rebalance")
-    )
+    lines = _lines(files).hint("rebalance")
     # The generator keeps the filter below from splitting each line a second time.
-    split = lines.withColumn("fields", F.explode(F.array(_fields(line))))
+    split = lines.withColumn("fields", F.explode(F.array(csv_fields(line))))
     # Files that were joined end to end bring their byte order mark along with their header.
-    unmarked = F.when(line.startswith(BYTE_ORDER_MARK), _fields(without_byte_order_mark(line)))
+    unmarked = F.when(line.startswith(BYTE_ORDER_MARK), csv_fields(without_byte_order_mark(line)))
     is_header = F.coalesce(unmarked, fields) == F.col("header")
-    values = (
-        F.nullif(F.get(fields, F.get("places", i)), F.lit("")).alias(name)
-        for i, name in enumerate(RAW_COLUMNS)
-    )
+    values = (field_at(fields, F.get("places", i)).alias(c) for i, c in enumerate(RAW_COLUMNS))
     return split.where(~is_header).select("file_id", *values, "header_standard")
 
 
@@ -61,21 +52,8 @@ def _with_header(files: DataFrame) -> DataFrame:
     return (
         files.withColumn("text", without_byte_order_mark(F.col("content")))
         .withColumn("header_line", F.regexp_extract("text", _LINE, 0))
-        .withColumn("header", _fields(without_byte_order_mark(F.col("header_line"))))
+        .withColumn("header", csv_fields(without_byte_order_mark(F.col("header_line"))))
         .withColumn("names", names)
         .withColumn("places", F.array(*places))
         .withColumn("header_standard", F.col("names") == F.lit(list(RAW_COLUMNS)))
     )
-
-
-def _fields(line: Column) -> Column:
-    """A line's fields, however many it has, without their quotes."""
-
-    def unquoted(field: Column) -> Column:
-        inside = F.substr(field, F.lit(2), F.length(field) - 2)
-        is_quoted = field.startswith('"') & field.endswith('"') & (field != '"')
-        return F.when(is_quoted, F.regexp_replace(inside, r'\\(["\\])', "$1")).otherwise(field)
-
-    as_written = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD), 1)
-    with_quotes = F.when(line.contains('"'), F.transform(as_written, unquoted))
-    return with_quotes.otherwise(F.split(line, ","))

@@ -2,18 +2,22 @@
 
 A JSON file holds an array of objects, or one object; fields are found by name, and whatever
 follows the first value is ignored. A file that cannot be read gives one row of nulls, which the
-gate then quarantines. A CSV file has a header that is skipped unread; fields go by position.
+gate then quarantines. A CSV file has a header that is skipped unread; fields go by position, and
+no line can fail the load.
 """
 
+from collections.abc import Iterator
 from datetime import datetime
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from tillbook.functions.csv import csv_fields, field_at
 from tillbook.functions.times import audit_time
-from tillbook.runtime import spread
 from tillbook.schema import RAW_COLUMNS, RAW_SCHEMA
 
 # To keep the text of a bare number (7.50, not 7.5), Spark fetches it from the file a second time.
@@ -28,6 +32,11 @@ _READER_OPTIONS = {
     "json": {"multiLine": "true", "columnNameOfCorruptRecord": _BROKEN, **_WITHOUT_CHECKSUM_LAYER},
     "csv": {"header": "true"},
 }
+# The options that only choose files. Any other asks for a dialect of CSV.
+_FILE_OPTIONS = frozenset(
+    "maxfilespertrigger maxbytespertrigger maxfileage latestfirst pathglobfilter modifiedbefore"
+    " modifiedafter recursivefilelookup ignoremissingfiles ignorecorruptfiles".split()
+)
 
 # To be in force while a feed is loaded. Otherwise Spark guesses its way past some syntax errors,
 # and a broken file gives a row for each record that it found on the way.
@@ -43,18 +52,21 @@ def load_files(
 ) -> DataFrame:
     """Load feed files as a batch or a stream. Raises ValueError for an unknown format.
 
-    `schema` has the eight raw fields, and any columns that the names of the folders supply.
+    `schema` has the eight raw fields, and any columns that the names of the folders supply. The
+    result also has the `file_id` of each row.
     """
     if file_format not in _READER_OPTIONS:
         raise ValueError(f"A feed is {' or '.join(_READER_OPTIONS)}, not {file_format!r}")
+    if file_format == "csv" and _FILE_OPTIONS.issuperset(map(str.lower, options)):
+        return _csv_rows(reader.options(**options), path, schema)
     reader = reader.format(file_format).options(**(_READER_OPTIONS[file_format] | options))
     if file_format == "csv":
-        return reader.schema(schema).load(path)
+        return reader.schema(schema).load(path).withColumn("file_id", _landed_file_id())
 
     # Of a broken object, Spark keeps the fields before the error. Half a record must not pass.
     rows = reader.schema(StructType([*schema]).add(_BROKEN, "string")).load(path)
     if_whole = {name: F.expr(f"if({_BROKEN} IS NULL, `{name}`, NULL)") for name in RAW_COLUMNS}
-    return rows.withColumns(if_whole).drop(_BROKEN)
+    return rows.withColumns(if_whole | {"file_id": _landed_file_id()}).drop(_BROKEN)
 
 
 def read_feed(
@@ -65,25 +77,55 @@ def read_feed(
     `options` go to Spark's reader: `multiLine=False` reads JSON Lines, and `enforceSchema=False`
     refuses a CSV file whose header deviates.
     """
-    return load_files(spark.read.option("recursiveFileLookup", True), path, file_format, **options)
+    return read_feed_with_file_ids(spark, path, file_format, **options).drop("file_id")
 
 
-def landed_file_id() -> Column:
-    """The number in the name of the file that a row was read from; null if it has another name."""
-    return F.substring_index("_metadata.file_name", ".", 1).try_cast("bigint")
+def read_feed_with_file_ids(
+    spark: SparkSession, path: str, file_format: str = "json", **options: str | bool
+) -> DataFrame:
+    """`read_feed`, with the `file_id` of each row."""
+    return load_files(spark.read.option("recursiveFileLookup", True), path, file_format, **options)
 
 
 def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
     """One row per non-empty file under a folder, with its `file_id` and uninterpreted `content`."""
     files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
-    return files.select(landed_file_id().alias("file_id"), F.col("content").cast("string"))
-
-
-def spread_files(files: DataFrame) -> DataFrame:
-    """`spread` for rows that each hold a whole file, whose text compresses very well."""
-    return spread(files, "file_id", task_bytes=100_000)
+    return files.select(_landed_file_id().alias("file_id"), F.col("content").cast("string"))
 
 
 def stamp_lineage(rows: DataFrame, source: str, run_time: datetime | None = None) -> DataFrame:
     """Record on each row where it was loaded from, as the caller named it, and when."""
     return rows.withColumns({"_source_file": F.lit(source), "_ingested_at": audit_time(run_time)})
+
+
+def _landed_file_id() -> Column:
+    """The number in the name of the file that a row was read from; null if it has another name."""
+    return F.substring_index("_metadata.file_name", ".", 1).try_cast("bigint")
+
+
+def _csv_rows(reader: DataFrameReader | DataStreamReader, path: str, schema: StructType) -> DataFrame:
+    """Read CSV as lines of text, which tasks share out even within one file.
+
+    Spark's CSV reader fails on a line with very many fields, and skips one of control characters.
+    """
+
+    def without_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # No column expression can tell a line that it is the first of its file.
+        last = pa.nulls(1, pa.int64())
+        for batch in filter(len, batches):
+            files = batch["opening"]
+            goes_on = pc.equal(files, pa.concat_arrays([last, files[:-1]])).fill_null(False)
+            yield batch.filter(pc.or_(goes_on, files.is_null()))
+            last = files[-1:]
+
+    by_folder = [column for column in schema if column.name not in RAW_COLUMNS]
+    text = reader.schema(StructType([*by_folder]).add("value", "string")).text(path)
+    opening = F.when(F.col("_metadata.file_block_start") == 0, F.xxhash64("_metadata.file_path"))
+    lines = text.withColumns({"opening": opening, "file_id": _landed_file_id()})
+    values = (field_at("fields", place).alias(name) for place, name in enumerate(RAW_COLUMNS))
+    return (
+        lines.where(F.col("value").rlike(r"\S"))
+        .mapInArrow(without_headers, lines.schema)
+        .withColumn("fields", F.explode(F.array(csv_fields(F.col("value")))))
+        .select(*values, *(column.name for column in by_folder), "file_id")
+    )

@@ -32,6 +32,11 @@ class Folder:
         file_system, path = self._open()
         file_system.mkdirs(path)
 
+    def size_bytes(self) -> int:
+        """The size of all files inside, at any depth."""
+        file_system, path = self._open()
+        return file_system.getContentSummary(path).getLength()
+
     def subfolders(self) -> list["Folder"]:
         """The folders directly inside, ordered by name."""
         file_system, path = self._open()

@@ -6,11 +6,11 @@ that the bronze load reads.
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
 from tillbook.functions.text import without_byte_order_mark
 from tillbook.operators.gate import is_valid
 from tillbook.schema import KEY, RAW_COLUMNS
-from tillbook.sources.feeds import spread_files
 
 STRING_LITERAL = r"""(?s)(")((?:[^"\\]++|\\.)*+")|(')((?:[^'\\]++|\\.)*+')"""
 DAMAGED = ("broken", "trailing_text")
@@ -91,6 +91,38 @@ def infer_fields(files: DataFrame) -> DataFrame:
     return fields.select("field_name", inferred_type, "filled_count")
 
 
+def preview_rows(files: DataFrame, max_fields: int = 1000) -> DataFrame:
+    """Every object of the files as a row, with one column per field in the type that `infer_fields` finds.
+
+    The columns are in the order of their names, and names that differ only in case are told apart by
+    underscores at the end. Raises ValueError beyond `max_fields`, where names are probably data.
+    """
+    fields = infer_fields(files).orderBy("field_name").limit(max_fields + 1).collect()
+    if len(fields) > max_fields:
+        raise ValueError(f"The files have over {max_fields} fields; `infer_fields` lists them")
+    # Without any field there would be no column, and no such table can be stored.
+    kinds = {field.field_name: field.inferred_type for field in fields} or {KEY: "string"}
+    texts = {name: _text_of(F.col("record"), name) for name in kinds}
+    items = _once(_first_value(without_byte_order_mark(F.col("content")))).alias("items")
+    records = files.select(items).select(F.explode(_if_objects(F.col("items"))).alias("record"))
+
+    nested = [name for name, kind in kinds.items() if kind in ("struct", "array")]
+    outlines = [F.schema_of_variant_agg(F.try_parse_json(texts[name])) for name in nested]
+    shapes = dict(zip(nested, records.agg(*outlines).first())) if nested else {}
+
+    columns: dict[str, Column] = {}
+    for name, kind in kinds.items():
+        if name not in shapes:
+            value = texts[name].try_cast("decimal(38, 0)" if kind == "decimal" else kind)
+        else:
+            shape = _storable(DataType.fromDDL(shapes[name].replace("OBJECT<", "STRUCT<")))
+            value = texts[name] if shape == StringType() else F.from_json(texts[name], shape)
+        while not name or name.lower() in columns:
+            name += "_"
+        columns[name.lower()] = value.alias(name)
+    return records.select(*columns.values())
+
+
 def field_drift(files: DataFrame) -> DataFrame:
     """Objects per feed, field and JSON kind, with the feed in which that kind first appeared.
 
@@ -111,6 +143,15 @@ def field_drift(files: DataFrame) -> DataFrame:
     )
 
 
+def _storable(shape: DataType) -> DataType:
+    """The type, with text for parts that are always null, of mixed kinds or ambiguously named."""
+    if isinstance(shape, ArrayType):
+        return ArrayType(_storable(shape.elementType))
+    if isinstance(shape, StructType) and 0 < len(shape) == len({name.lower() for name in shape.names}):
+        return StructType([StructField(part.name, _storable(part.dataType)) for part in shape])
+    return StringType() if shape.typeName() in ("struct", "variant", "void") else shape
+
+
 def _once(value: Column) -> Column:
     """The value as a generator, below which Spark moves no filter that would compute it again."""
     return F.explode(F.array(value))
@@ -148,8 +189,7 @@ def _judged(files: DataFrame) -> DataFrame:
         .otherwise("sound")
     )
     return (
-        spread_files(files)
-        .withColumn("_text", without_byte_order_mark(F.col("content")))
+        files.withColumn("_text", without_byte_order_mark(F.col("content")))
         .withColumn("_array", _once(_only_value(text, f"array<{_OBJECT}>")))
         .withColumn("_items", _once(F.coalesce(array, _first_value(text))))
         .withColumn("_objects", _if_objects(F.col("_items")))
@@ -188,8 +228,7 @@ def _field_kinds(files: DataFrame, *groups: str) -> DataFrame:
     text = without_byte_order_mark(F.col("content"))
     tagged = F.regexp_replace(text, STRING_LITERAL, f"$1$3{_STRING_TAG}$2$4")
     shapes = (
-        spread_files(files)
-        .select(*groups, _once(tagged).alias("text"))
+        files.select(*groups, _once(tagged).alias("text"))
         .select(*groups, _once(_first_value(F.col("text"))).alias("items"))
         .select(*groups, F.explode(_if_objects(F.col("items"))).alias("record"))
         .groupBy(

@@ -1,119 +1,142 @@
 """A stored table with one row per key, maintained by upsert."""
 
-import dataclasses
 from collections.abc import Sequence
-from typing import NamedTuple
+from dataclasses import dataclass
+from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
+from pyspark.sql.types import StructType
 
-from tillbook.operators.merge import merge_by_key, merge_changes, replace_keys
+from tillbook.operators.merge import merge_changes, winning_rows
+from tillbook.runtime import input_bytes
 from tillbook.sources.buckets import BucketSize, lined_up
-from tillbook.sources.namespace import Namespace, TableOptions, Version
+from tillbook.sources.namespace import Namespace
+from tillbook.sources.statements import DELETED, sql_name
+from tillbook.sources.versions import TableOptions, Version
 
 
-class Rewrite(NamedTuple):
-    """The next contents of a keyed table, with one partition per bucket."""
+class MissingColumnError(ValueError):
+    """The source of an upsert lacks a column of the table, whose stored values it would erase."""
 
-    rows: DataFrame
-    options: TableOptions
 
+class RepeatedKeyError(ValueError):
+    """The source of an upsert has several rows for one key."""
 
-@dataclasses.dataclass(frozen=True)
+
+@dataclass(frozen=True)
 class KeyedTable:
-    """A table bucketed by its key.
+    """A base table and a table of changes, both bucketed by the key, behind one view.
 
-    Parquet files cannot be changed, so an upsert writes a new version of the whole table. Only the
-    incoming rows are shuffled for that: each task reads one stored bucket, merges its share of the
-    incoming rows and writes one file. The number of buckets doubles whenever they outgrow
-    `bucket_size`, which is the one time that stored rows are shuffled.
+    An upsert writes only its own rows, as a new partition of the changes, and the view shows the
+    latest state of each key. Reads get slower as changes pile up, until `compact` folds them into a
+    new base. Nothing is compacted or rebucketed unasked.
 
-    Incoming rows must hold each key at most once.
+    A new base gets the given number of `buckets`, or else as many as suit its size. `optional`
+    names the columns that a source may lack; they are null in its rows.
     """
 
     namespace: Namespace
     name: str
     key: str
-    bucket_size: BucketSize = BucketSize()
+    buckets: int | BucketSize = BucketSize()
+    optional: tuple[str, ...] = ()
 
     def read(self) -> DataFrame:
-        return self.namespace.read(self.name)
+        return self.namespace.spark.table(self.namespace.qualified(self.name))
 
     def overwrite(self, rows: DataFrame) -> Version:
-        """Create the table, or replace it, with `rows`."""
-        options = TableOptions(bucket_by=self.key, buckets=self.bucket_size.buckets_for(rows))
-        return self._write(Rewrite(rows.repartition(options.buckets, self.key), options))
+        """Create the table, or replace it, with `rows`, which are taken unchecked."""
+        return self._new_base(rows, input_bytes(rows))
 
     def create_if_absent(self, like: DataFrame) -> None:
-        """Create an empty table with the columns of `like`. An existing table stays as it is."""
-        if self._is_absent():
-            self.overwrite(like.limit(0))
+        """Create an empty table that could take the rows `like`. An existing one stays as it is.
+
+        A table that the catalog has lost is not absent: starting anew would lose its rows.
+        """
+        if not self.namespace.exists(self.name):
+            self.namespace.recover(self.name)
+            if not self.namespace.exists(self.name):
+                self._new_base(like.limit(0), input_bytes(like) or None)
 
-    def upsert(self, rows: DataFrame, precedence: Sequence[str] = ()) -> Version:
+    def upsert(self, rows: DataFrame, precedence: Sequence[str] = ()) -> int:
         """Insert rows with new keys and replace the others; create the table if it is absent.
 
         With a `precedence`, a stored row is replaced only by one that is greater in those columns.
-        Repeating an upsert changes nothing.
-        """
-        if self._is_absent():
-            return self.overwrite(rows)
-        return self._write(self.upserted(rows, precedence))
+        Repeating an upsert changes nothing. Returns the number of rows written.
 
-    def upserted(self, rows: DataFrame, precedence: Sequence[str] = ()) -> Rewrite:
-        """What `upsert` would write.
-
-        The table keeps its columns, and gains any of the `precedence` that it lacks. Those are null
-        in the stored rows.
+        Columns are matched by name, in any order and case, and cast to the table's types. Those
+        that are new to the table are added, and are null in its other rows. A source that lacks a
+        column, or that would write two rows for a key, is refused and changes nothing.
         """
-        stored, options = self._prepare(rows)
-        added = [rows.schema[name] for name in precedence if name not in stored.columns]
-        fields = [*stored.schema, *added]
-        rows = lined_up(_conformed(rows, fields), self.key, options.buckets)
-        merged = merge_by_key(_conformed(stored, fields), rows, self.key, precedence)
-        return Rewrite(merged, options)
+        self.create_if_absent(like=rows)
+        return self._commit(self.upserted(rows, precedence))
+
+    def upserted(self, rows: DataFrame, precedence: Sequence[str] = ()) -> DataFrame:
+        """The changes that `upsert` would write."""
+        stored, incoming = self._aligned(rows)
+        if precedence:
+            incoming = winning_rows(stored, incoming, self.key, precedence)
+        return incoming.withColumn(DELETED, F.lit(False))
 
     def changes(self, rows: DataFrame, precedence: Sequence[str] = ()) -> DataFrame:
         """What `upsert` with this `precedence` would change, as structs `old` and `new` per key."""
-        stored, options = self._prepare(rows)
-        rows = lined_up(_conformed(rows, stored.schema.fields), self.key, options.buckets)
-        return merge_changes(stored, rows, self.key, precedence)
-
-    def replace(self, keys: DataFrame, rows: DataFrame) -> Version:
-        """Delete the rows with the given `keys` and add `rows`, whose keys must be among them."""
-        stored, options = self._prepare(keys)
-        keys = lined_up(keys.select(self.key), self.key, options.buckets)
-        rows = _conformed(rows, stored.schema.fields).repartition(options.buckets, self.key)
-        return self._write(Rewrite(replace_keys(stored, keys, rows), options))
-
-    def _is_absent(self) -> bool:
-        """A table that the catalog has lost is not absent: starting anew would lose its rows."""
-        if self.namespace.exists(self.name):
-            return False
-        self.namespace.recover(self.name)
-        return not self.namespace.exists(self.name)
-
-    def _prepare(self, incoming: DataFrame) -> tuple[DataFrame, TableOptions]:
-        """The stored rows, partitioned as the next version will be, and that version's options."""
-        stored, options = self.read(), self.namespace.current(self.name).options
-        buckets = self.bucket_size.buckets_for(stored, incoming)
-        if buckets <= options.buckets:
-            return stored, options
-        grown = dataclasses.replace(options, bucket_by=self.key, buckets=buckets)
-        return stored.repartition(buckets, self.key), grown
-
-    def _write(self, rewrite: Rewrite) -> Version:
-        return self.namespace.overwrite(self.name, rewrite.rows, rewrite.options)
-
-
-def _conformed(rows: DataFrame, fields: Sequence[StructField]) -> DataFrame:
-    """Select the given columns by name, as nulls where `rows` lacks them."""
-    present = set(rows.columns)
-    return rows.select(
-        *(
-            field.name
-            if field.name in present
-            else F.lit(None).cast(field.dataType).alias(field.name)
-            for field in fields
-        )
-    )
+        return merge_changes(*self._aligned(rows), self.key, precedence)
+
+    def replace(self, keys: DataFrame, rows: DataFrame) -> int:
+        """Delete the rows with the given `keys`, and upsert `rows`, in one step."""
+        upserts = self.upserted(rows)
+        deletions = keys.select(self.key).distinct().join(upserts, self.key, "left_anti")
+        both = upserts.unionByName(deletions.withColumn(DELETED, F.lit(True)), True)
+        return self._commit(both.repartition(self._base().options.buckets, self.key))
+
+    def stage(self, changes: DataFrame) -> Version:
+        """Write the result of `upserted` without showing it to anyone."""
+        base, key, checked = self._base(), F.col(sql_name(self.key)), Observation()
+        # The rows lie in their buckets already, so finding repeats costs a sort and no shuffle.
+        is_repeat = F.row_number().over(Window.partitionBy(key).orderBy(key)) > 1
+        repeated = F.min(F.when(F.col("_is_repeat"), key)).alias("key")
+        rows = changes.withColumn("_is_repeat", is_repeat).observe(checked, repeated)
+
+        def approve() -> None:
+            if (example := checked.get["key"]) is not None:
+                raise RepeatedKeyError(f"The source has several rows for {self.key} {example!r}")
+
+        return self.namespace.write(base.changes, rows.drop("_is_repeat"), base.options, approve)
+
+    def compact(self, retention: timedelta | None = None) -> list[str]:
+        """Fold all changes into a new base, and `expire` what that and earlier bases replaced.
+
+        No row changes, and readers never miss the table. Returns the paths that `expire` does.
+        """
+        base = self._base()
+        if base.changes.folders():
+            self._new_base(self.read(), base.folder.size_bytes())
+        return self.namespace.expire(self.name, retention)
+
+    def _commit(self, changes: DataFrame) -> int:
+        staged = self.stage(changes)
+        self.namespace.publish(self._base())
+        return staged.row_count
+
+    def _base(self) -> Version:
+        """The newest base. A table that was adopted, or stored without buckets, is copied to one."""
+        newest = self.namespace.versions(self.name).newest()
+        is_keyed = newest and newest.options.bucket_by == self.key
+        return newest if is_keyed else self.overwrite(self.read())
+
+    def _new_base(self, rows: DataFrame, size: int | None) -> Version:
+        buckets = self.buckets if isinstance(self.buckets, int) else self.buckets.count(rows, size)
+        options = TableOptions(bucket_by=self.key, buckets=buckets)
+        return self.namespace.overwrite(self.name, rows.repartition(buckets, self.key), options)
+
+    def _aligned(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The stored and the incoming rows, with the same columns and in the same buckets."""
+        schema = self.read().schema
+        offered = {name.lower() for name in (*rows.columns, *self.optional)}
+        if missing := [name for name in schema.names if name.lower() not in offered]:
+            raise MissingColumnError(f"The source lacks {', '.join(missing)} of {self.name}")
+        known = {name.lower() for name in schema.names}
+        added = [column for column in rows.schema if column.name.lower() not in known]
+        columns, buckets = StructType([*schema, *added]).toNullable(), self._base().options.buckets
+        return self.read().to(columns), lined_up(rows.to(columns), self.key, buckets)

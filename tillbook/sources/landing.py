@@ -11,7 +11,6 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.operators.cleanse import spread_raw
 from tillbook.schema import RAW_COLUMNS
 from tillbook.sources.dataset import ARCHIVE_SCHEMA
 from tillbook.sources.feeds import load_files
@@ -76,8 +75,7 @@ def export_feeds(
 
     as_json = F.to_json(F.struct(*RAW_COLUMNS), {"ignoreNullFields": "false"})
     (
-        spread_raw(archive)
-        .sortWithinPartitions("feed_date")
+        archive.sortWithinPartitions("feed_date")
         .select("feed_date", as_json.alias("value"))
         .mapInArrow(pack, "feed_date date, value string")
         .write.mode("overwrite")
@@ -89,4 +87,4 @@ def export_feeds(
 
 def read_exported_feeds(spark: SparkSession, landing: str) -> DataFrame:
     """The raw rows of a landing area of JSON files, with the `feed_date` of their folder."""
-    return load_files(spark.read, landing, "json", ARCHIVE_SCHEMA)
+    return load_files(spark.read, landing, "json", ARCHIVE_SCHEMA).drop("file_id")

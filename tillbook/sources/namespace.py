@@ -1,88 +1,62 @@
-"""Parquet tables in the session's catalog that can be replaced safely.
+"""Tables in the session's catalog that can be replaced while they are being read.
 
 Spark's own overwrite empties a table before it writes the new rows: readers fail meanwhile, a
-crash loses the table, and the table cannot be an input of its own replacement. Here the new rows
-go to a new folder, `<location>/<table>/v<number>_<random>`, and one `ALTER TABLE SET LOCATION`
-then makes them the table. Each table must have a single writer at a time.
+crash loses the table, and the table cannot be an input of its own replacement. Here each version
+of the rows is an ordinary Parquet table that never changes, in `<location>/<table>/v<number>_...`.
+The table's own name is a view, and one `ALTER VIEW` moves it on to the next version. Sessions cache
+the files of tables but not the text of views, so no reader needs a refresh.
+
+Each table must have a single writer at a time.
 """
 
-import json
-import re
+import dataclasses
+import time
 from collections import defaultdict
-from collections.abc import Mapping
-from dataclasses import asdict, dataclass, field
+from collections.abc import Callable
+from datetime import timedelta
 from functools import cached_property
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillbook.runtime import session_defaults
+from tillbook.schema import TableNames
 from tillbook.sources.folders import Folder
 from tillbook.sources.scratch import WRITE_SETTINGS, OwnFolder, scratch_folder
+from tillbook.sources.statements import (
+    COMMIT,
+    DELETED,
+    buckets_clause,
+    latest_state,
+    properties_clause,
+    sql_name,
+    sql_text,
+)
+from tillbook.sources.versions import TableOptions, Version, Versions, number_of
 
-# Written into a version's folder after its rows, so it also marks the version as complete.
-_DEFINITION_FILE = "_definition.json"
-_VERSION_NAME = re.compile(r"v(\d{9})_[0-9a-f]{32}")
-
-
-def sql_text(text: object) -> str:
-    """A value as a SQL string literal."""
-    return "'" + str(text).replace("\\", "\\\\").replace("'", "\\'") + "'"
-
+RETENTION = timedelta(hours=1)
 
-def sql_name(*parts: str) -> str:
-    """A quoted SQL name of one or more parts; empty parts are left out."""
-    return ".".join("`" + part.replace("`", "``") + "`" for part in parts if part)
+# The property by which this library knows its own views.
+_MARK = "tillbook.managed"
 
 
 class ForeignTableError(ValueError):
     """A table has the name that a job wants, but is not one of this library's."""
 
     def __init__(self, name: str) -> None:
-        super().__init__(f"{name} was made by other means; it is left alone")
-
-
-@dataclass(frozen=True)
-class TableOptions:
-    """What the catalog records about a table besides its columns."""
-
-    comment: str | None = None
-    properties: Mapping[str, str] = field(default_factory=dict)
-    bucket_by: str | None = None
-    buckets: int = 0
-
-    def as_sql(self) -> str:
-        """The options as clauses of CREATE TABLE."""
-        clauses = []
-        if self.bucket_by:
-            clauses.append(f"CLUSTERED BY ({sql_name(self.bucket_by)}) INTO {self.buckets} BUCKETS")
-        if self.comment:
-            clauses.append(f"COMMENT {sql_text(self.comment)}")
-        if self.properties:
-            pairs = (f"{sql_text(key)} = {sql_text(text)}" for key, text in self.properties.items())
-            clauses.append(f"TBLPROPERTIES ({', '.join(pairs)})")
-        return " ".join(clauses)
-
-
-@dataclass(frozen=True)
-class Version:
-    """One complete set of a table's rows."""
-
-    table: str
-    folder: Folder
-    columns: str
-    options: TableOptions
-    row_count: int
+        super().__init__(f"{name} was made by other means; it is left alone unless you adopt it")
 
 
 class Namespace:
     """A schema of the catalog, named `schema` or `catalog.schema`, and the tables in it.
 
     `location` is where `create` puts a new schema; by default it is in the warehouse folder.
+    `tables` are the names that the runs give their five tables.
 
-    Of the versions of a table that this object wrote, it keeps the newest `keep_versions` (all if
-    None), so that a query which began before a replacement can finish. It never removes a version
-    of an earlier run; `superseded` lists those for a retention job.
+    A replaced version stays for the `retention` period, so that queries which began before the
+    replacement can finish. After that it is removed, but only if this object wrote it. Files of an
+    earlier run are never removed; `expire` lists them for a retention job.
     """
 
     def __init__(
@@ -90,16 +64,19 @@ class Namespace:
         spark: SparkSession,
         name: str,
         location: str | None = None,
-        keep_versions: int | None = 2,
+        retention: timedelta = RETENTION,
+        tables: TableNames = TableNames(),
     ) -> None:
-        if keep_versions is not None and keep_versions < 1:
-            raise ValueError("At least the current version of a table must be kept")
+        if len({table.lower() for table in tables}) < len(tables):
+            raise ValueError(f"The tables need five different names, not {tuple(tables)}")
         self.spark = spark
         self.name = name
+        self.retention = retention
+        self.tables = tables
         self._requested_location = location
-        self._keep_versions = keep_versions
         self._is_open = False
-        self._published: dict[str, list[OwnFolder]] = defaultdict(list)
+        # For each table, the versions that this object wrote, with the time they were published.
+        self._published: dict[str, dict[OwnFolder, float]] = defaultdict(dict)
 
     @cached_property
     def folder(self) -> Folder:
@@ -130,7 +107,7 @@ class Namespace:
 
     def read(self, table: str) -> DataFrame:
         """The table as it is now. The result stays on this version if the table is replaced."""
-        # A stream or another session may have written since this session listed the files.
+        # A stream may have appended files since this session listed them.
         self.spark.catalog.refreshTable(self.qualified(table))
         return self.spark.table(self.qualified(table))
 
@@ -139,23 +116,19 @@ class Namespace:
         return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(table)}").collect())
 
     def details(self, table: str) -> dict[str, str]:
-        """What the catalog tells about the table, such as its `Location` and `Num Buckets`."""
+        """What the catalog tells about the table, such as its `Type` and `Num Buckets`."""
         return self._describe(f"TABLE EXTENDED {self.qualified(table)}")
 
-    def current(self, table: str) -> Version | None:
-        """The version that the table shows, or None if there is no such table."""
-        if not self.exists(table):
-            return None
-        location = self.details(table).get("Location")
-        version = location and _read_version(table, Folder(self.spark, location))
-        if not version:
-            raise ForeignTableError(self.qualified(table))
-        return version
+    def versions(self, table: str) -> Versions:
+        return Versions(table, self.folder / table)
 
     def overwrite(
         self, table: str, rows: DataFrame, options: TableOptions = TableOptions()
     ) -> Version:
-        """Create the table or replace its rows, columns and options. `rows` may read the table."""
+        """Create the table or replace its rows and columns. `rows` may read the table.
+
+        It keeps its comment and properties, except where `options` give new ones.
+        """
         return self.publish(self.stage(table, rows, options))
 
     def store(self, table: str, rows: DataFrame) -> DataFrame:
@@ -165,50 +138,56 @@ class Namespace:
 
     def stage(self, table: str, rows: DataFrame, options: TableOptions = TableOptions()) -> Version:
         """Write the table's next version without showing it to anyone."""
-        earlier = self._version_folders(table)
-        if not earlier and self.exists(table):
-            raise ForeignTableError(self.qualified(table))
-        number = int(_VERSION_NAME.match(earlier[-1].name)[1]) + 1 if earlier else 1
-        folder = OwnFolder.inside(self.folder / table, f"v{number:09d}")
+        versions = self.versions(table)
+        if last := versions.newest():
+            properties = {**last.options.properties, **options.properties}
+            comment = options.comment or last.options.comment
+            options = dataclasses.replace(options, comment=comment, properties=properties)
+        else:
+            for name in (table, *options.views):
+                self._refuse_if_foreign(name)
+        return self.write(versions, rows, options)
 
-        written = Observation()
+    def write(
+        self,
+        versions: Versions,
+        rows: DataFrame,
+        options: TableOptions,
+        approve: Callable[[], None] = lambda: None,
+    ) -> Version:
+        """Write the next of the `versions`. `approve` may raise to discard the written rows."""
+        folder, written = versions.next_folder(), Observation()
         writer = rows.observe(written, F.count("*").alias("rows")).write.format("parquet")
-        with session_defaults(rows.sparkSession, WRITE_SETTINGS):
-            if options.bucket_by:
-                # Spark writes buckets only for a table. Dropping an external one keeps its files.
-                carrier = self.qualified(f"{table}_{folder.name}")
-                writer = writer.bucketBy(options.buckets, options.bucket_by)
-                writer.saveAsTable(carrier, path=folder.path)
-                self.spark.sql(f"DROP TABLE {carrier}")
-            else:
-                writer.save(folder.path)
-
-        columns, row_count = rows.schema.toNullable().toDDL(), written.get["rows"]
-        definition = {"columns": columns, "options": asdict(options), "row_count": row_count}
-        folder.write_note(_DEFINITION_FILE, json.dumps(definition))
-        return Version(table, folder, columns, options, row_count)
+        try:
+            with session_defaults(rows.sparkSession, WRITE_SETTINGS):
+                if options.bucket_by:
+                    # Spark writes buckets only for a table. An external one leaves its files.
+                    carrier = self.qualified(f"{versions.table}_{folder.name}")
+                    writer = writer.bucketBy(options.buckets, options.bucket_by)
+                    writer.saveAsTable(carrier, path=folder.path)
+                    self.spark.sql(f"DROP TABLE {carrier}")
+                else:
+                    writer.save(folder.path)
+            approve()
+        except Exception:
+            folder.remove()
+            raise
+        columns = rows.schema.toNullable().toDDL()
+        return Version.complete(versions.table, folder, columns, options, written.get["rows"])
 
     def publish(self, version: Version) -> Version:
-        """Make a staged version the table.
-
-        This is one atomic step unless the columns or options change. The catalog entry is then
-        made anew, and `recover` completes that if the run stops halfway.
-        """
-        name, shown = self.qualified(version.table), self.current(version.table)
-        location = f"LOCATION {sql_text(version.folder.path)}"
-        if shown and (shown.columns, shown.options) == (version.columns, version.options):
-            self.spark.sql(f"ALTER TABLE {name} SET {location}")
-        else:
-            if shown:
-                self.spark.sql(f"DROP TABLE {name}")
-            clauses = f"USING parquet {location} {version.options.as_sql()}"
-            self.spark.sql(f"CREATE TABLE {name} ({version.columns}) {clauses}")
-
-        if isinstance(version.folder, OwnFolder) and self._keep_versions:
-            own = self._published[version.table]
-            own[:] = [folder for folder in own if folder != version.folder] + [version.folder]
-            while len(own) > self._keep_versions:
-                own.pop(0).remove()
+        """Make a staged version, with any changes on top of it, the table. This is atomic."""
+        table, options = version.table, version.options
+        self._define_view(table, self._query_for(version), options)
+        for view, query in options.views.items():
+            self._define_view(view, query.format(table=self.qualified(table)), options)
+
+        if isinstance(version.folder, OwnFolder):
+            own, now = self._published[table], time.time()
+            own.setdefault(version.folder, now)
+            for folder, replaced_at in zip(list(own), list(own.values())[1:]):
+                if now - replaced_at >= self.retention.total_seconds():
+                    self._retire(table, folder)
         return version
 
     def recover(self, *tables: str) -> None:
@@ -218,41 +197,130 @@ class Namespace:
         stopped earlier, and restores the tables in a catalog that does not outlive its session.
         """
         for table in tables or self._stored_tables():
-            versions = (_read_version(table, f) for f in reversed(self._version_folders(table)))
-            newest = next(filter(None, versions), None)
-            shown = newest and self.current(table)
-            if newest and not (shown and shown.folder.name == newest.folder.name):
-                self.publish(newest)
-
-    def superseded(self, *tables: str) -> list[str]:
-        """Paths of the replaced and abandoned versions of the tables, or of all, oldest first."""
-        paths = []
-        for table in tables or self._stored_tables():
-            folders = self._version_folders(table)
-            if shown := folders and self.current(table):
-                paths += [folder.path for folder in folders if folder.name < shown.folder.name]
-        return paths
+            shown = self.exists(table) and self.details(table).get("View Text")
+            if newest := self.versions(table).newest():
+                is_whole = all(map(self.exists, newest.options.views))
+                if shown != self._query_for(newest) or not is_whole:
+                    self.publish(newest)
+
+    def adopt(self, *tables: str) -> list[str]:
+        """Let the jobs take over tables that were made by other means, and return their names.
+
+        Each is renamed to `<table>_original` and never written to. Its name goes on showing its
+        rows, comment and properties until a job replaces or upserts it. Readers miss the table for
+        the moment between the two steps, and an adoption that stopped there must be repeated.
+        Tables that are absent, or this library's already, are skipped.
+        """
+        adopted = []
+        for table in tables:
+            original = f"{table}_original"
+            if self.exists(table) and _MARK not in self.properties(table):
+                renaming = f"{self.qualified(table)} RENAME TO {self.qualified(original)}"
+                self.spark.sql(f"ALTER TABLE {renaming}")
+            if self.exists(original) and not self.exists(table):
+                comment = self.details(original).get("Comment")
+                options = TableOptions(comment, self.properties(original))
+                self._define_view(table, f"SELECT * FROM {self.qualified(original)}", options)
+                adopted.append(table)
+        return adopted
+
+    def superseded(self, *tables: str, older_than: timedelta = timedelta()) -> list[Folder]:
+        """Folders of the tables, or of all, that were replaced at least so long ago, oldest first."""
+        found, latest = [], time.time() - older_than.total_seconds()
+        for versions in map(self.versions, tables or self._stored_tables()):
+            folders = versions.folders()
+            complete = filter(None, map(versions.read, reversed(folders)))
+            if settled := next((each for each in complete if each.written_at <= latest), None):
+                found += folders[: folders.index(settled.folder)]
+        return found
+
+    def expire(self, table: str, retention: timedelta | None = None) -> list[str]:
+        """Free the versions that were replaced more than the retention period ago.
+
+        All of them leave the catalog, and those that this object wrote are deleted. Returns the
+        paths of the others, which no reader needs any more.
+        """
+        self.recover(table)
+        age = self.retention if retention is None else retention
+        return [f.path for f in self.superseded(table, older_than=age) if not self._retire(table, f)]
+
+    def _query_for(self, version: Version) -> str:
+        """A query for the rows of a version, whose tables are entered into the catalog if need be."""
+        stem, options = _stem(version.table, version.folder), version.options
+        last = version.changes.newest() if options.bucket_by else None
+        if not last:
+            return f"SELECT * FROM {self._enter(stem, version.columns, version.folder, options)}"
+
+        # Changes may add columns. Sessions cache a table's columns, so each set has its own name.
+        columns = StructType([f for f in StructType.fromDDL(last.columns) if f.name != DELETED])
+        base = self._enter(f"{stem}_base{len(columns)}", columns.toDDL(), version.folder, options)
+        by_commit = f"PARTITIONED BY ({COMMIT} bigint)"
+        name, folder = f"{stem}_changes{len(columns)}", version.changes.parent
+        changes = self._enter(name, last.columns, folder, options, by_commit)
+        self._enter_partitions(changes, version.changes)
+        return latest_state(base, changes, columns.names, options.bucket_by, number_of(last.folder))
+
+    def _enter(
+        self, table: str, columns: str, folder: Folder, options: TableOptions, clause: str = ""
+    ) -> str:
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self.qualified(table)} ({columns}) USING parquet"
+            f" {clause} {buckets_clause(options)} LOCATION {sql_text(folder.path)}"
+        )
+        return self.qualified(table)
+
+    def _enter_partitions(self, table: str, changes: Versions) -> None:
+        known = {row[0] for row in self.spark.sql(f"SHOW PARTITIONS {table}").collect()}
+        named = {f"{COMMIT}={number_of(folder)}": folder for folder in changes.folders()}
+        new = [
+            f"PARTITION ({partition}) LOCATION {sql_text(folder.path)}"
+            for partition, folder in named.items()
+            if partition not in known and changes.read(folder)
+        ]
+        if new:
+            self.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {' '.join(new)}")
+
+    def _define_view(self, view: str, query: str, options: TableOptions) -> None:
+        name, described = self.qualified(view), dict(options.properties)
+        if self.exists(view):
+            self._refuse_if_foreign(view)
+            self.spark.sql(f"ALTER VIEW {name} AS {query}")
+        else:
+            self.spark.sql(f"CREATE VIEW {name} {properties_clause({_MARK: 'true'})} AS {query}")
+        if options.comment:
+            described["comment"] = options.comment
+        if described:
+            self.spark.sql(f"ALTER VIEW {name} SET {properties_clause(described)}")
+
+    def _refuse_if_foreign(self, table: str) -> None:
+        if self.exists(table) and _MARK not in self.properties(table):
+            raise ForeignTableError(self.qualified(table))
 
-    def _stored_tables(self) -> list[str]:
-        return [folder.name for folder in self.folder.subfolders()]
+    def _retire(self, table: str, folder: Folder) -> bool:
+        """Take a version out of the catalog, and tell whether it was this object's to delete."""
+        pattern = sql_text(f"{_stem(table, folder)}*")
+        for entry in self.spark.sql(f"SHOW TABLES IN {self.qualified()} LIKE {pattern}").collect():
+            self.spark.sql(f"DROP TABLE {self.qualified(entry.tableName)}")
+        own = next((each for each in self._published[table] if each.name == folder.name), None)
+        if own:
+            own.remove()
+            del self._published[table][own]
+        return own is not None
 
-    def _version_folders(self, table: str) -> list[Folder]:
-        return [f for f in (self.folder / table).subfolders() if _VERSION_NAME.fullmatch(f.name)]
+    def _stored_tables(self) -> list[str]:
+        names = (folder.name for folder in self.folder.subfolders())
+        return [name for name in names if self.versions(name).folders()]
 
     def _describe(self, subject: str) -> dict[str, str]:
         return {row[0]: row[1] for row in self.spark.sql(f"DESCRIBE {subject}").collect()}
 
 
-def scratch_namespace(spark: SparkSession, keep_versions: int | None = 2) -> Namespace:
+def scratch_namespace(spark: SparkSession, tables: TableNames = TableNames()) -> Namespace:
     """A new, empty namespace in scratch space, for trial runs that must not touch real tables."""
     folder = scratch_folder(spark, "tables")
-    return Namespace(spark, folder.name, folder.path, keep_versions).create()
+    return Namespace(spark, folder.name, folder.path, timedelta.max, tables).create()
 
 
-def _read_version(table: str, folder: Folder) -> Version | None:
-    note = folder.read_note(_DEFINITION_FILE)
-    if note is None:
-        return None
-    stored = json.loads(note)
-    options = TableOptions(**stored["options"])
-    return Version(table, folder, stored["columns"], options, stored["row_count"])
+def _stem(table: str, folder: Folder) -> str:
+    """How the names of a version's own tables begin."""
+    return f"{table}_v{number_of(folder)}_{folder.name[-8:]}"

@@ -7,8 +7,10 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from tillbook.runtime import session_defaults
-from tillbook.sources.namespace import Namespace, TableOptions, sql_name, sql_text
+from tillbook.sources.namespace import Namespace
 from tillbook.sources.scratch import WRITE_SETTINGS
+from tillbook.sources.statements import buckets_clause, sql_name, sql_text
+from tillbook.sources.versions import TableOptions
 
 PartitionValue = int | str | date | None
 
@@ -31,10 +33,13 @@ class PartitionedTable:
     def read(self) -> DataFrame:
         return self.namespace.read(self.name)
 
+    def buckets(self) -> int:
+        return int(self.namespace.details(self.name)["Num Buckets"])
+
     def create_if_absent(self, like: DataFrame, options: TableOptions = TableOptions()) -> None:
         """Create the table with the columns of `like`, over any partitions already stored.
 
-        Stored partitions keep the options that they were written with, whatever `options` says.
+        Stored partitions keep the buckets that they were written with, whatever `options` says.
         """
         if self.namespace.exists(self.name):
             return
@@ -48,7 +53,7 @@ class PartitionedTable:
             f"CREATE TABLE {self._qualified} ({columns}) USING parquet"
             " OPTIONS (partitionOverwriteMode 'DYNAMIC')"
             f" PARTITIONED BY ({sql_name(self.column)} {self.column_type})"
-            f" LOCATION {sql_text(folder.path)} {options.as_sql()}"
+            f" LOCATION {sql_text(folder.path)} {buckets_clause(options)}"
         )
         if was_stored:
             spark.catalog.recoverPartitions(self._qualified)

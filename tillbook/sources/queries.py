@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.times import month_of
 from tillbook.schema import KEY, SILVER
-from tillbook.sources.csv_files import header_check, rows_by_header
+from tillbook.sources.csv_files import rows_by_header
 from tillbook.sources.dataset import feed_files, raw_transactions, stored_silver
 from tillbook.sources.feeds import read_whole_files
-from tillbook.sources.json_files import DAMAGED, audit_files, field_drift, infer_fields
+from tillbook.sources.inspection import audit_and_set_aside, record_deviating_headers
+from tillbook.sources.json_files import field_drift, infer_fields, preview_rows
 from tillbook.sources.json_salvage import salvage_records
 from tillbook.sources.landing import export_feeds, land_files, read_exported_feeds
 from tillbook.sources.namespace import scratch_namespace
@@ -29,6 +30,13 @@ def scan_json_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
         return materialize(infer_fields(read_whole_files(spark, landing.path)))
 
 
+def json_preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the records of landed JSON files as rows, each field in the type that fits it."""
+    landing = scratch_folder(spark, "landing").path
+    land_files(feed_files(spark, data_dir, "json"), landing, "json")
+    return preview_rows(read_whole_files(spark, landing))
+
+
 def overwrite_with_new_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store silver, then replace it under the same name by a definition with other columns."""
     namespace = scratch_namespace(spark)
@@ -44,12 +52,7 @@ def overwrite_with_new_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def json_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge every JSON file, and set aside whole those whose records the bronze load loses."""
-    namespace = scratch_namespace(spark)
-    files = feed_files(spark, data_dir, "json")
-    audit = namespace.store("file_audit", audit_files(files))
-    damaged = audit.where(F.col("verdict").isin(*DAMAGED)).select("file_id", "verdict")
-    namespace.overwrite("quarantined_files", files.join(damaged, "file_id"))
-    return audit
+    return audit_and_set_aside(scratch_namespace(spark), feed_files(spark, data_dir, "json"))
 
 
 def json_salvage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,6 +68,5 @@ def json_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_load_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load CSV files by their header names, and store the list of files whose header deviates."""
     files = feed_files(spark, data_dir, "csv")
-    deviating = header_check(files).where(~F.col("header_standard")).select("file_id", "header")
-    scratch_namespace(spark).overwrite("deviating_headers", deviating)
+    record_deviating_headers(scratch_namespace(spark), files)
     return rows_by_header(files)

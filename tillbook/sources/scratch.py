@@ -55,20 +55,37 @@ def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
     return folder
 
 
-def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
+def materialize(rows: DataFrame, *partition_by: str, inside: OwnFolder | None = None) -> DataFrame:
     """Compute `rows` once into scratch space and return a scan of the result.
 
     This cuts the lineage in a way that survives lost executors. It also tells Spark the true size
     of the rows, so that a later join broadcasts them if they are small and shuffles them if not.
     A filter on the `partition_by` columns reads only the rows that it keeps.
+
+    The result lasts as long as the folder `inside`, or else until the application ends.
     """
     spark = rows.sparkSession
-    folder = scratch_folder(spark, "rows")
+    folder = OwnFolder.inside(inside, "rows") if inside else scratch_folder(spark, "rows")
     with session_defaults(spark, WRITE_SETTINGS):
         rows.write.mode("append").partitionBy(*partition_by).parquet(folder.path)
     return spark.read.schema(rows.schema).parquet(folder.path)
 
 
+class Relay:
+    """Stores the result of each pass of a loop, and removes that of the pass before."""
+
+    def __init__(self) -> None:
+        self._last: OwnFolder | None = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        folder = scratch_folder(rows.sparkSession, "pass")
+        stored = materialize(rows, inside=folder)
+        if self._last:
+            self._last.remove()
+        self._last = folder
+        return stored
+
+
 def _scratch_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

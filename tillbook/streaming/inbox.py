@@ -1,14 +1,13 @@
 """Folders that are read as streams, and replaying the archive through them."""
 
-from collections.abc import Iterator
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.operators.cleanse import spread_raw
 from tillbook.schema import RAW_COLUMNS
-from tillbook.sources.dataset import ARCHIVE_SCHEMA
-from tillbook.sources.feeds import landed_file_id, load_files
+from tillbook.sources.dataset import ARCHIVE_SCHEMA, feed_dates
+from tillbook.sources.feeds import load_files
 from tillbook.sources.namespace import Namespace
 from tillbook.sources.scratch import scratch_folder
 from tillbook.streaming.runner import Runner, StreamJob
@@ -27,24 +26,30 @@ def landed_stream(
 ) -> DataFrame:
     """The raw rows of the files that arrive in a landing area, with `file_id` and `feed_date`."""
     rows = load_files(spark.readStream, landing, file_format, ARCHIVE_SCHEMA, **options)
-    return rows.select(landed_file_id().alias("file_id"), "feed_date", *RAW_COLUMNS)
+    return rows.select("file_id", "feed_date", *RAW_COLUMNS)
 
 
-def deliveries(archive: DataFrame) -> Iterator[DataFrame]:
-    """An archive in two parts: its oldest feed, and the backlog of all later ones."""
-    oldest = F.lit(archive.agg(F.min("feed_date")).first()[0])
-    yield archive.where(F.col("feed_date") == oldest)
-    yield archive.where(F.col("feed_date") > oldest)
+def replay_feeds(
+    namespace: Namespace,
+    feeds: DataFrame,
+    deliver: Callable[[DataFrame], object],
+    job: StreamJob,
+    stream: Callable[[], DataFrame],
+) -> None:
+    """Deliver the feeds one by one in date order, and let a streaming job work off each.
+
+    The job stops after every feed, and is started anew from its stored progress for the next.
+    """
+    for day in feed_dates(feeds) or [None]:
+        deliver(feeds.where(F.col("feed_date") == F.lit(day)))
+        Runner(namespace).run(job, stream())
 
 
 def replay_archive(namespace: Namespace, archive: DataFrame, job: StreamJob) -> None:
-    """Run a streaming job over archived feeds, in date order.
+    """`replay_feeds` for archived raw rows, which pass through an inbox of Parquet files."""
+    with scratch_folder(namespace.spark, "inbox") as inbox:
 
-    The job stops after the oldest feed. It is started anew, from its stored progress, once the
-    other feeds have arrived.
-    """
-    spark = namespace.spark
-    with scratch_folder(spark, "inbox") as inbox:
-        for delivery in deliveries(archive):
-            spread_raw(delivery).write.mode("append").parquet(inbox.path)
-            Runner(namespace).run(job, raw_stream(spark, inbox.path))
+        def deliver(feed: DataFrame) -> None:
+            feed.write.mode("append").parquet(inbox.path)
+
+        replay_feeds(namespace, archive, deliver, job, lambda: raw_stream(namespace.spark, inbox.path))

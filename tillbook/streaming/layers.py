@@ -1,7 +1,7 @@
 """Keeping silver and gold current from a stream.
 
 The stored silver table is the state, so these jobs keep nothing per transaction in memory and
-never have to drop a row for being late.
+never have to drop a row for being late. A batch writes only the rows that it changes.
 """
 
 from pyspark.sql import DataFrame
@@ -9,17 +9,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.operators.cleanse import gate_first, last_delivered
 from tillbook.plans.gold_ledger import GoldLedger, upsert_with_gold
-from tillbook.plans.incremental import silver_table, write_gold
+from tillbook.plans.gold_release import write_gold
+from tillbook.plans.incremental import silver_table
 from tillbook.runtime import small_frame
-from tillbook.schema import KEY, SILVER, VERSION_ORDER
+from tillbook.schema import KEY, VERSION_ORDER
 from tillbook.sources.keyed import KeyedTable
+from tillbook.sources.scratch import materialize, scratch_folder
 from tillbook.streaming.ingest import start_quarantine
 from tillbook.streaming.runner import Runner
 
 COUNTED = "counted_transactions"
 
-_BATCH_VERSIONS = "counted_batch"
-
 
 def start_silver(runner: Runner, raw: DataFrame) -> list[StreamingQuery]:
     """Upsert arriving rows into silver, and append the invalid ones to the errors table.
@@ -33,7 +33,7 @@ def start_silver(runner: Runner, raw: DataFrame) -> list[StreamingQuery]:
     def upsert(batch: DataFrame, batch_id: int) -> None:
         silver.upsert(last_delivered(batch), precedence=["feed_date", *VERSION_ORDER])
 
-    return [runner.for_each_batch(raw, SILVER, upsert), start_quarantine(runner, raw)]
+    return [runner.for_each_batch(raw, silver.name, upsert), start_quarantine(runner, raw)]
 
 
 def start_gold(runner: Runner, raw: DataFrame) -> list[StreamingQuery]:
@@ -51,7 +51,8 @@ def start_gold(runner: Runner, raw: DataFrame) -> list[StreamingQuery]:
         write_gold(namespace, *ledger.summaries())
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        versions = namespace.store(_BATCH_VERSIONS, gate_first(batch))
-        upsert_with_gold(counted, versions, batch_id, VERSION_ORDER)
+        with scratch_folder(namespace.spark, "batch") as work:
+            versions = materialize(gate_first(batch), inside=work)
+            upsert_with_gold(counted, versions, batch_id, VERSION_ORDER)
 
     return [runner.for_each_batch(raw, "gold", update)]

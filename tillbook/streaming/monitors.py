@@ -1,6 +1,8 @@
 """Streaming jobs that watch the feeds: daily traffic, and transactions that stay open."""
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -10,7 +12,10 @@ from tillbook.operators.cleanse import parsed_once, valid_typed
 from tillbook.operators.dedup import latest_per_key
 from tillbook.runtime import concurrently, small_frame
 from tillbook.schema import KEY
+from tillbook.sources.buckets import BucketSize, lined_up
 from tillbook.sources.keyed import KeyedTable
+from tillbook.sources.scratch import materialize, scratch_folder
+from tillbook.sources.versions import TableOptions
 from tillbook.streaming.runner import Runner, batch_log
 
 DAILY_TRAFFIC = "daily_traffic"
@@ -19,7 +24,6 @@ OPEN_ALERTS = "open_alerts"
 
 _STATUS_LOG = "status_log"
 _LIFETIMES = "transaction_lifetimes"
-_TOUCHED = "touched_transactions"
 _CLOCK = "stream_clock"
 
 _CLOSING_STATUSES = ("settled", "voided", "returned")
@@ -65,36 +69,57 @@ def start_open_alerts(
 
     Time is the date of the newest feed. A late row may move a transaction's opening back, and so
     make any of its earlier closings the first one. The closings are therefore kept in a table
-    instead of per-key state, which an id that is sent without end would overflow. Each batch works
-    out anew only the transactions that it mentions.
+    instead of per-key state, which an id that is sent without end would overflow. A batch works out
+    anew only the transactions that it mentions, and writes only their alerts and those that have
+    just come due. All tables are bucketed by id, so no stored row is shuffled.
     """
     namespace, spark = runner.namespace, runner.namespace.spark
-    log, lifetimes = batch_log(namespace, _STATUS_LOG), KeyedTable(namespace, _LIFETIMES, KEY)
-    clock = batch_log(namespace, _CLOCK)
+    log, clock = batch_log(namespace, _STATUS_LOG), batch_log(namespace, _CLOCK)
     nothing = small_frame(spark, [], f"{KEY} string, opened_at timestamp, closed_at timestamp")
-    if not namespace.exists(OPEN_ALERTS):
-        lifetimes.create_if_absent(like=nothing)
-        namespace.overwrite(OPEN_ALERTS, nothing)
+    log.create_if_absent(nothing, TableOptions(bucket_by=KEY, buckets=BucketSize().count(raw, None)))
+    buckets = log.buckets()
+    lifetimes, alerts = (KeyedTable(namespace, n, KEY, buckets) for n in (_LIFETIMES, OPEN_ALERTS))
+    concurrently(spark, *(partial(table.create_if_absent, nothing) for table in (lifetimes, alerts)))
+    patience = max_open_hours * MICROS_PER_HOUR
+
+    def is_overdue(now: int | None) -> Column:
+        # The first test is a plain comparison, which the scan of a table can apply.
+        came_due = F.col("opened_at") < F.timestamp_micros(F.lit(now).cast("long") - patience)
+        closed_in_time = F.unix_micros("closed_at") <= F.unix_micros("opened_at") + patience
+        return came_due & ~closed_in_time.eqNullSafe(True)
 
     def update(batch: DataFrame, batch_id: int) -> None:
         newest_feed = batch.agg(F.max("feed_date").alias("feed_date"))
         concurrently(
             spark,
-            lambda: log.replace_partition(batch_id, _status_changes(batch)),
+            lambda: log.replace_partition(batch_id, _in_buckets(_status_changes(batch), buckets)),
             lambda: clock.replace_partition(batch_id, newest_feed),
         )
-        arrived = log.read().where(F.col(log.column) == batch_id)
-        opened = namespace.store(_TOUCHED, _openings(arrived, lifetimes.read()))
-        lifetimes.upsert(_with_first_closing(opened, log.read()))
-
-        now = clock.read().agg(F.unix_micros(utc_midnight(F.max("feed_date")))).scalar()
-        deadline = F.unix_micros("opened_at") + max_open_hours * MICROS_PER_HOUR
-        overdue = F.least(F.unix_micros("closed_at"), now) > deadline
-        namespace.overwrite(OPEN_ALERTS, lifetimes.read().where(overdue))
+        time = F.unix_micros(utc_midnight("feed_date"))
+        earlier_time = F.when(F.col(clock.column) < batch_id, time)
+        before, now = clock.read().agg(F.max(earlier_time), F.max(time)).first()
+
+        with scratch_folder(spark, "batch") as work:
+            arrived = log.read().where(F.col(log.column) == batch_id)
+            opened = materialize(_openings(arrived, lifetimes), inside=work)
+            touched = _with_first_closing(lined_up(opened, KEY, buckets), log.read())
+            touched = materialize(touched, inside=work)
+            lifetimes.upsert(touched)
+            raised = touched.where(is_overdue(now))
+            if before is not None and now > before:
+                just_due = lifetimes.read().where(is_overdue(now) & ~is_overdue(before))
+                raised = raised.union(just_due).distinct()
+            alerts.replace(alerts.read().join(touched, KEY, "left_semi"), raised)
 
     return [runner.for_each_batch(raw, OPEN_ALERTS, update)]
 
 
+def _in_buckets(changes: DataFrame, buckets: int) -> DataFrame:
+    """Rows gathered by bucket, so that they make few files. Spark splits the bucket of a hot id."""
+    bucket = F.pmod(F.hash(KEY), F.lit(buckets))
+    return changes.withColumn("bucket", bucket).hint("rebalance", "bucket").drop("bucket")
+
+
 def _status_changes(raw: DataFrame) -> DataFrame:
     """The valid, dated rows that open or close a transaction, as `opened_at` or `closed_at`."""
     status, time = F.col("status"), F.col("event_timestamp")
@@ -109,14 +134,11 @@ def _status_changes(raw: DataFrame) -> DataFrame:
     )
 
 
-def _openings(arrived: DataFrame, lifetimes: DataFrame) -> DataFrame:
+def _openings(arrived: DataFrame, lifetimes: KeyedTable) -> DataFrame:
     """The earliest opening, now or before, of each transaction that has a row in `arrived`."""
-    mentioned = arrived.groupBy(KEY).agg(F.min("opened_at").alias("opened_now"))
-    return (
-        mentioned.join(lifetimes, KEY, "left")
-        .select(KEY, F.least("opened_now", "opened_at").alias("opened_at"))
-        .dropna()
-    )
+    times = (F.min(name).alias(name) for name in ("opened_at", "closed_at"))
+    earliest = F.least("old.opened_at", "new.opened_at").alias("opened_at")
+    return lifetimes.changes(arrived.groupBy(KEY).agg(*times)).select(KEY, earliest).dropna()
 
 
 def _with_first_closing(opened: DataFrame, log: DataFrame) -> DataFrame:

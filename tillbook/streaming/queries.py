@@ -1,15 +1,17 @@
-"""Ready-made queries that replay the archive through a streaming job, with one restart."""
+"""Ready-made queries that replay the archive through a streaming job, a feed at a time."""
+
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.plans.incremental import stored_gold
+from tillbook.plans.gold_release import stored_gold
 from tillbook.plans.run_queries import namespace_with_silver
 from tillbook.schema import SILVER
 from tillbook.sources.dataset import feed_files, raw_transactions
 from tillbook.sources.landing import land_files
 from tillbook.sources.namespace import Namespace, scratch_namespace
 from tillbook.sources.scratch import scratch_folder
-from tillbook.streaming.inbox import deliveries, landed_stream, replay_archive
+from tillbook.streaming.inbox import landed_stream, replay_archive, replay_feeds
 from tillbook.streaming.ingest import (
     FIRST_DELIVERIES,
     STREAMED_BRONZE,
@@ -25,7 +27,7 @@ from tillbook.streaming.monitors import (
     start_daily_traffic,
     start_open_alerts,
 )
-from tillbook.streaming.runner import BATCH_ID, Runner, StreamJob
+from tillbook.streaming.runner import BATCH_ID, StreamJob
 
 
 def _replayed(spark: SparkSession, data_dir: str, job: StreamJob) -> Namespace:
@@ -38,9 +40,9 @@ def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch a landing folder and append each JSON file to bronze exactly once."""
     namespace = scratch_namespace(spark)
     with scratch_folder(spark, "landing") as landing:
-        for files in deliveries(feed_files(spark, data_dir, "json")):
-            land_files(files, landing.path, "json")
-            Runner(namespace).run(start_bronze, landed_stream(spark, landing.path))
+        land = partial(land_files, landing=landing.path, file_format="json")
+        stream = partial(landed_stream, spark, landing.path)
+        replay_feeds(namespace, feed_files(spark, data_dir, "json"), land, start_bronze, stream)
     return namespace.read(STREAMED_BRONZE).drop("_ingested_at")
 
 
