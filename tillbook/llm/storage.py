@@ -6,8 +6,12 @@ from tillbook.runtime import session_defaults
 from tillbook.sources.dataset import table_path
 from tillbook.sources.scratch import WRITE_SETTINGS, OwnFolder, scratch_folder
 
-# Once a table is written, nothing reads the shuffle files behind it again.
-_SETTINGS = WRITE_SETTINGS | {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_SETTINGS = WRITE_SETTINGS | {
+    # Once a table is written, nothing reads the shuffle files behind it again.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch on its way to Python exists several times over, all outside the executor's heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
