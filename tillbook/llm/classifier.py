@@ -2,10 +2,11 @@
 
 import math
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import chain, islice
+from itertools import groupby, islice
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.batches import map_batches, map_bytes, rows_of
-from tillbook.llm.columns import with_fields
+from tillbook.llm.columns import whole_text, with_fields
 from tillbook.llm.hashing import GOLDEN, hash_runs, hash_words, mix
 from tillbook.llm.storage import stored, workspace
 
@@ -48,11 +49,12 @@ class Subwords:
 
     def bag(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
         """The different buckets of a text, and the share of its features in each."""
-        buckets, counts = np.empty(0, np.int64), np.empty(0)
-        for more in self.features(text):
+        stretches = self.features(text)
+        buckets, counts = np.unique(np.concatenate([*islice(stretches, 2)]), return_counts=True)
+        for more in stretches:
             buckets, slots = np.unique(np.concatenate((buckets, more)), return_inverse=True)
             counts = np.bincount(slots, np.concatenate((counts, np.ones(len(more)))))
-        return buckets.astype(np.int32), (counts / counts.sum()).astype(np.float32)
+        return buckets, (counts / counts.sum()).astype(np.float32)
 
     def _character_grams(self, words: list[bytes]) -> Iterator[np.ndarray]:
         spaced = b" ".join([b"", *words, b""]).decode(errors="replace")
@@ -131,67 +133,67 @@ def train_classifier(
     output = random.normal(0, training.dimensions**-0.5, (training.dimensions, 2)).astype(np.float32)
     model = SubwordClassifier(subwords, embeddings, output)
     with workspace(docs) as work:
-        examples = stored(_examples(docs, labels, label, subwords, training), work)
-        for number in range(training.rounds):
-            model = _averaged_round(model, examples, training, number)
+        examples = stored(_examples(docs, labels, label, training), work)
+        size = math.ceil(examples.count() / training.shards)
+        for number in range(training.rounds if size else 0):
+            model = _averaged_round(model, examples, partial(_descend, training, number, size), training)
     return model
 
 
-def _examples(
-    docs: DataFrame, labels: DataFrame, label: str, subwords: Subwords, training: Training
-) -> DataFrame:
-    def bags(texts: list[bytes]) -> list[dict]:
-        return [dict(zip(("buckets", "shares"), map(bytes, subwords.bag(text)))) for text in texts]
-
+def _examples(docs: DataFrame, labels: DataFrame, label: str, training: Training) -> DataFrame:
     known = labels.select("doc_id", F.col(label).alias("label")).where("label IN (0, 1)")
     draw = F.xxhash64("doc_id", "label", F.lit(training.seed))
     drawn = known.dropna().distinct().withColumn("draw", draw)
     sample = drawn.orderBy("draw").limit(training.max_examples)
-    texts = (
-        docs.select("doc_id", "text")
+    return (
+        docs.select("doc_id", whole_text().cast("binary").alias("text"))
         .join(F.broadcast(sample), "doc_id")
         .groupBy("draw", F.col("label").cast("int").alias("label"))
         .agg(F.min("text").alias("text"))
     )
-    bag = map_bytes(F.col("text"), bags, "buckets binary, shares binary")
-    return with_fields(texts, bag).drop("text")
 
 
 def _averaged_round(
-    model: SubwordClassifier, examples: DataFrame, training: Training, number: int
+    model: SubwordClassifier, examples: DataFrame, descend: Callable, training: Training
 ) -> SubwordClassifier:
-    """One model of a fixed size comes back from each shard, whatever the size of the corpus."""
-    start = examples.sparkSession.sparkContext.broadcast(model)
-    shard = F.pmod(F.xxhash64("draw", F.lit(number)), F.lit(training.shards)).cast("int")
+    """Each shard descends from `model`. Tasks average the results, so only one model comes back."""
+    start, n_shards = examples.sparkSession.sparkContext.broadcast(model), training.shards
     shards = (
-        examples.withColumn("shard", shard)
-        .repartitionById(training.shards, "shard")
+        examples.repartitionById(n_shards, F.pmod("draw", F.lit(n_shards)).cast("int"))
         .sortWithinPartitions("draw")
-        .select("label", "buckets", "shares")
+        .select("label", "text")
     )
-    size = max(examples.count() // training.shards, 1)
-    descend = partial(_descend, start=start, training=training, number=number, size=size)
-    results = map_batches(shards, descend, "steps long, embeddings binary, output binary").collect()
+    parts = map_batches(shards, partial(descend, start), "part int, steps long, weights binary")
+    by_part = parts.repartitionById(n_shards + 1, "part").sortWithinPartitions("part", "weights")
+    averages = map_batches(by_part, _average, "part int, weights binary").collect()
     start.destroy()
-    if not results:
-        return model
+    output, *embeddings = (np.frombuffer(weights, np.float32) for _, weights in sorted(averages))
+    return SubwordClassifier(
+        model.subwords,
+        np.concatenate(embeddings).reshape(model.embeddings.shape),
+        output.reshape(model.output.shape),
+    )
 
-    def average(name: str) -> np.ndarray:
-        total = sum(result.steps * np.frombuffer(result[name], np.float32) for result in results)
-        return total.reshape(getattr(model, name).shape) / sum(result.steps for result in results)
 
-    return SubwordClassifier(model.subwords, average("embeddings"), average("output"))
+def _average(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    for part, rows in groupby(rows_of(batches), itemgetter(0)):
+        _, steps, weights = zip(*rows)
+        mean = np.average([np.frombuffer(each, np.float32) for each in weights], 0, steps)
+        yield {"part": [part], "weights": [mean.astype(np.float32).tobytes()]}
 
 
 def _descend(
-    batches: Iterator[pa.RecordBatch], start: Broadcast, training: Training, number: int, size: int
+    training: Training, number: int, size: int, start: Broadcast, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[dict]:
-    """Round `number` for a shard of about `size` examples, which stream through."""
-    embeddings, output = start.value.embeddings.copy(), start.value.output.copy()
-    rows, passes, step = rows_of(batches), math.ceil(training.min_steps / size), 0
-    chunks = iter(lambda: list(islice(rows, training.min_steps)), [])
-    for step, (label, *bag) in enumerate(chain.from_iterable(c * passes for c in chunks), 1):
-        buckets, shares = np.frombuffer(bag[0], np.int32), np.frombuffer(bag[1], np.float32)
+    """Round `number` for a shard of about `size` examples, which stream through.
+
+    Yields the output layer as part 0, and the embeddings in as many more parts as there are shards.
+    """
+    model = start.value
+    embeddings, output = model.embeddings.copy(), model.output.copy()
+    bags = ((label, *model.subwords.bag(text)) for label, text in rows_of(batches))
+    passes, step = math.ceil(training.min_steps / size), 0
+    for step, (label, buckets, shares) in enumerate(list(bags) * passes if passes > 1 else bags, 1):
         progress = (number + min(step / (size * passes), 1)) / training.rounds
         rate = training.learning_rate * (1 - progress)
         vectors = embeddings.take(buckets, axis=0)
@@ -202,7 +204,8 @@ def _descend(
         embeddings[buckets] = vectors - np.outer(shares / (shares @ shares), rate * output @ error)
         output -= rate * np.outer(average, error)
     if step:
-        yield {"steps": [step], "embeddings": [bytes(embeddings)], "output": [bytes(output)]}
+        for part, weights in enumerate([output, *np.array_split(embeddings, training.shards)]):
+            yield {"part": [part], "steps": [step], "weights": [weights.tobytes()]}
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:
