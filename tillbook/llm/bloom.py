@@ -51,6 +51,29 @@ class BlockedBloomFilter:
             .drop(block, words)
         )
 
+    def split(self, rows: DataFrame, key: Column) -> tuple[DataFrame, DataFrame]:
+        """The rows whose `key` may be in the set, and those whose key certainly is not."""
+        verdict = f"maybe_{uuid.uuid4().hex}"
+        probed = self.probe(rows, key, verdict)
+        return probed.where(verdict).drop(verdict), probed.where(f"NOT {verdict}").drop(verdict)
+
+
+def rows_with_keys(rows: DataFrame, key: Column, keys: DataFrame) -> DataFrame:
+    """A semi-join with the one column of `keys`. Hardly a row without a partner is shuffled."""
+    possible, _ = BlockedBloomFilter.of(keys).split(rows, key)
+    return _joined(possible, key, keys, "left_semi")
+
+
+def rows_without_keys(rows: DataFrame, key: Column, keys: DataFrame) -> DataFrame:
+    """The other rows. They are scanned twice, which costs less than shuffling them once."""
+    possible, cleared = BlockedBloomFilter.of(keys).split(rows, key)
+    return cleared.union(_joined(possible, key, keys, "left_anti"))
+
+
+def _joined(rows: DataFrame, key: Column, keys: DataFrame, how: str) -> DataFrame:
+    name = f"key_{uuid.uuid4().hex}"
+    return rows.join(keys.toDF(name), key == F.col(name), how)
+
 
 def _block(key: Column, n_blocks: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(n_blocks))

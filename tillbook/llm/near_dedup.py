@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.llm.batches import map_batches, map_bytes, rows_of
+from tillbook.llm.bloom import rows_with_keys, rows_without_keys
 from tillbook.llm.columns import with_fields
 from tillbook.llm.groups import with_company, with_group_figures
 from tillbook.llm.storage import stored, workspace
@@ -61,12 +62,13 @@ def group_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
     A text without words is linked with nothing. So is a row with a null id; it is kept, with a null
     `component_id`. Rows that share an id are one document, linked through any of their texts.
     """
-    texts = docs.select("doc_id", "text")
+    texts = docs.select(F.col("doc_id").cast("long"), "text")
     with workspace(docs) as work:
         sketches = stored(with_fields(texts, _sketch(similarity)).drop("text"), work)
         linkable = sketches.where("doc_id IS NOT NULL AND n_shingles > 0")
         members = stored(_bucket_members(linkable, work), work)
-        candidates = stored(texts.join(members, "doc_id", "left_semi"), work)
+        wanted = stored(members.select("doc_id").distinct(), work)
+        candidates = stored(rows_with_keys(texts, F.col("doc_id"), wanted), work)
 
         central_links = _compare(_around_centres(members, work), candidates, similarity)
         roots = find_roots(stored(central_links, work), work)
@@ -83,8 +85,7 @@ def group_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
 def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The rows that `group_near_copies` keeps, unchanged."""
     copies = group_near_copies(docs, similarity).where("NOT kept")
-    dropped = stored(copies.select(F.col("doc_id").alias("dropped")))
-    return docs.join(dropped, F.col("doc_id") == dropped["dropped"], "left_anti")
+    return rows_without_keys(docs, F.col("doc_id").cast("long"), copies.select("doc_id"))
 
 
 def _sketch(similarity: Similarity) -> Column:
