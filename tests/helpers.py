@@ -9,6 +9,7 @@ from urllib.parse import urlparse
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from tests.datasets import SCHEMAS
@@ -85,3 +86,14 @@ def stored_files(folder):
     """The number of rows in each Parquet file under a folder."""
     files = local(folder.path).rglob("*.parquet")
     return {path: pq.read_metadata(path).num_rows for path in files}
+
+
+def lost_once(rows):
+    """The same rows, from tasks whose first attempt fails when it is nearly done."""
+
+    def fail_at_the_end(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("a lost task, made up for the test")
+
+    return rows.mapInArrow(fail_at_the_end, rows.schema)

@@ -223,7 +223,7 @@ def test_no_csv_line_fails_the_load_or_vanishes(spark, tmp_path):
     lines = [" \t", "header", "A,t,c,r,1,2,k,s" + "," * 21_000, "\x1a", "\x0b\x0c", '"B,\\"b",,"x"']
     (tmp_path / "1.csv").write_bytes("\r\n".join(lines).encode())
     (tmp_path / "2.csv").write_bytes(b"\x1a\rheader\nC")
-    rows = [("A", "t", "c", "r", "1", "2", "k", "s"), ("\x1a",), ('B,"b', None, "x"), ("header",), ("C",)]
+    rows = [tuple("Atcr12ks"), ("\x1a",), ('B,"b', None, "x"), ("header",), ("C",)]
     expected = [row + (None,) * (8 - len(row)) for row in rows]
     assert_same_rows(read_feed(spark, str(tmp_path), "csv"), expected)
 

@@ -1,9 +1,8 @@
 """Jobs that write give the same result if each task is lost once when it is nearly done."""
 
 import pytest
-from pyspark import TaskContext
 
-from tests.helpers import assert_same_rows, rows_of
+from tests.helpers import assert_same_rows, lost_once, rows_of
 from tillbook.plans.incremental import run_rows
 from tillbook.sources.dataset import feed_files, raw_transactions
 from tillbook.sources.landing import export_feeds, land_files, read_exported_feeds
@@ -18,15 +17,6 @@ def session(spark):
     return session
 
 
-def lost_once(rows):
-    def fail_at_the_end(batches):
-        yield from batches
-        if TaskContext.get().attemptNumber() == 0:
-            raise OSError("a lost task, made up for the test")
-
-    return rows.mapInArrow(fail_at_the_end, rows.schema)
-
-
 def test_a_run_counts_and_stores_each_row_once(session, small_data):
     raw = raw_transactions(session, small_data)
     expected = run_rows(scratch_namespace(session), raw, "archive")

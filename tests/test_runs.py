@@ -15,11 +15,26 @@ from tillbook.plans.full_refresh import EXPECTATION_RESULTS, refresh_from_rows
 from tillbook.plans.gold_ledger import GoldLedger, gold_differences, upsert_with_gold
 from tillbook.plans.gold_release import stored_gold
 from tillbook.plans.history import extend_history, feed_changes, initial_history
-from tillbook.plans.incremental import refresh_gold, run_files, run_rows, silver_table, update_silver
+from tillbook.plans.incremental import (
+    refresh_gold,
+    run_files,
+    run_rows,
+    silver_table,
+    update_silver,
+)
 from tillbook.plans.monthly import monthly_silver, upsert_by_month
 from tillbook.plans.repair import backfill, withdraw_feed
 from tillbook.plans.replay import replay_quarantine, standard_repairs
-from tillbook.schema import BRONZE, ERRORS, GOLD_REVENUE, GOLD_UNITS, KEY, RAW_COLUMNS, SILVER, TableNames
+from tillbook.schema import (
+    BRONZE,
+    ERRORS,
+    GOLD_REVENUE,
+    GOLD_UNITS,
+    KEY,
+    RAW_COLUMNS,
+    SILVER,
+    TableNames,
+)
 from tillbook.sources.dataset import raw_transactions, stored_silver
 from tillbook.sources.landing import export_feeds, read_exported_feeds
 from tillbook.sources.namespace import Namespace, scratch_namespace
@@ -212,12 +227,18 @@ def test_a_replay_releases_repaired_rows_once_and_updates_gold(spark, namespace)
     log = replay_quarantine(namespace, standard_repairs())
     assert_same_rows(
         log.select(KEY, "status", "released_rows", "action"),
-        [("A", "voided", 1, "update"), ("B", "returned", 2, "insert"), ("C", "settled", 1, "unchanged")],
+        [
+            ("A", "voided", 1, "update"),
+            ("B", "returned", 2, "insert"),
+            ("C", "settled", 1, "unchanged"),
+        ],
     )
     for _ in range(2):
         assert amounts(namespace) == {"A": 10, "B": 4, "C": 7}
         assert set(rows_of(namespace.read(SILVER), "processed_at")) == {(datetime(2026, 2, 1),)}
-        assert_same_rows(namespace.read(ERRORS).select(KEY, "amount"), [("D", "-1"), (" ", " -4.00")])
+        assert_same_rows(
+            namespace.read(ERRORS).select(KEY, "amount"), [("D", "-1"), (" ", " -4.00")]
+        )
         assert rows_of(namespace.read(GOLD_REVENUE)) == [("Tea", 21, 3)]
         assert replay_quarantine(namespace, standard_repairs()).isEmpty()
 
@@ -259,7 +280,7 @@ def test_a_monthly_upsert_moves_rows_and_spares_other_months(spark, namespace):
     assert files_of_may and files_of_may <= set(table.read().inputFiles())
 
 
-def test_a_monthly_upsert_that_stopped_halfway_is_put_right_by_a_retry(spark, namespace, monkeypatch):
+def test_a_monthly_upsert_that_stopped_is_put_right_by_a_retry(spark, namespace, monkeypatch):
     def stop(*arguments):
         raise OSError("a crash made up for the test")
 

@@ -134,7 +134,9 @@ def test_an_alert_comes_due_without_a_row_of_its_own(spark, namespace, tmp_path)
     assert alerts_after(raw_row("B", feed_date=FEEDS[1])) == [("A",)]
 
 
-@pytest.mark.parametrize("job", [layers.start_silver, layers.start_gold, monitors.start_open_alerts])
+@pytest.mark.parametrize(
+    "job", [layers.start_silver, layers.start_gold, monitors.start_open_alerts]
+)
 def test_a_batch_of_one_row_rewrites_no_state(spark, namespace, tmp_path, job):
     def files_after(rows):
         deliver(tmp_path, rows)

@@ -152,7 +152,7 @@ def test_an_upsert_of_one_row_writes_one_row_and_keeps_every_file(spark, namespa
     after = stored_files(namespace.folder)
     assert before.items() <= after.items() and sum(after.values()) == 5001
     assert set(before) <= set(map(local, table.read().inputFiles()))
-    assert rows_of(table.read().where("id IN (7, 4321)").orderBy("id")) == [(7, "new"), (4321, "old")]
+    assert_same_rows(table.read().where("id IN (7, 4321)"), [(7, "new"), (4321, "old")])
 
 
 def test_only_a_compaction_changes_buckets_and_no_reader_ever_misses_the_table(spark, namespace):

@@ -173,7 +173,9 @@ def _parser() -> argparse.ArgumentParser:
     tables.add_argument("--namespace", required=True, help="schema or catalog.schema")
     tables.add_argument("--location", help="folder of a new namespace (default: in the warehouse)")
     for role, name in TableNames()._asdict().items():
-        tables.add_argument(f"--{role}-table", default=name, metavar="NAME", help=f"default: {name}")
+        tables.add_argument(
+            f"--{role}-table", default=name, metavar="NAME", help=f"default: {name}"
+        )
     tables.add_argument(
         "--retention-hours",
         type=float,

@@ -96,7 +96,7 @@ def stop_upsert(namespace: Namespace, incoming: DataFrame, stop_point: str) -> N
 
 
 def source_drill(namespace: Namespace, sources: Iterable[DataFrame]) -> DataFrame:
-    """Offer each source to the upsert of silver. Tell its `outcome` and how silver stood after it."""
+    """Offer each source to the upsert of silver. Tell the `outcome` and how silver then stood."""
     silver, attempts = silver_table(namespace), []
     for number, source in enumerate(sources, start=1):
         try:

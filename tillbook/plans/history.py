@@ -59,7 +59,8 @@ def extend_history(history: DataFrame, archive: DataFrame) -> DataFrame:
     A version holds from the feed that brought it until just before the next one. A state that
     equals the one before it is no new version, so loading the same feeds again adds nothing.
     """
-    fed, untouched = (history.join(_fed_ids(archive), KEY, how) for how in ("left_semi", "left_anti"))
+    fed_ids = _fed_ids(archive)
+    fed, untouched = (history.join(fed_ids, KEY, how) for how in ("left_semi", "left_anti"))
     known = _states(fed, F.col("valid_from")).withColumn("is_loaded", F.lit(False))
     loaded = _states(feed_versions(archive), F.col("feed_date"))
     in_turn = _in_turn("feed_date", "is_loaded")

@@ -68,8 +68,8 @@ def update_silver(
     """Gate stored bronze: replace errors by its bad rows, and upsert the rest into silver.
 
     Within a feed the event time decides between versions. Between feeds arrival does, so a late
-    feed overwrites newer events. Without a `run_time`, rows are stamped with the time at which bronze
-    was loaded, so a retry changes nothing at all. Returns the sizes of errors and silver.
+    feed overwrites newer events. Without a `run_time`, rows are stamped with the time at which
+    bronze was loaded, so a retry changes nothing at all. Returns the sizes of errors and silver.
     """
     return _gate_bronze(namespace, run_time, extra_faults), silver_table(namespace).read().count()
 
@@ -116,13 +116,16 @@ def run_files(
     return run_rows(namespace, raw, source_path, run_time, extra_faults)
 
 
-def _gate_bronze(namespace: Namespace, run_time: datetime | None, extra_faults: Rules | None) -> int:
+def _gate_bronze(
+    namespace: Namespace, run_time: datetime | None, extra_faults: Rules | None
+) -> int:
     """Replace errors and upsert silver. Returns the size of errors."""
     faults = {**standard_faults(), **(extra_faults or {})}
     accepted, rejected = split_by_faults(namespace.read(namespace.tables.bronze), faults)
     stamp = audit_time(run_time) if run_time else F.col("_ingested_at")
     errors = rejected.withColumn("quarantined_at", stamp)
-    latest = latest_versions(standardize(accepted.withColumn("processed_at", stamp), "processed_at"))
+    stamped = accepted.withColumn("processed_at", stamp)
+    latest = latest_versions(standardize(stamped, "processed_at"))
     error_rows, upserted_rows = concurrently(
         namespace.spark,
         lambda: namespace.overwrite(namespace.tables.errors, errors).row_count,

@@ -47,8 +47,9 @@ def replay_quarantine(
     valid version in stored bronze still wins. Rows that fail again stay in errors, unrepaired.
 
     Returns the table `replay_log`: for each id with a released row, its silver row afterwards, the
-    number of `released_rows`, and whether the `action` was an insert, an update or left it unchanged.
-    Errors is replaced last, so a replay that stops can be repeated, and a second one changes nothing.
+    number of `released_rows`, and whether the `action` was an insert, an update or left it
+    unchanged. Errors is replaced last, so a replay that stops can be repeated, and a second one
+    changes nothing.
     """
     tables, silver = namespace.tables, silver_table(namespace)
     passes = ~has_fault({**standard_faults(), **(extra_faults or {})})
@@ -58,8 +59,8 @@ def replay_quarantine(
 
     with scratch_folder(namespace.spark, "replay") as work:
         advised = with_suggested_ids(errors, accepted, "original")
-        repaired = advised.select("original.*", "original", "suggested_id").withColumns(repaired_fields)
-        repaired = materialize(repaired, inside=work)
+        fields = advised.select("original.*", "original", "suggested_id")
+        repaired = materialize(fields.withColumns(repaired_fields), inside=work)
         winners = materialize(_winners(repaired.where(passes), accepted), inside=work)
 
         processed_at = audit_time(run_time) if run_time else F.col("_ingested_at")
@@ -82,5 +83,6 @@ def _winners(released: DataFrame, accepted: DataFrame) -> DataFrame:
 
 
 def _action() -> Column:
-    old, new = (F.struct(*(f"{side}.{name}" for name in TYPED_COLUMNS[1:])) for side in ("old", "new"))
+    values = [name for name in TYPED_COLUMNS if name != KEY]
+    old, new = (F.struct(*(f"{side}.{name}" for name in values)) for side in ("old", "new"))
     return F.when(F.isnull("old"), "insert").when(old == new, "unchanged").otherwise("update")

@@ -236,7 +236,7 @@ def silver_stage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repair missing ids and signed refunds in the errors table, and list what that does to silver."""
+    """Repair missing ids and signed refunds among the errors, and list the effects on silver."""
     return replay_quarantine(_after_silver_stage(spark, data_dir), standard_repairs())
 
 

@@ -3,7 +3,9 @@ WITH released AS (
         if(rejected.id_is_missing, known.transaction_id, rejected.transaction_id) AS transaction_id,
         if(rejected.amount_is_negative, abs(rejected.amount), rejected.amount) AS amount
     )
-    FROM (SELECT *, row_number() OVER () AS nth FROM typed_rows WHERE error_reason <> '') AS rejected
+    FROM (
+        SELECT *, row_number() OVER () AS nth FROM typed_rows WHERE error_reason <> ''
+    ) AS rejected
     LEFT JOIN valid_rows AS known
         ON known.customer_id = if(rejected.id_is_missing, rejected.customer_id, NULL)
         AND known.amount = rejected.amount AND isfinite(known.amount)
@@ -37,8 +39,8 @@ SELECT
         WHEN s.processed_at IS NULL THEN 'insert'
         WHEN (w.event_timestamp, w.event_date, w.customer_id, w.region, w.amount, w.quantity,
                 w.category, w.status)
-            IS NOT DISTINCT FROM (s.event_timestamp, s.event_date, s.customer_id, s.region, s.amount,
-                s.quantity, s.category, s.status)
+            IS NOT DISTINCT FROM (s.event_timestamp, s.event_date, s.customer_id, s.region,
+                s.amount, s.quantity, s.category, s.status)
             THEN 'unchanged'
         ELSE 'update'
     END AS action

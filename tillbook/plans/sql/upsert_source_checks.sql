@@ -2,7 +2,8 @@ WITH sources AS (
     SELECT 1 AS attempt, 'missing_column' AS outcome, count(*) AS source_rows, 0 AS repeated_ids
     FROM latest_valid_rows
     UNION ALL
-    SELECT 2, if(max(n) > 1, 'repeated_key', 'applied'), coalesce(sum(n), 0), count(*) FILTER (n > 1)
+    SELECT
+        2, if(max(n) > 1, 'repeated_key', 'applied'), coalesce(sum(n), 0), count(*) FILTER (n > 1)
     FROM (SELECT count(*) AS n FROM valid_rows GROUP BY transaction_id)
     UNION ALL
     SELECT 3, 'applied', count(*), 0 FROM latest_valid_rows

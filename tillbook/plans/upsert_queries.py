@@ -36,7 +36,9 @@ def _silver_rows_by_feed(archive: DataFrame) -> dict[date, DataFrame]:
     """What each feed offers to silver, oldest feed first. The archive is cleansed only once."""
     versions = feed_versions(archive).withColumn("processed_at", utc_midnight("feed_date"))
     stored, days = concurrently(
-        archive.sparkSession, lambda: materialize(versions, "feed_date"), lambda: feed_dates(archive)
+        archive.sparkSession,
+        lambda: materialize(versions, "feed_date"),
+        lambda: feed_dates(archive),
     )
     return {day: stored.where(F.col("feed_date") == day).drop("feed_date") for day in days}
 
@@ -109,7 +111,8 @@ def upsert_source_checks(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: materialize(gate_first(archive).withColumn("processed_at", stamp)),
     )
     repeated = valid_typed(archive).withColumn("processed_at", stamp)
-    respelled = latest.select(*(F.col(name).alias(name.upper()) for name in reversed(latest.columns)))
+    backwards = latest.columns[::-1]
+    respelled = latest.select(*backwards).toDF(*map(str.upper, backwards))
     return source_drill(namespace, [latest.drop("amount"), repeated, respelled])
 
 

@@ -49,7 +49,9 @@ def amount_limits(silver: DataFrame, clipping: Clipping = Clipping()) -> DataFra
             if limits.where(rounds == passes).isEmpty():
                 break
     removed = (F.col("total") - kept).alias("removed_count")
-    return limits.select("category", rounds, kept, removed, "lowest_kept", "highest_kept", "mean_kept")
+    return limits.select(
+        "category", rounds, kept, removed, "lowest_kept", "highest_kept", "mean_kept"
+    )
 
 
 def _ranges(histogram: DataFrame, *carried: str) -> DataFrame:

@@ -136,7 +136,7 @@ def with_suggested_ids(
     max_gap_hours: int = 720,
     rows_per_slice: int = ROWS_PER_SLICE,
 ) -> DataFrame:
-    """For each raw row without an id, the archive's valid row with its basket that is nearest in time.
+    """For each raw row without an id, the valid archived row with its basket nearest in time.
 
     Every row is returned, with the `carried` columns, its time and basket, and the `suggested_id`
     and `gap_micros`, which are null if it has an id or there is no such row.
@@ -146,7 +146,8 @@ def with_suggested_ids(
     """
     moment, at = [*_BASKET, "event_timestamp"], F.unix_micros("event_timestamp")
     flagged = raw.withColumn("lacks_id", standard_faults()["missing_transaction_id"])
-    rows = materialize(standardize(flagged, *carried, "lacks_id").select(*carried, *moment, "lacks_id"))
+    typed = standardize(flagged, *carried, "lacks_id")
+    rows = materialize(typed.select(*carried, *moment, "lacks_id"))
     sought = rows.where("lacks_id").select(*moment).dropna().where(is_finite("amount"))
 
     # The join needs both sides as plain shuffles to split a hot basket, hence the stored baskets.

@@ -21,7 +21,7 @@ class BucketSize:
     most: int = 64 * 2**20
 
     def count(self, rows: DataFrame, size: int | None) -> int:
-        """Buckets for `rows` of this size, if it is known: one per core, as far as the limits allow.
+        """Buckets for `rows` of this size, if known: one per core, as far as the limits allow.
 
         The number is rounded up to a power of two, so that it seldom changes as the table grows.
         """

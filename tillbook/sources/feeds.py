@@ -103,7 +103,9 @@ def _landed_file_id() -> Column:
     return F.substring_index("_metadata.file_name", ".", 1).try_cast("bigint")
 
 
-def _csv_rows(reader: DataFrameReader | DataStreamReader, path: str, schema: StructType) -> DataFrame:
+def _csv_rows(
+    reader: DataFrameReader | DataStreamReader, path: str, schema: StructType
+) -> DataFrame:
     """Read CSV as lines of text, which tasks share out even within one file.
 
     Spark's CSV reader fails on a line with very many fields, and skips one of control characters.

@@ -44,13 +44,13 @@ class Folder:
         names = sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
         return [self / name for name in names]
 
-    def write_note(self, name: str, text: str) -> None:
-        """Create a small text file. It appears whole or not at all."""
+    def write_note(self, name: str, content: str | bytes) -> None:
+        """Create a small file. It appears whole or not at all."""
         file_system, final = (self / name)._open()
         draft = final.suffix(".draft")
         stream = file_system.create(draft)
         try:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         finally:
             stream.close()
         if not file_system.rename(draft, final):

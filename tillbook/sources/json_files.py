@@ -92,10 +92,10 @@ def infer_fields(files: DataFrame) -> DataFrame:
 
 
 def preview_rows(files: DataFrame, max_fields: int = 1000) -> DataFrame:
-    """Every object of the files as a row, with one column per field in the type that `infer_fields` finds.
+    """Every object as a row, with one column per field in the type that `infer_fields` finds.
 
-    The columns are in the order of their names, and names that differ only in case are told apart by
-    underscores at the end. Raises ValueError beyond `max_fields`, where names are probably data.
+    The columns are in the order of their names, and names that differ only in case are told apart
+    by underscores at the end. Raises ValueError beyond `max_fields`, where names are probably data.
     """
     fields = infer_fields(files).orderBy("field_name").limit(max_fields + 1).collect()
     if len(fields) > max_fields:
@@ -147,7 +147,7 @@ def _storable(shape: DataType) -> DataType:
     """The type, with text for parts that are always null, of mixed kinds or ambiguously named."""
     if isinstance(shape, ArrayType):
         return ArrayType(_storable(shape.elementType))
-    if isinstance(shape, StructType) and 0 < len(shape) == len({name.lower() for name in shape.names}):
+    if isinstance(shape, StructType) and 0 < len(shape) == len({*map(str.lower, shape.names)}):
         return StructType([StructField(part.name, _storable(part.dataType)) for part in shape])
     return StringType() if shape.typeName() in ("struct", "variant", "void") else shape
 

@@ -120,7 +120,7 @@ class KeyedTable:
         return staged.row_count
 
     def _base(self) -> Version:
-        """The newest base. A table that was adopted, or stored without buckets, is copied to one."""
+        """The newest base. An adopted table, or one stored without buckets, is copied to one."""
         newest = self.namespace.versions(self.name).newest()
         is_keyed = newest and newest.options.bucket_by == self.key
         return newest if is_keyed else self.overwrite(self.read())

@@ -225,7 +225,7 @@ class Namespace:
         return adopted
 
     def superseded(self, *tables: str, older_than: timedelta = timedelta()) -> list[Folder]:
-        """Folders of the tables, or of all, that were replaced at least so long ago, oldest first."""
+        """Folders of the tables, or of all, replaced at least so long ago, oldest first."""
         found, latest = [], time.time() - older_than.total_seconds()
         for versions in map(self.versions, tables or self._stored_tables()):
             folders = versions.folders()
@@ -242,10 +242,11 @@ class Namespace:
         """
         self.recover(table)
         age = self.retention if retention is None else retention
-        return [f.path for f in self.superseded(table, older_than=age) if not self._retire(table, f)]
+        expired = self.superseded(table, older_than=age)
+        return [folder.path for folder in expired if not self._retire(table, folder)]
 
     def _query_for(self, version: Version) -> str:
-        """A query for the rows of a version, whose tables are entered into the catalog if need be."""
+        """A query for the rows of a version. Its tables are entered into the catalog first."""
         stem, options = _stem(version.table, version.folder), version.options
         last = version.changes.newest() if options.bucket_by else None
         if not last:

@@ -39,6 +39,10 @@ class OwnFolder(Folder):
         file_system, path = self._open()
         file_system.delete(path, True)
 
+    def remove_at_exit(self) -> None:
+        file_system, path = self._open()
+        file_system.deleteOnExit(path)
+
     def __enter__(self) -> "OwnFolder":
         return self
 
@@ -49,9 +53,8 @@ class OwnFolder(Folder):
 def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
     """Make an empty folder in scratch space. It is removed when the application ends."""
     folder = OwnFolder.inside(Folder(spark, _scratch_root(spark)), f"tillbook_{purpose}")
-    file_system, path = folder._open()
-    file_system.mkdirs(path)
-    file_system.deleteOnExit(path)
+    folder.create()
+    folder.remove_at_exit()
     return folder
 
 
@@ -93,5 +96,7 @@ def _scratch_root(spark: SparkSession) -> str:
         return Folder(spark, root).qualified()
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillbook_"))
+    own_root = OwnFolder(spark, f"file://{tempfile.mkdtemp(prefix='tillbook_')}")
+    own_root.remove_at_exit()
+    context.setCheckpointDir(own_root.path)
     return context.getCheckpointDir()

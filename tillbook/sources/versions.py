@@ -63,7 +63,7 @@ class Versions:
 
     def folders(self) -> list[Folder]:
         """All of them, complete or not, oldest first."""
-        return [folder for folder in self.parent.subfolders() if _VERSION_NAME.fullmatch(folder.name)]
+        return [each for each in self.parent.subfolders() if _VERSION_NAME.fullmatch(each.name)]
 
     def next_folder(self) -> OwnFolder:
         number = max(map(number_of, self.folders()), default=0) + 1

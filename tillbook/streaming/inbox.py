@@ -1,6 +1,7 @@
 """Folders that are read as streams, and replaying the archive through them."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,4 +53,5 @@ def replay_archive(namespace: Namespace, archive: DataFrame, job: StreamJob) ->
         def deliver(feed: DataFrame) -> None:
             feed.write.mode("append").parquet(inbox.path)
 
-        replay_feeds(namespace, archive, deliver, job, lambda: raw_stream(namespace.spark, inbox.path))
+        stream = partial(raw_stream, namespace.spark, inbox.path)
+        replay_feeds(namespace, archive, deliver, job, stream)

@@ -76,10 +76,11 @@ def start_open_alerts(
     namespace, spark = runner.namespace, runner.namespace.spark
     log, clock = batch_log(namespace, _STATUS_LOG), batch_log(namespace, _CLOCK)
     nothing = small_frame(spark, [], f"{KEY} string, opened_at timestamp, closed_at timestamp")
-    log.create_if_absent(nothing, TableOptions(bucket_by=KEY, buckets=BucketSize().count(raw, None)))
+    by_id = TableOptions(bucket_by=KEY, buckets=BucketSize().count(raw, size=None))
+    log.create_if_absent(nothing, by_id)
     buckets = log.buckets()
     lifetimes, alerts = (KeyedTable(namespace, n, KEY, buckets) for n in (_LIFETIMES, OPEN_ALERTS))
-    concurrently(spark, *(partial(table.create_if_absent, nothing) for table in (lifetimes, alerts)))
+    concurrently(spark, *(partial(each.create_if_absent, nothing) for each in (lifetimes, alerts)))
     patience = max_open_hours * MICROS_PER_HOUR
 
     def is_overdue(now: int | None) -> Column:
