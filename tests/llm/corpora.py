@@ -22,7 +22,7 @@ ODD_TEXTS = [
     "one  two\tthree\nfour ",
     "İstanbul ISPARTA ırmak Straße ÉCOLE école ΟΔΟΣ",
     "no\xa0break em line\x85next\x1cfile \xa0 　x",
-    "nul\x00byte and \x00",
+    "nul\x00byte and \x00 \x01 \x00",
     "日本語のテキスト 😀 👨‍👩‍👧 é ́",
     "it's  they'RE   we'll\n\n\n x \n",
     "<|endoftext|> a<|startoftext|>b",

@@ -74,11 +74,11 @@ def test_split_characters_unknown_ids_and_null(spark, vocabulary):
 
 
 def test_forgetting_words_does_not_change_ids(vocabulary, monkeypatch):
-    monkeypatch.setattr(wordwise, "_REMEMBERED_WORDS", 20)
-    encoder = WordwiseEncoder(vocabulary.tokenizer(), bytes.split)
+    monkeypatch.setattr(wordwise, "_REMEMBERED_BYTES", 3000)
+    encoder = WordwiseEncoder(vocabulary.tokenizer())
     ids_of = independent_encoder(vocabulary)
     for text in (prose(seed, 80) for seed in range(10)):
-        assert encoder.encode(text.encode()) == packed(sum(map(ids_of, text.split()), []))
+        assert encoder.encode([b"", text.encode()]) == [b"", packed(ids_of(text))]
 
 
 def test_every_byte_has_a_visible_character_of_its_own():

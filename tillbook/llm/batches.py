@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType, StructType
 
-_SLICE_BYTES = 2**20
 _LIBRARY = Path(__file__).resolve().parents[1]
 
 
@@ -28,8 +27,13 @@ def slices(sizes: Sequence[int], limit: int) -> Iterator[slice]:
     return (slice(start, end) for start, end in pairwise([*cuts.tolist(), len(sizes)]))
 
 
-def map_bytes(values: Column, convert: Callable[[list[bytes]], Sequence], returns: str) -> Column:
-    """Apply `convert` to the bytes of a column, about a megabyte at a time. Null counts as empty.
+def map_bytes(
+    values: Column,
+    convert: Callable[[list[bytes]], Sequence],
+    returns: str,
+    slice_bytes: int = 2**20,
+) -> Column:
+    """Apply `convert` to the bytes of a column, `slice_bytes` at a time. Null counts as empty.
 
     It must give one value of the type `returns` for each value that it gets.
     """
@@ -39,7 +43,7 @@ def map_bytes(values: Column, convert: Callable[[list[bytes]], Sequence], return
 
     def convert_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            for part in slices(pc.binary_length(batch), _SLICE_BYTES):
+            for part in slices(pc.binary_length(batch), slice_bytes):
                 yield pa.array(convert(batch[part].to_pylist()), arrow_type)
 
     return F.arrow_udf(convert_batches, result_type)(F.coalesce(values.cast("binary"), F.lit(b"")))

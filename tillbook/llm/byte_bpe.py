@@ -1,7 +1,6 @@
 """Byte-level BPE: from text to token ids with their offsets, and back."""
 
 import base64
-import re
 from dataclasses import dataclass, field
 from functools import lru_cache
 from pathlib import Path
@@ -15,15 +14,11 @@ from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 
 from tillbook.llm.batches import map_bytes
 from tillbook.llm.columns import with_fields
-from tillbook.llm.wordwise import TOKEN_ID, WordwiseEncoder
+from tillbook.llm.wordwise import ENCODER_SLICE_BYTES, TOKEN_ID, Encoder, WordwiseEncoder
 
 # The usual split of byte-level vocabularies: contractions, letters, digits, signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Under that pattern, a match always begins at a space that precedes something visible. The bytes
-# listed here are ASCII white space and those with which any other white space begins in UTF-8.
-_UP_TO_NEXT_WORD = re.compile(rb"(?s).[^ ]*(?: (?![^\s\xc2\xe1-\xe3])[^ ]*)*+")
-
 
 def _byte_characters() -> str:
     """A visible character for each byte: itself in Latin-1, or else the next one from U+0100."""
@@ -91,8 +86,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, offsets: bool = True) -> Dat
     def encode_texts(texts: list[bytes]) -> list[dict]:
         encoder, lengths = _encoder(vocabulary), np.asarray(pc.binary_length(_bytes_of(vocabulary)))
         records = []
-        for text in texts:
-            packed = encoder.encode(text)
+        for text, packed in zip(texts, encoder.encode(texts)):
             ids = np.frombuffer(packed, TOKEN_ID)
             spans = _character_spans(text, lengths[ids]) if offsets else {}
             records.append({"token_ids": packed, "n_tokens": len(ids), **spans})
@@ -101,7 +95,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, offsets: bool = True) -> Dat
     returns = "token_ids binary, n_tokens long"
     if offsets:
         returns += ", token_starts array<int>, token_ends array<int>"
-    return with_fields(docs, map_bytes(F.make_valid_utf8("text"), encode_texts, returns))
+    tokens = map_bytes(F.make_valid_utf8("text"), encode_texts, returns, ENCODER_SLICE_BYTES)
+    return with_fields(docs, tokens)
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -128,10 +123,11 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 
 @lru_cache(maxsize=1)
-def _encoder(vocabulary: Vocabulary) -> WordwiseEncoder:
+def _encoder(vocabulary: Vocabulary) -> Encoder:
+    """Under the usual pattern, a match begins at the last character of each run of white space."""
     if vocabulary.pattern == SPLIT_PATTERN:
-        return WordwiseEncoder(vocabulary.tokenizer(), _UP_TO_NEXT_WORD.findall)
-    return WordwiseEncoder(vocabulary.tokenizer(), lambda text: [text])
+        return WordwiseEncoder(vocabulary.tokenizer())
+    return Encoder(vocabulary.tokenizer())
 
 
 @lru_cache(maxsize=1)

@@ -16,10 +16,16 @@ from tillbook.llm.batches import map_batches, map_bytes, rows_of
 from tillbook.llm.bins import place
 from tillbook.llm.columns import bind, with_fields
 from tillbook.llm.storage import stored
-from tillbook.llm.wordwise import TOKEN_ID, WordwiseEncoder
+from tillbook.llm.wordwise import (
+    ENCODER_SLICE_BYTES,
+    TOKEN_ID,
+    Encoder,
+    WordwiseEncoder,
+    cut_into_words,
+)
 
 _PIECE_COLUMNS = ("doc_id", "piece", "start", "length", "token_ids")
-# A tokenizer that gives this the ids of its words, one by one, is taken to drop white space.
+# A tokenizer that gives this the ids of its words, one by one, is taken to do so for any text.
 _WHITE_SPACE_SAMPLE = " It's 42,\tof  the\nday \r\n's\x0b(a)\x0cé "
 
 
@@ -39,7 +45,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity:
 
     def tokenize(texts: list[bytes]) -> list[bytes]:
         encoder, end = _encoder(definition), end_id.to_bytes(width, "little")
-        return [encoder.encode(text) + end for text in texts]
+        return [ids + end for ids in encoder.encode(texts)]
 
     def pieces(ids: Column) -> Column:
         def piece(start: Column, number: Column) -> Column:
@@ -49,7 +55,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity:
         total = (F.octet_length(ids) / width).cast("long")
         return F.transform(F.sequence(F.lit(0), total - 1, F.lit(capacity)), piece)
 
-    tokenized = map_bytes(F.col("text"), tokenize, "binary")
+    tokenized = map_bytes(F.col("text"), tokenize, "binary", ENCODER_SLICE_BYTES)
     return docs.select("doc_id", F.inline(bind(tokenized, pieces))).toDF(*_PIECE_COLUMNS)
 
 
@@ -101,11 +107,11 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
 
 
 @lru_cache(maxsize=1)
-def _encoder(definition: str) -> WordwiseEncoder:
+def _encoder(definition: str) -> Encoder:
     tokenizer, sample = Tokenizer.from_str(definition), _WHITE_SPACE_SAMPLE.encode()
-    by_word = WordwiseEncoder(tokenizer, bytes.split)
-    by_text = WordwiseEncoder(tokenizer, lambda text: [text])
-    return by_word if by_word.encode(sample) == by_text.encode(sample) else by_text
+    by_text, words = Encoder(tokenizer), cut_into_words([sample])[0].as_py()
+    goes_by_words = by_text.encode([sample]) == [b"".join(by_text.encode(words))]
+    return WordwiseEncoder(tokenizer) if goes_by_words else by_text
 
 
 def _pack_pools(batches: Iterator[pa.RecordBatch], capacity: int, n_pools: int) -> Iterator[dict]:

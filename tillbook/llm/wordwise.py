@@ -1,19 +1,33 @@
 """Tokenizing each different word once."""
 
 import os
-from collections.abc import Callable, Sequence
-from itertools import filterfalse
-from struct import pack
+from collections.abc import Sequence
 
 import numpy as np
-from tokenizers import Tokenizer
+import pyarrow as pa
+import pyarrow.compute as pc
+from tokenizers import AddedToken, Tokenizer
+
+from tillbook.llm.batches import slices
 
 # Token ids travel as bytes, the form in which training jobs read them.
 TOKEN_ID = np.dtype("<u4")
 
-_WORDS_AT_ONCE = 50_000
-# About 70 MB.
-_REMEMBERED_WORDS = 500_000
+# The more text an encoder gets at once, the more often each of its words occurs in it.
+ENCODER_SLICE_BYTES = 8 * 2**20
+
+_BYTES_PER_CALL = 2**11
+_REMEMBERED_BYTES = 40 * 2**20
+
+_WHITE_SPACE = b" \t\n\x0b\x0c\r"
+# In UTF-8, any other white space begins with one of these.
+_MAYBE_WHITE_SPACE = _WHITE_SPACE + b"\xc2\xe1\xe2\xe3"
+_BYTE_KINDS = bytes((b in _WHITE_SPACE) + (b in _MAYBE_WHITE_SPACE) for b in range(256))
+
+# No word holds this, since a new word begins at its space.
+_SEPARATOR = "\x00 \x01"
+# No run of ids holds this, since the last byte of each is zero.
+_SEPARATOR_ID = b"\xff" * TOKEN_ID.itemsize
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -24,37 +38,75 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder, name)
 
 
-class WordwiseEncoder:
-    """Encodes texts as a tokenizer would, but remembers the ids of the words that it has seen.
+class Encoder:
+    """A tokenizer for whole texts. Bytes that are not UTF-8 are read as U+FFFD."""
 
-    `cut` must split a text only where no token can span the cut or depend on what lies beyond it.
-    Bytes that are not UTF-8 are read as the replacement character.
-    """
-
-    def __init__(self, tokenizer: Tokenizer, cut: Callable[[bytes], list[bytes]]) -> None:
+    def __init__(self, tokenizer: Tokenizer) -> None:
         # Spark runs one task on every core already.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self._tokenizer = tokenizer
-        self._cut = cut
-        self._known: dict[bytes, bytes] = {}
 
-    def encode(self, text: bytes) -> bytes:
-        """The ids of a text, as unsigned 32-bit integers in little-endian order."""
-        words = self._cut(text)
-        starts = range(0, len(words), _WORDS_AT_ONCE)
-        return b"".join(self._encode_words(words[n : n + _WORDS_AT_ONCE]) for n in starts)
+    def encode(self, texts: Sequence[bytes]) -> list[bytes]:
+        """The ids of each text, as unsigned 32-bit integers in little-endian order."""
+        return [self._ids(text).tobytes() for text in texts]
+
+    def _ids(self, text: bytes) -> np.ndarray:
+        texts = [text.decode(errors="replace")]
+        (encoding,) = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return np.array(encoding.ids, TOKEN_ID)
+
+
+class WordwiseEncoder(Encoder):
+    """An encoder that remembers the ids of the words that it has seen. It takes over the tokenizer.
+
+    That must treat each word of `cut_into_words` on its own, as most do.
+    """
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        super().__init__(tokenizer)
+        tokenizer.add_tokens([AddedToken(_SEPARATOR, normalized=False)])
+        self._separator = tokenizer.token_to_id(_SEPARATOR)
+        self._known = self._learn(pa.array([], pa.large_binary()))
+
+    def encode(self, texts: Sequence[bytes]) -> list[bytes]:
+        words = cut_into_words(texts)
+        numbered = words.values.dictionary_encode()
+        ids = self._ids_of(numbered.dictionary).take(numbered.indices)
+        by_text = pa.LargeListArray.from_arrays(words.offsets, ids)
+        return pc.binary_join(by_text, pa.scalar(b"", ids.type)).to_pylist()
+
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        places = pc.index_in(self._known["word"], words)
+        known_places = places.drop_null().to_numpy()
+        new_places = np.delete(np.arange(len(words)), known_places)
+        learned = self._learn(words.take(new_places))
+        found = [*self._known["ids"].filter(places.is_valid()).chunks, *learned["ids"].chunks]
 
-    def _encode_words(self, words: Sequence[bytes]) -> bytes:
-        known = self._known
         # Frequent words turn up early, so the latest arrivals are the ones to forget.
-        if len(known) > _REMEMBERED_WORDS:
-            for _ in range(len(known) // 5):
-                known.popitem()
-        new = list(set(filterfalse(known.__contains__, words)))
-        texts = [word.decode(errors="replace") for word in new]
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        for word, encoding in zip(new, encodings):
-            known[word] = pack(f"<{len(encoding)}I", *encoding.ids)
-        return b"".join(map(known.__getitem__, words))
+        if self._known.nbytes > _REMEMBERED_BYTES:
+            self._known = self._known.take(np.arange(len(self._known) * 3 // 4))
+        self._known = pa.concat_tables([self._known, learned])
+        return pa.concat_arrays(found).take(np.concatenate((known_places, new_places)).argsort())
+
+    def _learn(self, words: pa.Array) -> pa.Table:
+        """One call serves many words, as the text between added tokens is encoded alone."""
+        parts: list[bytes] = []
+        for some in slices(pc.binary_length(words), _BYTES_PER_CALL):
+            ids = self._ids(_SEPARATOR.encode().join(words[some].to_pylist()))
+            ids[ids == self._separator] = np.iinfo(TOKEN_ID).max
+            parts += ids.tobytes().split(_SEPARATOR_ID)
+        return pa.table({"word": words, "ids": pa.array(parts, pa.large_binary())})
+
+
+def cut_into_words(texts: Sequence[bytes]) -> pa.LargeListArray:
+    """Cut each text before every ASCII white space character that surely is the last of its run."""
+    data, text_bounds = b"".join(texts), np.cumsum([0, *map(len, texts)])
+    kinds = np.frombuffer(data.translate(_BYTE_KINDS) + bytes(2), np.uint8)
+    is_bound = (kinds[:-1] == _BYTE_KINDS[0x20]) & (kinds[1:] == 0)
+    is_bound[text_bounds] = True
+    bounds = np.flatnonzero(is_bound)
+    buffers = [None, pa.py_buffer(bounds), pa.py_buffer(data)]
+    words = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
+    return pa.LargeListArray.from_arrays(np.searchsorted(bounds, text_bounds), words)
