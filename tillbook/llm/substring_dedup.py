@@ -176,10 +176,22 @@ def _search_shards(texts: DataFrame, plan: DataFrame, sizes: _Sizes) -> DataFram
 
 
 class _Shard:
-    """Segments laid end to end, by anchor and then in the order of the corpus."""
+    """Segments laid end to end, by anchor and then in the order of the corpus.
+
+    Segments with the same bytes share the place of the earliest, which spares the suffix array
+    its worst case.
+    """
 
     def __init__(self, segments: pa.RecordBatch, sizes: _Sizes) -> None:
-        self._sizes = sizes
+        anchors = segments["anchor"].to_numpy()
+        present = np.diff(_run_bounds(anchors[1:] != anchors[:-1]))
+        also_elsewhere = np.repeat(present, present) < segments["group_size"].to_numpy()
+        spellings = segments["data"].dictionary_encode().indices.to_numpy()
+        is_first = np.diff(np.maximum.accumulate(spellings), prepend=-1) > 0
+
+        self._sizes, self._also_elsewhere = sizes, also_elsewhere[is_first]
+        self._later_copies = segments.select([*_PLACE, "windows"]).filter(~is_first)
+        segments = segments.filter(is_first)
         self._data = b"".join(segments["data"].to_pylist())
         numbers = segments.drop_columns("data")
         self._segments = {name: numbers[name].to_numpy() for name in numbers.column_names}
@@ -199,12 +211,9 @@ class _Shard:
         is_repeat[earliest] = False
         edges = np.flatnonzero(np.diff(is_repeat, prepend=False))
         yield self._places(edges[::2]) | {"windows": edges[1::2] - edges[::2]}
-
-        anchors = self._segments["anchor"]
-        present = np.diff(_run_bounds(anchors[1:] != anchors[:-1]))
-        also_elsewhere = np.repeat(present, present) < self._segments["group_size"]
-        if also_elsewhere.any():
-            yield self._sorted_runs(earliest[also_elsewhere[self._segment_at[earliest]]])
+        yield dict(zip(self._later_copies.column_names, self._later_copies.columns))
+        if self._also_elsewhere.any():
+            yield self._sorted_runs(earliest[self._also_elsewhere[self._segment_at[earliest]]])
 
     def _places(self, positions: np.ndarray) -> dict[str, np.ndarray]:
         segments = self._segment_at[positions]
