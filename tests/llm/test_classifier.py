@@ -37,13 +37,19 @@ def test_features_are_the_words_pairs_and_character_runs():
         words = text.encode().split()
         marked = [f" {word.decode()} " for word in words]
         runs = [w[n : n + k] for w in marked for k in (3, 4, 5) for n in range(len(w) - k + 1)]
-        return Counter([None, *words, *zip(words, words[1:]), *runs])
+        return Counter([*words, *zip(words, words[1:]), *runs])
 
     for text in [*filter(None, ODD_TEXTS), prose(1, 30_000)]:
-        hashed = Counter(np.concatenate([*Subwords(bits=60).features(text.encode())]).tolist())
+        buckets = np.concatenate([*Subwords(bits=60).features(text.encode())])
+        hashed = Counter(buckets[buckets >= 64].tolist())
         assert sorted(hashed.values()) == sorted(plain(text).values())
 
 
+def test_every_text_has_the_mark_and_every_pair_its_recency():
+    buckets = np.concatenate([*Subwords(bits=60).features(b"a a a b c d a a")])
+    assert buckets[buckets < 64].tolist() == [0, 1, 2, 1, 1, 1, 1, 4]
+
+
 def test_subwords_carry_over_to_words_never_seen(spark, model):
     unseen = [prose(100, 60), junk(101), prose(102, 50) + " " + junk(103, 100_000)]
     assert by_id(model.score(frame(spark, unseen)), "predicted") == {0: 1, 1: 0, 2: 0}
@@ -93,4 +99,4 @@ def test_held_out_accuracy(spark, large_data):
     labels = stored_column(large_data, "labels", "quality")
     pairs = [(quality, predicted[n]) for n, quality in labels.items() if n in predicted]
     errors, errors_of_always_good = sum(a != b for a, b in pairs), sum(a != 1 for a, _ in pairs)
-    assert errors < 0.05 * len(pairs) and errors < errors_of_always_good / 3
+    assert errors < 0.01 * len(pairs) and errors < errors_of_always_good / 10

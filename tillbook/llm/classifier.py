@@ -28,7 +28,9 @@ class Subwords:
     """The features of a text, hashed into 2^`bits` buckets.
 
     They are its words, its pairs of words, the runs of `shortest` to `longest` characters within
-    each word and its two ends, and one mark that every text has, even an empty one.
+    each word and its two ends, and one mark that every text has, even an empty one. An average
+    cannot tell that a text repeats itself, so each pair of words counts a second time, in a bucket
+    for how recently it last occurred.
     """
 
     bits: int = 18
@@ -44,7 +46,8 @@ class Subwords:
                 singles = hash_words(words)
                 pairs = hash_runs(np.concatenate((last_word, singles)), 2)
                 hashes = np.concatenate((singles, pairs, *self._character_grams(words)))
-                yield (hashes >> (64 - self.bits)).view(np.int64)
+                buckets = (hashes >> (64 - self.bits)).view(np.int64)
+                yield np.concatenate((buckets, _recency(pairs) % 2**self.bits))
                 last_word = singles[-1:]
 
     def bag(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
@@ -82,7 +85,7 @@ class Training:
     shards: int = 4
     rounds: int = 3
     min_steps: int = 500
-    learning_rate: float = 0.05
+    learning_rate: float = 0.2
     seed: int = 0
 
 
@@ -208,6 +211,14 @@ def _descend(
             yield {"part": [part], "steps": [step], "weights": [weights.tobytes()]}
 
 
+def _recency(hashes: np.ndarray) -> np.ndarray:
+    """1 for a hash that is new; else 2 plus the binary logarithm of the distance to its last use."""
+    order = np.argsort(hashes, kind="stable")
+    distances = np.zeros(len(hashes))
+    distances[order[1:]] = np.diff(order) * (np.diff(hashes[order]) == 0)
+    return np.frexp(distances)[1].astype(np.int64) + 1
+
+
 def _softmax(logits: np.ndarray) -> np.ndarray:
     weights = np.exp(logits - logits.max())
     return weights / weights.sum()
