@@ -1,7 +1,6 @@
 """Running Python over Arrow batches with little memory."""
 
-import tempfile
-import uuid
+import io
 import zipfile
 from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
@@ -12,11 +11,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import SparkContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType, StructType
 
+from tillbook.sources.scratch import scratch_folder
+
 _LIBRARY = Path(__file__).resolve().parents[1]
 
 
@@ -74,17 +75,14 @@ def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
 
 
 @lru_cache(maxsize=1)
-def _send_library(context: SparkContext) -> tempfile.TemporaryDirectory | None:
-    """Let workers import this library, even where it is installed only beside the application.
-
-    Spark hands out the archive from this process, so the cache keeps its folder alive.
-    """
+def _send_library(context: SparkContext) -> None:
+    """Let workers import this library, even where it is installed only beside the application."""
     if not _LIBRARY.is_dir():
-        return None
-    folder = tempfile.TemporaryDirectory(prefix="tillbook_")
-    path = Path(folder.name, f"tillbook_{uuid.uuid4().hex}.zip")
-    with zipfile.ZipFile(path, "w", strict_timestamps=False) as archive:
+        return
+    packed = io.BytesIO()
+    with zipfile.ZipFile(packed, "w", zipfile.ZIP_DEFLATED, strict_timestamps=False) as archive:
         for module in _LIBRARY.rglob("*.py"):
             archive.write(module, module.relative_to(_LIBRARY.parent))
-    context.addPyFile(str(path.resolve()))
-    return folder
+    folder = scratch_folder(SparkSession.active(), "library")
+    folder.write_note(f"{folder.name}.zip", packed.getvalue())
+    context.addPyFile((folder / f"{folder.name}.zip").path)
