@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.llm.bloom import BlockedBloomFilter, rows_with_keys, rows_without_keys
 from tillbook.llm.columns import whole_text
 from tillbook.llm.groups import with_company
 from tillbook.llm.storage import stored, workspace
@@ -29,11 +30,13 @@ def mark_exact_copies(
 
     Documents are grouped by length, those with company by a hash of their first `prefix_chars`
     characters, and only those that still have company are fetched again and grouped by SHA-256 of
-    their whole text. The grouping moves a few bytes per document, and bears groups of any size.
+    their whole text. No text is shuffled for that, and groups may have any size.
     """
     copies = _copies(docs, normalize, prefix_chars)
+    # Until they get their values, the new columns hold the two sides' keys. No name can then clash.
     found = copies.select(F.struct("document", "keep_id", "group_size").alias("kept"))
-    marked = docs.drop("kept").join(found, _document() == F.col("kept.document"), "left")
+    keyed = docs.drop("kept").withColumn("keep_id", _document())
+    marked = keyed.join(found, F.col("keep_id") == F.col("kept.document"), "left")
     keep_id = F.coalesce("kept.keep_id", "doc_id")
     return marked.withColumns(
         {
@@ -51,13 +54,11 @@ def drop_exact_copies(
     copies = _copies(docs, normalize, prefix_chars)
     is_kept = F.col("keep_id").eqNullSafe(F.col("document.doc_id"))
     is_repeated = F.col("repetitions") > 1
-
-    def matching(condition: Column, how: str) -> DataFrame:
-        chosen = copies.where(condition).select(F.col("document").alias("chosen"))
-        return docs.join(chosen, _document() == chosen["chosen"], how)
-
-    repeated = matching(is_kept & is_repeated, "left_semi").dropDuplicates(["doc_id", "text"])
-    return matching(~is_kept | is_repeated, "left_anti").union(repeated)
+    singles = rows_without_keys(docs, _document(), copies.where(~is_kept | is_repeated).select("document"))
+    repeated = copies.where(is_kept & is_repeated).select("document")
+    if repeated.isEmpty():
+        return singles
+    return singles.union(rows_with_keys(docs, _document(), repeated).dropDuplicates(["doc_id", "text"]))
 
 
 def _document() -> Column:
@@ -76,7 +77,8 @@ def _copies(docs: DataFrame, normalize: Normalizer, prefix_chars: int) -> DataFr
         same_length = stored(in_company(outlines, ["length"]).drop("group_size"), work)
         same_start = stored(in_company(same_length, ["length", "prefix"]).select("document"), work)
 
-        survivors = texts.join(same_start, "document", "left_semi")
+        # A filter picks them out where they lie. Hashing a few more does no harm.
+        survivors, _ = BlockedBloomFilter.of(same_start).split(texts, F.col("document"))
         digest = F.unhex(F.sha2(text, 256)).alias("digest")
         digests = stored(survivors.select("document", digest), work)
         copies = in_company(digests, ["digest"], F.min("document.doc_id").alias("keep_id"))

@@ -77,9 +77,9 @@ def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the one that stays of those that differ from it only in white space."""
-    marked = mark_exact_copies(read_table(spark, data_dir, "documents").select("doc_id", "text"))
     digest = F.sha2(squeeze_white_space(whole_text()), 256).alias("text_sha256")
-    return marked.select("doc_id", "keep_id", "group_size", "kept", digest)
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", digest)
+    return mark_exact_copies(docs).select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
