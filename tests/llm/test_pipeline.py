@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tests.helpers import assert_same_rows, rows_of
+from tests.helpers import assert_same_rows, local, rows_of
 from tests.llm.corpora import edited, frame, prose, with_clashing_columns, write_corpus
 from tillbook.llm.queries import training_pieces
 
@@ -40,8 +40,11 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, tmp_path):
     assert packed.where("doc_id = 212").count() > 1
 
 
-def test_a_run_packs_most_of_a_corpus_tightly(spark, small_data):
+def test_a_run_packs_most_of_a_corpus_tightly(spark, small_data, checkpoint_dir):
+    earlier_files = set(checkpoint_dir.rglob("*.parquet"))
     packed = corpus_pipeline.run(spark, small_data)
+    left_behind = set(checkpoint_dir.rglob("*.parquet")) - earlier_files
+    assert left_behind == set(map(local, packed.inputFiles()))
     figures = F.countDistinct("doc_id"), F.countDistinct("sequence_id"), F.sum("length")
     documents, sequences, tokens = packed.select(*figures).first()
     assert 130 < documents < 190 and sequences <= tokens // 4096 + 2

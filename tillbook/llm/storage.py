@@ -1,5 +1,9 @@
 """Intermediate tables, and the tables of a corpus."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.runtime import session_defaults
@@ -13,6 +17,8 @@ _SETTINGS = WRITE_SETTINGS | {
     "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
 }
 
+_scope: ContextVar[OwnFolder | None] = ContextVar("scope", default=None)
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
@@ -23,13 +29,25 @@ def workspace(rows: DataFrame) -> OwnFolder:
     return scratch_folder(rows.sparkSession, "corpus")
 
 
+@contextmanager
+def storage_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove at the end of the block what operators stored in it. Write their results before."""
+    with scratch_folder(spark, "corpus") as folder:
+        outer = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(outer)
+
+
 def stored(rows: DataFrame, inside: OwnFolder | None = None) -> DataFrame:
     """Write `rows` to shared storage and return a scan of them, whose size Spark knows.
 
-    The table lasts as long as the workspace `inside`, or else until the application ends.
+    The table lasts as long as the workspace `inside`, or else the `storage_scope`, or else the
+    application.
     """
     spark = rows.sparkSession
-    folder = OwnFolder.inside(inside or workspace(rows), "rows")
+    folder = OwnFolder.inside(inside or _scope.get() or workspace(rows), "rows")
     with session_defaults(spark, _SETTINGS):
         rows.write.parquet(folder.path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(folder.path)
