@@ -17,7 +17,7 @@ from tillbook.llm.packing import pack_pieces
 from tillbook.llm.pseudonyms import pseudonymize
 from tillbook.llm.quality_rules import apply_quality_rules, measure_texts
 from tillbook.llm.queries import SEQUENCE_TOKENS, pseudonym_secret, training_pieces
-from tillbook.llm.storage import read_table, stored, workspace
+from tillbook.llm.storage import read_table, storage_scope, stored, workspace
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,12 +68,13 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table `documents` in `sf_dir`.
 
     Each stage's result is written as Parquet under `spark.checkpoint.dir` and read by the next. It
-    is removed once the next has been written.
+    is removed once the next has been written, so that only the last result stays.
     """
     docs, spent = read_table(spark, sf_dir, "documents"), None
     for _, stage in STAGES:
         folder = workspace(docs)
-        docs = stored(stage(spark, docs, sf_dir), folder)
+        with storage_scope(spark):
+            docs = stored(stage(spark, docs, sf_dir), folder)
         if spent:
             spent.remove()
         spent = folder
