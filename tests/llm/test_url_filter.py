@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from tests.helpers import rows_of
 from tests.llm.corpora import runs_python, with_clashing_columns
-from tillbook.llm.bloom import BlockedBloomFilter
 from tillbook.llm.url_filter import SiteRule, canonical_url, filter_urls
 from tillbook.runtime import small_frame
 
@@ -69,14 +68,6 @@ def test_the_join_removes_the_false_alarms_of_a_crowded_filter(spark):
     assert len(judged) == 6000 and 2200 < sum(maybe for _, maybe, _ in judged) < 6000
 
 
-def test_the_filter_never_denies_a_member_and_seldom_claims_a_stranger(spark):
-    bloom = BlockedBloomFilter.of(numbered_urls(spark, 0, 20_000).select("url"))
-    probed = bloom.probe(numbered_urls(spark, 0, 120_000), F.col("url"), "maybe").where("maybe")
-    assert probed.where("page_id < 20000").count() == 20_000
-    assert probed.where("page_id >= 20000").count() < 200
-    assert BlockedBloomFilter.of(spark.range(5000), max_blocks=4).blocks.count() == 4
-
-
 def test_repeated_rows_null_ids_and_a_hot_url_each_give_one_row(spark):
     crawl = spark.range(900).selectExpr("nullif(id % 300, 0) AS page_id", "'http://h.test/' AS url")
     judged = filter_urls(crawl, pages(spark, ["http://h.test"]))

@@ -61,18 +61,20 @@ class BlockedBloomFilter:
 def rows_with_keys(rows: DataFrame, key: Column, keys: DataFrame) -> DataFrame:
     """A semi-join with the one column of `keys`. Hardly a row without a partner is shuffled."""
     possible, _ = BlockedBloomFilter.of(keys).split(rows, key)
-    return _joined(possible, key, keys, "left_semi")
+    return _where_member(possible, key, keys, True)
 
 
 def rows_without_keys(rows: DataFrame, key: Column, keys: DataFrame) -> DataFrame:
     """The other rows. They are scanned twice, which costs less than shuffling them once."""
     possible, cleared = BlockedBloomFilter.of(keys).split(rows, key)
-    return cleared.union(_joined(possible, key, keys, "left_anti"))
+    return cleared.union(_where_member(possible, key, keys, False))
 
 
-def _joined(rows: DataFrame, key: Column, keys: DataFrame, how: str) -> DataFrame:
+def _where_member(rows: DataFrame, key: Column, keys: DataFrame, is_member: bool) -> DataFrame:
+    """Spark would move a semi-join or an anti-join ahead of the filter, but not an outer join."""
     name = f"key_{uuid.uuid4().hex}"
-    return rows.join(keys.toDF(name), key == F.col(name), how)
+    joined = rows.join(keys.distinct().toDF(name), key == F.col(name), "left")
+    return joined.where(F.isnotnull(name) == is_member).drop(name)
 
 
 def _block(key: Column, n_blocks: int) -> Column:

@@ -84,7 +84,8 @@ def pack_pieces(pieces: DataFrame, capacity: int, pool_size: int = 50_000) -> Da
     )
     pack = partial(_pack_pools, capacity=capacity, n_pools=n_pools)
     places = stored(map_batches(pooled, pack, "row long, sequence_id long, offset long"))
-    found = places.select(F.struct("*").alias("offset"))
+    # There are as many places as pieces, so they are never broadcast.
+    found = places.select(F.struct("*").alias("offset")).hint("merge")
     own_place = F.col("sequence_id") == F.col("offset.row")
     placed = numbered.drop("offset").join(found, own_place, "left")
     return with_fields(placed, F.struct("offset.sequence_id", "offset.offset"))
