@@ -34,16 +34,17 @@ ODD_TEXTS = [
 # Names of the operators' results and of the columns that they work with.
 CLASHING_NAMES = """
 kept keep_id group_size salt salts length prefix digest document variant chosen dropped row doc data
-n_words base_failed failed_rules stratum rule cutoff quality label score predicted licenses host path
-pseudonyms listed verdict block words token_ids n_tokens removed_spans spans anchor start offset pool
-sequence_id component_id bucket n_shingles count a.b
+n_words base_failed failed_rules stratum rule cutoff quality label score predicted licenses host
+path pseudonyms listed verdict block words token_ids n_tokens removed_spans spans anchor start
+offset pool sequence_id component_id bucket n_shingles count a.b
 """.split()
 
 
 def prose(seed, n_words):
     generator = random.Random(seed)
     syllables = "ka lo mi ten sur ba ré on dis ü pel ax".split()
-    words = ("".join(generator.choices(syllables, k=generator.randint(1, 3))) for _ in range(n_words))
+    lengths = (generator.randint(1, 3) for _ in range(n_words))
+    words = ("".join(generator.choices(syllables, k=length)) for length in lengths)
     return " ".join(word + "\n" * (generator.random() < 0.05) for word in words)
 
 
@@ -76,7 +77,7 @@ def by_id(rows, *columns):
 
 def write_corpus(folder, texts, qualities=()):
     documents = [
-        {"doc_id": n, "text": text, "lang": "en", "source": None, "n_chars": text and len(text) or 0}
+        {"doc_id": n, "text": text, "lang": "en", "source": None, "n_chars": len(text or "")}
         for n, text in enumerate(texts)
     ]
     labels = [{"doc_id": n, "quality": quality} for n, quality in enumerate(qualities)]

@@ -8,8 +8,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import rows_of
-from tests.llm.corpora import ODD_TEXTS, by_id, frame, prose, stored_column, with_clashing_columns
-from tests.llm.corpora import write_corpus
+from tests.llm.corpora import (
+    ODD_TEXTS,
+    by_id,
+    frame,
+    prose,
+    stored_column,
+    with_clashing_columns,
+    write_corpus,
+)
 from tillbook.llm.classifier import Subwords, Training, train_classifier
 from tillbook.llm.queries import quality_scores
 from tillbook.runtime import small_frame
@@ -89,7 +96,9 @@ def test_without_examples_every_score_is_a_half(spark):
 def test_held_out_labels_have_no_say(spark, tmp_path_factory):
     held_out = [zlib.crc32(str(n).encode()) % 3 == 1 for n in range(60)]
     flipped = [quality ^ is_held_out for quality, is_held_out in zip(QUALITIES, held_out)]
-    corpora = (write_corpus(tmp_path_factory.mktemp("corpus"), TEXTS, q) for q in (QUALITIES, flipped))
+    corpora = (
+        write_corpus(tmp_path_factory.mktemp("corpus"), TEXTS, q) for q in (QUALITIES, flipped)
+    )
     one, other = (by_id(quality_scores(spark, corpus), "held_out", "score") for corpus in corpora)
     assert one == other and [one[n][0] for n in range(60)] == held_out
 

@@ -1,8 +1,16 @@
 from collections import Counter
 
 from tests.helpers import assert_same_rows, rows_of
-from tests.llm.corpora import ODD_TEXTS, by_id, frame, prose, run_sql, runs_python
-from tests.llm.corpora import with_clashing_columns, write_corpus
+from tests.llm.corpora import (
+    ODD_TEXTS,
+    by_id,
+    frame,
+    prose,
+    run_sql,
+    runs_python,
+    with_clashing_columns,
+    write_corpus,
+)
 from tillbook.llm.definitions import EXACT_COPY_GROUPS
 from tillbook.llm.exact_dedup import drop_exact_copies, mark_exact_copies
 from tillbook.llm.queries import exact_copy_groups
@@ -14,7 +22,7 @@ def test_the_job_matches_its_definition(spark, medium_data):
 
 def test_texts_that_only_a_closer_look_tells_apart(spark, tmp_path):
     long = prose(1, 200_000)
-    texts = [*ODD_TEXTS, "a b", "a\t\n b", "a\xa0b", " a b", "b a", long + "x", long + "y", long + "x"]
+    texts = [*ODD_TEXTS, "a b", "a\t\n b", "a\xa0b", " a b", "b a", *(long + end for end in "xyx")]
     corpus = write_corpus(tmp_path, texts + ["hot text"] * 500)
     result = exact_copy_groups(spark, corpus)
     assert_same_rows(result, run_sql(EXACT_COPY_GROUPS, corpus))

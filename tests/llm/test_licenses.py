@@ -26,14 +26,16 @@ def found_in(spark, texts, **options):
 
 
 def test_every_template_is_told_from_all_others_and_located(spark):
-    texts = [f"{prose(n, 30)} 😀 {wording}. {prose(-n, 9)}" for n, (_, wording) in enumerate(WORDINGS)]
+    texts = [
+        f"{prose(n, 30)} 😀 {wording}. {prose(-n, 9)}" for n, (_, wording) in enumerate(WORDINGS)
+    ]
     assert found_in(spark, texts) == [[(name, 1.0, wording)] for name, wording in WORDINGS]
 
 
 def test_changed_wording_lowers_the_coverage(spark):
     # The license is deliberately garbled for this test.
     words = re.findall(r"\w+", MIT_TEXT.upper())
-    garbled = [*words[:40], "zzz", *words[41:80], "some", "words", "more", *words[80:120], *words[124:]]
+    garbled = [*words[:40], "zzz", *words[41:80], *"xyz", *words[80:120], *words[124:]]
     texts = ["\n * ".join(garbled), " ".join(words[:60])]
     assert found_in(spark, texts) == [[("MIT", (len(words) - 5) / len(words), texts[0])], []]
     assert found_in(spark, texts[1:], min_coverage=0.3) == [[("MIT", 60 / len(words), texts[1])]]
@@ -47,12 +49,14 @@ def test_a_notice_that_names_another_license_does_not_match(spark):
 def test_every_notice_of_a_very_long_text_is_listed(spark):
     text = "All rights reserved. " * 300 + prose(1, 200_000) + " Released under the MIT License" * 2
     (matches,) = found_in(spark, [text])
-    assert [name for name, _, _ in matches] == ["LicenseRef-All-Rights-Reserved"] * 300 + ["MIT"] * 2
+    expected = ["LicenseRef-All-Rights-Reserved"] * 300 + ["MIT"] * 2
+    assert [name for name, _, _ in matches] == expected
 
 
 def test_own_templates_and_ties(spark):
     templates = [("B", "free for all"), ("A", "free for all")]
-    assert found_in(spark, ["Free, for ALL!"], templates=templates) == [[("A", 1.0, "Free, for ALL")]]
+    found = found_in(spark, ["Free, for ALL!"], templates=templates)
+    assert found == [[("A", 1.0, "Free, for ALL")]]
     assert found_in(spark, ["free for all"], templates=[]) == [[]]
     with pytest.raises(ValueError):
         scan_licenses(frame(spark, []), [("A", "too short")])
@@ -63,7 +67,8 @@ def test_winnowing_picks_from_every_window():
     picked = winnow(hashes, 4).tolist()
     assert len(picked) < 250
     for start in range(497):
-        assert any(hashes[n] == hashes[start : start + 4].min() for n in picked if 0 <= n - start < 4)
+        smallest = hashes[start : start + 4].min()
+        assert any(hashes[n] == smallest for n in picked if 0 <= n - start < 4)
 
 
 sequences = st.lists(st.integers(0, 3), min_size=1, max_size=14)

@@ -8,8 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import rows_of
-from tests.llm.corpora import ODD_TEXTS, by_id, frame, runs_python, stored_column
-from tests.llm.corpora import with_clashing_columns
+from tests.llm.corpora import (
+    ODD_TEXTS,
+    by_id,
+    frame,
+    runs_python,
+    stored_column,
+    with_clashing_columns,
+)
 from tillbook.llm.feistel import Feistel
 from tillbook.llm.pseudonyms import pseudonymize
 from tillbook.llm.queries import pseudonymized_texts
@@ -41,7 +47,9 @@ def disguised(spark, texts, secret="made up"):
 
 
 def shape(text):
-    return "".join("9" if c.isdigit() else "A" if c.isupper() else "a" if c.islower() else c for c in text)
+    return "".join(
+        "9" if c.isdigit() else "A" if c.isupper() else "a" if c.islower() else c for c in text
+    )
 
 
 def bare(text):

@@ -10,10 +10,23 @@ from math import comb
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, rows_of
-from tests.llm.corpora import ODD_TEXTS, by_id, frame, prose, runs_python, stored_column
-from tests.llm.corpora import with_clashing_columns
-from tillbook.llm.quality_rules import Rule, allowed_failures, apply_quality_rules, calibrate, judge
-from tillbook.llm.quality_rules import measure_texts
+from tests.llm.corpora import (
+    ODD_TEXTS,
+    by_id,
+    frame,
+    prose,
+    runs_python,
+    stored_column,
+    with_clashing_columns,
+)
+from tillbook.llm.quality_rules import (
+    Rule,
+    allowed_failures,
+    apply_quality_rules,
+    calibrate,
+    judge,
+    measure_texts,
+)
 from tillbook.llm.queries import quality_verdicts
 from tillbook.runtime import small_frame
 
@@ -27,7 +40,9 @@ def plain_counts(text):
     lines = [line for line in (text or "").split("\n") if re.search(r"[^ \t-\r]", line)]
     windows = [tuple(words[n : n + 8]) for n in range(len(words) - 7)]
     times = Counter(windows)
-    repeats = len({n + k for n, window in enumerate(windows) if times[window] > 1 for k in range(8)})
+    repeats = len(
+        {n + k for n, window in enumerate(windows) if times[window] > 1 for k in range(8)}
+    )
     symbols = sum(character in "#*$%&|<>" for character in text or "")
     failed = len(words) < 20 or 100 * repeats > 30 * len(words)
     return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), repeats, failed
@@ -54,7 +69,9 @@ def test_the_binomial_bound_is_exact(spark):
         tails = accumulate(comb(n, k) * risk**k * (1 - risk) ** (n - k) for k in range(n // 2 + 1))
         return sum(tail <= Fraction(1, 100) for tail in tails) - 1
 
-    cases = [(n, risk) for n in (0, 1, 43, 44, 89, 90, 500, 1500) for risk in ("0.05", "0.1", "0.4")]
+    cases = [
+        (n, risk) for n in (0, 1, 43, 44, 89, 90, 500, 1500) for risk in ("0.05", "0.1", "0.4")
+    ]
     table = small_frame(spark, [(n, float(risk)) for n, risk in cases], "n long, risk double")
     found = rows_of(table.select(allowed_failures(F.col("n"), F.col("risk"), 0.01)))
     assert [k for (k,) in found] == [by_fractions(n, Fraction(risk)) for n, risk in cases]
@@ -66,7 +83,8 @@ def test_no_stratum_loses_more_good_documents_than_the_risk_allows(spark):
     rows = [(lang, generator.random(), 1) for lang in strata for _ in range(400)]
     rows += [(lang, generator.uniform(0.5, 1), 0) for lang in strata for _ in range(400)]
     measured = measured_rows(spark, rows)
-    cutoffs = rows_of(calibrate(measured, measured, rules=[LEVEL], false_rejection_cost=0), "cutoff")
+    chosen = calibrate(measured, measured, rules=[LEVEL], false_rejection_cost=0)
+    cutoffs = rows_of(chosen, "cutoff")
     assert len(cutoffs) == 40 and min(cutoffs) >= (0.9,) and sorted(cutoffs)[20] < (0.97,)
 
 
@@ -85,7 +103,9 @@ def test_each_stratum_gets_its_own_cutoff_or_none(spark):
     rows += [(None, 0.5, 1)] * 60 + [(None, 0.805, 0)] * 9 + [("low", 0.2, None), ("low", 0.2, 7)]
     measured = measured_rows(spark, rows)
     cutoffs = calibrate(measured.union(measured), measured.union(measured), rules=[LEVEL])
-    assert_same_rows(cutoffs.select("stratum", "cutoff", "n_good"), [("low", 0.4, 60), (None, 0.8, 60)])
+    assert_same_rows(
+        cutoffs.select("stratum", "cutoff", "n_good"), [("low", 0.4, 60), (None, 0.8, 60)]
+    )
 
     new = [("low", 0.4), ("low", 0.41), (None, 0.7), (None, 0.9), ("rare", 1.0), ("low", None)]
     judged = judge(measured_rows(spark, [(*row, None) for row in new]), cutoffs, rules=[LEVEL])
@@ -94,9 +114,11 @@ def test_each_stratum_gets_its_own_cutoff_or_none(spark):
 
 def test_repeated_rows_null_ids_clashing_columns_and_empty_tables(spark):
     labels = small_frame(spark, [], "doc_id long, quality int")
-    docs = frame(spark, [prose(1, 50)] * 3 + [None], [1, 1, None, 2]).withColumn("lang", F.lit("en"))
+    docs = frame(spark, [prose(1, 50)] * 3 + [None], [1, 1, None, 2]).selectExpr("*", "'en' lang")
     judged = apply_quality_rules(measure_texts(with_clashing_columns(docs)), labels)
-    assert_same_rows(judged.select("doc_id", "kept"), [(1, True), (1, True), (None, True), (2, False)])
+    assert_same_rows(
+        judged.select("doc_id", "kept"), [(1, True), (1, True), (None, True), (2, False)]
+    )
     assert apply_quality_rules(measure_texts(docs.limit(0)), labels).count() == 0
 
 

@@ -9,8 +9,15 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.helpers import assert_same_rows
-from tests.llm.corpora import ODD_TEXTS, by_id, edited, frame, prose, stored_column
-from tests.llm.corpora import with_clashing_columns
+from tests.llm.corpora import (
+    ODD_TEXTS,
+    by_id,
+    edited,
+    frame,
+    prose,
+    stored_column,
+    with_clashing_columns,
+)
 from tillbook.llm.queries import repeated_passages
 from tillbook.llm.substring_dedup import remove_repeats
 from tillbook.llm.suffix_array import common_prefixes, suffix_array, suffix_lengths
@@ -51,7 +58,9 @@ def test_removal_is_exact_however_the_shards_fall(spark, window, shard_bytes):
     base, passage, line = prose(1, 300), prose(2, 40), prose(3, 12)
     digits = "".join(random.Random(4).choices("0123456789", k=400))
     texts = [edited(base, seed, seed % 5) for seed in range(12)]
-    texts += [f"{prose(n, 30)} {passage if n % 2 else line} {prose(-n, n % 7)}" for n in range(10, 70)]
+    texts += [
+        f"{prose(n, 30)} {passage if n % 2 else line} {prose(-n, n % 7)}" for n in range(10, 70)
+    ]
     texts += [digits, f"<{digits[:99]}>", f"[{digits[200:300]}]", digits[300:], digits[:60]]
     texts += [digits[60:120], "é" * 70 + "a", "ê" + "é" * 69 + "è", *ODD_TEXTS]
     ids = random.Random(5).sample(range(-500, 500), len(texts))

@@ -27,7 +27,7 @@ def numbered_urls(spark, start, end, step=1):
 
 def test_the_longest_rule_decides_and_the_list_decides_the_rest(spark):
     cases = {
-        "https://WWW.Example.NET/en/1?a=/b": ("www.example.net", "/en/1", "example.net/en/", "allow"),
+        "https://M.Example.NET/en/1?a=/b": ("m.example.net", "/en/1", "example.net/en/", "allow"),
         "https://example.net/EN/1": ("example.net", "/EN/1", "net/", "block"),
         "https://myexample.net/en/": ("myexample.net", "/en/", "net/", "block"),
         "https://example.net?x=/en/": ("example.net", "", None, "allow"),
@@ -55,7 +55,11 @@ def test_spellings_of_one_page_share_a_canonical_url(spark):
         "https://user:word@WWW.Shop.Test.:443/a//b/?y=2&ref=me&x=1#part",
         "https://shop.test/a/b/index.html?utm_medium=mail&x=1&&y=2",
     ]
-    others = ["http://shop.test/a/B?x=1&y=2", "http://shop.test:8080/a/b", "http://shop.test/a#?x=1"]
+    others = [
+        "http://shop.test/a/B?x=1&y=2",
+        "http://shop.test:8080/a/b",
+        "http://shop.test/a#?x=1",
+    ]
     found = rows_of(pages(spark, same + others).select(canonical_url(F.col("url"))))
     expected = ["shop.test/a/b?x=1&y=2"] * 3 + ["shop.test/a/B?x=1&y=2", "shop.test:8080/a/b"]
     assert [url for (url,) in found] == [*expected, "shop.test/a"]
@@ -63,7 +67,8 @@ def test_spellings_of_one_page_share_a_canonical_url(spark):
 
 def test_the_join_removes_the_false_alarms_of_a_crowded_filter(spark):
     crawl, listed = numbered_urls(spark, 0, 6000), numbered_urls(spark, 0, 6000, 3)
-    judged = rows_of(filter_urls(crawl, listed, bits_per_key=3), "page_id", "maybe_listed", "verdict")
+    result = filter_urls(crawl, listed, bits_per_key=3)
+    judged = rows_of(result, "page_id", "maybe_listed", "verdict")
     assert sorted(page for page, _, verdict in judged if verdict == "block") == [*range(0, 6000, 3)]
     assert len(judged) == 6000 and 2200 < sum(maybe for _, maybe, _ in judged) < 6000
 

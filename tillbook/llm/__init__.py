@@ -7,7 +7,7 @@ other, an integer `doc_id`. They share these rules:
 * An empty table gives an empty result with the usual columns.
 * Other columns never get in the way. Where an operator adds columns to its input, they replace
   input columns of the same name.
-* Intermediate tables are written under `spark.checkpoint.dir`, so executors may be lost at any time.
+* Intermediate tables are written under `spark.checkpoint.dir`, so they outlive any executor.
 
 Nothing else in the library depends on this package.
 """

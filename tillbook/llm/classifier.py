@@ -98,7 +98,7 @@ class SubwordClassifier:
     output: np.ndarray
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """Add to every row `score`, the softmax share of label 1, and the likelier label `predicted`.
+        """Add `score`, the softmax share of label 1, and the likelier label as `predicted`.
 
         Only `text` is read. A null text scores as an empty one, and a tie predicts 1. Nothing is
         shuffled.
@@ -115,7 +115,8 @@ class SubwordClassifier:
         def score_texts(texts: list[bytes]) -> list[dict]:
             return [score_of(text) for text in texts]
 
-        return with_fields(docs, map_bytes(F.col("text"), score_texts, "score double, predicted int"))
+        scores = map_bytes(F.col("text"), score_texts, "score double, predicted int")
+        return with_fields(docs, scores)
 
 
 def train_classifier(
@@ -133,13 +134,15 @@ def train_classifier(
     """
     random = np.random.default_rng(training.seed)
     embeddings = np.zeros((2**subwords.bits, training.dimensions), np.float32)
-    output = random.normal(0, training.dimensions**-0.5, (training.dimensions, 2)).astype(np.float32)
+    spread = training.dimensions**-0.5
+    output = random.normal(0, spread, (training.dimensions, 2)).astype(np.float32)
     model = SubwordClassifier(subwords, embeddings, output)
     with workspace(docs) as work:
         examples = stored(_examples(docs, labels, label, training), work)
         size = math.ceil(examples.count() / training.shards)
         for number in range(training.rounds if size else 0):
-            model = _averaged_round(model, examples, partial(_descend, training, number, size), training)
+            descend = partial(_descend, training, number, size)
+            model = _averaged_round(model, examples, descend, training.shards)
     return model
 
 
@@ -157,10 +160,10 @@ def _examples(docs: DataFrame, labels: DataFrame, label: str, training: Training
 
 
 def _averaged_round(
-    model: SubwordClassifier, examples: DataFrame, descend: Callable, training: Training
+    model: SubwordClassifier, examples: DataFrame, descend: Callable, n_shards: int
 ) -> SubwordClassifier:
     """Each shard descends from `model`. Tasks average the results, so only one model comes back."""
-    start, n_shards = examples.sparkSession.sparkContext.broadcast(model), training.shards
+    start = examples.sparkSession.sparkContext.broadcast(model)
     shards = (
         examples.repartitionById(n_shards, F.pmod("draw", F.lit(n_shards)).cast("int"))
         .sortWithinPartitions("draw")
@@ -212,7 +215,7 @@ def _descend(
 
 
 def _recency(hashes: np.ndarray) -> np.ndarray:
-    """1 for a hash that is new; else 2 plus the binary logarithm of the distance to its last use."""
+    """1 for a new hash; else 2 plus the binary logarithm of the distance to its last use."""
     order = np.argsort(hashes, kind="stable")
     distances = np.zeros(len(hashes))
     distances[order[1:]] = np.diff(order) * (np.diff(hashes[order]) == 0)

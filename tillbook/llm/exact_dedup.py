@@ -54,11 +54,13 @@ def drop_exact_copies(
     copies = _copies(docs, normalize, prefix_chars)
     is_kept = F.col("keep_id").eqNullSafe(F.col("document.doc_id"))
     is_repeated = F.col("repetitions") > 1
-    singles = rows_without_keys(docs, _document(), copies.where(~is_kept | is_repeated).select("document"))
+    set_aside = copies.where(~is_kept | is_repeated).select("document")
+    singles = rows_without_keys(docs, _document(), set_aside)
     repeated = copies.where(is_kept & is_repeated).select("document")
     if repeated.isEmpty():
         return singles
-    return singles.union(rows_with_keys(docs, _document(), repeated).dropDuplicates(["doc_id", "text"]))
+    each_once = rows_with_keys(docs, _document(), repeated).dropDuplicates(["doc_id", "text"])
+    return singles.union(each_once)
 
 
 def _document() -> Column:

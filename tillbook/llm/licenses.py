@@ -98,7 +98,7 @@ def winnow(hashes: np.ndarray, width: int) -> np.ndarray:
 def align(
     template: np.ndarray, words: np.ndarray, lowest: int, highest: int
 ) -> tuple[int, list[tuple[int, int]]]:
-    """The best local alignment that pairs template word i only with words i + lowest to i + highest.
+    """The best local alignment that pairs template word i with a word i + lowest to i + highest.
 
     Returns its score and the positions of its equal words, in the template and in the text.
     """

@@ -208,7 +208,8 @@ def _compare(members: DataFrame, texts: DataFrame, similarity: Similarity) -> Da
         .repartition("group", "across", "down")
         .sortWithinPartitions("group", "across", "down")
     )
-    return map_batches(tiled, partial(_compare_tiles, similarity=similarity), "node long, root long")
+    compare = partial(_compare_tiles, similarity=similarity)
+    return map_batches(tiled, compare, "node long, root long")
 
 
 def _compare_tiles(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[dict]:

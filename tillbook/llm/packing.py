@@ -64,8 +64,9 @@ def pack_pieces(pieces: DataFrame, capacity: int, pool_size: int = 50_000) -> Da
 
     Pieces lie in their sequence without gaps from offset 0. They are dealt at random into pools of
     about `pool_size`, so that each pool has the lengths of the whole corpus. A task packs a pool by
-    best fit and then by swaps (`bins.improve`). Each pool may leave one sequence nearly empty, about
-    one in 15,000 with the default. Only lengths go to the pools; the other columns wait in storage.
+    best fit and then by swaps (`bins.improve`). Each pool may leave one sequence nearly empty,
+    about one in 15,000 with the default. Only lengths go to the pools; the other columns wait in
+    storage.
 
     Every row is packed, also a repeated one or one without an id. Pieces of equal length take their
     places in the order of `doc_id` and `piece`. One whose length is null, or not between 1 and

@@ -100,7 +100,8 @@ def _ip_address(value: Column, feistel: Feistel) -> Column:
     radices = F.transform(octets, lambda n: F.when(n < 10, 10).when(n < 100, 90).otherwise(156))
     moved = feistel.digits(F.zip_with(octets, lowest, lambda n, low: n - low), radices)
     numbers = F.zip_with(moved, lowest, lambda n, low: (n + low).cast("string"))
-    padded = F.zip_with(numbers, F.split(value, r"\."), lambda n, old: F.lpad(n, F.length(old), "0"))
+    widths = F.transform(F.split(value, r"\."), lambda octet: F.length(octet))
+    padded = F.zip_with(numbers, widths, lambda number, width: F.lpad(number, width, "0"))
     return F.when(F.array_max(octets) <= 255, F.array_join(padded, "."))
 
 

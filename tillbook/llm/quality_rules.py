@@ -91,7 +91,8 @@ def measure_texts(docs: DataFrame) -> DataFrame:
     record = bind(all_words, lambda words: bind(all_lines, lambda lines: counts(words, lines)))
     n_words = F.col("n_words")
     too_repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * n_words
-    return with_fields(docs, record).withColumn("base_failed", (n_words < MIN_WORDS) | too_repetitive)
+    base_failed = (n_words < MIN_WORDS) | too_repetitive
+    return with_fields(docs, record).withColumn("base_failed", base_failed)
 
 
 def calibrate(
@@ -104,9 +105,9 @@ def calibrate(
 ) -> DataFrame:
     """Choose a cutoff for each stratum and rule from the labelled documents.
 
-    `labels` has `doc_id` and `quality`, 1 for good and 0 for bad, and must be a random sample. Other
-    values and null ids are ignored; a document counts once, and as good if any label says so. Those
-    that failed the base rules take no part.
+    `labels` has `doc_id` and `quality`, 1 for good and 0 for bad, and must be a random sample.
+    Other values and null ids are ignored; a document counts once, and as good if any label says so.
+    Those that failed the base rules take no part.
 
     A candidate is certified if the exact binomial test refutes that it rejects more good documents
     than its rule's risk allows. The error rate `1 - confidence` is divided among all strata and
@@ -137,7 +138,8 @@ def calibrate(
             F.sum("good").over(from_lenient).alias("good_rejected"),
             F.sum("bad").over(from_lenient).alias("bad_rejected"),
         ).where(F.isnotnull("cutoff") & (gain > 0))
-        certified = tested.withColumn("good_allowed", allowed).where("good_rejected <= good_allowed")
+        bounded = tested.withColumn("good_allowed", allowed)
+        certified = bounded.where("good_rejected <= good_allowed")
         place = F.row_number().over(per_test.orderBy(gain.desc(), F.desc("cutoff")))
         return stored(certified.withColumn("place", place).where("place = 1").drop("place", "risk"))
 

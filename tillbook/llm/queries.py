@@ -35,7 +35,7 @@ def pseudonym_secret(spark: SparkSession) -> str:
 
 
 def training_pieces(docs: DataFrame) -> DataFrame:
-    """The documents as pieces of at most one sequence, each with the `ids_crc32` of its token ids."""
+    """The documents as pieces of at most one sequence, with the `ids_crc32` of their ids."""
     path = tokenizer_file("word_bpe_49k.json")
     pieces = cut_into_pieces(docs, path, END_OF_DOCUMENT, SEQUENCE_TOKENS)
     return pieces.withColumn("ids_crc32", F.crc32("token_ids"))

@@ -63,7 +63,7 @@ def remove_repeats(docs: DataFrame, window: int = 100, shard_bytes: int = 2**18)
     A byte of a text in UTF-8 is removed if it lies in a string of `window` bytes that also starts
     earlier: in a document with a smaller id, or further up in the same one. Strings are judged on
     the input and never cross documents. `removed_spans` lists the maximal removed runs as `start`,
-    from 0, and `end`, exclusive. A cut may fall inside a character, so what is left is given as bytes.
+    from 0, and `end`, exclusive. A cut may fall inside a character, so the rest is given as bytes.
 
     1. A segment whose anchor occurs nowhere else holds no repeat, and is left where it is.
     2. The others are sorted into shards of about `shard_bytes`. In each, a suffix array and its
@@ -119,7 +119,8 @@ def _anchors(data: bytes, window: int) -> tuple[np.ndarray, np.ndarray]:
 def _segments_of(data: bytes, window: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """The start, number of windows and anchor of each segment of a text, a block at a time."""
     for offset in range(0, len(data) - window + 1, _WINDOWS_PER_BLOCK):
-        anchors, renewals = _anchors(data[offset : offset + _WINDOWS_PER_BLOCK + window - 1], window)
+        block = data[offset : offset + _WINDOWS_PER_BLOCK + window - 1]
+        anchors, renewals = _anchors(block, window)
         bounds = _run_bounds(anchors[1:] != anchors[:-1])
         if len(renewals):
             # Such a run may repeat itself. Cut in two, it has company and is sure to be searched.
@@ -132,7 +133,7 @@ def _segments_of(data: bytes, window: int) -> Iterator[tuple[np.ndarray, np.ndar
 
 
 def _run_bounds(differs_from_last: np.ndarray) -> np.ndarray:
-    """Where each run begins, and where the last one ends, given a flag for all items but the first."""
+    """Where each run begins and the last one ends, given a flag for all items but the first."""
     return np.flatnonzero(np.concatenate(([True], differs_from_last, [True])))
 
 
@@ -316,8 +317,8 @@ def _cut_out(docs: DataFrame, spans: DataFrame) -> DataFrame:
     def between_spans(data: Column) -> Column:
         starts = F.array_prepend(removed["end"], 0)
         ends = F.array_append(removed["start"], n_bytes)
-        parts = F.zip_with(starts, ends, lambda a, b: F.substring(data, a + 1, b - a).cast("string"))
-        return F.concat_ws("", parts).cast("binary")
+        parts = F.zip_with(starts, ends, lambda a, b: F.substring(data, a + 1, b - a))
+        return F.concat_ws("", parts.cast("array<string>")).cast("binary")
 
     result = F.struct(
         n_bytes.cast("long").alias("n_bytes"),

@@ -25,9 +25,9 @@ def signatures(sets: Sequence[np.ndarray], size: int) -> np.ndarray:
     """A row of `size` values per set. Two rows agree in a slot as often as their sets overlap.
 
     Each element shuffles the slots by a generator seeded with itself, and offers the slot of rank j
-    the value j plus a random fraction; a slot keeps its smallest offer. As an element ranks only one
-    slot first, the slots of a set are won by more different elements than under independent hashes,
-    which lowers the variance.
+    the value j plus a random fraction; a slot keeps its smallest offer. As an element ranks only
+    one slot first, the slots of a set are won by more different elements than under independent
+    hashes, which lowers the variance.
 
     All elements take rank j together. No later offer can beat one already made, so a set stops as
     soon as all its slots are filled: for a large set, after the first rank.

@@ -55,7 +55,7 @@ def stars_of(links: Iterator[tuple[int, int]]) -> Iterator[dict]:
 
 
 def find_roots(links: DataFrame, inside: OwnFolder) -> DataFrame:
-    """Each `node` that the two columns of `links` connect to a smaller one, with the smallest, `root`.
+    """Each `node` that the two columns of `links` connect to a smaller, and the smallest as `root`.
 
     Each task reduces its links to stars by union-find. Then, in turns, every link is redirected to
     its root's own root, and the links of a node meet in one task, which unites them again. Links

@@ -69,9 +69,9 @@ def filter_urls(
 ) -> DataFrame:
     """Judge every page (`page_id`, `url`) by the `rules` and by the `url` column of `blocklist`.
 
-    Adds `host`, `path`, `canonical_url`, `rule`, `maybe_listed`, `listed` and `verdict`. The longest
-    rule that fits decides, and of equally long ones a blocking one. Without a rule, a page is
-    blocked if its canonical URL is that of a listed one.
+    Adds `host`, `path`, `canonical_url`, `rule`, `maybe_listed`, `listed` and `verdict`. The
+    longest rule that fits decides, and of equally long ones a blocking one. Without a rule, a page
+    is blocked if its canonical URL is that of a listed one.
 
     A Bloom filter of the list clears most pages where they lie. Only the others, `maybe_listed`,
     go on to a hash join with the list, which removes the filter's false alarms. Pages with the same
