@@ -4,6 +4,7 @@ import io
 import zipfile
 from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
+from importlib.util import find_spec
 from itertools import pairwise
 from pathlib import Path
 
@@ -77,12 +78,18 @@ def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
 @lru_cache(maxsize=1)
 def _send_library(context: SparkContext) -> None:
     """Let workers import this library, even where it is installed only beside the application."""
-    if not _LIBRARY.is_dir():
+
+    def look_for_it(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _ in batches:
+            yield pa.record_batch({"found": [find_spec("tillbook") is not None]})
+
+    spark = SparkSession.active()
+    if spark.range(0, 1, 1, 1).mapInArrow(look_for_it, "found boolean").collect()[0].found:
         return
     packed = io.BytesIO()
     with zipfile.ZipFile(packed, "w", zipfile.ZIP_DEFLATED, strict_timestamps=False) as archive:
         for module in _LIBRARY.rglob("*.py"):
             archive.write(module, module.relative_to(_LIBRARY.parent))
-    folder = scratch_folder(SparkSession.active(), "library")
+    folder = scratch_folder(spark, "library")
     folder.write_note(f"{folder.name}.zip", packed.getvalue())
     context.addPyFile((folder / f"{folder.name}.zip").path)
