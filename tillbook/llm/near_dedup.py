@@ -142,6 +142,7 @@ def _undecided(
 
     A document can share with such a partner only the shingles that occur outside its own component.
     That rules out, in linear time, the crowds that a common passage brings into one bucket.
+    Buckets with the same centre have much the same members, so they form one group.
     """
     mixed = (F.min("component_id") < F.max("component_id")).alias("mixed")
     unsettled = with_group_figures(members, ["bucket"], mixed, having="mixed AND group_size > 2")
@@ -151,16 +152,17 @@ def _undecided(
 
     shared, size = F.least("shared", "n_shingles"), F.col("n_shingles")
     hopeful = unsettled.join(reach, "doc_id").where(similarity.reached_by(shared, size, shared))
-    figures = mixed, F.min(size).alias("smallest"), _most_central("component_id").alias("main")
+    centre = _most_central("doc_id").alias("group"), _most_central("component_id").alias("main")
+    figures = mixed, F.min(size).alias("smallest"), *centre
     rivals = with_group_figures(stored(hopeful, work), ["bucket"], *figures, having="mixed")
     undecided = rivals.where(similarity.reached_by(shared, size, F.col("smallest"))).select(
-        F.col("bucket").alias("group"),
+        "group",
         "doc_id",
         "n_shingles",
         "component_id",
         (F.col("component_id") != F.col("main")).alias("is_probe"),
     )
-    return stored(undecided, work)
+    return stored(undecided.distinct(), work)
 
 
 def _shingles_shared_outside(docs: DataFrame, similarity: Similarity, work: OwnFolder) -> DataFrame:
