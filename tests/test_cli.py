@@ -77,7 +77,7 @@ def test_a_refresh_takes_further_expectations(command, namespace, landing):
     assert ("modest", 2, 1) in rows_of(namespace.read("expectation_results"))
 
 
-def test_a_stream_takes_over_from_batch_runs(command, namespace, landing, tmp_path_factory):
+def test_a_stream_and_batch_runs_take_turns(command, namespace, landing, tmp_path_factory):
     command("run", "--source", landing)
     inbox = tmp_path_factory.mktemp("inbox")
     for feeds, amount in ((1, 6), (2, 7)):
@@ -89,6 +89,8 @@ def test_a_stream_takes_over_from_batch_runs(command, namespace, landing, tmp_pa
         assert sorted(silver) == [("A", amount), ("B", 900)]
         assert rows_of(namespace.read("errors_stream"), "transaction_id") == [("D",)] * feeds
     assert rows_of(namespace.read("errors_transactions"), "transaction_id") == [("C",)]
+    command("run", "--source", landing)
+    assert ("A", 5) in rows_of(namespace.read("silver_transactions"), "transaction_id", "amount")
 
 
 def test_queries_are_listed_and_stored(spark, small_data, tmp_path, capsys):

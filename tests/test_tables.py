@@ -236,6 +236,16 @@ def test_an_adopted_table_is_upserted_and_its_original_kept(spark, namespace):
     assert namespace.properties("theirs")["team"] == "sales"
 
 
+def test_an_adoption_that_stopped_does_not_pass_for_an_absent_table(spark, namespace):
+    priced(spark, ("A", 1.0)).write.saveAsTable(namespace.qualified("theirs_original"))
+    table = KeyedTable(namespace, "theirs", "id")
+    with pytest.raises(ForeignTableError):
+        table.upsert(priced(spark, ("B", 2.0)))
+    namespace.adopt("theirs")
+    table.upsert(priced(spark, ("B", 2.0)))
+    assert_same_rows(table.read(), [("A", 1.0), ("B", 2.0)])
+
+
 def test_a_load_replaces_only_its_own_partitions(spark, namespace):
     table = PartitionedTable(namespace, "t", "day", "date")
     first, second, columns = date(2026, 1, 1), date(2026, 1, 2), "n int, day date"

@@ -28,7 +28,8 @@ def amount_limits(silver: DataFrame, clipping: Clipping = Clipping()) -> DataFra
     `rounds` counts the passes that removed something.
 
     Silver is read once, into a histogram of its amounts. The kept amounts are always a range, so
-    one row of figures per category is all that a pass hands to the next.
+    one row of figures per category is all that a pass hands to the next. Those are stored before
+    each join, so that Spark knows whether it can broadcast them.
     """
     amount, kept, rounds = F.col("amount"), F.col("kept_count"), F.col("rounds")
     was_kept = amount.between(F.col("lowest_kept"), F.col("highest_kept"))
@@ -38,14 +39,14 @@ def amount_limits(silver: DataFrame, clipping: Clipping = Clipping()) -> DataFra
     with scratch_folder(silver.sparkSession, "histogram") as work:
         counted = silver.where(is_finite(amount)).groupBy("category", amount).count()
         histogram = materialize(counted, inside=work)
-        first = _with_reach(_ranges(histogram), histogram, clipping)
+        first = _with_reach(relay.store(_ranges(histogram)), histogram, clipping)
         limits = relay.store(first.withColumns({"rounds": F.lit(0), "total": kept}))
         for passes in range(1, clipping.max_passes + 1):
             left = join_null_safe(histogram, limits, ["category"]).where(was_kept & is_near)
             ranges = _ranges(left.withColumn("kept_before", kept), "total", "rounds", "kept_before")
             removed_some = (kept < F.col("kept_before")).cast("int")
             ranges = ranges.withColumn("rounds", rounds + removed_some).drop("kept_before")
-            limits = relay.store(_with_reach(ranges, histogram, clipping))
+            limits = relay.store(_with_reach(relay.store(ranges), histogram, clipping))
             if limits.where(rounds == passes).isEmpty():
                 break
     removed = (F.col("total") - kept).alias("removed_count")

@@ -143,6 +143,8 @@ class Namespace:
             properties = {**last.options.properties, **options.properties}
             comment = options.comment or last.options.comment
             options = dataclasses.replace(options, comment=comment, properties=properties)
+        elif not self.exists(table) and self.exists(_original(table)):
+            raise ForeignTableError(self.qualified(table))
         else:
             for name in (table, *options.views):
                 self._refuse_if_foreign(name)
@@ -208,12 +210,12 @@ class Namespace:
 
         Each is renamed to `<table>_original` and never written to. Its name goes on showing its
         rows, comment and properties until a job replaces or upserts it. Readers miss the table for
-        the moment between the two steps, and an adoption that stopped there must be repeated.
-        Tables that are absent, or this library's already, are skipped.
+        the moment between the two steps. If an adoption stops there, jobs refuse the name until it
+        is repeated. Tables that are absent, or this library's already, are skipped.
         """
         adopted = []
         for table in tables:
-            original = f"{table}_original"
+            original = _original(table)
             if self.exists(table) and _MARK not in self.properties(table):
                 renaming = f"{self.qualified(table)} RENAME TO {self.qualified(original)}"
                 self.spark.sql(f"ALTER TABLE {renaming}")
@@ -322,6 +324,10 @@ def scratch_namespace(spark: SparkSession, tables: TableNames = TableNames()) ->
     return Namespace(spark, folder.name, folder.path, timedelta.max, tables).create()
 
 
+def _original(table: str) -> str:
+    return f"{table}_original"
+
+
 def _stem(table: str, folder: Folder) -> str:
     """How the names of a version's own tables begin."""
     return f"{table}_v{number_of(folder)}_{folder.name[-8:]}"
