@@ -8,6 +8,7 @@ other, an integer `doc_id`. They share these rules:
 * Other columns never get in the way. Where an operator adds columns to its input, they replace
   input columns of the same name.
 * Intermediate tables are written under `spark.checkpoint.dir`, so they outlive any executor.
+* Those that run Python limit the session's Arrow batches to 4 MB, unless it has a limit of its own.
 
 Nothing else in the library depends on this package.
 """

@@ -20,6 +20,7 @@ from pyspark.sql.types import DataType, StructType
 from tillbook.sources.scratch import scratch_folder
 
 _LIBRARY = Path(__file__).resolve().parents[1]
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def slices(sizes: Sequence[int], limit: int) -> Iterator[slice]:
@@ -39,7 +40,7 @@ def map_bytes(
 
     It must give one value of the type `returns` for each value that it gets.
     """
-    _send_library(SparkContext.getOrCreate())
+    _prepare(SparkSession.active())
     result_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(result_type)
 
@@ -55,7 +56,7 @@ def map_batches(
     rows: DataFrame, convert: Callable[[Iterator[pa.RecordBatch]], Iterator[dict]], returns: str
 ) -> DataFrame:
     """`mapInArrow` for a function that yields columns by name. Those it leaves out are null."""
-    _send_library(rows.sparkSession.sparkContext)
+    _prepare(rows.sparkSession)
     schema = to_arrow_schema(StructType.fromDDL(returns))
 
     def convert_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -75,6 +76,14 @@ def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
             yield from zip(*(column.to_pylist() for column in batch.slice(start, 256).columns))
 
 
+def _prepare(spark: SparkSession) -> None:
+    # A batch on its way to Python exists several times over, mostly outside the executor's heap.
+    # The limit has to outlast this call, since the caller may run the plan at any time.
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, "4m")
+    _send_library(spark.sparkContext)
+
+
 @lru_cache(maxsize=1)
 def _send_library(context: SparkContext) -> None:
     """Let workers import this library, even where it is installed only beside the application."""

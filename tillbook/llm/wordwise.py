@@ -13,8 +13,8 @@ from tillbook.llm.batches import slices
 # Token ids travel as bytes, the form in which training jobs read them.
 TOKEN_ID = np.dtype("<u4")
 
-# The more text an encoder gets at once, the more often each of its words occurs in it.
-ENCODER_SLICE_BYTES = 8 * 2**20
+# More text at once means fewer lookups per word, but needs some thirty times its size in memory.
+ENCODER_SLICE_BYTES = 2 * 2**20
 
 _BYTES_PER_CALL = 2**11
 _REMEMBERED_BYTES = 40 * 2**20
