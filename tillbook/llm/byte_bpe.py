@@ -1,14 +1,15 @@
 """Byte-level BPE: from text to token ids with their offsets, and back."""
 
 import base64
+import uuid
 from dataclasses import dataclass, field
-from functools import lru_cache
+from functools import lru_cache, partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 
@@ -19,6 +20,10 @@ from tillbook.llm.wordwise import ENCODER_SLICE_BYTES, TOKEN_ID, Encoder, Wordwi
 # The usual split of byte-level vocabularies: contractions, letters, digits, signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+_TOKENS = "token_ids binary, n_tokens long"
+_OFFSETS = "token_starts array<int>, token_ends array<int>"
+_DECODED = "decoded_bytes binary"
+
 
 def _byte_characters() -> str:
     """A visible character for each byte: itself in Latin-1, or else the next one from U+0100."""
@@ -82,21 +87,9 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, offsets: bool = True) -> Dat
 
     A null or empty text has no tokens. Nothing is shuffled.
     """
-
-    def encode_texts(texts: list[bytes]) -> list[dict]:
-        encoder, lengths = _encoder(vocabulary), np.asarray(pc.binary_length(_bytes_of(vocabulary)))
-        records = []
-        for text, packed in zip(texts, encoder.encode(texts)):
-            ids = np.frombuffer(packed, TOKEN_ID)
-            spans = _character_spans(text, lengths[ids]) if offsets else {}
-            records.append({"token_ids": packed, "n_tokens": len(ids), **spans})
-        return records
-
-    returns = "token_ids binary, n_tokens long"
-    if offsets:
-        returns += ", token_starts array<int>, token_ends array<int>"
-    tokens = map_bytes(F.make_valid_utf8("text"), encode_texts, returns, ENCODER_SLICE_BYTES)
-    return with_fields(docs, tokens)
+    convert = partial(_encoded, vocabulary=vocabulary, offsets=offsets, job=uuid.uuid4())
+    returns = f"{_TOKENS}, {_OFFSETS}" if offsets else _TOKENS
+    return with_fields(docs, map_bytes(_valid_text(), convert, returns, ENCODER_SLICE_BYTES))
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -108,23 +101,53 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     the vocabulary gives U+FFFD in both.
     """
 
-    def decode_ids(sequences: list[bytes]) -> list[dict]:
-        tokens = _bytes_of(vocabulary)
-        records = []
-        for packed in sequences:
-            parts = tokens.take(np.minimum(np.frombuffer(packed, TOKEN_ID), len(tokens) - 1))
-            joined = parts.buffers()[2][: parts.total_values_length]
-            records.append({"decoded_bytes": joined.to_pybytes()})
-        return records
+    def convert(sequences: list[bytes]) -> list[dict]:
+        return [_decoded(packed, vocabulary) for packed in sequences]
+
+    return _with_text(with_fields(rows, map_bytes(F.col("token_ids"), convert, _DECODED)))
+
+
+def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """`encode` and then `decode`, with one Python worker per task instead of two."""
+    job = uuid.uuid4()
+
+    def convert(texts: list[bytes]) -> list[dict]:
+        records = _encoded(texts, vocabulary, offsets=True, job=job)
+        return [record | _decoded(record["token_ids"], vocabulary) for record in records]
+
+    returns = f"{_TOKENS}, {_OFFSETS}, {_DECODED}"
+    results = map_bytes(_valid_text(), convert, returns, ENCODER_SLICE_BYTES)
+    return _with_text(with_fields(docs, results))
 
-    decoded = with_fields(rows, map_bytes(F.col("token_ids"), decode_ids, "decoded_bytes binary"))
+
+def _valid_text() -> Column:
+    return F.make_valid_utf8("text")
+
+
+def _with_text(decoded: DataFrame) -> DataFrame:
     as_text = F.make_valid_utf8(F.col("decoded_bytes").cast("string"))
     return decoded.withColumn("decoded_text", as_text)
 
 
+def _encoded(texts: list[bytes], vocabulary: Vocabulary, offsets: bool, job: object) -> list[dict]:
+    lengths, records = np.asarray(pc.binary_length(_bytes_of(vocabulary))), []
+    for text, packed in zip(texts, _encoder(vocabulary, job).encode(texts)):
+        ids = np.frombuffer(packed, TOKEN_ID)
+        spans = _character_spans(text, lengths[ids]) if offsets else {}
+        records.append({"token_ids": packed, "n_tokens": len(ids), **spans})
+    return records
+
+
+def _decoded(packed: bytes, vocabulary: Vocabulary) -> dict[str, bytes]:
+    tokens = _bytes_of(vocabulary)
+    parts = tokens.take(np.minimum(np.frombuffer(packed, TOKEN_ID), len(tokens) - 1))
+    return {"decoded_bytes": parts.buffers()[2][: parts.total_values_length].to_pybytes()}
+
+
 @lru_cache(maxsize=1)
-def _encoder(vocabulary: Vocabulary) -> Encoder:
-    """Under the usual pattern, a match begins at the last character of each run of white space."""
+def _encoder(vocabulary: Vocabulary, job: object) -> Encoder:
+    """A worker's tasks share it within one `job`; the next may be about quite other words."""
+    # Under the usual pattern, a match begins at the last character of each run of white space.
     if vocabulary.pattern == SPLIT_PATTERN:
         return WordwiseEncoder(vocabulary.tokenizer())
     return Encoder(vocabulary.tokenizer())

@@ -111,18 +111,12 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     vocabulary = byte_bpe.Vocabulary.from_file(tokenizer_file("byte_bpe_50k.tiktoken"))
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    encoded = byte_bpe.encode(docs, vocabulary).select(
-        "doc_id",
-        "n_tokens",
-        "token_ids",
-        F.coalesce(F.try_element_at("token_ends", F.lit(-1)), F.lit(0)).alias("last_offset"),
-    )
-    return byte_bpe.decode(encoded, vocabulary).select(
+    return byte_bpe.round_trip(docs, vocabulary).select(
         "doc_id",
         "n_tokens",
         F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded_bytes", 256).alias("decoded_sha256"),
-        "last_offset",
+        F.zeroifnull(F.try_element_at("token_ends", F.lit(-1))).alias("last_offset"),
     )
 
 
