@@ -1,6 +1,7 @@
 """Packing tokenized documents into training sequences of a fixed length."""
 
 import math
+import uuid
 from collections.abc import Iterator
 from functools import lru_cache, partial
 from itertools import groupby
@@ -41,10 +42,10 @@ def cut_into_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity:
     if capacity < 1:
         raise ValueError("A sequence must hold at least one token")
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    width = TOKEN_ID.itemsize
+    width, job = TOKEN_ID.itemsize, uuid.uuid4()
 
     def tokenize(texts: list[bytes]) -> list[bytes]:
-        encoder, end = _encoder(definition), end_id.to_bytes(width, "little")
+        encoder, end = _encoder(definition, job), end_id.to_bytes(width, "little")
         return [ids + end for ids in encoder.encode(texts)]
 
     def pieces(ids: Column) -> Column:
@@ -109,7 +110,8 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
 
 
 @lru_cache(maxsize=1)
-def _encoder(definition: str) -> Encoder:
+def _encoder(definition: str, job: object) -> Encoder:
+    """A worker's tasks share it within one `job`; the next may be about quite other words."""
     tokenizer, sample = Tokenizer.from_str(definition), _WHITE_SPACE_SAMPLE.encode()
     by_text, words = Encoder(tokenizer), cut_into_words([sample])[0].as_py()
     goes_by_words = by_text.encode([sample]) == [b"".join(by_text.encode(words))]
