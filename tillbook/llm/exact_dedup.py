@@ -1,7 +1,6 @@
 """Finding identical documents by ever closer looks: length, start, whole text."""
 
 from collections.abc import Callable
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -70,19 +69,19 @@ def _document() -> Column:
 
 def _copies(docs: DataFrame, normalize: Normalizer, prefix_chars: int) -> DataFrame:
     """Each `document` that has a copy, with `keep_id`, `group_size` and its own `repetitions`."""
-    texts, text = docs.select(_document().alias("document"), "text"), normalize(whole_text())
-    in_company = partial(with_company, spread_by=["document"])
+    texts, text = docs.select("doc_id", "text"), normalize(whole_text())
     with workspace(docs) as work:
         length = F.octet_length(text).alias("length")
         prefix = F.xxhash64(F.substring(text, 1, prefix_chars)).alias("prefix")
-        outlines = stored(texts.select("document", length, prefix), work)
-        same_length = stored(in_company(outlines, ["length"]).drop("group_size"), work)
-        same_start = stored(in_company(same_length, ["length", "prefix"]).select("document"), work)
+        outlines = stored(texts.select("doc_id", length, prefix), work)
+        same_length = stored(with_company(outlines, ["length"]).drop("group_size"), work)
+        same_start = stored(with_company(same_length, ["length", "prefix"]).select("doc_id"), work)
 
-        # A filter picks them out where they lie. Hashing a few more does no harm.
-        survivors, _ = BlockedBloomFilter.of(same_start).split(texts, F.col("document"))
+        # A filter picks them out where they lie, null ids too. Hashing a few more does no harm.
+        any_id = F.struct("doc_id")
+        survivors, _ = BlockedBloomFilter.of(same_start.select(any_id)).split(texts, any_id)
         digest = F.unhex(F.sha2(text, 256)).alias("digest")
-        digests = stored(survivors.select("document", digest), work)
-        copies = in_company(digests, ["digest"], F.min("document.doc_id").alias("keep_id"))
+        digests = stored(survivors.select("doc_id", _document().alias("document"), digest), work)
+        copies = with_company(digests, ["digest"], F.min("doc_id").alias("keep_id"))
         each_once = copies.groupBy("document", "keep_id", "group_size")
         return stored(each_once.agg(F.count("*").alias("repetitions")))
