@@ -105,6 +105,20 @@ def test_tables_outlive_a_catalog_that_forgets_them(spark, tmp_path):
     assert opened().read("t").count() == 5
 
 
+def test_recovery_leaves_a_name_with_the_table_that_took_it_over(spark, namespace):
+    namespace.overwrite("part", spark.range(1))
+    namespace.overwrite("all", spark.range(5), TableOptions(views={"part": "FROM {table}"}))
+    assert Namespace(spark, namespace.name).open().read("part").count() == 5
+
+
+def test_a_plain_table_over_a_version_is_taken_up_once_adopted(spark, namespace):
+    location = namespace.stage("t", spark.range(3)).folder.path
+    spark.sql(f"CREATE TABLE {namespace.qualified('t')} USING parquet LOCATION '{location}'")
+    namespace.adopt("t")
+    KeyedTable(Namespace(spark, namespace.name).open(), "t", "id").upsert(spark.range(2, 5))
+    assert namespace.read("t").count() == 5
+
+
 def test_a_table_made_by_other_means_is_not_replaced(spark, namespace):
     spark.range(4).write.saveAsTable(namespace.qualified("theirs"))
     with pytest.raises(ValueError, match="left alone"):

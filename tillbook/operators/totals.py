@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.money import CENT, amount_cents, to_money
 from tillbook.runtime import built_once
 
-TOTALS = ("transactions", "amounts", "cents", "huge_amounts", "huge_cents", "quantities", "units")
+TOTALS = ("transactions", "amounts", "money", "huge_amounts", "huge_money", "quantities", "units")
 
 HUGE_CENTS = 1e11 * CENT
 
@@ -35,9 +35,9 @@ def _signed_sums() -> list[Column]:
     terms = {
         "transactions": F.lit(1),
         "amounts": F.when(cents.isNotNull(), 1),
-        "cents": F.when(~huge, cents),
+        "money": F.when(~huge, cents),
         "huge_amounts": F.when(huge, 1),
-        "huge_cents": F.when(huge, cents),
+        "huge_money": F.when(huge, cents),
         "quantities": F.when(quantity.isNotNull(), 1),
         "units": quantity,
     }
@@ -56,8 +56,8 @@ def add_totals(totals: DataFrame, *groups: str) -> DataFrame:
 
 def revenue_of(total: Callable[[str], Column] = F.col) -> Column:
     """The revenue that totals stand for; `total` gives the value of each by its name."""
-    huge_cents = F.when(total("huge_amounts") > 0, total("huge_cents")).otherwise(0)
-    return F.when(total("amounts") > 0, to_money(total("cents") + huge_cents))
+    huge_cents = F.when(total("huge_amounts") > 0, total("huge_money")).otherwise(0)
+    return F.when(total("amounts") > 0, to_money(total("money") + huge_cents))
 
 
 def units_of(total: Callable[[str], Column] = F.col) -> Column:

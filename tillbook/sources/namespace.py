@@ -198,12 +198,15 @@ class Namespace:
         This finishes a replacement that stopped after its rows were written, ignores one that
         stopped earlier, and restores the tables in a catalog that does not outlive its session.
         """
-        for table in tables or self._stored_tables():
-            shown = self.exists(table) and self.details(table).get("View Text")
-            if newest := self.versions(table).newest():
-                is_whole = all(map(self.exists, newest.options.views))
-                if shown != self._query_for(newest) or not is_whole:
-                    self.publish(newest)
+        names = tables or self._stored_tables()
+        shown = {name: self.details(name).get("View Text") for name in filter(self.exists, names)}
+        newest = list(filter(None, (self.versions(name).newest() for name in names)))
+        # A name that has become a view of another table is not given its own old rows back.
+        views = {view for version in newest for view in version.options.views}
+        for version in (each for each in newest if each.table not in views):
+            is_whole = all(map(self.exists, version.options.views))
+            if shown.get(version.table) != self._query_for(version) or not is_whole:
+                self.publish(version)
 
     def adopt(self, *tables: str) -> list[str]:
         """Let the jobs take over tables that were made by other means, and return their names.
