@@ -98,6 +98,45 @@ def test_values_are_found_side_by_side_and_among_other_text(spark, pseudonyms):
         assert [each["kind"] for each in listed] == list(VALUES.values())
 
 
+def test_values_that_run_on_into_other_numbers_are_found(spark):
+    card, other_card = "4111 1111 1111 1111", "5500 0000 0000 0004"
+    account, lettered = "BE68 5390 0754 7034", "MT84 MALT 0110 0001 2345 MTLC AST0 01S"
+    rows = [
+        ["2024", card, "0427"],
+        ["5555", card],
+        ["7777", "5555", card, "1234"],
+        [card, other_card, card],
+        [card, "1984-02-29"],
+        [card, "2024.ann@example.com"],
+        [account, "2024"],
+        [account, "BANK", "12"],
+        [account, card],
+        [lettered, "EUR"],
+        ["+44 20 7946 0958", "123-45-6789"],
+        ["+44 20 7946 0958", "29.02.1984"],
+        ["+44 20 7946 0958", "192.0.2.77"],
+    ]
+    parts = sorted({part for row in rows for part in row})
+    new = disguised(spark, [*parts, *map(" ".join, rows)])
+    alone = dict(zip(parts, new))
+    assert all((alone[part] != part) == (len(part) > 4) for part in parts)
+    assert new[len(parts) :] == [" ".join(map(alone.get, row)) for row in rows]
+
+
+def test_no_group_of_a_card_survives_whatever_numbers_surround_it(spark):
+    groups = "4929 1234 5678 9015".split()
+    assert has_luhn_sum("".join(groups))
+    texts = [" ".join([str(3000 + 7 * n), *groups, str(9999 - 3 * n)]) for n in range(200)]
+    for text in disguised(spark, texts):
+        assert not any(old == new for old, new in zip(groups, text.split()[1:]))
+
+
+def test_a_card_is_found_after_a_very_long_list_of_years(spark, pseudonyms):
+    years, card = " ".join(str(1900 + n % 200) for n in range(50_000)), "4111 1111 1111 1111"
+    (text,) = disguised(spark, [f"{card} 0000 0000 0000 {years} {card}"])
+    assert text.startswith(pseudonyms[card]) and text.endswith(f"{years} {pseudonyms[card]}")
+
+
 def test_another_secret_gives_other_pseudonyms(spark, pseudonyms):
     assert not set(disguised(spark, VALUES, "also made up")) & set(pseudonyms.values())
 

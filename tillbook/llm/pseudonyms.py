@@ -21,6 +21,39 @@ _TELLTALE = "[0-9@]"
 _FIRST_DAY, _DAY_RADICES = date(1900, 1, 1), (17, 4297)
 _YEAR = r"(?:19|20)\d\d"
 
+_EMAIL = r"[\p{L}\d_][\p{L}\d_.%+-]{0,63}+@(?:[\p{L}\d-]{1,63}+\.){1,8}[A-Za-z]{2,24}"
+_SSN = r"\d{3}-\d\d-\d{4}"
+_IP_ADDRESS = r"\d{1,3}(?:\.\d{1,3}){3}"
+_YEAR_FIRST = rf"{_YEAR}(?:-\d\d-|/\d\d/)\d\d"
+_YEAR_LAST = rf"\d\d?(?:/\d\d?/|\.\d\d?\.){_YEAR}"
+_CARD_IN_THREE = r"\d{4}[ -]\d{6}[ -]\d{4,5}"
+# No card of 16 digits begins with 0, 1 or 20, so lists of years are left alone.
+_CARD_IN_FOUR = r"(?![01]|20)\d{4}(?:[ -]\d{4}){3}"
+# A number whose length is open ends where one of these begins.
+_NEXT_VALUE = "|".join((_EMAIL, _SSN, _IP_ADDRESS, _YEAR_FIRST, _YEAR_LAST, _CARD_IN_THREE))
+
+# The countries of the IBAN registry (ISO 13616), by the length of their account numbers.
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+
 
 @dataclass(frozen=True)
 class _Format:
@@ -65,6 +98,42 @@ def _card(value: Column, feistel: Feistel) -> Column:
     return F.when(value.endswith(_luhn_digit(value)), bind(moved, checked))
 
 
+def _cards_among_groups(value: Column, feistel: Feistel) -> Column:
+    """Try every four groups in a row as a card, as other numbers may stand before or after one.
+
+    Where valid cards overlap, all their groups are replaced. One that starts at a multiple of four
+    groups goes first, so that cards side by side get the pseudonyms that they get alone.
+    """
+
+    def written(cards: Column) -> Column:
+        def group(own: Column, place: Column) -> Column:
+            def as_group(number: Column | int) -> Column:
+                return F.substring(F.get(cards, place - number), 5 * number + 1, 4)
+
+            return F.coalesce(*map(as_group, (place % 4, 3, 2, 1, 0)), own)
+
+        groups = F.transform(F.split(value, "[ -]"), group)
+        return F.when(F.exists(cards, F.isnotnull), interleave(F.split(value, r"\d+"), groups))
+
+    def disguised(four: Column) -> Column:
+        return F.when(four.rlike(f"^{_CARD_IN_FOUR}"), _card(four, feistel))
+
+    fours = F.regexp_extract_all(value, F.lit(r"(?=(\d{4}(?:[ -]\d{4}){3}))\d{4}"), 1)
+    return bind(F.transform(fours, disguised), written)
+
+
+def _iban_pattern() -> str:
+    """Groups end at their country's length. For an unknown country, all that follow are taken."""
+    in_groups = []
+    for length, countries in _IBAN_COUNTRIES.items():
+        whole, rest = divmod(length - 4, 4)
+        last = rf" [A-Z\d]{{{rest}}}" if rest else ""
+        country = countries.replace(" ", "|")
+        in_groups.append(rf"(?<=(?:{country})\d\d)(?: [A-Z\d]{{4}}){{{whole}}}{last}")
+    any_length = r"[A-Z\d]{11,30}", r"(?: [A-Z\d]{4}){3,7}(?: \d{1,3})?"
+    return rf"[A-Z]{{2}}\d\d(?:{'|'.join((*in_groups, *any_length))})"
+
+
 def _iban_digits(iban: Column) -> Column:
     """The two check digits that should follow the country code."""
     rotated = F.concat(F.substr(iban, F.lit(5)), F.substring(iban, 1, 2), F.lit("00"))
@@ -123,22 +192,21 @@ def _date(value: Column, feistel: Feistel, order: str) -> Column:
 
 # Where several formats fit at one place, the first that validates counts.
 _FORMATS = (
+    _Format("email", _EMAIL, _email),
+    _Format("iban", _iban_pattern(), _iban),
+    _Format("card", rf"\d{{13,19}}|{_CARD_IN_THREE}", _card),
     _Format(
-        "email",
-        r"[\p{L}\d_][\p{L}\d_.%+-]{0,63}+@(?:[\p{L}\d-]{1,63}+\.){1,8}[A-Za-z]{2,24}",
-        _email,
+        "card", rf"{_CARD_IN_FOUR}(?:[ -](?!{_NEXT_VALUE})\d{{4}}{_AFTER})*+", _cards_among_groups
     ),
-    _Format("iban", r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){3,7}(?: \d{1,3})?)", _iban),
-    _Format("card", r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}", _card),
-    _Format("ssn", r"\d{3}-\d\d-\d{4}", _social_security_number),
-    _Format("ip_address", r"\d{1,3}(?:\.\d{1,3}){3}", _ip_address),
-    _Format("date", rf"{_YEAR}(?:-\d\d-|/\d\d/)\d\d", partial(_date, order="ymd")),
+    _Format("ssn", _SSN, _social_security_number),
+    _Format("ip_address", _IP_ADDRESS, _ip_address),
+    _Format("date", _YEAR_FIRST, partial(_date, order="ymd")),
     _Format("date", rf"\d\d?/\d\d?/{_YEAR}", partial(_date, order="mdy")),
-    _Format("date", rf"\d\d?(?:/\d\d?/|\.\d\d?\.){_YEAR}", partial(_date, order="dmy")),
+    _Format("date", _YEAR_LAST, partial(_date, order="dmy")),
     _Format(
         "phone",
         r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
-        r"|\+[1-9](?:\)?[ .-]?\(?\d){7,14}",
+        rf"|\+[1-9](?:\)?[ .-]?\(?\d){{7}}(?:(?! (?:{_NEXT_VALUE}))\)?[ .-]?\(?\d){{0,7}}",
         _phone,
     ),
 )
@@ -156,7 +224,8 @@ def pseudonymize(docs: DataFrame, secret: str, kinds: Collection[str] = KINDS) -
     any permutation, it leaves about one value per format as it is.
 
     Country codes, the first digit of a card and the top-level domain stay. Dates with slashes are
-    read month first if they can be, and days and months are written with two digits.
+    read month first if they can be, and days and months are written with two digits. A card is
+    found within a longer row of four-digit groups; the row is then listed as one value.
 
     `pseudonyms` holds `kind` and `pseudonym` in the order of the text, and never an original. Every
     row gives one row. A text without valid values, or a null one, stays as it is. Nothing is
