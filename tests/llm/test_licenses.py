@@ -8,7 +8,8 @@ from hypothesis import strategies as st
 
 from tests.helpers import rows_of
 from tests.llm.corpora import ODD_TEXTS, by_id, frame, prose, stored_column, with_clashing_columns
-from tillbook.llm.license_texts import standard_templates
+from tillbook.llm import licenses
+from tillbook.llm.license_texts import standard_templates, templates_in
 from tillbook.llm.licenses import align, scan_licenses, winnow
 from tillbook.llm.queries import license_findings
 
@@ -62,6 +63,29 @@ def test_own_templates_and_ties(spark):
         scan_licenses(frame(spark, []), [("A", "too short")])
 
 
+def test_whole_licenses_from_a_folder_are_found_despite_scattered_changes(spark, tmp_path):
+    # These licenses are made up for the test.
+    words = prose(1, 5000).replace("é", "e").replace("ü", "u").split()
+    (tmp_path / "Long-1.0.txt").write_text(" ".join([*words[:9], "[year]", *words[10:]]))
+    (tmp_path / "Other-2.1.txt").write_text(prose(2, 3000), encoding="utf-8")
+    changed = " ".join("zzz" if n % 6 == 3 else word for n, word in enumerate(words))
+    texts = [f"{prose(3, 50)} {changed} {prose(4, 50)}", prose(5, 6000)]
+    coverage = 1 - changed.count("zzz") / len(words)
+    found = found_in(spark, texts, templates=templates_in(str(tmp_path)))
+    assert found == [[("Long-1.0", pytest.approx(coverage), changed)], []]
+    with pytest.raises(FileNotFoundError):
+        templates_in(str(tmp_path), "*.md")
+
+
+def test_stray_phrases_of_a_long_template_cost_no_alignment(monkeypatch):
+    scanner, aligned = licenses._Scanner([licenses._Template.parse("MIT", MIT_TEXT)], 0.8, 16), []
+    monkeypatch.setattr(licenses, "align", lambda *given: aligned.append(given) or align(*given))
+    words = MIT_TEXT.split()
+    strays = " ".join(f"{' '.join(words[n : n + 6])} {prose(n, 40)}" for n in range(150))
+    assert scanner.scan(strays.encode()) == aligned == []
+    assert scanner.scan(f"{strays} {MIT_TEXT}".encode()) and aligned
+
+
 def test_winnowing_picks_from_every_window():
     hashes = np.array(random.Random(0).choices(range(50), k=500), np.uint64)
     picked = winnow(hashes, 4).tolist()

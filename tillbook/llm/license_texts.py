@@ -3,6 +3,9 @@
 Words in square brackets tell a license from its relatives, so a match must include them.
 """
 
+import re
+from pathlib import Path
+
 _MIT = """
 Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
 associated documentation files (the "Software"), to deal in the Software without restriction,
@@ -103,3 +106,17 @@ def standard_templates() -> list[tuple[str, str]]:
     licenses = dict.fromkeys(license_id for license_id, _ in templates)
     tags = [(license_id, f"SPDX-License-Identifier: [{license_id}]") for license_id in licenses]
     return [*templates, *tags, ("LicenseRef-All-Rights-Reserved", "[All rights reserved]")]
+
+
+def templates_in(folder: str, pattern: str = "*.txt") -> list[tuple[str, str]]:
+    """One template for each text file in a local folder, such as those of the SPDX license list.
+
+    A file's name without `.txt` is its license. Its square brackets are mere punctuation.
+    """
+    files = sorted(Path(folder).glob(pattern))
+    if not files:
+        raise FileNotFoundError(f"{folder} has no file named like {pattern}")
+    return [
+        (file.name.removesuffix(".txt"), re.sub(r"[][]", " ", file.read_text("utf-8", "replace")))
+        for file in files
+    ]

@@ -1,7 +1,8 @@
 """Finding license texts and notices in documents, even where their wording was changed a little."""
 
+import math
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -16,7 +17,7 @@ from tillbook.llm.hashing import hash_runs, hash_words
 from tillbook.llm.license_texts import standard_templates
 
 # Fingerprints are hashes of three words, and the smallest of any three in a row is indexed. A text
-# that has five words in a row of a template is therefore sure to be aligned with it.
+# that has five words in a row of a template is therefore sure to have a hit.
 _GRAM_WORDS = 3
 _WINNOW_WIDTH = 3
 _MATCH, _MISMATCH, _GAP = 2, -1, -1
@@ -66,8 +67,10 @@ def scan_licenses(
 
     `templates` are pairs of a license and a wording of it, by default `standard_templates()`.
     Their winnowed fingerprints form an inverted index, in which every three words of a text are
-    looked up. Around each hit, text and template are aligned word by word, within `band` words of
-    the hit's diagonal. Case, punctuation and line breaks do not matter.
+    looked up. Where hits gather within `band` words of one diagonal, text and template are aligned
+    word by word in that band. It takes a quarter of the hits to be expected of a match that barely
+    reaches `min_coverage`: one for a short notice, but more than common phrases give for a whole
+    license. Case, punctuation and line breaks do not matter.
 
     `coverage` is the share of the template's words that were matched. It must reach `min_coverage`
     and include the words in square brackets. `start` and `end` count code points, from 0 and
@@ -136,42 +139,52 @@ class _Scanner:
             raise ValueError(f"The templates may have {_MAX_TEMPLATE_WORDS} words in all")
         self._templates, self._min_coverage, self._band = templates, min_coverage, band
         self._postings: dict[int, list[tuple[int, int]]] = {}
+        self._hits_needed: list[int] = []
         for number, template in enumerate(templates):
             grams = hash_runs(template.words, _GRAM_WORDS)
-            for position in winnow(grams, _WINNOW_WIDTH).tolist():
+            positions = winnow(grams, _WINNOW_WIDTH).tolist()
+            for position in positions:
                 self._postings.setdefault(int(grams[position]), []).append((number, position))
+            self._hits_needed.append(math.ceil(len(positions) * min_coverage**_GRAM_WORDS / 4))
 
     def scan(self, text: bytes) -> list[dict]:
         folded = text.translate(_FOLDED)
         words = hash_words(folded.split())
         matches = [
             match
-            for number, diagonals in self._candidates(words).items()
-            for match in self._matches(self._templates[number], words, sorted(diagonals))
+            for number, hits in self._hits(words).items()
+            for match in self._matches(number, words, hits)
         ]
         return _located(_without_overlaps(matches, len(words)), text, folded) if matches else []
 
-    def _candidates(self, words: np.ndarray) -> dict[int, set[int]]:
-        """For each template with a hit, the words of the text at which it would begin."""
-        grams, diagonals = hash_runs(words, _GRAM_WORDS).tolist(), defaultdict(set)
+    def _hits(self, words: np.ndarray) -> dict[int, Counter[int]]:
+        """For each template, its hits by diagonal: the word of the text at which it would begin."""
+        grams, hits = hash_runs(words, _GRAM_WORDS).tolist(), defaultdict(Counter)
         if not self._postings.keys().isdisjoint(grams):
             for place, gram in enumerate(grams):
                 for number, position in self._postings.get(gram, ()):
-                    diagonals[number].add(place - position)
-        return diagonals
+                    hits[number][place - position] += 1
+        return hits
 
-    def _matches(
-        self, template: _Template, words: np.ndarray, diagonals: list[int]
-    ) -> Iterator[_Match]:
+    def _matches(self, number: int, words: np.ndarray, hits: Counter[int]) -> Iterator[_Match]:
+        template = self._templates[number]
         # A band narrower than the template holds one occurrence, even if the next follows at once.
         band = min(self._band, len(template.words) // 2)
-        for diagonal in diagonals:
+        for diagonal in _candidates(hits, band, self._hits_needed[number]):
             score, pairs = align(template.words, words, diagonal - band, diagonal + band)
             coverage = len(pairs) / len(template.words)
             if coverage >= self._min_coverage and template.essential <= dict(pairs).keys():
                 yield _Match(template.license, score, coverage, pairs[0][1], pairs[-1][1])
 
 
+def _candidates(hits: Counter[int], band: int, needed: int) -> Iterator[int]:
+    """The diagonals whose band has the `needed` hits, and which have their own share of those."""
+    for diagonal, own in sorted(hits.items()):
+        nearby = range(diagonal - band, diagonal + band + 1)
+        if own * len(nearby) >= needed and sum(hits.get(each, 0) for each in nearby) >= needed:
+            yield diagonal
+
+
 def _without_overlaps(matches: list[_Match], n_words: int) -> list[_Match]:
     is_taken, chosen = np.zeros(n_words, bool), []
     for match in sorted(matches, key=lambda m: (-m.score, -m.coverage, m.license, m.first_word)):
