@@ -65,10 +65,11 @@ def test_trades_lose_no_item_and_never_make_things_worse(sizes):
     assert sum(sum(b) ** 2 for b in bins) >= sum(sum(b) ** 2 for b in start)
 
 
-def test_trades_save_bins_that_best_fit_wastes():
-    sizes = random.Random(0).choices(range(200, 500), k=3000)
+@pytest.mark.parametrize("seed", range(3))
+def test_trades_save_bins_that_best_fit_wastes(seed):
+    sizes = random.Random(seed).choices(range(200, 500), k=3000)
     start, fewest = best_fit(sizes, 1000), math.ceil(sum(sizes) / 1000)
-    assert len(start) - len(improve(start, 1000)) > 0.4 * (len(start) - fewest)
+    assert len(start) - len(improve(start, 1000)) > 0.5 * (len(start) - fewest)
 
 
 def test_each_pool_costs_one_sequence_at_most(spark):

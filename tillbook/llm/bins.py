@@ -44,14 +44,74 @@ def improve(bins: Iterable[Bin], capacity: int) -> list[Bin]:
     A trade moves one or two items, or exchanges one for one or two for one, and always shifts load
     to the fuller bin. The sum of the squared fills thus rises with each, and the free room gathers
     in ever fewer bins until they are empty.
+
+    Trades run out when full bins have locked up the items that would fit. Two kinds of exchange
+    with full bins then open new trades. Their outcome is kept if it has fewer bins and a greater
+    squared fill, and the search ends when it has not.
     """
-    bins = [list(contents) for contents in bins]
-    fewest = -(-sum(map(sum, bins)) // capacity)
+    best = [list(contents) for contents in bins]
+    fewest = -(-sum(map(sum, best)) // capacity)
+    best = _traded_out(best, capacity, fewest)
+    while len(best) > fewest:
+        trial = [list(contents) for contents in best]
+        for exchange in (_free_small_items, _take_large_items):
+            if len(trial) > fewest:
+                exchange(trial, capacity)
+                trial = _traded_out(trial, capacity, fewest)
+        if len(trial) == len(best) or _squared_fill(trial) < _squared_fill(best):
+            break
+        best = trial
+    return best
+
+
+def _squared_fill(bins: list[Bin]) -> int:
+    return sum(sum(contents) ** 2 for contents in bins)
+
+
+def _traded_out(bins: list[Bin], capacity: int, fewest: int) -> list[Bin]:
     while len(bins) > fewest and _sweep([b for b in bins if sum(b) < capacity], capacity):
         bins = [contents for contents in bins if contents]
     return bins
 
 
+def _take_large_items(bins: list[Bin], capacity: int) -> None:
+    """Let each underfull bin give its smallest item for the largest of a full one, if that fits.
+
+    The free room moves to bins with other items, which may have a use for it.
+    """
+    full = sorted((max(b), number) for number, b in enumerate(bins) if sum(b) == capacity)
+    for taker in [contents for contents in bins if 0 < sum(contents) < capacity]:
+        given = min(taker)
+        index = bisect_right(full, (given + capacity - sum(taker), len(bins))) - 1
+        if index >= 0 and full[index][0] > given:
+            taken, partner = full.pop(index)
+            _hand_over((given,), taker, bins[partner])
+            _hand_over((taken,), bins[partner], taker)
+
+
+def _free_small_items(bins: list[Bin], capacity: int) -> None:
+    """Let each underfull bin get the smallest item that a full one can give for an equal load."""
+    offers: dict[int, list[tuple[int, int, Handful]]] = defaultdict(list)
+    for number, contents in enumerate(bins):
+        if sum(contents) == capacity:
+            for handful in _handfuls(contents):
+                heappush(offers[sum(handful)], (min(handful), number, handful))
+    has_traded = set()
+    for taker in (contents for contents in bins if sum(contents) < capacity):
+        choices = []
+        for given in _handfuls(taker):
+            equal = offers[sum(given)]
+            while equal and equal[0][1] in has_traded:
+                heappop(equal)
+            if equal and equal[0][0] < min(given):
+                choices.append((*equal[0], given))
+        if choices:
+            _, partner, taken, given = min(choices)
+            _hand_over(given, taker, bins[partner])
+            _hand_over(taken, bins[partner], taker)
+            has_traded.add(partner)
+
+
 def _sweep(bins: list[Bin], capacity: int) -> bool:
     """Let each bin, the fullest first, top itself up from the others. Tells whether any could."""
     market = _Market(bins)
@@ -100,7 +160,8 @@ class _Market:
     def best_trade(self, contents: Bin, room: int) -> tuple[Handful, int, Handful] | None:
         """What to give, to which bin, and what to take for it, so as to fill most of the room."""
         best, best_gain = None, 0
-        for given in [(), *_handfuls(contents)]:
+        # Of equal gains, that which gives most items away leaves the others most to trade with.
+        for given in [*reversed(_handfuls(contents)), ()]:
             if best_gain == room:
                 break
             if offer := self._largest(above=sum(given) + best_gain, up_to=sum(given) + room):
