@@ -18,7 +18,7 @@ from tests.llm.corpora import (
 )
 from tillbook.llm.feistel import Feistel
 from tillbook.llm.pseudonyms import pseudonymize
-from tillbook.llm.queries import pseudonymized_texts
+from tillbook.llm.queries import SECRET_SETTING, pseudonym_secret, pseudonymized_texts
 from tillbook.runtime import small_frame
 
 VALUES = {
@@ -141,6 +141,14 @@ def test_another_secret_gives_other_pseudonyms(spark, pseudonyms):
     assert not set(disguised(spark, VALUES, "also made up")) & set(pseudonyms.values())
 
 
+def test_the_public_secret_comes_with_a_warning(spark, recwarn):
+    session = spark.newSession()
+    session.conf.set(SECRET_SETTING, "made up")
+    assert pseudonym_secret(session) == "made up" and not recwarn
+    with pytest.warns(UserWarning, match=SECRET_SETTING):
+        pseudonym_secret(spark)
+
+
 def test_invalid_values_and_clean_texts_are_left_alone(spark):
     texts = [
         "4111111111111112 GB83WEST12345698765432 666-45-6789 123-00-6789 900-45-6789",

@@ -5,6 +5,8 @@ Where an operator returns whole texts or token ids, its job reports digests of t
 runs or two implementations can be compared.
 """
 
+import warnings
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,8 +32,11 @@ _PUBLIC_SECRET = "tillbook trial run"
 
 
 def pseudonym_secret(spark: SparkSession) -> str:
-    """The secret from the session's settings, or else a public one that protects nothing."""
-    return spark.conf.get(SECRET_SETTING, _PUBLIC_SECRET)
+    """The secret from the session's settings, or else a public one, with a warning."""
+    secret = spark.conf.get(SECRET_SETTING, _PUBLIC_SECRET)
+    if secret == _PUBLIC_SECRET:
+        warnings.warn(f"Anyone can undo these pseudonyms: set {SECRET_SETTING}", stacklevel=2)
+    return secret
 
 
 def training_pieces(docs: DataFrame) -> DataFrame:
