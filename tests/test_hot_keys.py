@@ -86,6 +86,16 @@ def test_quantiles_are_exact(spark, lopsided):
     assert_same_rows(exact_quantiles(rows, ["key"], "third", parts=4, rows_per_slice=16), expected)
 
 
+def test_the_quantiles_of_one_group_are_found_by_many_tasks_without_adaptive_execution(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = session.range(1, 4001).withColumn("key", F.col("id") > 0)
+    found = exact_quantiles(rows, ["key"], "id", parts=40, rows_per_slice=64)
+    values, tasks = zip(*rows_of(found.select("id", F.spark_partition_id())))
+    assert sorted(values) == list(range(100, 4000, 100)) and len(set(tasks)) > 1
+
+
 SLICED_FINELY = {
     "customer_running_spend": lambda *data: purchase_history(stored_silver(*data), 8),
     "status_transitions": lambda *data: transitions(valid_typed(raw_transactions(*data)), 8),

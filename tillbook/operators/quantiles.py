@@ -5,8 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.joins import join_null_safe
-from tillbook.operators.running import ROWS_PER_SLICE, running_sum, with_running
+from tillbook.operators.running import ROWS_PER_SLICE, remaining_sum, running_sum, with_running
 from tillbook.sources.scratch import materialize
 
 
@@ -23,17 +22,15 @@ def exact_quantiles(
     ascending order, it has the one at position n * part / parts, rounded up.
     """
     counted = rows.where(F.col(value).isNotNull()).groupBy(*groups, value).count()
-    histogram = materialize(counted)
-    sizes = histogram.groupBy(*groups).agg(F.sum("count").alias("size"))
-    reached = {"reached": running_sum(F.col("count"))}
-    cumulative = with_running(histogram, groups, [value], reached, rows_per_slice)
+    # Counting from both ends gives each value its group's size, without a join on the group.
+    counts = {"reached": running_sum(F.col("count")), "beyond": remaining_sum(F.col("count"))}
+    cumulative = with_running(materialize(counted), groups, [value], counts, rows_per_slice)
 
     # Positions are compared as multiples of 1 / parts, which keeps them whole numbers.
-    wanted = F.col("size") * F.col("part")
+    wanted = (F.col("reached") + F.col("beyond")) * F.col("part")
     up_to, below = F.col("reached") * parts, (F.col("reached") - F.col("count")) * parts
     return (
-        join_null_safe(cumulative, sizes, groups)
-        .withColumn("part", F.explode(F.lit(list(range(1, parts)))))
+        cumulative.withColumn("part", F.explode(F.lit(list(range(1, parts)))))
         .where((below < wanted) & (wanted <= up_to))
         .select(*groups, "part", value)
     )

@@ -7,7 +7,7 @@ sample decides only how the work is divided: results are exact, and the rows are
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
@@ -28,7 +28,7 @@ _BYTES_PER_ROW = 64
 
 @dataclass(frozen=True)
 class Running:
-    """A value accumulated along a group. Made by the three functions below."""
+    """A value accumulated along a group. Made by the functions below."""
 
     value: Column
     # Accumulates values over a window frame.
@@ -52,6 +52,11 @@ def running_sum(value: Column) -> Running:
     )
 
 
+def remaining_sum(value: Column) -> Running:
+    """The sum over all later rows; 0 if they have no value."""
+    return replace(running_sum(value), includes_own_row=False, backwards=True)
+
+
 def previous(value: Column) -> Running:
     """The nearest non-null value among the earlier rows."""
     return _nearest(value, F.max_by, backwards=False)
