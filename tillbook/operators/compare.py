@@ -3,17 +3,22 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.runtime import task_count
+
 
 def difference_counts(first: DataFrame, second: DataFrame) -> DataFrame:
     """One row: the size of each table, and how many rows of either have no partner in the other.
 
-    Repeated rows count as often as they occur.
+    Repeated rows count as often as they occur. Nearly every row is a group of its own, so the rows
+    are shuffled before they are counted: a task then holds a bounded share of them, instead of a
+    whole file split or a bucket of both tables.
     """
     sides = first.withColumn("_in_first", F.lit(True)).unionByName(
         second.withColumn("_in_first", F.lit(False))
     )
     in_first = F.col("_in_first")
-    copies = sides.groupBy(*first.columns).agg(
+    shared_out = sides.repartition(task_count(sides), *first.columns)
+    copies = shared_out.groupBy(*first.columns).agg(
         F.count_if(in_first).alias("_first"), F.count_if(~in_first).alias("_second")
     )
     figures = {

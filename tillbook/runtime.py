@@ -1,5 +1,6 @@
 """Helpers for running jobs on a Spark session that belongs to the caller."""
 
+import math
 import threading
 from collections import Counter
 from collections.abc import Callable, Iterator, Mapping, Sequence
@@ -18,6 +19,8 @@ T = TypeVar("T")
 
 # What Spark reports as the size of an input that it knows nothing about.
 _UNKNOWN_BYTES = 2**63 - 1
+# Stored bytes that make a task of a few seconds: some 200,000 transactions.
+_TASK_BYTES = 4 * 2**20
 
 # How many open `session_defaults` blocks rely on each setting of each session.
 _default_users: Counter[tuple[SparkSession, str]] = Counter()
@@ -71,9 +74,20 @@ def input_bytes(rows: DataFrame) -> int | None:
 
     Unlike an estimate of the result, this is not inflated by joins. It runs no job.
     """
-    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    sizes = [int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size())]
-    return None if _UNKNOWN_BYTES in sizes else sum(sizes)
+    execution = rows._jdf.queryExecution()
+    # The size of a partitioned table is known only once the optimizer has chosen its partitions.
+    for plan in (execution.analyzed, execution.optimizedPlan):
+        leaves = plan().collectLeaves()
+        sizes = [int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size())]
+        if _UNKNOWN_BYTES not in sizes:
+            return sum(sizes)
+    return None
+
+
+def task_count(rows: DataFrame) -> int:
+    """Enough tasks for each to get a bounded share of the input, and at least one per core."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return max(cores, math.ceil((input_bytes(rows) or 0) / _TASK_BYTES))
 
 
 def small_frame(spark: SparkSession, rows: Sequence[Sequence[Any]], columns: str) -> DataFrame:

@@ -15,10 +15,13 @@ _HASH_JOIN_BYTES = 8 * 2**20
 
 @dataclass(frozen=True)
 class BucketSize:
-    """How many stored bytes a bucket should have."""
+    """How many stored bytes a bucket should have.
+
+    One task reads a bucket together with all its changes, so `most` leaves room for them to grow.
+    """
 
     least: int = 2**19
-    most: int = 64 * 2**20
+    most: int = 8 * 2**20
 
     def count(self, rows: DataFrame, size: int | None) -> int:
         """Buckets for `rows` of this size, if known: one per core, as far as the limits allow.
