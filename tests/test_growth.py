@@ -1,8 +1,13 @@
 """What keeps the memory of a task and the time of a job in check as tables grow."""
 
+from pyspark.sql import functions as F
+
+from tests.datasets import FEEDS, raw_frame, raw_row
 from tests.helpers import plan_of, rows_of
 from tillbook import runtime
 from tillbook.operators.compare import difference_counts
+from tillbook.plans.incremental import load_bronze, run_rows
+from tillbook.schema import BRONZE, RAW_COLUMNS
 from tillbook.sources import buckets
 from tillbook.sources.keyed import KeyedTable
 
@@ -26,3 +31,38 @@ def test_a_comparison_shares_out_its_rows_by_size_before_counting(spark, namespa
 def test_a_large_keyed_table_gets_small_buckets(spark):
     counts = [buckets.BucketSize().count(spark.range(1), mb * 2**20) for mb in (300, 1800)]
     assert counts == [64, 256]
+
+
+def executed_plans(spark, action):
+    """The physical plans of the queries that `action` runs."""
+
+    def so_far():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return spark._jsparkSession.sharedState().statusStore().executionsList()
+
+    spark.range(1).collect()
+    last = so_far().last().executionId()
+    action()
+    plans, newest_first = [], so_far().reverseIterator()
+    while (execution := newest_first.next()).executionId() > last:
+        plans.append(execution.physicalPlanDescription())
+    return plans
+
+
+def bulky_feed(spark):
+    """Some 10 MB in one partition. The fields are digests, made up for the test."""
+    fields = (F.sha2(F.expr(f"concat(id, '{name}')"), 256).alias(name) for name in RAW_COLUMNS)
+    return spark.range(0, 20_000, 1, 1).select(*fields, F.lit(FEEDS[0]).alias("feed_date"))
+
+
+def test_bronze_that_one_task_wrote_can_be_parsed_by_several(spark, namespace):
+    assert load_bronze(namespace, bulky_feed(spark), "feed") == 20_000
+    assert namespace.read(BRONZE).select(F.spark_partition_id()).distinct().count() >= 3
+
+
+def test_a_run_merges_silver_with_its_changes_once(spark, namespace):
+    run_rows(namespace, raw_frame(spark, raw_row("A"), raw_row("B")), "first")
+    feed, metrics = raw_frame(spark, raw_row("B", region=None), raw_row("C")), []
+    plans = executed_plans(spark, lambda: metrics.extend(run_rows(namespace, feed, "second")))
+    assert sum("LeftAnti" in plan and "Scan parquet" in plan for plan in plans) == 1
+    assert metrics == [2, 0, 3, 1, 2]

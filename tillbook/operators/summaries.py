@@ -1,25 +1,35 @@
 """The two gold summaries."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions.money import revenue
+from tillbook.functions.money import amount_cents, revenue, to_money
 
 REVENUE_SUMMARY = "revenue_by_category"
 UNITS_SUMMARY = "units_by_region"
 
 
-def category_revenue(silver: DataFrame) -> DataFrame:
+def subtotals(silver: DataFrame) -> DataFrame:
+    """Sums per pair of category and region, from which both summaries follow."""
+    return silver.groupBy("category", "region").agg(
+        F.sum(amount_cents()).alias("cents"),
+        F.sum("quantity").alias("quantity"),
+        F.count("*").alias("transactions"),
+    )
+
+
+def category_revenue(silver: DataFrame, from_subtotals: bool = False) -> DataFrame:
     """Revenue and transactions per category. Amounts are totals already; every status counts."""
+    total = to_money(F.sum("cents")) if from_subtotals else revenue()
     return silver.groupBy("category").agg(
-        revenue().alias("total_revenue"), F.count("*").alias("transaction_count")
+        total.alias("total_revenue"), _transaction_count(from_subtotals)
     )
 
 
-def region_units(silver: DataFrame) -> DataFrame:
+def region_units(silver: DataFrame, from_subtotals: bool = False) -> DataFrame:
     """Units and transactions per region, negative quantities included."""
     return silver.groupBy("region").agg(
-        F.sum("quantity").alias("total_units_sold"), F.count("*").alias("transaction_count")
+        F.sum("quantity").alias("total_units_sold"), _transaction_count(from_subtotals)
     )
 
 
@@ -44,3 +54,7 @@ def stack_summaries(by_category: DataFrame, by_region: DataFrame) -> DataFrame:
         .unionByName(labelled(by_region, "region", UNITS_SUMMARY), allowMissingColumns=True)
         .select("summary", "label", "total_revenue", "total_units_sold", "transaction_count")
     )
+
+
+def _transaction_count(from_subtotals: bool) -> Column:
+    return (F.sum("transactions") if from_subtotals else F.count("*")).alias("transaction_count")

@@ -15,13 +15,14 @@ from tillbook.functions.times import audit_time
 from tillbook.operators.cleanse import latest_versions, standardize
 from tillbook.operators.gate import standard_faults
 from tillbook.operators.rules import Rules, split_by_faults
-from tillbook.operators.summaries import category_revenue, region_units
+from tillbook.operators.summaries import category_revenue, region_units, subtotals
 from tillbook.plans.gold_release import write_gold
 from tillbook.runtime import concurrently, session_defaults
 from tillbook.schema import KEY, RAW_COLUMNS
 from tillbook.sources.feeds import LOAD_SETTINGS, read_feed, stamp_lineage
 from tillbook.sources.keyed import KeyedTable
 from tillbook.sources.namespace import Namespace
+from tillbook.sources.scratch import in_small_parts, materialize
 
 log = logging.getLogger(__name__)
 
@@ -58,7 +59,7 @@ def load_bronze(
 ) -> int:
     """Replace bronze by the raw rows, stamped with their lineage. Returns its size."""
     bronze = stamp_lineage(raw.select(*RAW_COLUMNS), source, run_time)
-    with session_defaults(namespace.spark, LOAD_SETTINGS):
+    with session_defaults(namespace.spark, LOAD_SETTINGS), in_small_parts(bronze):
         return namespace.overwrite(namespace.tables.bronze, bronze).row_count
 
 
@@ -75,9 +76,11 @@ def update_silver(
 
 
 def refresh_gold(namespace: Namespace) -> tuple[int, int]:
-    """Rebuild both gold tables from stored silver and return their sizes."""
-    silver = silver_table(namespace).read()
-    return write_gold(namespace, category_revenue(silver), region_units(silver))
+    """Rebuild both gold tables from one pass over stored silver, and return their sizes."""
+    with namespace.work_folder() as work:
+        sums = materialize(subtotals(silver_table(namespace).read()), inside=work)
+        by_category = category_revenue(sums, from_subtotals=True)
+        return write_gold(namespace, by_category, region_units(sums, from_subtotals=True))
 
 
 def run_rows(
@@ -90,10 +93,10 @@ def run_rows(
     """Take one feed of raw rows through all four stages. `source` names it in bronze."""
     bronze_rows = load_bronze(setup(namespace), raw, source, run_time)
     error_rows = _gate_bronze(namespace, run_time, extra_faults)
-    silver_rows, gold_rows = concurrently(
-        namespace.spark, silver_table(namespace).read().count, lambda: refresh_gold(namespace)
-    )
-    metrics = RunMetrics(bronze_rows, error_rows, silver_rows, *gold_rows)
+    gold_rows = refresh_gold(namespace)
+    # Gold has just counted every row of silver, each in exactly one region.
+    silver_rows = namespace.read(namespace.tables.units).agg(F.sum("transaction_count")).first()[0]
+    metrics = RunMetrics(bronze_rows, error_rows, silver_rows or 0, *gold_rows)
     log.info("%s: the run of %s ended with %s", namespace.name, source, metrics)
     return metrics
 

@@ -122,6 +122,10 @@ class Namespace:
     def versions(self, table: str) -> Versions:
         return Versions(table, self.folder / table)
 
+    def work_folder(self) -> OwnFolder:
+        """A new folder for a job's interim rows. Lying beside the tables, it needs no setting."""
+        return OwnFolder.inside(self.folder, "work")
+
     def overwrite(
         self, table: str, rows: DataFrame, options: TableOptions = TableOptions()
     ) -> Version:

@@ -6,10 +6,11 @@ the loss of any of them.
 
 import tempfile
 import uuid
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.runtime import session_defaults
+from tillbook.runtime import session_defaults, task_count
 from tillbook.sources.folders import Folder
 
 # In force during every job that writes rows, unless the session has chosen otherwise.
@@ -25,6 +26,19 @@ WRITE_SETTINGS = {
 }
 
 
+def in_small_parts(feed: DataFrame) -> AbstractContextManager[None]:
+    """Settings for writing a feed so that all cores share the write, and the parse that follows.
+
+    Spark sizes its splits by the whole input, so a feed that is filtered out of an archive lies in
+    a few of them. And no later scan can split a Parquet row group, by default of 128 MB.
+    """
+    settings = {
+        "spark.sql.files.minPartitionNum": str(task_count(feed)),
+        "parquet.block.size": str(2 * 2**20),
+    }
+    return session_defaults(feed.sparkSession, settings)
+
+
 class OwnFolder(Folder):
     """A folder under a new random name, so that nothing in it can belong to anyone else.
 
