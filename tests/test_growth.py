@@ -1,5 +1,6 @@
 """What keeps the memory of a task and the time of a job in check as tables grow."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.datasets import FEEDS, raw_frame, raw_row
@@ -10,6 +11,7 @@ from tillbook.plans.incremental import load_bronze, run_rows
 from tillbook.schema import BRONZE, RAW_COLUMNS
 from tillbook.sources import buckets
 from tillbook.sources.keyed import KeyedTable
+from tillbook.sources.namespace import Namespace
 
 
 def test_a_comparison_shares_out_its_rows_by_size_before_counting(spark, namespace, monkeypatch):
@@ -66,3 +68,20 @@ def test_a_run_merges_silver_with_its_changes_once(spark, namespace):
     plans = executed_plans(spark, lambda: metrics.extend(run_rows(namespace, feed, "second")))
     assert sum("LeftAnti" in plan and "Scan parquet" in plan for plan in plans) == 1
     assert metrics == [2, 0, 3, 1, 2]
+
+
+@pytest.mark.parametrize("changed, join", [(10, "ShuffledHashJoin"), (300, "SortMergeJoin")])
+def test_a_base_is_sorted_only_if_the_changed_keys_do_not_fit_in_memory(
+    spark, namespace, monkeypatch, changed, join
+):
+    monkeypatch.setattr(buckets, "_KEY_JOIN_ROWS", 100, raising=False)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    table = KeyedTable(Namespace(session, namespace.name), "t", "id", buckets=2)
+    table.overwrite(session.range(1000).selectExpr("id", "'old' AS note"))
+    table.upsert(session.range(changed).selectExpr("id", "'new' AS note"))
+
+    plan = plan_of(table.read())
+    assert join in plan and "Exchange" not in plan
+    counts = dict(rows_of(table.read().groupBy("note").count()))
+    assert counts == {"old": 1000 - changed, "new": changed}

@@ -11,6 +11,9 @@ from tillbook.runtime import input_bytes
 _MAX_BUCKETS = 65_536
 # Stored bytes whose rows, about eight times as large in memory, a task may hold in a hash table.
 _HASH_JOIN_BYTES = 8 * 2**20
+# The same for rows of which it holds only the keys, and how many of those there may be.
+_KEY_JOIN_BYTES = 3 * _HASH_JOIN_BYTES
+_KEY_JOIN_ROWS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -43,3 +46,9 @@ def lined_up(incoming: DataFrame, key: str, buckets: int) -> DataFrame:
     size = input_bytes(incoming)
     fits = size is not None and size <= buckets * _HASH_JOIN_BYTES
     return incoming.repartition(buckets, key).hint("shuffle_hash" if fits else "merge")
+
+
+def key_join(rows: int, size: int, buckets: int) -> str:
+    """The hint for a join with the keys of so many stored rows and bytes: hash them if they fit."""
+    fits = rows <= buckets * _KEY_JOIN_ROWS and size <= buckets * _KEY_JOIN_BYTES
+    return "shuffle_hash" if fits else "merge"

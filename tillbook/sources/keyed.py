@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillbook.operators.dedup import hash_first
 from tillbook.operators.merge import merge_changes, winning_rows
 from tillbook.runtime import input_bytes
 from tillbook.sources.buckets import BucketSize, lined_up
@@ -94,7 +95,8 @@ class KeyedTable:
         """Write the result of `upserted` without showing it to anyone."""
         base, key, checked = self._base(), F.col(sql_name(self.key)), Observation()
         # The rows lie in their buckets already, so finding repeats costs a sort and no shuffle.
-        is_repeat = F.row_number().over(Window.partitionBy(key).orderBy(key)) > 1
+        same_key = Window.partitionBy(*hash_first(sql_name(self.key))).orderBy(key)
+        is_repeat = F.row_number().over(same_key) > 1
         repeated = F.min(F.when(F.col("_is_repeat"), key)).alias("key")
         rows = changes.withColumn("_is_repeat", is_repeat).observe(checked, repeated)
 

@@ -22,6 +22,7 @@ from pyspark.sql.types import StructType
 
 from tillbook.runtime import session_defaults
 from tillbook.schema import TableNames
+from tillbook.sources.buckets import key_join
 from tillbook.sources.folders import Folder
 from tillbook.sources.scratch import WRITE_SETTINGS, OwnFolder, scratch_folder
 from tillbook.sources.statements import (
@@ -268,7 +269,14 @@ class Namespace:
         name, folder = f"{stem}_changes{len(columns)}", version.changes.parent
         changes = self._enter(name, last.columns, folder, options, by_commit)
         self._enter_partitions(changes, version.changes)
-        return latest_state(base, changes, columns.names, options.bucket_by, number_of(last.folder))
+        commits = filter(None, map(version.changes.read, version.changes.folders()))
+        changed_rows = sum(commit.row_count for commit in commits)
+        # Against an empty base, a merge join does not even read the keys.
+        join = "merge"
+        if version.row_count:
+            join = key_join(changed_rows, folder.size_bytes(), options.buckets)
+        newest = number_of(last.folder)
+        return latest_state(base, changes, columns.names, options.bucket_by, newest, join)
 
     def _enter(
         self, table: str, columns: str, folder: Folder, options: TableOptions, clause: str = ""
