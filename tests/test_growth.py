@@ -3,10 +3,11 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.datasets import FEEDS, raw_frame, raw_row
+from tests.datasets import FEEDS, raw_frame, raw_row, silver_frame, silver_row
 from tests.helpers import plan_of, rows_of
 from tillbook import runtime
 from tillbook.operators.compare import difference_counts
+from tillbook.plans import monthly
 from tillbook.plans.incremental import load_bronze, run_rows
 from tillbook.schema import BRONZE, RAW_COLUMNS
 from tillbook.sources import buckets
@@ -85,3 +86,12 @@ def test_a_base_is_sorted_only_if_the_changed_keys_do_not_fit_in_memory(
     assert join in plan and "Exchange" not in plan
     counts = dict(rows_of(table.read().groupBy("note").count()))
     assert counts == {"old": 1000 - changed, "new": changed}
+
+
+@pytest.mark.parametrize("megabytes, expected", [(300, 32), (1800, 128)])
+def test_the_buckets_of_monthly_silver_follow_its_size(
+    spark, namespace, monkeypatch, megabytes, expected
+):
+    monkeypatch.setattr(monthly, "input_bytes", lambda rows: megabytes * 2**20)
+    table = monthly.monthly_silver(namespace, silver_frame(spark, silver_row()))
+    assert (table.buckets(), table.read().count()) == (expected, 1)

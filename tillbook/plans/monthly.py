@@ -19,8 +19,9 @@ from tillbook.sources.versions import TableOptions
 
 MONTH = "event_month"
 
-# A bucket has a file in every month.
-_BUCKET_SIZE = BucketSize(least=2**20, most=2**30)
+# One task sorts a bucket's rows of all touched months before it writes them, so that sets the
+# limit. It is twice the usual one because a bucket has a file in every month.
+_BUCKET_SIZE = BucketSize(least=2**20, most=16 * 2**20)
 
 
 def monthly_silver(
