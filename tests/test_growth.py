@@ -1,10 +1,11 @@
 """What keeps the memory of a task and the time of a job in check as tables grow."""
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.datasets import FEEDS, raw_frame, raw_row, silver_frame, silver_row
-from tests.helpers import plan_of, rows_of
+from tests.datasets import FEEDS, arrow_table, raw_frame, raw_row, silver_frame, silver_row
+from tests.helpers import local, plan_of, rows_of
 from tillbook import runtime
 from tillbook.operators.compare import difference_counts
 from tillbook.plans import monthly
@@ -13,6 +14,9 @@ from tillbook.schema import BRONZE, RAW_COLUMNS
 from tillbook.sources import buckets
 from tillbook.sources.keyed import KeyedTable
 from tillbook.sources.namespace import Namespace
+from tillbook.streaming.inbox import raw_stream
+from tillbook.streaming.ingest import FIRST_DELIVERIES, start_first_deliveries
+from tillbook.streaming.runner import Runner
 
 
 def test_a_comparison_shares_out_its_rows_by_size_before_counting(spark, namespace, monkeypatch):
@@ -95,3 +99,18 @@ def test_the_buckets_of_monthly_silver_follow_its_size(
     monkeypatch.setattr(monthly, "input_bytes", lambda rows: megabytes * 2**20)
     table = monthly.monthly_silver(namespace, silver_frame(spark, silver_row()))
     assert (table.buckets(), table.read().count()) == (expected, 1)
+
+
+def run_on_delivery(namespace, inbox, job, *rows):
+    name = f"{len(list(inbox.iterdir()))}.parquet"
+    pq.write_table(arrow_table("raw_transactions", rows), inbox / name)
+    Runner(namespace).run(job, raw_stream(namespace.spark, str(inbox)))
+
+
+def test_a_scheduled_stream_leaves_no_log_of_its_state_to_replay(namespace, tmp_path):
+    for day in FEEDS[:2]:
+        run_on_delivery(namespace, tmp_path, start_first_deliveries, raw_row(feed_date=day))
+
+    kinds = {path.suffix for path in local(namespace.folder.path).rglob("*")}
+    assert ".zip" in kinds and ".changelog" not in kinds
+    assert rows_of(namespace.read(FIRST_DELIVERIES), "first_feed_date") == [(FEEDS[0],)]

@@ -14,12 +14,12 @@ from tillbook.sources.scratch import WRITE_SETTINGS
 
 BATCH_ID = "batch_id"
 
+_CHANGELOG = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
 _STREAM_SETTINGS = {
     # State lives on disk instead of the heap, and a batch uploads only what it changed.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # No job waits for a watermark to emit its rows, so a batch without data has nothing to do.
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
@@ -70,7 +70,10 @@ class Runner:
         # Spark would look up the files of a batch with one task for each.
         cores = self.namespace.spark.sparkContext.defaultParallelism
         listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores)}
-        return {**_STREAM_SETTINGS, **LOAD_SETTINGS, **WRITE_SETTINGS, **listing}
+        # A log of changes is folded into a snapshot only in the background of a running query. One
+        # that stops after each delivery would replay all of its state, row by row, at every start.
+        state = {_CHANGELOG: "true" if self.interval else "false"}
+        return {**_STREAM_SETTINGS, **LOAD_SETTINGS, **WRITE_SETTINGS, **listing, **state}
 
 
 StreamJob = Callable[[Runner, DataFrame], list[StreamingQuery]]
