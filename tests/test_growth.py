@@ -1,17 +1,19 @@
 """What keeps the memory of a task and the time of a job in check as tables grow."""
 
+import json
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.datasets import FEEDS, arrow_table, raw_frame, raw_row, silver_frame, silver_row
-from tests.helpers import local, plan_of, rows_of
+from tests.helpers import assert_same_rows, local, plan_of, rows_of
 from tillbook import runtime
 from tillbook.operators.compare import difference_counts
 from tillbook.plans import monthly
 from tillbook.plans.incremental import load_bronze, run_rows
 from tillbook.schema import BRONZE, RAW_COLUMNS
-from tillbook.sources import buckets
+from tillbook.sources import buckets, landing
 from tillbook.sources.keyed import KeyedTable
 from tillbook.sources.namespace import Namespace
 from tillbook.streaming.inbox import raw_stream
@@ -114,3 +116,16 @@ def test_a_scheduled_stream_leaves_no_log_of_its_state_to_replay(namespace, tmp_
     kinds = {path.suffix for path in local(namespace.folder.path).rglob("*")}
     assert ".zip" in kinds and ".changelog" not in kinds
     assert rows_of(namespace.read(FIRST_DELIVERIES), "first_feed_date") == [(FEEDS[0],)]
+
+
+def test_an_export_fills_its_files_from_mixed_feeds_without_sorting(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    rows = (raw_row(str(n), feed_date=FEEDS[n % 3]) for n in range(66))
+    raw, area = raw_frame(session, *rows).coalesce(1), str(tmp_path / "landing")
+
+    plans = executed_plans(session, lambda: landing.export_feeds(raw, area, objects_per_file=10))
+    assert plans and not any("Sort" in plan for plan in plans)
+    sizes = [len(json.loads(file.read_bytes())) for file in tmp_path.glob("landing/*/part-*")]
+    assert sorted(sizes) == [2] * 3 + [10] * 6
+    assert_same_rows(landing.read_exported_feeds(session, area), raw)

@@ -1,7 +1,9 @@
 """Writing landing areas: one folder per feed, named `feed_date=<day>`."""
 
+from collections import defaultdict
 from collections.abc import Iterator
 from datetime import date
+from functools import partial
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -11,6 +13,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.runtime import session_defaults
 from tillbook.schema import RAW_COLUMNS
 from tillbook.sources.dataset import ARCHIVE_SCHEMA
 from tillbook.sources.feeds import load_files
@@ -18,6 +21,11 @@ from tillbook.sources.folders import Folder
 
 OBJECTS_PER_FILE = 10_000
 
+# The text that a task may hold back in order to fill its files.
+_WAITING_BYTES = 64 * 2**20
+# A task keeps a file open per feed. Only beyond this many does Spark sort what is left to write.
+_EXPORT_SETTINGS = {"spark.sql.maxConcurrentOutputFileWriters": "128"}
+
 
 def feed_folder(landing: str, feed_date: date) -> str:
     """Where a landing area keeps the files of one feed."""
@@ -59,32 +67,52 @@ def export_feeds(
 ) -> None:
     """Write raw rows as JSON array files, replacing any earlier export of the same feeds.
 
-    Each task packs its own rows into arrays, so a large feed is never gathered in one place.
-    Spark's writer only commits the files of a task that succeeds.
+    Each task packs its own rows into arrays as they come, so a large feed is neither sorted nor
+    gathered in one place. Spark's writer only commits the files of a task that succeeds.
     """
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for day in pc.unique(batch["feed_date"]):
-                objects = batch["value"].filter(pc.equal(batch["feed_date"], day))
-                for start in range(0, len(objects), objects_per_file):
-                    part = objects.slice(start, objects_per_file)
-                    body = pc.binary_join(pa.ListArray.from_arrays([0, len(part)], part), ",\n")
-                    text = pc.binary_join_element_wise("[", body, "]", "\n")
-                    yield pa.record_batch([pa.repeat(day, 1), text], schema=batch.schema)
-
     as_json = F.to_json(F.struct(*RAW_COLUMNS), {"ignoreNullFields": "false"})
-    (
-        archive.sortWithinPartitions("feed_date")
-        .select("feed_date", as_json.alias("value"))
-        .mapInArrow(pack, "feed_date date, value string")
-        .write.mode("overwrite")
-        .options(partitionOverwriteMode="DYNAMIC", maxRecordsPerFile=1)
-        .partitionBy("feed_date")
-        .text(landing)
-    )
+    with session_defaults(archive.sparkSession, _EXPORT_SETTINGS):
+        (
+            archive.select("feed_date", as_json.alias("value"))
+            .mapInArrow(partial(_json_arrays, objects_per_file), "feed_date date, value string")
+            .write.mode("overwrite")
+            .options(partitionOverwriteMode="DYNAMIC", maxRecordsPerFile=1)
+            .partitionBy("feed_date")
+            .text(landing)
+        )
 
 
 def read_exported_feeds(spark: SparkSession, landing: str) -> DataFrame:
     """The raw rows of a landing area of JSON files, with the `feed_date` of their folder."""
     return load_files(spark.read, landing, "json", ARCHIVE_SCHEMA).drop("file_id")
+
+
+def _json_arrays(per_file: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pack JSON objects into arrays of one feed each, in whatever order the feeds come."""
+    waiting: dict[int, list[pa.Array]] = defaultdict(list)
+
+    def packed(day: int, keep_rest: bool = False) -> Iterator[pa.RecordBatch]:
+        objects = pa.concat_arrays(waiting.pop(day))
+        for start in range(0, len(objects), per_file):
+            part = objects.slice(start, per_file)
+            if keep_rest and len(part) < per_file:
+                waiting[day].append(part)
+                return
+            body = pc.binary_join(pa.ListArray.from_arrays([0, len(part)], part), ",\n")
+            text = pc.binary_join_element_wise("[", body, "]", "\n")
+            yield pa.record_batch({"feed_date": pa.array([day], pa.date32()), "value": text})
+
+    taken = 0
+    for batch in batches:
+        days = batch["feed_date"].cast(pa.int32())
+        for day in pc.unique(days).drop_null().to_pylist():
+            waiting[day].append(batch["value"].filter(pc.equal(days, day)))
+            if sum(map(len, waiting[day])) >= per_file:
+                yield from packed(day, keep_rest=True)
+        taken += batch.nbytes
+        if taken >= _WAITING_BYTES:
+            taken = 0
+            for day in list(waiting):
+                yield from packed(day)
+    for day in list(waiting):
+        yield from packed(day)
