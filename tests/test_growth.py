@@ -16,7 +16,7 @@ from tillbook.schema import BRONZE, RAW_COLUMNS
 from tillbook.sources import buckets, landing
 from tillbook.sources.keyed import KeyedTable
 from tillbook.sources.namespace import Namespace
-from tillbook.streaming.inbox import raw_stream
+from tillbook.streaming.inbox import raw_stream, replay_archive
 from tillbook.streaming.ingest import FIRST_DELIVERIES, start_first_deliveries
 from tillbook.streaming.runner import Runner
 
@@ -129,3 +129,16 @@ def test_an_export_fills_its_files_from_mixed_feeds_without_sorting(spark, tmp_p
     sizes = [len(json.loads(file.read_bytes())) for file in tmp_path.glob("landing/*/part-*")]
     assert sorted(sizes) == [2] * 3 + [10] * 6
     assert_same_rows(landing.read_exported_feeds(session, area), raw)
+
+
+def test_a_replayed_feed_reaches_the_job_in_several_partitions(spark, namespace):
+    sizes = []
+
+    def measure(batch, batch_id):
+        sizes.extend(n for _, n in batch.groupBy(F.spark_partition_id()).count().collect())
+
+    def job(runner, raw):
+        return [runner.for_each_batch(raw, "sizes", measure)]
+
+    replay_archive(namespace, bulky_feed(spark), job)
+    assert len(sizes) >= 3 and sum(sizes) == 20_000

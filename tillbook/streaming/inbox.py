@@ -10,7 +10,7 @@ from tillbook.schema import RAW_COLUMNS
 from tillbook.sources.dataset import ARCHIVE_SCHEMA, feed_dates
 from tillbook.sources.feeds import load_files
 from tillbook.sources.namespace import Namespace
-from tillbook.sources.scratch import scratch_folder
+from tillbook.sources.scratch import in_small_parts, scratch_folder
 from tillbook.streaming.runner import Runner, StreamJob
 
 
@@ -51,7 +51,8 @@ def replay_archive(namespace: Namespace, archive: DataFrame, job: StreamJob) ->
     with scratch_folder(namespace.spark, "inbox") as inbox:
 
         def deliver(feed: DataFrame) -> None:
-            feed.write.mode("append").parquet(inbox.path)
+            with in_small_parts(feed):
+                feed.write.mode("append").parquet(inbox.path)
 
         stream = partial(raw_stream, namespace.spark, inbox.path)
         replay_feeds(namespace, archive, deliver, job, stream)
