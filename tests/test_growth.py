@@ -11,13 +11,15 @@ from tests.helpers import assert_same_rows, local, plan_of, rows_of
 from tillbook import runtime
 from tillbook.operators.compare import difference_counts
 from tillbook.plans import monthly
+from tillbook.plans.gold_release import stored_gold
 from tillbook.plans.incremental import load_bronze, run_rows
 from tillbook.schema import BRONZE, RAW_COLUMNS
-from tillbook.sources import buckets, landing
+from tillbook.sources import buckets, keyed, landing
 from tillbook.sources.keyed import KeyedTable
 from tillbook.sources.namespace import Namespace
 from tillbook.streaming.inbox import raw_stream, replay_archive
 from tillbook.streaming.ingest import FIRST_DELIVERIES, start_first_deliveries
+from tillbook.streaming.layers import COUNTED, start_gold
 from tillbook.streaming.runner import Runner
 
 
@@ -142,3 +144,23 @@ def test_a_replayed_feed_reaches_the_job_in_several_partitions(spark, namespace)
 
     replay_archive(namespace, bulky_feed(spark), job)
     assert len(sizes) >= 3 and sum(sizes) == 20_000
+
+
+def test_a_gold_batch_looks_up_its_ids_once(spark, namespace, tmp_path):
+    run_on_delivery(namespace, tmp_path, start_gold, raw_row("A"), raw_row("B"))
+    newer = raw_row("A", timestamp="2026-01-11", amount="3.00")
+    older = raw_row("B", timestamp="2026-01-09", amount="5.00")
+    plans = executed_plans(
+        spark, lambda: run_on_delivery(namespace, tmp_path, start_gold, newer, older)
+    )
+    assert sum("RightOuter" in plan for plan in plans) == 1
+    assert_same_rows(stored_gold(namespace).select("total_revenue"), [(13.0,), (None,)])
+
+
+def test_the_first_gold_batch_sizes_the_counted_table(namespace, tmp_path, monkeypatch):
+    def as_if_large(rows):
+        return 2**26 if runtime.input_bytes(rows) else None
+
+    monkeypatch.setattr(keyed, "input_bytes", as_if_large)
+    run_on_delivery(namespace, tmp_path, start_gold, raw_row())
+    assert namespace.versions(COUNTED).newest().options.buckets == 16

@@ -18,6 +18,8 @@ from tillbook.plans.gold_release import write_gold
 from tillbook.runtime import concurrently
 from tillbook.sources.keyed import KeyedTable
 from tillbook.sources.namespace import Namespace
+from tillbook.sources.scratch import materialize
+from tillbook.sources.statements import sql_name
 
 LEDGER = "gold_ledger"
 
@@ -75,15 +77,20 @@ def upsert_with_gold(
 ) -> None:
     """Upsert transactions, and update both gold tables from the rows that this adds and replaces.
 
-    The ledger must have been opened on the table, and `rows` is read twice. A step that stopped
-    halfway must be repeated before the next one.
+    The ledger must have been opened on the table, which is read once. Without a `precedence`,
+    `rows` is read twice. A step that stopped halfway must be repeated before the next one.
     """
     namespace, ledger = table.namespace, GoldLedger(table.namespace)
-    # The ledger goes first. If the step is repeated, it knows whether it has had its turn, whereas
-    # the changes could no longer be found once the rows had been stored.
-    ledger.post(gold_differences(table.changes(rows, precedence)), step)
-    concurrently(
-        namespace.spark,
-        lambda: table.upsert(rows, precedence),
-        lambda: write_gold(namespace, *ledger.summaries()),
-    )
+    with namespace.work_folder() as work:
+        changes, winners = table.changes(rows, precedence), rows
+        if precedence:
+            changes = materialize(changes, inside=work)
+            winners = changes.select(sql_name(table.key), "new.*")
+        # The ledger goes first. If the step is repeated, it knows whether it has had its turn,
+        # whereas the changes could no longer be found once the rows had been stored.
+        ledger.post(gold_differences(changes), step)
+        concurrently(
+            namespace.spark,
+            lambda: table.upsert(winners),
+            lambda: write_gold(namespace, *ledger.summaries()),
+        )

@@ -13,13 +13,16 @@ from tillbook.plans.gold_release import write_gold
 from tillbook.plans.incremental import silver_table
 from tillbook.runtime import small_frame
 from tillbook.schema import KEY, VERSION_ORDER
+from tillbook.sources.buckets import BucketSize
 from tillbook.sources.keyed import KeyedTable
-from tillbook.sources.scratch import materialize, scratch_folder
 from tillbook.streaming.ingest import start_quarantine
 from tillbook.streaming.runner import Runner
 
 COUNTED = "counted_transactions"
 
+# The first batch sizes that table: at least a bucket per core, and room for the batches to come.
+_COUNTED_BUCKETS = BucketSize(least=1, most=4 * 2**20)
+
 
 def start_silver(runner: Runner, raw: DataFrame) -> list[StreamingQuery]:
     """Upsert arriving rows into silver, and append the invalid ones to the errors table.
@@ -43,16 +46,14 @@ def start_gold(runner: Runner, raw: DataFrame) -> list[StreamingQuery]:
     stream's rows count, so the job needs a namespace in which no batch run writes gold.
     """
     namespace = runner.namespace
-    counted, ledger = KeyedTable(namespace, COUNTED, KEY), GoldLedger(namespace)
+    counted, ledger = KeyedTable(namespace, COUNTED, KEY, _COUNTED_BUCKETS), GoldLedger(namespace)
     if not ledger.exists():
-        nothing = small_frame(namespace.spark, [], gate_first(raw).schema.toDDL())
-        counted.create_if_absent(like=nothing)
-        ledger.open(counted.read())
+        ledger.open(small_frame(namespace.spark, [], gate_first(raw).schema.toDDL()))
         write_gold(namespace, *ledger.summaries())
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        with scratch_folder(namespace.spark, "batch") as work:
-            versions = materialize(gate_first(batch), inside=work)
-            upsert_with_gold(counted, versions, batch_id, VERSION_ORDER)
+        versions = gate_first(batch)
+        counted.create_if_absent(like=versions)
+        upsert_with_gold(counted, versions, batch_id, VERSION_ORDER)
 
     return [runner.for_each_batch(raw, "gold", update)]
